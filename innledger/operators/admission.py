@@ -20,7 +20,7 @@ from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from innledger.functions.dates import moment
@@ -35,22 +35,32 @@ from innledger.sources.workspace import materialize
 _STAY = ["room_id", "checkin_date", "checkout_date"]
 
 
-def admit_requests(requests: DataFrame, order: str, task_rows: int = TASK_ROWS) -> DataFrame:
-    """The values of the unique column ``order`` whose requests win, starting from empty rooms."""
+def losing_requests(requests: DataFrame, order: str, task_rows: int = TASK_ROWS) -> DataFrame:
+    """The values of the unique column ``order`` whose requests lose, starting from empty rooms."""
     claims = requests.select(F.col(order).alias("turn"), F.lit(1).alias("size"), *_STAY)
     crowded = heavy_keys(claims, ROOM, task_rows)
     if crowded is None:
-        return _sweep_to_the_end(claims.withColumn("queue", F.col("room_id"))).toDF(order)
+        return _losers_in_short_queues(claims).toDF(order)
 
-    quiet = claims.join(crowded, "room_id", "left_anti").withColumn("queue", F.col("room_id"))
+    quiet, busy = (claims.join(crowded, "room_id", how) for how in ("left_anti", "left_semi"))
     # Identical stays conflict and share their blockers, so only the first of them can win.
-    busy = claims.join(crowded, "room_id", "left_semi")
     first_of_each = busy.groupBy("size", *_STAY).agg(F.min("turn").alias("turn"))
     winners = _serve(materialize(first_of_each), task_rows)
-    return _sweep_to_the_end(quiet).unionByName(winners).toDF(order)
+    losers = busy.select("turn").join(winners, "turn", "left_anti")
+    return _losers_in_short_queues(quiet).unionByName(losers).toDF(order)
 
 
-def admit_statements(rows: DataFrame, order: str, task_rows: int = TASK_ROWS) -> DataFrame:
+def _losers_in_short_queues(claims: DataFrame) -> DataFrame:
+    """Sweep only the claims that touch another in time; the rest win without leaving the JVM."""
+    stay = Stay.of()
+    by_start = Window.partitionBy("room_id").orderBy(stay.earliest, "turn")
+    reach = F.max(stay.latest).over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    touches = (stay.earliest <= reach) | (F.lead(stay.earliest).over(by_start) <= stay.latest)
+    contested = claims.withColumn("touches", touches).where("touches")
+    return _sweep(contested.withColumn("queue", F.col("room_id"))).where("blocked").select("turn")
+
+
+def winning_statements(rows: DataFrame, order: str, task_rows: int = TASK_ROWS) -> DataFrame:
     """The values of ``order`` whose rows all win together, starting from empty rooms.
 
     No row of a statement may conflict with an earlier row of the same statement.
@@ -74,7 +84,7 @@ def statements_losing_a_key(
     claims = materialize(join_back(supplied, contested, ["room_id"], "left_semi")).withColumns(
         {"checkin_date": instant, "checkout_date": instant}
     )
-    winners = admit_statements(claims, order, task_rows)
+    winners = winning_statements(claims, order, task_rows)
     return claims.select(order).distinct().join(winners, order, "left_anti")
 
 
@@ -98,10 +108,10 @@ def _serve(claims: DataFrame, task_rows: int) -> DataFrame:
         )
         queued = claims.withColumn("queue", F.lit(0) if one_queue else F.col("room_id"))
         fits = (still_open if one_queue else longest) <= task_rows
+        verdicts = _sweep(queued) if fits else _sweep_heads(queued, task_rows)
         if fits and (one_queue or not spans_rooms):
-            return union_all([*winners, _sweep_to_the_end(queued)])
+            return union_all([*winners, verdicts.where(~F.col("blocked")).select("turn")])
 
-        verdicts = _sweep(queued) if fits else _sweep_heads(queued, task_rows)
         won, claims = _settle(claims, verdicts, task_rows)
         winners.append(won)
         open_before = still_open
@@ -133,11 +143,6 @@ def _sweep(claims: DataFrame) -> DataFrame:
     )
 
 
-def _sweep_to_the_end(claims: DataFrame) -> DataFrame:
-    """The winning turns, where every turn lies wholly in one queue."""
-    return _sweep(claims).where(~F.col("blocked")).select("turn")
-
-
 def _sweep_heads(claims: DataFrame, task_rows: int) -> DataFrame:
     """Sweep the first ``task_rows`` claims of each queue; the rest stay open.
 

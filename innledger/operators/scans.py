@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import chain, groupby, islice
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -62,14 +63,22 @@ def fold_groups(
     no more than a few large ones. Callers must bound the size of a group.
     """
     output = to_arrow_schema(StructType.fromDDL(schema))
-    width = len(keys)
 
     def fold_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = chain.from_iterable(zip(*(c.to_pylist() for c in b.columns)) for b in batches)
-        groups = groupby(records, key=lambda record: record[:width])
-        results = chain.from_iterable(step(r[width:] for r in group) for _, group in groups)
+        records = chain.from_iterable(_keyed_records(batch, len(keys)) for batch in batches)
+        groups = groupby(records, key=itemgetter(0))
+        results = chain.from_iterable(step(map(itemgetter(1), group)) for _, group in groups)
         while chunk := list(islice(results, _OUTPUT_BATCH_ROWS)):
             yield pa.record_batch([list(values) for values in zip(*chunk)], schema=output)
 
     grouped = rows.select(*keys, *columns).repartition(*keys).sortWithinPartitions(*keys, *columns)
     return grouped.mapInArrow(fold_partition, schema)
+
+
+def _keyed_records(batch: pa.RecordBatch, key_width: int) -> Iterator[tuple[tuple, tuple]]:
+    # NumPy unpacks a column many times faster than Arrow does, but cannot hold null integers.
+    columns = [
+        column.to_pylist() if column.null_count else column.to_numpy(zero_copy_only=False).tolist()
+        for column in batch.columns
+    ]
+    return zip(zip(*columns[:key_width]), zip(*columns[key_width:]))

@@ -14,7 +14,8 @@ from innledger.functions.stays import Stay
 from innledger.operators.covering import count_covering
 from innledger.operators.intervals import gaps
 from innledger.operators.scans import fold_groups
-from innledger.operators.skew import TASK_ROWS
+from innledger.operators.skew import TASK_ROWS, largest_group
+from innledger.sources.tables import union_all
 from innledger.sources.workspace import materialize
 
 # A tick beyond any date.
@@ -57,51 +58,59 @@ def place_stays(
     rooms = rooms.select("room_id", "room_type")
     held = held.select("room_id", "lo", "hi")
     waiting = stays.select("room_type", "lo", "hi", F.col(key).alias("label"))
-    free = vacancies(rooms, held).withColumnRenamed("room_id", "label")
-    placed = None
+    free = materialize(vacancies(rooms, held).withColumnRenamed("room_id", "label"))
+    placed = []
     for deal in count():
-        newly_placed, all_met = _fill_pools(waiting, free, deal, task_rows)
-        placed = newly_placed if placed is None else placed.unionByName(newly_placed)
-        if all_met:
-            break
-        placed = materialize(placed)
-        free = vacancies(rooms, held.unionByName(placed.drop("label")))
-        free = materialize(free.withColumnRenamed("room_id", "label"))
-        unplaced = waiting.join(placed, "label", "left_anti")
-        waiting = materialize(_covered(unplaced, free, task_rows))
-        free = _mirrored(_covered(_mirrored(free), _mirrored(waiting), task_rows))
-    return placed.select(F.col("label").alias(key), "room_id")
-
-
-def _covered(probes: DataFrame, spans: DataFrame, task_rows: int) -> DataFrame:
-    return count_covering(spans, probes, ["room_type"], task_rows).select(probes.columns)
-
-
-def _mirrored(spans: DataFrame) -> DataFrame:
-    """Negate both ends, which turns "covers" into "is covered by"."""
-    return spans.withColumns({"lo": -F.col("lo"), "hi": -F.col("hi")})
-
-
-def _fill_pools(
-    waiting: DataFrame, free: DataFrame, deal: int, task_rows: int
-) -> tuple[DataFrame, bool]:
-    """One deal: the placements, and whether every type fitted a single pool."""
-    both = free.withColumn("is_stay", F.lit(False)).unionByName(
-        waiting.withColumn("is_stay", F.lit(True))
-    )
-    both = materialize(both)
-    pools = materialize(
-        both.groupBy("room_type").agg(F.ceil(F.count("*") / task_rows).alias("pools"))
-    )
+        spans = free.withColumn("is_stay", F.lit(False)).unionByName(
+            waiting.withColumn("is_stay", F.lit(True))
+        )
+        if largest_group(spans, ["room_type"]) <= task_rows:
+            placed.append(_fill_pools(spans.withColumn("pool", F.lit(0))))
+            return union_all(placed).select(F.col("label").alias(key), "room_id")
+
+        moves = materialize(_fill_pools(_deal(spans, deal, task_rows)))
+        placed.append(moves)
+        held = held.unionByName(moves.drop("label"))
+        refilled = vacancies(*[side.join(moves, "room_id", "left_semi") for side in (rooms, held)])
+        untouched = free.withColumnRenamed("label", "room_id").join(moves, "room_id", "left_anti")
+        free = untouched.unionByName(refilled).withColumnRenamed("room_id", "label")
+        waiting, free = _still_matching(waiting.join(moves, "label", "left_anti"), free, task_rows)
+
+
+def _deal(spans: DataFrame, deal: int, task_rows: int) -> DataFrame:
+    """Give each span a ``pool`` of its room type, differently in every deal."""
+    pools = spans.groupBy("room_type").agg(F.ceil(F.count("*") / task_rows).alias("pools"))
     pool = F.pmod(F.xxhash64("label", "lo", F.lit(deal)), F.col("pools"))
-    placements = fold_groups(
-        both.join(pools, "room_type").withColumn("pool", pool),
+    return spans.join(materialize(pools), "room_type").withColumn("pool", pool)
+
+
+def _still_matching(
+    waiting: DataFrame, free: DataFrame, task_rows: int
+) -> tuple[DataFrame, DataFrame]:
+    """The stays that some vacancy covers, and the vacancies that cover some stay."""
+
+    def covered(probes: DataFrame, spans: DataFrame) -> DataFrame:
+        return count_covering(spans, probes, ["room_type"], task_rows).select(probes.columns)
+
+    def mirrored(spans: DataFrame) -> DataFrame:
+        """Negating both ends turns "covers" into "is covered by"."""
+        return spans.withColumns({"lo": -F.col("lo"), "hi": -F.col("hi")})
+
+    # Mostly the long stays are left over, so length alone rules out most vacancies.
+    length = F.col("hi") - F.col("lo")
+    free = materialize(free.where(length >= waiting.agg(F.min(length)).scalar()))
+    waiting = materialize(covered(waiting, free))
+    return waiting, materialize(mirrored(covered(mirrored(free), mirrored(waiting))))
+
+
+def _fill_pools(spans: DataFrame) -> DataFrame:
+    return fold_groups(
+        spans,
         ["room_type", "pool"],
         ["lo", "is_stay", "hi", "label"],
         _best_fit,
         "label bigint, room_id bigint, lo bigint, hi bigint",
     )
-    return placements, pools.where(F.col("pools") > 1).isEmpty()
 
 
 def _best_fit(spans: Iterator[tuple]) -> Iterator[tuple]:

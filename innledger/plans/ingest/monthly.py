@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from contextlib import suppress
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,32 +9,33 @@ from pyspark.sql import functions as F
 
 from innledger.functions.dates import month_start
 from innledger.plans.ingest.ledger import Ledger
-from innledger.plans.ingest.reservations import insert_reservations
+from innledger.plans.ingest.reservations import decide_reservations, reservation_tables
 from innledger.plans.ingest.verdicts import ACCEPTED, UNAVAILABLE
 from innledger.schema import LOG, RESERVATIONS
-from innledger.sources.tables import Source, union_all
+from innledger.sources.tables import Source, Tables, union_all
 
 
-class _Stopped(Exception):
-    """Breaks off a batch on purpose."""
+def _backlog(ledger: Ledger) -> tuple[DataFrame, list[date]]:
+    """The requests with their ``batch_month``, and the months in which some arrived."""
+    month = month_start(F.col("received_at"))
+    requests = ledger.source["reservation_requests"].withColumn("batch_month", month)
+    return requests, sorted(row[0] for row in requests.select("batch_month").distinct().collect())
 
 
-def monthly_batches(requests: DataFrame) -> dict[date, DataFrame]:
-    """The requests of each calendar month in which some arrived, oldest first."""
-    received = F.col("received_at")
-    months = requests.select(month_start(received)).distinct().collect()
+def _open_batches(ledger: Ledger, requests: DataFrame, months: list[date]) -> dict[str, Tables]:
+    """What each month that the ledger lacks will write, oldest first.
 
-    def received_in(month: date) -> DataFrame:
-        start, end = (F.add_months(F.lit(month), n).cast("timestamp_ntz") for n in (0, 1))
-        return requests.where((received >= start) & (received < end))
-
-    return {month: received_in(month) for (month,) in sorted(months)}
-
-
-def ingest_months(ledger: Ledger, batches: dict[date, DataFrame]) -> None:
-    """Ingest each month that the ledger does not hold yet."""
-    for month, requests in batches.items():
-        ledger.insert(RESERVATIONS, insert_reservations, str(month), requests)
+    The months are decided together, in order of month and then of ``seq``. That gives the same
+    verdicts as one month after another, but reads the stored tables only once.
+    """
+    finished = ledger.journal.batches()
+    open_months = [month for month in months if str(month) not in finished]
+    if not open_months:
+        return {}
+    month = F.col("batch_month")
+    undecided = requests.where(month.isin(open_months)).distinct()
+    decided = decide_reservations(ledger, undecided, ["batch_month", "seq"])
+    return {str(m): reservation_tables(decided.where(month == m)) for m in open_months}
 
 
 def monthly_totals(ledger: Ledger, months: list[date]) -> DataFrame:
@@ -63,9 +63,10 @@ def ingest_reservations_by_month(
 ) -> DataFrame:
     """Ingest booking requests in monthly batches, skipping those that ``output`` holds already."""
     ledger = Ledger(spark, source, output)
-    batches = monthly_batches(ledger.source["reservation_requests"])
-    ingest_months(ledger, batches)
-    return monthly_totals(ledger, list(batches))
+    requests, months = _backlog(ledger)
+    for batch, tables in _open_batches(ledger, requests, months).items():
+        ledger.journal.commit(batch, tables)
+    return monthly_totals(ledger, months)
 
 
 def resume_reservation_ingest(
@@ -78,13 +79,10 @@ def resume_reservation_ingest(
     shows that a storage system gives the guarantees the ingest relies on.
     """
     ledger = Ledger(spark, source, output)
-    batches = monthly_batches(ledger.source["reservation_requests"])
-    open_months = [month for month in batches if str(month) not in ledger.journal.batches()]
-    if open_months:
-        middle = open_months[len(open_months) // 2]
-        ingest_months(ledger, {month: batches[month] for month in open_months if month < middle})
-        with suppress(_Stopped), ledger.journal.writing(str(middle)) as write:
-            tables = insert_reservations(ledger, batches[middle].distinct())
-            write({"reservations": tables["reservations"]})
-            raise _Stopped
+    batches = list(_open_batches(ledger, *_backlog(ledger)).items())
+    if batches:
+        *before, (middle, half_written) = batches[: len(batches) // 2 + 1]
+        for batch, tables in before:
+            ledger.journal.commit(batch, tables)
+        ledger.journal.stage(middle, {"reservations": half_written["reservations"]})
     return ingest_reservations_by_month(spark, source, ledger.journal.folder)

@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innledger.functions.dates import Moment
-from innledger.operators.admission import admit_requests, admit_statements
+from innledger.operators.admission import losing_requests, winning_statements
 from innledger.operators.conflicts import count_conflicts
-from innledger.operators.numbering import largest_key, number_rows
+from innledger.operators.numbering import number_rows
 from innledger.operators.validation import Fault, length_faults, look_up_parents, null_faults
 from innledger.plans.ingest.audit_log import log_rows
 from innledger.plans.ingest.ledger import Ledger, OnError
@@ -22,6 +22,7 @@ from innledger.plans.ingest.verdicts import (
     ABORTED,
     DOMAIN,
     UNAVAILABLE,
+    abort_all_but,
     abort_statements,
     blame,
     is_accepted,
@@ -48,30 +49,40 @@ def _screen(db: Tables, requests: DataFrame) -> DataFrame:
     return judge(rows, [*columns, *unknown_parents, room_taken(F.col("_taken"))])
 
 
-def refuse_double_bookings(rows: DataFrame, order: str) -> DataFrame:
-    """Of the rows accepted so far, refuse those that lose their room to an earlier one."""
-    rows = materialize(rows)
-    winners = admit_requests(rows.where(is_accepted()), order).withColumn("_won", F.lit(True))
-    return judge(rows.join(winners, order, "left"), [room_taken(F.col("_won").isNull())])
+def refuse_double_bookings(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Of the rows accepted so far, refuse those that lose their room to one earlier in ``order``."""
+    if len(order) == 1:
+        queue = materialize(rows).withColumn("_turn", F.col(order[0]))
+    else:
+        queue = number_rows(rows, order, "_turn")
+    lost = materialize(losing_requests(queue.where(is_accepted()), "_turn"))
+    flagged = queue.join(lost.withColumn("_lost", F.lit(True)), "_turn", "left")
+    return judge(flagged, [room_taken(F.col("_lost"))])
 
 
-def _in_storing_order(decided: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add ``place``, which counts the accepted rows from 1."""
-    return number_rows(decided, [is_accepted().desc(), *order], "place")
+def _with_ids(db: Tables, decided: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Give the accepted rows the next ``reservation_id`` and ``log_id`` values, in ``order``."""
+    placed = number_rows(decided, [is_accepted().desc(), *order], "place")
+    used = db["reservations"].unionByName(db["log"], allowMissingColumns=True)
+    last = used.agg(*[F.max(key).alias(key) for key in ("reservation_id", "log_id")]).first()
+    place = F.when(is_accepted(), F.col("place"))
+    return placed.withColumns({key: place + (top or 0) for key, top in last.asDict().items()})
 
 
-def _store(db: Tables, placed: DataFrame, now: Moment | None) -> dict[str, DataFrame]:
-    place = F.col("place")
-    new_id = {"reservation_id": place + largest_key(db["reservations"], "reservation_id")}
-    accepted = placed.where(is_accepted()).withColumns(new_id)
-    log = log_rows(accepted, place + largest_key(db["log"], "log_id"), now)
-    return {**split_by_verdict(placed, RESERVATIONS, new_id), "log": log}
+def decide_reservations(db: Tables, requests: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Each request with its verdict and its new ids, as if they were inserted singly in ``order``."""
+    return _with_ids(db, refuse_double_bookings(_screen(db, requests), order), order)
+
+
+def reservation_tables(decided: DataFrame, now: Moment | None = None) -> dict[str, DataFrame]:
+    """The reservations, quarantine and log rows that decided requests become."""
+    log = log_rows(decided.where(is_accepted()), F.col("log_id"), now)
+    return {**split_by_verdict(decided, RESERVATIONS), "log": log}
 
 
 def insert_reservations(db: Tables, requests: DataFrame, now: Moment | None = None) -> Tables:
     """The insert path for bookings that are decided one by one in ``seq`` order."""
-    decided = refuse_double_bookings(_screen(db, requests), "seq")
-    return _store(db, _in_storing_order(decided, ["seq"]), now)
+    return reservation_tables(decide_reservations(db, requests, ["seq"]), now)
 
 
 def insert_reservation_statements(
@@ -83,16 +94,16 @@ def insert_reservation_statements(
     rows = _screen(db, requests).join(own.toDF("seq", "_count", "_first_seq"), "seq", "left")
     rows = materialize(judge(rows, [room_taken(F.col("_first_seq") < F.col("seq"))]))
 
-    winners = admit_statements(abort_statements(rows).where(is_accepted()), "statement_id")
-    losers = rows.select("statement_id").distinct().join(winners, "statement_id", "left_anti")
-    placed = _in_storing_order(abort_statements(rows, losers), ["statement_id", "seq"])
+    winners = winning_statements(abort_statements(rows).where(is_accepted()), "statement_id")
+    placed = _with_ids(db, abort_all_but(rows, winners), ["statement_id", "seq"])
 
     # Only now is it known which rows met a stay of an earlier accepted statement.
     fallen = placed.where(F.col("status") == ABORTED)
     rivals = count_conflicts(fallen, placed.where(is_accepted()), by="seq", label="statement_id")
     met = placed.join(rivals.toDF("seq", "_count", "_first_rival"), "seq", "left")
     decided = materialize(blame(met, room_taken(F.col("_first_rival") < F.col("statement_id"))))
-    return {**_store(db, decided, now), statements_name(RESERVATIONS): statement_outcomes(decided)}
+    outcomes = {statements_name(RESERVATIONS): statement_outcomes(decided)}
+    return reservation_tables(decided, now) | outcomes
 
 
 def ingest_reservations(

@@ -96,9 +96,18 @@ def split_by_verdict(
 def abort_statements(rows: DataFrame, aborted: DataFrame | None = None) -> DataFrame:
     """Refuse the sound rows of the statements in ``aborted``; by default, those with a fault."""
     aborted = rows.where(~is_accepted()) if aborted is None else aborted
-    flags = aborted.select("statement_id").distinct().withColumn("_aborted", F.lit(True))
-    flagged = join_back(rows, flags, ["statement_id"], "left")
-    return judge(flagged, [Fault(ABORTED, "statement_id", F.col("_aborted"))])
+    listed = _flag_statements(rows, aborted.select("statement_id").distinct())
+    return judge(listed, [Fault(ABORTED, "statement_id", F.col("_listed"))])
+
+
+def abort_all_but(rows: DataFrame, kept: DataFrame) -> DataFrame:
+    """Refuse the sound rows of every statement that is not among the distinct ids ``kept``."""
+    unlisted = Fault(ABORTED, "statement_id", F.col("_listed").isNull())
+    return judge(_flag_statements(rows, kept), [unlisted])
+
+
+def _flag_statements(rows: DataFrame, statements: DataFrame) -> DataFrame:
+    return join_back(rows, statements.withColumn("_listed", F.lit(True)), ["statement_id"], "left")
 
 
 def blame(rows: DataFrame, fault: Fault) -> DataFrame:

@@ -2,54 +2,66 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import HashingTF, Normalizer
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from innledger.functions.money import or_zero
 from innledger.sources.tables import Source, open_tables
+from innledger.sources.workspace import materialize
 
 WORST, BEST = 1.0, 5.0
-_TERM_BUCKETS = 1 << 16
+# A term counts as if it had also occurred in this many average reviews, which tames rare ones.
+_NEUTRAL_REVIEWS = 2
+# Leans are whole thousandths of a rating point, so their sums do not depend on row order.
+_SCALE = 1_000
 
 
-def _terms(words: Column) -> Column:
-    """The words of a comment and its word pairs, which tell "not bad" from "bad"."""
-    following = F.slice(words, 2, F.size(words))
-    pairs = F.zip_with(words, following, lambda word, after: F.concat(word, F.lit(" "), after))
-    return F.concat(words, F.array_compact(pairs))
+def _terms(reviews: DataFrame) -> DataFrame:
+    """One row per ``term``: each word, and each pair of words, which tells "not bad" from "bad".
 
-
-def _with_features(reviews: DataFrame) -> DataFrame:
+    A comment without words keeps a row, with a null term.
+    """
     # Going through upper case also folds letters such as ß, which have no single capital.
-    folded = F.lower(F.upper("comments"))
-    words = reviews.withColumn("words", F.regexp_extract_all(folded, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
-    term_shares = PipelineModel(
-        [
-            HashingTF(numFeatures=_TERM_BUCKETS, inputCol="terms", outputCol="counts"),
-            Normalizer(p=1.0, inputCol="counts", outputCol="features"),
-        ]
+    words = F.regexp_extract_all(F.lower(F.upper("comments")), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    pair = F.concat("word", F.lit(" "), F.get("words", F.col("position") + 1))
+    return (
+        reviews.withColumn("words", words)
+        .select("review_id", "rating", "words", F.posexplode_outer("words").alias("position", "word"))
+        .select("review_id", "rating", F.explode(F.array("word", pair)).alias("term"))
     )
-    return term_shares.transform(words.withColumn("terms", _terms(F.col("words"))))
 
 
-def predict_review_rating(spark: SparkSession, source: Source, hold_out_every: int = 5) -> DataFrame:
+def predict_review_rating(
+    spark: SparkSession, source: Source, hold_out_every: int = 5
+) -> DataFrame:
     """Predict a rating from the comment, for reviews without a usable one and for a test set.
 
-    A ridge regression on hashed words and word pairs learns from the reviews rated 1 to 5, except
-    those whose id is a multiple of ``hold_out_every``. These come back with their true rating, so
-    the error of the model can be read from the result.
+    One pass over the reviews rated 1 to 5 learns each term's *lean*: how far above or below the
+    mean its reviews are rated. A comment gets the mean plus the average lean of its terms, weighted
+    by their squares so that telling words outvote filler. Reviews whose id is a multiple of
+    ``hold_out_every`` are not learned from, so the result also shows the error of the model.
     """
     reviews = open_tables(spark, source)["reviews"].select("review_id", "rating", "comments")
-    reviews = reviews.dropna(subset=["comments"]).distinct()
+    reviews = reviews.dropna(subset=["comments"])
     usable = F.col("rating").between(WORST, BEST) & (F.col("review_id") % hold_out_every != 0)
     trains = F.coalesce(usable, F.lit(False))
     training, others = reviews.where(trains), reviews.where(~trains)
-    if training.isEmpty():
-        scored = others.withColumn("prediction", F.lit((WORST + BEST) / 2))
-    else:
-        ridge = LinearRegression(labelCol="rating", regParam=0.1, solver="l-bfgs", maxIter=20)
-        scored = ridge.fit(_with_features(training)).transform(_with_features(others))
-    on_scale = F.least(F.greatest("prediction", F.lit(WORST)), F.lit(BEST))
-    return scored.select("review_id", "rating", F.round(on_scale, 4).alias("predicted_rating"))
+
+    ratings = training.select("review_id", "rating").distinct()
+    mean = ratings.agg(F.avg("rating")).first()[0] or (WORST + BEST) / 2
+    surplus = (F.sum("rating") - F.count("*") * mean) / (F.count("*") + _NEUTRAL_REVIEWS)
+    leans = materialize(
+        _terms(training.distinct())
+        .groupBy("term")
+        .agg(F.round(surplus * _SCALE).cast("long").alias("lean"))
+    )
+
+    lean = F.col("lean")
+    average_lean = or_zero(F.try_divide(F.sum(lean * lean * lean), F.sum(lean * lean))) / _SCALE
+    on_scale = F.least(F.greatest(average_lean + mean, F.lit(WORST)), F.lit(BEST))
+    return (
+        _terms(others.distinct())
+        .join(leans, "term", "left")
+        .groupBy("review_id", "rating")
+        .agg(on_scale.alias("predicted_rating"))
+    )

@@ -41,10 +41,10 @@ def segment_customers(spark: SparkSession, source: Source, segments: int = 5) ->
     0 by the rising spend of their centres, so that a number keeps its meaning from run to run.
     """
     profiles = materialize(_profiles(open_tables(spark, source)))
-    if profiles.isEmpty():
+    logs = F.array(*[F.log1p(F.greatest(F.col(m).cast("double"), F.lit(0.0))) for m in _MEASURES])
+    if not profiles.agg(F.min(logs) < F.max(logs)).first()[0]:
         return profiles.withColumn("segment", F.lit(0))
-    logs = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in _MEASURES]
-    points = profiles.withColumn("logs", array_to_vector(F.array(*logs)))
+    points = profiles.withColumn("logs", array_to_vector(logs))
     stages = [
         StandardScaler(inputCol="logs", outputCol="features", withMean=True),
         KMeans(k=segments, seed=1, maxIter=30, tol=0.01),

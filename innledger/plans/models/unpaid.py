@@ -12,12 +12,23 @@ from innledger.functions.dates import Moment, moment
 from innledger.sources.tables import Source, open_tables
 from innledger.sources.workspace import materialize
 
-_CATEGORIES = ["room_type", "service_id", "reservation_item_id"]
+_CATEGORIES = ["room_type", "service_id"]
+_TRAITS = ["lead_weeks", "nights", *_CATEGORIES]
 
 
 def _clipped(value: Column, highest: int) -> Column:
     """``value`` held within 0 and ``highest``, so that a mistyped date cannot sway the fit."""
-    return F.least(F.greatest(value, F.lit(0)), F.lit(highest)).cast("double")
+    return F.least(F.greatest(value, F.lit(0)), F.lit(highest))
+
+
+def _with_features(bookings: DataFrame) -> DataFrame:
+    hasher = FeatureHasher(
+        inputCols=[*_TRAITS, "log_lead"],
+        categoricalCols=_CATEGORIES,
+        numFeatures=1 << 12,
+        outputCol="features",
+    )
+    return hasher.transform(bookings.withColumn("log_lead", F.log1p("lead_weeks")))
 
 
 def predict_unpaid(
@@ -25,43 +36,34 @@ def predict_unpaid(
 ) -> DataFrame:
     """Score each reservation made from ``train_before`` on, beside whether it really is unpaid.
 
-    A logistic regression learns from the earlier reservations. It sees only what is known at
-    booking time: lead time, nights, room, service and extra.
+    A logistic regression learns from all earlier reservations. It sees only what is known at
+    booking time: weeks of lead, nights, room type and service. Reservations that agree in those
+    become one weighted example, so the iterations of the fit do not grow with the table.
     """
     db = open_tables(spark, source)
     paid = db["payments"].select("reservation_id", F.lit(True).alias("paid")).distinct()
-    lead = _clipped(F.datediff("checkin_date", "reservation_date"), 365)
-    measures = {
-        "lead": lead,
-        "log_lead": F.log1p(lead),
-        "nights": _clipped(F.col("number_of_stay"), 14),
-        "log_price": F.log1p(_clipped(F.col("price_per_night"), 100_000)),
-    }
-    examples = materialize(
+    lead_weeks = F.floor(F.datediff("checkin_date", "reservation_date") / 7)
+    bookings = materialize(
         db["reservations"]
         .join(db["rooms"], "room_id", "left")
         .join(paid, "reservation_id", "left")
-        .withColumns(measures)
         .select(
             "reservation_id",
             F.col("paid").isNull().alias("unpaid"),
             (F.col("reservation_date") < moment(train_before)).alias("trains"),
-            *measures,
+            _clipped(lead_weeks, 52).alias("lead_weeks"),
+            _clipped(F.col("number_of_stay"), 14).alias("nights"),
             *_CATEGORIES,
         )
     )
-    hasher = FeatureHasher(
-        inputCols=[*measures, *_CATEGORIES],
-        categoricalCols=_CATEGORIES,
-        numFeatures=1 << 12,
-        outputCol="features",
-    )
-    examples = hasher.transform(examples).withColumn("label", F.col("unpaid").cast("double"))
-    training, recent = examples.where("trains"), examples.where(~F.col("trains"))
-    unpaid_share = training.agg(F.avg("label")).first()[0]
-    if unpaid_share in (None, 0.0, 1.0):
-        risk = F.lit(0.5 if unpaid_share is None else unpaid_share)
+    label = F.col("unpaid").cast("double").alias("label")
+    examples = materialize(bookings.where("trains").groupBy(*_TRAITS, label).count())
+    recent = bookings.where(~F.col("trains"))
+    lowest, highest = examples.agg(F.min("label"), F.max("label")).first()
+    if lowest == highest:
+        risk = F.lit(0.5 if lowest is None else lowest)
     else:
-        model = LogisticRegression(regParam=0.001, maxIter=25, tol=1e-4).fit(training)
-        recent, risk = model.transform(recent), vector_to_array("probability")[1]
+        regression = LogisticRegression(weightCol="count", regParam=0.001, maxIter=25, tol=1e-4)
+        recent = regression.fit(_with_features(examples)).transform(_with_features(recent))
+        risk = vector_to_array("probability")[1]
     return recent.select("reservation_id", "unpaid", F.round(risk, 6).alias("risk"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from innledger.functions.dates import Moment, moment, seconds_between
 from innledger.functions.money import or_zero
 from innledger.functions.stays import Stay
-from innledger.operators.admission import admit_requests
+from innledger.operators.admission import losing_requests
 from innledger.operators.conflicts import conflicting_pairs, count_conflicts
 from innledger.operators.covering import count_covering
 from innledger.operators.numbering import number_rows, number_within
@@ -44,8 +44,8 @@ def room_conflict_count(spark: SparkSession, source: Source) -> DataFrame:
 def room_admission(spark: SparkSession, source: Source) -> DataFrame:
     """Serve the requests for empty rooms in arrival order, naming the winner behind each refusal."""
     requests = materialize(_requested_stays(open_tables(spark, source)).dropna())
-    winners = admit_requests(requests, "seq").withColumn("accepted", F.lit(True))
-    decided = materialize(requests.join(winners, "seq", "left").fillna({"accepted": False}))
+    lost = losing_requests(requests, "seq").withColumn("accepted", F.lit(False))
+    decided = materialize(requests.join(lost, "seq", "left").fillna({"accepted": True}))
     # A loser has an earlier winner in its way, so the first of all winners in its way is earlier.
     losers = decided.where(~F.col("accepted"))
     blockers = count_conflicts(losers, decided.where("accepted"), by="seq", label="seq")
@@ -124,14 +124,14 @@ def relocate_double_bookings(spark: SparkSession, source: Source) -> DataFrame:
     """
     db = open_tables(spark, source)
     stays = db["reservations"].where(Stay.of().is_proper)
-    keepers = admit_requests(stays, "reservation_id").withColumn("keeps_room", F.lit(True))
-    decided = materialize(
-        as_spans(stays.join(keepers, "reservation_id", "left").join(db["rooms"], "room_id")).select(
-            "reservation_id", "room_id", "room_type", "lo", "hi", "keeps_room"
+    lost = losing_requests(stays, "reservation_id")
+    displaced = materialize(
+        as_spans(stays.join(lost, "reservation_id").join(db["rooms"], "room_id")).select(
+            "reservation_id", "room_id", "room_type", "lo", "hi"
         )
     )
-    displaced = decided.where(F.col("keeps_room").isNull())
-    moves = place_stays(displaced, "reservation_id", db["rooms"], decided.where("keeps_room"))
+    kept = as_spans(stays.join(displaced, "reservation_id", "left_anti"))
+    moves = place_stays(displaced, "reservation_id", db["rooms"], kept)
     return displaced.select("reservation_id", "room_id").join(
         moves.withColumnRenamed("room_id", "new_room_id"), "reservation_id", "left"
     )

@@ -73,7 +73,7 @@ def load_database(
 
 def _rebuild_reservations(database: Database, history: DataFrame) -> DataFrame:
     rows, unknown_parents = look_up_parents(history, database, parents_of(RESERVATIONS))
-    decided = materialize(refuse_double_bookings(judge(rows, unknown_parents), "reservation_id"))
+    decided = refuse_double_bookings(judge(rows, unknown_parents), ["reservation_id"])
     database.insert_rows("reservations", decided.where(is_accepted()).select(RESERVATIONS.columns))
     return refused_rows(decided, RESERVATIONS.columns)
 
@@ -147,6 +147,5 @@ def export_payments(spark: SparkSession, source: Source, output: str | None = No
     A dump replaces the one before it only once it is complete, so readers never see half of one.
     """
     dumps = Journal(spark, output)
-    with dumps.writing("dump") as write:
-        write({"payments": open_tables(spark, source)["payments"]})
+    dumps.commit("dump", {"payments": open_tables(spark, source)["payments"]})
     return dumps.latest("payments", PAYMENTS.struct)

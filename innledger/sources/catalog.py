@@ -31,8 +31,12 @@ class Database(Mapping[str, DataFrame]):
             raise ValueError(f"Not a database name: {name!r}")
         self.spark = spark
         self.name = name
-        self.folder = f"{output_folder(spark, output)}/{name}-{uuid4().hex[:12]}"
         self.tables = {table.name: table for table in tables}
+        self._output = output_folder(spark, output)
+        self.folder = self._fresh_folder()
+
+    def _fresh_folder(self) -> str:
+        return f"{self._output}/{self.name}-{uuid4().hex[:12]}"
 
     def qualified(self, table: str) -> str:
         """The name by which SQL finds a table or view of this database."""
@@ -41,6 +45,7 @@ class Database(Mapping[str, DataFrame]):
     def reset(self) -> None:
         """Drop the database with all its tables and views, if it exists, and create it empty."""
         self.spark.sql(f"DROP DATABASE IF EXISTS `{self.name}` CASCADE")
+        self.folder = self._fresh_folder()
         location = _literal(f"{self.folder}/_managed")
         self.spark.sql(f"CREATE DATABASE `{self.name}` LOCATION {location}")
 

@@ -6,6 +6,9 @@ inside values are kept.
 
 from __future__ import annotations
 
+import csv
+from collections import defaultdict
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,8 +16,10 @@ from pyspark.sql import functions as F
 
 from innledger.functions.dates import parse_datetime
 from innledger.schema import DATE, DATETIME, Field, Table
+from innledger.sources.tables import union_all
 from innledger.sources.workspace import materialize
 
+_MISFIT = "_misfit_record"
 _DIALECT = {
     "escape": '"',
     "lineSep": "\n",
@@ -32,65 +37,67 @@ def write_csv(rows: DataFrame, folder: str) -> None:
 def read_csv(spark: SparkSession, folder: str, table: Table) -> tuple[DataFrame, DataFrame]:
     """Load a folder of CSV files as ``(typed rows, malformed rows)``.
 
-    Every file may order its columns differently or omit some. A row is malformed if a value does
-    not parse as its column's type or if its fields do not fit its file's header. Malformed rows
-    keep their original text, and gain ``source_file`` and ``reason``.
+    Every file may order its columns differently or omit some; an unknown column is an error. A
+    row is malformed if a value does not parse as its column's type or if it has too many or too
+    few fields. Malformed rows keep their original text, and gain ``source_file`` and ``reason``.
     """
-    records = _named_records(spark, folder, table)
+    layouts = _files_by_header(spark, folder) or {tuple(table.columns): [folder]}
+    text = union_all(_read_text(spark, paths, header, table) for header, paths in layouts.items())
     reason = F.coalesce(
-        F.when(~F.col("fits_header"), "fields do not match the header"),
+        F.concat(F.lit("fields do not match the header: "), _MISFIT),
         *[
-            F.when(F.col(field.name).isNotNull() & _parsed(field).isNull(), f"bad {field.name}")
-            for field in table.fields
+            F.when(F.col(f"original.{name}").isNotNull() & F.col(name).isNull(), f"bad {name}")
+            for name in table.columns
         ],
     )
-    judged = records.withColumn("reason", reason)
-    typed = [_parsed(field).alias(field.name) for field in table.fields]
+    original = F.struct(*table.columns, "source_file").alias("original")
+    malformed = F.col("reason").isNotNull()
+    judged = materialize(
+        text.select(*map(_parsed, table.fields), original, _MISFIT)
+        .withColumn("reason", reason)
+        .select(*table.columns, "reason", F.when(malformed, F.col("original")).alias("original"))
+    )
     return (
-        judged.where(F.col("reason").isNull()).select(typed),
-        judged.where(F.col("reason").isNotNull()).drop("fits_header"),
+        judged.where(~malformed).select(table.columns),
+        judged.where(malformed).select("original.*", "reason"),
     )
 
 
 def _parsed(field: Field) -> Column:
     text = F.col(field.name)
-    if field.type in (DATE, DATETIME):
-        return parse_datetime(text).cast(field.type)
-    return text.try_cast(field.type)
+    value = parse_datetime(text) if field.type in (DATE, DATETIME) else text
+    return value.try_cast(field.type).alias(field.name)
 
 
-def _named_records(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """The text of every record under the names in its own file's header.
+def _files_by_header(spark: SparkSession, folder: str) -> dict[tuple[str, ...], list[str]]:
+    """The files under each distinct header, since Spark maps the fields of one read by position.
 
-    Spark maps CSV fields by position and takes one header for a whole folder. So the files are
-    parsed once without headers, and each record is joined to the first record of its file.
+    This collects one line per file, which is no more than Spark's own listing of the folder.
     """
-    slots = [f"field_{position}" for position in range(len(table.fields) + 1)]
-    # Spark nulls any value equal to ``nullValue``; a marker no file holds keeps quoted "" as text.
-    reader = spark.read.options(multiLine=True, nullValue=uuid4().hex, **_DIALECT)
-    records = materialize(
-        reader.csv(folder, schema=", ".join(f"{slot} string" for slot in slots)).select(
-            F.col("_metadata.file_path").alias("source_file"),
-            F.monotonically_increasing_id().alias("position"),
-            F.array(*slots).alias("fields"),
-        )
-    )
-    headers = records.groupBy("source_file").agg(F.min("position").alias("position"))
-    layouts = records.join(headers, ["source_file", "position"]).select(
-        "source_file",
-        F.col("position").alias("header_position"),
-        F.array(*[F.array_position("fields", name) for name in table.columns]).alias("places"),
+    lines = spark.read.text(folder).where(F.col("_metadata.file_block_start") == 0)
+    first_lines = (
+        lines.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("line"))
+        .groupBy("file_path")
+        .agg(F.min_by("value", "line"))
     )
-    values = [F.get("fields", (F.col("places")[i] - 1).cast("int")) for i in range(len(table.fields))]
-    filled_fields = F.size(F.array_compact("fields"))
-    named_fields = sum(value.isNotNull().cast("int") for value in values)
-    return (
-        records.join(materialize(layouts), "source_file")
-        .where(F.col("position") != F.col("header_position"))
-        .select(
-            *[value.alias(name) for value, name in zip(values, table.columns)],
-            "source_file",
-            "fields",
-            (filled_fields == named_fields).alias("fits_header"),
-        )
+    layouts = defaultdict(list)
+    for path, line in first_lines.collect():
+        header = tuple(name.strip().lower() for name in next(csv.reader([line])))
+        layouts[header].append(unquote(path))
+    return layouts
+
+
+def _read_text(
+    spark: SparkSession, paths: list[str], header: tuple[str, ...], table: Table
+) -> DataFrame:
+    if unknown := sorted(set(header) - set(table.columns)):
+        raise ValueError(f"{paths[0]}: {table.name} has no column {', '.join(unknown)}")
+    rows = spark.read.options(header=True, multiLine=True, **_DIALECT).csv(
+        paths,
+        schema=", ".join(f"{name} string" for name in (*header, _MISFIT)),
+        columnNameOfCorruptRecord=_MISFIT,
+        # Spark nulls any value equal to this. A marker that no file holds keeps "" as empty text.
+        nullValue=uuid4().hex,
     )
+    omitted = {name: F.lit(None).cast("string") for name in table.columns if name not in header}
+    return rows.withColumn("source_file", F.col("_metadata.file_path")).withColumns(omitted)

@@ -9,9 +9,7 @@ never applied again, and nothing is overwritten. One job at a time may write to
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
-from functools import partial
+from collections.abc import Callable, Sequence
 from posixpath import basename, dirname
 from uuid import uuid4
 
@@ -45,20 +43,23 @@ class Journal:
         """The names of the finished batches, oldest first."""
         return [_batch_name(commit) for commit in self.commits()]
 
-    @contextmanager
-    def writing(self, batch: str) -> Iterator[Callable[[Tables], Tables]]:
-        """Yield a function that writes tables; they appear only if the block ends normally."""
+    def stage(self, batch: str, tables: Tables) -> str:
+        """Write tables into the folder of a new attempt, where no reader sees them yet."""
         if not re.fullmatch(r"[\w-]+", batch):
             raise ValueError(f"A batch name holds only letters, digits, - and _: {batch!r}")
         attempt = f"{self.folder}/{len(self.commits()):010d}.{batch}.{uuid4().hex[:12]}"
-        yield partial(write_tables, self.spark, attempt)
-        files.touch(self.spark, f"{attempt}/{_MARKER}")
+        write_tables(self.spark, attempt, tables)
+        return attempt
+
+    def commit(self, batch: str, tables: Tables) -> None:
+        """Write the tables of a batch, then make them all visible at once."""
+        files.touch(self.spark, f"{self.stage(batch, tables)}/{_MARKER}")
 
     def apply_once(self, batch: str, compute: Callable[[], Tables]) -> None:
-        """Write the tables that ``compute`` returns, unless ``batch`` is finished already."""
+        """Commit the tables that ``compute`` returns, unless ``batch`` is finished already."""
         if batch not in self.batches():
-            with scratch_scope(self.spark), self.writing(batch) as write:
-                write(compute())
+            with scratch_scope(self.spark):
+                self.commit(batch, compute())
 
     def read(self, table: str, schema: StructType, batch: str | None = None) -> DataFrame:
         """The rows that all finished batches, or the one named, wrote to ``table``."""

@@ -23,7 +23,7 @@ def spark(tmp_path_factory):
         # Tiny inputs end before the optimising compiler pays off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -45,9 +45,15 @@ def odd(tmp_path_factory):
     return write_hotel(tmp_path_factory.mktemp("odd"), odd_hotel(seed=1))
 
 
-@pytest.fixture(params=["small", "odd"])
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory):
+    """The folder of a hotel whose tables have no rows."""
+    return write_hotel(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="module", params=["small", "odd", "empty"])
 def hotel(request):
-    """Each of the two data sets in turn."""
+    """Each of the three data sets in turn."""
     return request.getfixturevalue(request.param)
 
 

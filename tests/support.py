@@ -6,6 +6,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -57,8 +58,11 @@ def _sort_key(row):
 
 
 def assert_same_rows(result, expected):
-    """Compare a DataFrame with tuples in any order; only floats may differ, by rounding."""
-    actual, expected = sorted(rows_of(result), key=_sort_key), sorted(expected, key=_sort_key)
+    """Compare DataFrames or tuples in any order; only floats may differ, in their last digits."""
+    actual, expected = (
+        sorted(rows_of(rows) if isinstance(rows, DataFrame) else rows, key=_sort_key)
+        for rows in (result, expected)
+    )
     tolerant = [
         tuple(pytest.approx(v, rel=1e-9, abs=1e-9) if isinstance(v, float) else v for v in row)
         for row in expected

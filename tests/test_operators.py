@@ -7,7 +7,11 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from innledger.operators.admission import admit_requests, admit_statements, statements_losing_a_key
+from innledger.operators.admission import (
+    losing_requests,
+    statements_losing_a_key,
+    winning_statements,
+)
 from innledger.operators.components import connected_components
 from innledger.operators.conflicts import count_conflicts
 from innledger.operators.covering import count_covering
@@ -140,13 +144,13 @@ def test_conflicts_are_counted_alike_in_quiet_and_crowded_rooms(spark, task_rows
 @pytest.mark.parametrize("task_rows", [TASK_ROWS, 70])
 def test_requests_are_served_in_order(spark, task_rows):
     requests = random_stays(6, 400, days=120)
-    winners = admit_requests(frame(spark, requests, STAYS), "id", task_rows)
-    assert_same_rows(winners, winning_turns(requests))
+    losers = losing_requests(frame(spark, requests, STAYS), "id", task_rows)
+    assert_same_rows(losers, {request[:1] for request in requests} - set(winning_turns(requests)))
 
 
 def test_a_refused_request_blocks_nothing(spark):
     chain = [(1, 1, day(20), day(23)), (2, 1, day(22), day(26)), (3, 1, day(25), day(28))]
-    assert_same_rows(admit_requests(frame(spark, chain, STAYS), "id"), [(1,), (3,)])
+    assert_same_rows(losing_requests(frame(spark, chain, STAYS), "id"), [(2,)])
 
 
 @pytest.mark.parametrize("task_rows", [TASK_ROWS, 60])
@@ -157,14 +161,14 @@ def test_statements_win_all_their_rooms_or_none(spark, task_rows):
         claim = (dice.randrange(150), *stay[1:])
         if not clashes(claim, [other for other in claims if other[0] == claim[0]]):
             claims.append(claim)
-    winners = admit_statements(frame(spark, claims, STAYS), "id", task_rows)
+    winners = winning_statements(frame(spark, claims, STAYS), "id", task_rows)
     assert_same_rows(winners, winning_turns(claims))
 
 
 def test_a_statement_larger_than_a_task_can_win(spark):
     season = [(2, 1, day(n), day(n + 1)) for n in range(50)]
     claims = [(1, 2, day(0), day(1)), *season, (3, 1, day(49), day(51)), (4, 1, day(50), day(52))]
-    winners = admit_statements(frame(spark, claims, STAYS), "id", task_rows=10)
+    winners = winning_statements(frame(spark, claims, STAYS), "id", task_rows=10)
     assert_same_rows(winners, [(1,), (2,), (4,)])
 
 

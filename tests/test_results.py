@@ -1,5 +1,7 @@
 """Every job with an exact result, against its plain SQL or a loop over single rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from innledger.jobs import all_jobs
@@ -18,18 +20,31 @@ SORTED = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, hotel):
+    """The future columns and rows of each selected job. Small jobs mostly wait, so they overlap."""
+
+    def run(name):
+        result = JOBS[name](spark, hotel)
+        return result.columns, rows_of(result)
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {name: pool.submit(run, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name, job in JOBS.items() if plain_sql(job)])
-def test_job_equals_its_plain_sql(spark, hotel, name):
-    columns, expected = run_sql(hotel, plain_sql(JOBS[name]))
-    result = JOBS[name](spark, hotel)
-    assert result.columns == columns
-    if name in SORTED:
-        assert rows_of(result) == expected
-    else:
-        assert_same_rows(result, expected)
+def test_job_equals_its_plain_sql(results, hotel, name):
+    expected_columns, expected = run_sql(hotel, plain_sql(JOBS[name]))
+    columns, rows = results[name].result()
+    assert columns == expected_columns
+    assert_same_rows(rows, expected)
+    assert name not in SORTED or rows == expected
 
 
 @pytest.mark.parametrize("name", ORDER_DEPENDENT)
-def test_job_equals_a_loop_over_single_rows(spark, hotel, name):
-    expected = getattr(one_by_one, name)(read_hotel(hotel))
-    assert_same_rows(JOBS[name](spark, hotel), expected)
+def test_job_equals_a_loop_over_single_rows(results, hotel, name):
+    _, rows = results[name].result()
+    assert_same_rows(rows, getattr(one_by_one, name)(read_hotel(hotel)))
