@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from innledger.functions.dates import epoch_micros
@@ -69,3 +69,15 @@ class Stay(NamedTuple):
         leaves_during = (held.checkin < self.checkout) & (self.checkout <= held.checkout)
         spans = (self.checkin <= held.checkin) & (held.checkout <= self.checkout)
         return arrives_during | leaves_during | spans
+
+
+def as_spans(stays: DataFrame) -> DataFrame:
+    """Add ``lo`` and ``hi``, the first and last tick that each stay covers."""
+    stay = Stay.of()
+    ticks = stays.withColumns({"lo": stay.first_tick, "hi": stay.last_tick})
+    return ticks.withColumns({"lo": F.least("lo", "hi"), "hi": F.greatest("lo", "hi")})
+
+
+def tick_block(tick: Column) -> Column:
+    """The number of the block of about 100 days that a tick falls in."""
+    return F.shiftright(tick, 44)

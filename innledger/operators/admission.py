@@ -28,7 +28,7 @@ from innledger.functions.stays import Stay
 from innledger.operators.conflicts import ROOM, count_conflicts
 from innledger.operators.numbering import number_within
 from innledger.operators.scans import fold_groups
-from innledger.operators.skew import TASK_ROWS, heavy_keys, join_back
+from innledger.operators.skew import TASK_ROWS, heavy_keys, join_back, split_by_keys
 from innledger.sources.tables import union_all
 from innledger.sources.workspace import materialize
 
@@ -42,7 +42,7 @@ def losing_requests(requests: DataFrame, order: str, task_rows: int = TASK_ROWS)
     if crowded is None:
         return _losers_in_short_queues(claims).toDF(order)
 
-    quiet, busy = (claims.join(crowded, "room_id", how) for how in ("left_anti", "left_semi"))
+    busy, quiet = split_by_keys(claims, crowded)
     # Identical stays conflict and share their blockers, so only the first of them can win.
     first_of_each = busy.groupBy("size", *_STAY).agg(F.min("turn").alias("turn"))
     winners = _serve(materialize(first_of_each), task_rows)

@@ -1,48 +1,41 @@
 """Find the held stays that stand in the way of requested ones.
 
 Inputs carry ``checkin_date``, ``checkout_date`` and the key columns, by default ``room_id``.
+Requests may lack a date; held stays may not. In a quiet room a request is compared with the few
+stays in its own block of days. A crowded room is answered by sorting, without forming pairs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from innledger.functions.dates import day_block
-from innledger.functions.stays import Stay
+from innledger.functions.stays import Stay, as_spans, tick_block
 from innledger.operators.covering import count_covering
-from innledger.operators.skew import TASK_ROWS, heavy_keys
+from innledger.operators.intervals import covered
+from innledger.operators.numbering import number_rows
+from innledger.operators.skew import TASK_ROWS, heavy_keys, split_by_keys
 
 ROOM = ("room_id",)
-# Stays meet in blocks of this many days: most fit in one block, and a room has few per block.
-BLOCK_DAYS = 16
-# A room that holds more stays than this is crowded, and its conflicts are counted without pairs.
+# A room that holds more stays than this is crowded.
 CROWDED_STAYS = 1_000
+# Most stays fit in one block of this many days, and a quiet room has few stays per block.
+_BLOCK_DAYS = 16
+# Where pairs must be listed for a crowded room, a block holds this many check-ins and check-outs.
+_BLOCK_EVENTS = 128
 
 
-def conflicting_pairs(
-    requests: DataFrame, held: DataFrame, keys: Sequence[str] = ROOM
-) -> DataFrame:
-    """Each request (alias ``new``) with each held stay (alias ``held``) that it conflicts with.
-
-    Only stays that share a key and a block of days are compared. A pair that shares several
-    blocks is kept in the first of them.
-    """
-    stay, new, old = Stay.of(), Stay.of("new"), Stay.of("held")
+def blocked_requests(requests: DataFrame, held: DataFrame, by: str, crowd: int = CROWDED_STAYS) -> DataFrame:
+    """The distinct values of the requests' column ``by`` that conflict with a held stay."""
 
-    def by_block(stays: DataFrame) -> DataFrame:
-        started = stays.withColumn("_first_block", day_block(stay.earliest, BLOCK_DAYS))
-        blocks = F.sequence("_first_block", day_block(stay.latest, BLOCK_DAYS))
-        return started.withColumn("_block", F.explode(blocks))
+    def any_cover(spans: DataFrame, probes: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return covered(spans, probes, keys, tick_block(F.col("lo")))
 
-    condition = [
-        *[F.col(f"new.{key}") == F.col(f"held.{key}") for key in (*keys, "_block")],
-        F.col("new._block") == F.greatest("new._first_block", "held._first_block"),
-        new.conflicts_with(old),
-    ]
-    return by_block(requests).alias("new").join(by_block(held).alias("held"), condition)
+    return _hits(requests, held, by, F.lit(0), ROOM, crowd, any_cover).select(by).distinct()
 
 
 def count_conflicts(
@@ -53,51 +46,69 @@ def count_conflicts(
     keys: Sequence[str] = ROOM,
     task_rows: int = TASK_ROWS,
 ) -> DataFrame:
-    """One row per value of the requests' column ``by`` that has a conflict.
+    """One row per value of the requests' column ``by`` that conflicts with a held stay.
 
     ``conflict_count`` counts the held stays in the way and ``first_conflict`` is the smallest of
-    their ``label`` values. Requests may lack a date; held stays may not.
+    their ``label`` values.
     """
-    requests = requests.select(by, *keys, *Stay.of())
-    held = held.select(F.col(label).alias("label"), *keys, *Stay.of())
-    crowded = heavy_keys(held, keys, min(CROWDED_STAYS, task_rows))
-    if crowded is None:
-        hits = _hits_by_pairing(requests, held, by, keys)
-    else:
-        quiet = [side.join(crowded, list(keys), "left_anti") for side in (requests, held)]
-        busy = [side.join(crowded, list(keys), "left_semi") for side in (requests, held)]
-        hits = _hits_by_pairing(*quiet, by, keys).unionByName(
-            _hits_by_covering(*busy, by, keys, task_rows)
-        )
+    count_covers = partial(count_covering, task_rows=task_rows)
+    hits = _hits(requests, held, by, F.col(label), keys, min(CROWDED_STAYS, task_rows), count_covers)
     return hits.groupBy(by).agg(
-        F.sum("covers").alias("conflict_count"), F.min("first_label").alias("first_conflict")
+        F.sum(F.col("covers") * F.col("sign")).alias("conflict_count"),
+        F.min("first_label").alias("first_conflict"),
     )
 
 
-def _hits_by_pairing(
-    requests: DataFrame, held: DataFrame, by: str, keys: Sequence[str]
+def _hits(
+    requests: DataFrame,
+    held: DataFrame,
+    by: str,
+    label: Column,
+    keys: Sequence[str],
+    crowd: int,
+    answer: Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame],
 ) -> DataFrame:
-    return conflicting_pairs(requests, held, keys).select(
-        f"new.{by}", F.lit(1).alias("covers"), F.col("held.label").alias("first_label")
-    )
+    """A row per conflict in quiet rooms, and the probes that ``answer`` keeps in crowded ones."""
+    requests = requests.select(by, *keys, *Stay.of())
+    held = held.select(label.alias("label"), *keys, *Stay.of())
+    crowded = heavy_keys(held, keys, crowd)
+    if crowded is None:
+        return _hits_by_block(requests, held, by, keys)
+    busy_requests, quiet_requests = split_by_keys(requests, crowded)
+    busy_held, quiet_held = split_by_keys(held, crowded)
+    spans = as_spans(busy_held).withColumn("proper", Stay.of().is_proper)
+    answers = answer(spans, _probes(busy_requests, [by, *keys]), [*keys, "proper"])
+    return _hits_by_block(quiet_requests, quiet_held, by, keys).unionByName(answers, allowMissingColumns=True)
 
 
-def _hits_by_covering(
-    requests: DataFrame, held: DataFrame, by: str, keys: Sequence[str], task_rows: int
-) -> DataFrame:
+def _in_day_blocks(stays: DataFrame) -> DataFrame:
+    stay = Stay.of()
+    first, last = (day_block(time, _BLOCK_DAYS) for time in (stay.earliest, stay.latest))
+    return stays.withColumns({"first_block": first, "last_block": last})
+
+
+def _per_block(stays: DataFrame) -> DataFrame:
+    return stays.withColumn("block", F.explode(F.sequence("first_block", "last_block")))
+
+
+def _hits_by_block(requests: DataFrame, held: DataFrame, by: str, keys: Sequence[str]) -> DataFrame:
+    """Join on key and block. A pair that shares several blocks is kept in the first of them."""
+    condition = [
+        *[F.col(f"new.{key}") == F.col(f"held.{key}") for key in (*keys, "block")],
+        F.col("new.block") == F.greatest("new.first_block", "held.first_block"),
+        Stay.of("new").conflicts_with(Stay.of("held")),
+    ]
+    requests, held = (_per_block(_in_day_blocks(side)) for side in (requests, held))
+    once = [F.lit(1).alias("covers"), F.lit(1).alias("sign")]
+    pairs = requests.alias("new").join(held.alias("held"), condition)
+    return pairs.select(f"new.{by}", *once, F.col("held.label").alias("first_label"))
+
+
+def _probes(requests: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The availability rule as covering questions on ticks; see :attr:`Stay.first_tick`."""
     stay = Stay.of()
-    ticks = {"first": stay.first_tick, "last": stay.last_tick}
-    first, last = F.col("first"), F.col("last")
-    spans = held.withColumns(ticks).select(
-        *keys,
-        "label",
-        stay.is_proper.alias("proper"),
-        F.least(first, last).alias("lo"),
-        F.greatest(first, last).alias("hi"),
-    )
 
-    def ask(proper: bool, lo: str, hi: str, sign: int = 1):
+    def ask(proper: bool, lo: str, hi: str, sign: int = 1) -> Column:
         fields = {"proper": F.lit(proper), "lo": F.col(lo), "hi": F.col(hi), "sign": F.lit(sign)}
         return F.struct(*[value.alias(name) for name, value in fields.items()])
 
@@ -111,7 +122,50 @@ def _hits_by_covering(
         ask(True, "last", "first", sign=-1),
     )
     questions = F.when(stay.is_proper, meets_a_proper_stay).otherwise(ends_in_a_proper_stay)
-    probes = requests.withColumns(ticks).select(by, *keys, F.inline(questions)).dropna()
-    return count_covering(spans, probes, [*keys, "proper"], task_rows).select(
-        by, (F.col("covers") * F.col("sign")).alias("covers"), "first_label"
+    ticks = requests.withColumns({"first": stay.first_tick, "last": stay.last_tick})
+    return ticks.select(*columns, F.inline(questions)).dropna()
+
+
+def conflicting_pairs(stays: DataFrame, order: str, crowd: int = CROWDED_STAYS) -> DataFrame:
+    """Each stay (struct ``new``) with each one earlier in ``order`` (``held``) that blocks it.
+
+    Of two stays that meet, one starts within the other, so starts are joined to the blocks that
+    stays span. A crowded room's blocks are runs of equally many check-ins and check-outs instead of
+    days. A stay meets all starts in the blocks it spans whole, so the work follows the size of the
+    result, and it is spread over tasks even if all stays are alike.
+    """
+    stay = Stay.of()
+    stays = stays.select(order, "room_id", *stay)
+    crowded = heavy_keys(stays, ROOM, crowd)
+    if crowded is None:
+        blocked = _in_day_blocks(stays)
+    else:
+        busy, quiet = split_by_keys(stays, crowded)
+        blocked = _in_day_blocks(quiet).unionByName(_in_event_blocks(busy, order))
+
+    def start(side: str) -> Column:
+        return F.struct(Stay.of(side).earliest, F.col(f"{side}.{order}"))
+
+    starts_within = [
+        F.col("inner.room_id") == F.col("outer.room_id"),
+        F.col("inner.first_block") == F.col("outer.block"),
+        Stay.of("inner").earliest <= Stay.of("outer").latest,
+        start("outer") < start("inner"),
+    ]
+    both = [F.struct(*[f"{side}.{name}" for name in stays.columns]) for side in ("inner", "outer")]
+    return (
+        blocked.alias("inner")
+        .join(_per_block(blocked).alias("outer"), starts_within)
+        .select(F.greatest(*both).alias("new"), F.least(*both).alias("held"))
+        .where(Stay.of("new").conflicts_with(Stay.of("held")))
+    )
+
+
+def _in_event_blocks(stays: DataFrame, order: str) -> DataFrame:
+    stay = Stay.of()
+    events = stays.select("*", F.posexplode(F.array(stay.earliest, stay.latest)).alias("ends", "time"))
+    placed = number_rows(events, ["room_id", "time", "ends", order], "place")
+    block = F.floor(F.col("place") / _BLOCK_EVENTS)
+    return placed.groupBy(stays.columns).agg(
+        F.min(block).alias("first_block"), F.max(block).alias("last_block")
     )

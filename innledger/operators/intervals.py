@@ -1,4 +1,4 @@
-"""Gaps between spans and chains of overlapping spans, per key.
+"""Gaps between spans, cover by spans and chains of overlapping spans, per key.
 
 Spans are given in the columns ``lo`` and ``hi``. ``block`` is a coarser form of ``lo``, by which
 the work on a hot key is spread over tasks.
@@ -15,9 +15,9 @@ from innledger.operators.scans import running_before
 from innledger.operators.skew import join_back
 
 
-def _with_reach(spans: DataFrame, keys: Sequence[str], block: Column) -> DataFrame:
+def _with_reach(spans: DataFrame, keys: Sequence[str], block: Column, *also: Column) -> DataFrame:
     """Each distinct start, with the furthest end (``reach``) of the spans that start before it."""
-    starts = spans.groupBy(*keys, "lo").agg(F.max("hi").alias("hi"))
+    starts = spans.groupBy(*keys, "lo").agg(F.max("hi").alias("hi"), *also)
     return running_before(starts, keys, "lo", block, F.max, "hi", "reach")
 
 
@@ -30,6 +30,18 @@ def gaps(spans: DataFrame, keys: Sequence[str], block: Column) -> DataFrame:
     )
 
 
+def covered(spans: DataFrame, probes: DataFrame, keys: Sequence[str], block: Column) -> DataFrame:
+    """The probes for which some span of their key starts by their ``lo`` and lasts to their ``hi``."""
+    starts = probes.select(*keys, "lo", F.lit(True).alias("asked"))
+    points = spans.select(*keys, "lo", "hi").unionByName(starts, allowMissingColumns=True)
+    reach = (
+        _with_reach(points, keys, block, F.bool_or("asked").alias("asked"))
+        .where("asked")
+        .select(*keys, "lo", F.greatest("hi", "reach").alias("reach"))
+    )
+    return join_back(probes, reach, [*keys, "lo"]).where(F.col("reach") >= F.col("hi")).drop("reach")
+
+
 def with_chain_start(
     spans: DataFrame, keys: Sequence[str], block: Column, name: str, touching_links: bool
 ) -> DataFrame:

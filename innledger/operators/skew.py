@@ -19,6 +19,11 @@ def heavy_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame |
     return None if heavy.isEmpty() else materialize(heavy)
 
 
+def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that have one of ``keys``, and the others."""
+    return rows.join(keys, keys.columns, "left_semi"), rows.join(keys, keys.columns, "left_anti")
+
+
 def largest_group(rows: DataFrame, keys: Sequence[str]) -> int:
     """The number of rows under the most frequent key; 0 for no rows."""
     return rows.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from functools import partial
 from heapq import heappop, heappush
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from innledger.functions.stays import Stay
-from innledger.operators.covering import count_covering
-from innledger.operators.intervals import gaps
+from innledger.functions.stays import tick_block
+from innledger.operators.intervals import covered, gaps
 from innledger.operators.scans import fold_groups
 from innledger.operators.skew import TASK_ROWS, largest_group
 from innledger.sources.tables import union_all
@@ -20,15 +20,6 @@ from innledger.sources.workspace import materialize
 
 # A tick beyond any date.
 _FOREVER = 1 << 62
-# Dropping this many bits of a tick leaves blocks of about 100 days.
-_BLOCK_BITS = 44
-
-
-def as_spans(stays: DataFrame) -> DataFrame:
-    """Add ``lo`` and ``hi``, the first and last tick that each stay covers."""
-    stay = Stay.of()
-    ticks = stays.withColumns({"lo": stay.first_tick, "hi": stay.last_tick})
-    return ticks.withColumns({"lo": F.least("lo", "hi"), "hi": F.greatest("lo", "hi")})
 
 
 def vacancies(rooms: DataFrame, held: DataFrame) -> DataFrame:
@@ -39,7 +30,7 @@ def vacancies(rooms: DataFrame, held: DataFrame) -> DataFrame:
     """
     ends_of_time = rooms.select("room_id", F.explode(F.lit([-_FOREVER, _FOREVER])).alias("lo"))
     spans = held.select("room_id", "lo", "hi").unionByName(ends_of_time.withColumn("hi", F.col("lo")))
-    free = gaps(spans, ["room_id"], F.shiftright("lo", _BLOCK_BITS)).select(
+    free = gaps(spans, ["room_id"], tick_block(F.col("lo"))).select(
         "room_id", (F.col("gap_start") + 1).alias("lo"), (F.col("gap_end") - 1).alias("hi")
     )
     return free.where(F.col("lo") < F.col("hi")).join(rooms, "room_id")
@@ -74,7 +65,7 @@ def place_stays(
         refilled = vacancies(*[side.join(moves, "room_id", "left_semi") for side in (rooms, held)])
         untouched = free.withColumnRenamed("label", "room_id").join(moves, "room_id", "left_anti")
         free = untouched.unionByName(refilled).withColumnRenamed("room_id", "label")
-        waiting, free = _still_matching(waiting.join(moves, "label", "left_anti"), free, task_rows)
+        waiting, free = _still_matching(waiting.join(moves, "label", "left_anti"), free)
 
 
 def _deal(spans: DataFrame, deal: int, task_rows: int) -> DataFrame:
@@ -84,13 +75,9 @@ def _deal(spans: DataFrame, deal: int, task_rows: int) -> DataFrame:
     return spans.join(materialize(pools), "room_type").withColumn("pool", pool)
 
 
-def _still_matching(
-    waiting: DataFrame, free: DataFrame, task_rows: int
-) -> tuple[DataFrame, DataFrame]:
+def _still_matching(waiting: DataFrame, free: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The stays that some vacancy covers, and the vacancies that cover some stay."""
-
-    def covered(probes: DataFrame, spans: DataFrame) -> DataFrame:
-        return count_covering(spans, probes, ["room_type"], task_rows).select(probes.columns)
+    within_type = partial(covered, keys=["room_type"], block=tick_block(F.col("lo")))
 
     def mirrored(spans: DataFrame) -> DataFrame:
         """Negating both ends turns "covers" into "is covered by"."""
@@ -99,8 +86,8 @@ def _still_matching(
     # Mostly the long stays are left over, so length alone rules out most vacancies.
     length = F.col("hi") - F.col("lo")
     free = materialize(free.where(length >= waiting.agg(F.min(length)).scalar()))
-    waiting = materialize(covered(waiting, free))
-    return waiting, materialize(mirrored(covered(mirrored(free), mirrored(waiting))))
+    waiting = materialize(within_type(free, waiting))
+    return waiting, materialize(mirrored(within_type(mirrored(waiting), mirrored(free))))
 
 
 def _fill_pools(spans: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from innledger.functions.dates import parse_datetime
 from innledger.functions.stays import Stay
-from innledger.operators.conflicts import conflicting_pairs
+from innledger.operators.conflicts import count_conflicts
 from innledger.operators.pricing import PRICED_BY, default_payment_date, with_amount_due
 from innledger.operators.validation import checked_date
 from innledger.plans.ingest.payments import date_mismatch
@@ -99,20 +99,15 @@ def birth_dates(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def clashing_dates(spark: SparkSession, source: Source) -> DataFrame:
-    """Which requested dates clash with which booked dates in each room.
-
-    Requests for the same room and dates are counted together, and so are stored stays.
-    """
+def first_clashes(spark: SparkSession, source: Source) -> DataFrame:
+    """Each booking request whose room is taken, beside the oldest reservation in its way."""
     db = open_tables(spark, source)
-    stay = ["room_id", *Stay.of()]
-    requested = db["reservation_requests"].groupBy(stay).agg(F.count_distinct("seq").alias("n"))
-    return conflicting_pairs(requested, db["reservations"].groupBy(stay).count()).select(
-        "new.room_id",
-        F.col("new.checkin_date").alias("requested_checkin"),
-        F.col("new.checkout_date").alias("requested_checkout"),
-        F.col("held.checkin_date").alias("booked_checkin"),
-        F.col("held.checkout_date").alias("booked_checkout"),
-        F.col("n").alias("request_count"),
-        F.col("count").alias("reservation_count"),
+    requests = db["reservation_requests"].select("seq", "room_id", *Stay.of()).distinct()
+    conflicts = count_conflicts(requests, db["reservations"], by="seq", label="reservation_id")
+    asked = requests.toDF("seq", "room_id", "requested_checkin", "requested_checkout")
+    booked = db["reservations"].select("reservation_id", *Stay.of())
+    return (
+        asked.join(conflicts.withColumnRenamed("first_conflict", "reservation_id"), "seq")
+        .join(booked, "reservation_id")
+        .select(*asked.columns, *booked.columns)
     )

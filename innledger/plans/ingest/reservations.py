@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from innledger.functions.dates import Moment
 from innledger.operators.admission import losing_requests, winning_statements
-from innledger.operators.conflicts import count_conflicts
+from innledger.operators.conflicts import blocked_requests, count_conflicts
 from innledger.operators.numbering import number_rows
 from innledger.operators.validation import Fault, length_faults, look_up_parents, null_faults
 from innledger.plans.ingest.audit_log import log_rows
@@ -42,8 +42,8 @@ def room_taken(when: Column) -> Fault:
 
 def _screen(db: Tables, requests: DataFrame) -> DataFrame:
     """Judge each request by itself: its columns, its parents and the stays stored before."""
-    conflicts = count_conflicts(requests, db["reservations"], by="seq", label="reservation_id")
-    rows = requests.join(conflicts.select("seq", F.lit(True).alias("_taken")), "seq", "left")
+    taken = blocked_requests(requests, db["reservations"], by="seq").withColumn("_taken", F.lit(True))
+    rows = requests.join(taken, "seq", "left")
     rows, unknown_parents = look_up_parents(rows, db, parents_of(RESERVATIONS))
     columns = [*length_faults(RESERVATIONS, DOMAIN), *null_faults(RESERVATIONS.columns[1:])]
     return judge(rows, [*columns, *unknown_parents, room_taken(F.col("_taken"))])

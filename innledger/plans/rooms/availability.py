@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from innledger.functions.dates import Moment, moment, seconds_between
 from innledger.functions.money import or_zero
-from innledger.functions.stays import Stay
+from innledger.functions.stays import Stay, as_spans
 from innledger.operators.admission import losing_requests
-from innledger.operators.conflicts import conflicting_pairs, count_conflicts
+from innledger.operators.conflicts import blocked_requests, conflicting_pairs, count_conflicts
 from innledger.operators.covering import count_covering
 from innledger.operators.numbering import number_rows, number_within
-from innledger.operators.vacancies import as_spans, place_stays, vacancies
+from innledger.operators.vacancies import place_stays, vacancies
 from innledger.schema import MONEY, ROOMS
 from innledger.sources.tables import Source, Tables, open_tables
 from innledger.sources.workspace import materialize
@@ -61,15 +61,11 @@ def double_bookings(spark: SparkSession, source: Source) -> DataFrame:
     overlap = seconds_between(
         F.greatest(later.checkin, earlier.checkin), F.least(later.checkout, earlier.checkout)
     )
-    return (
-        conflicting_pairs(reservations, reservations)
-        .where(F.col("held.reservation_id") < F.col("new.reservation_id"))
-        .select(
-            F.col("held.reservation_id").alias("earlier_id"),
-            F.col("new.reservation_id").alias("later_id"),
-            "new.room_id",
-            F.greatest(overlap, F.lit(0)).alias("overlap_seconds"),
-        )
+    return conflicting_pairs(reservations, "reservation_id").select(
+        F.col("held.reservation_id").alias("earlier_id"),
+        F.col("new.reservation_id").alias("later_id"),
+        "new.room_id",
+        F.greatest(overlap, F.lit(0)).alias("overlap_seconds"),
     )
 
 
@@ -97,9 +93,9 @@ def suggest_free_room(spark: SparkSession, source: Source) -> DataFrame:
     db = open_tables(spark, source)
     rooms = number_rows(db["rooms"], ["price_per_night", "room_id"], "label")
     requests = _requested_stays(db).where(Stay.of().is_proper)
-    conflicts = count_conflicts(requests, db["reservations"], by="seq", label="reservation_id")
+    blocked = blocked_requests(requests, db["reservations"], by="seq")
     turned_away = materialize(
-        as_spans(requests.join(conflicts, "seq").join(db["rooms"], "room_id")).select(
+        as_spans(requests.join(blocked, "seq").join(db["rooms"], "room_id")).select(
             "seq", "room_id", "room_type", "price_per_night", "lo", "hi"
         )
     )

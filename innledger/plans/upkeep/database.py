@@ -26,11 +26,12 @@ from innledger.schema import (
     PAYMENTS,
     RESERVATIONS,
     REVIEWS,
+    TABLES,
     parents_of,
 )
 from innledger.sources.catalog import Database
 from innledger.sources.journal import Journal
-from innledger.sources.tables import Source, Tables, open_tables, union_all, write_tables
+from innledger.sources.tables import ParquetFolder, Source, Tables, open_tables, union_all, write_tables
 from innledger.sources.workspace import materialize, run_together
 
 # History is never refused for its size, so a rebuilt payment may exceed the usual money type.
@@ -71,6 +72,34 @@ def load_database(
     return describe_tables(database)
 
 
+def attach_database(
+    spark: SparkSession, source: str, output: str | None = None, name: str | None = None
+) -> DataFrame:
+    """Make a folder's tables available to SQL as a database, without copying a row.
+
+    Tables that the database has already stay as they are; those the folder lacks start empty.
+    """
+    database = Database(spark, name, output)
+    database.create()
+    database.create_tables(over=ParquetFolder(spark, str(source)))
+    return describe_tables(database)
+
+
+def append_table(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    name: str | None = None,
+    table: str = "payments",
+) -> DataFrame:
+    """Append one exported table to a database as it is, creating both if absent; returns it whole."""
+    database = Database(spark, name, output, [TABLES[table]])
+    database.create()
+    database.create_tables()
+    database.insert_rows(table, open_tables(spark, source)[table])
+    return database[table]
+
+
 def _rebuild_reservations(database: Database, history: DataFrame) -> DataFrame:
     rows, unknown_parents = look_up_parents(history, database, parents_of(RESERVATIONS))
     decided = refuse_double_bookings(judge(rows, unknown_parents), ["reservation_id"])

@@ -9,7 +9,8 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from innledger.schema import DATABASE, Table
-from innledger.sources.tables import conform_columns, table_path
+from innledger.sources import files
+from innledger.sources.tables import ParquetFolder, conform_columns, table_path
 from innledger.sources.workspace import output_folder
 
 
@@ -17,16 +18,18 @@ class Database(Mapping[str, DataFrame]):
     """A catalog database whose tables lie in a new folder under ``output``.
 
     The tables are external, so dropping the database forgets them but leaves their files. The
-    folder can also be passed to any job as its ``source``.
+    folder can also be passed to any job as its ``source``. Without a ``name`` the database gets a
+    new one, for a trial run.
     """
 
     def __init__(
         self,
         spark: SparkSession,
-        name: str,
+        name: str | None = None,
         output: str | None = None,
         tables: Iterable[Table] = DATABASE,
     ):
+        name = name or f"innledger_{uuid4().hex[:12]}"
         if not re.fullmatch(r"[A-Za-z]\w*", name, re.ASCII):
             raise ValueError(f"Not a database name: {name!r}")
         self.spark = spark
@@ -38,6 +41,11 @@ class Database(Mapping[str, DataFrame]):
     def _fresh_folder(self) -> str:
         return f"{self._output}/{self.name}-{uuid4().hex[:12]}"
 
+    def _location(self, path: str) -> str:
+        """``path`` as a SQL literal. The catalog would resolve a relative one in its warehouse."""
+        escaped = files.absolute(self.spark, path).replace("\\", "\\\\").replace("'", "\\'")
+        return f"'{escaped}'"
+
     def qualified(self, table: str) -> str:
         """The name by which SQL finds a table or view of this database."""
         return f"`{self.name}`.`{table}`"
@@ -46,15 +54,23 @@ class Database(Mapping[str, DataFrame]):
         """Drop the database with all its tables and views, if it exists, and create it empty."""
         self.spark.sql(f"DROP DATABASE IF EXISTS `{self.name}` CASCADE")
         self.folder = self._fresh_folder()
-        location = _literal(f"{self.folder}/_managed")
-        self.spark.sql(f"CREATE DATABASE `{self.name}` LOCATION {location}")
+        self.create()
+
+    def create(self) -> None:
+        """Create the database if it is absent."""
+        location = self._location(f"{self.folder}/_managed")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.name}` LOCATION {location}")
+
+    def create_tables(self, over: ParquetFolder | None = None) -> None:
+        """Create each declared table that is absent; existing tables keep their rows.
 
-    def create_tables(self) -> None:
-        """Create each declared table that is absent; existing tables keep their rows."""
-        for table in self.tables.values():
+        A new table is empty, unless the folder ``over`` has files for it, which it then stands for.
+        """
+        for name, table in self.tables.items():
+            folder = over.folder if over is not None and name in over else self.folder
             self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.qualified(table.name)} ({table.struct.toDDL()}) "
-                f"USING parquet LOCATION {_literal(table_path(self.folder, table.name))}"
+                f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({table.struct.toDDL()}) "
+                f"USING parquet LOCATION {self._location(table_path(folder, name))}"
             )
 
     def insert_rows(self, table: str, rows: DataFrame) -> None:
@@ -73,7 +89,3 @@ class Database(Mapping[str, DataFrame]):
 
     def __len__(self) -> int:
         return len(self.tables)
-
-
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

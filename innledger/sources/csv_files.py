@@ -6,7 +6,6 @@ inside values are kept.
 
 from __future__ import annotations
 
-import csv
 from collections import defaultdict
 from urllib.parse import unquote
 from uuid import uuid4
@@ -21,8 +20,9 @@ from innledger.sources.workspace import materialize
 
 _MISFIT = "_misfit_record"
 _DIALECT = {
+    "header": True,
+    "multiLine": True,
     "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -31,7 +31,7 @@ _DIALECT = {
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Add ``rows`` to a folder of CSV files, in the dialect that :func:`read_csv` reads."""
     as_text = rows.select([F.col(name).cast("string") for name in rows.columns])
-    as_text.write.options(header=True, **_DIALECT).csv(folder, mode="append")
+    as_text.write.options(lineSep="\n", **_DIALECT).csv(folder, mode="append")
 
 
 def read_csv(spark: SparkSession, folder: str, table: Table) -> tuple[DataFrame, DataFrame]:
@@ -41,8 +41,10 @@ def read_csv(spark: SparkSession, folder: str, table: Table) -> tuple[DataFrame,
     row is malformed if a value does not parse as its column's type or if it has too many or too
     few fields. Malformed rows keep their original text, and gain ``source_file`` and ``reason``.
     """
-    layouts = _files_by_header(spark, folder) or {tuple(table.columns): [folder]}
-    text = union_all(_read_text(spark, paths, header, table) for header, paths in layouts.items())
+    layouts = _files_by_header(spark, folder)
+    if not layouts:
+        raise FileNotFoundError(f"{folder} holds no CSV file with a header")
+    text = union_all(_read_text(spark, paths, table) for paths in layouts)
     reason = F.coalesce(
         F.concat(F.lit("fields do not match the header: "), _MISFIT),
         *[
@@ -69,30 +71,28 @@ def _parsed(field: Field) -> Column:
     return value.try_cast(field.type).alias(field.name)
 
 
-def _files_by_header(spark: SparkSession, folder: str) -> dict[tuple[str, ...], list[str]]:
-    """The files under each distinct header, since Spark maps the fields of one read by position.
+def _files_by_header(spark: SparkSession, folder: str) -> list[list[str]]:
+    """The files grouped by their first line, since Spark maps the fields of one read by position.
 
-    This collects one line per file, which is no more than Spark's own listing of the folder.
+    This collects one row per file, which is no more than Spark's own listing of the folder.
     """
     lines = spark.read.text(folder).where(F.col("_metadata.file_block_start") == 0)
-    first_lines = (
+    headers = (
         lines.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("line"))
         .groupBy("file_path")
-        .agg(F.min_by("value", "line"))
+        .agg(F.min_by(F.xxhash64("value"), "line"))
     )
     layouts = defaultdict(list)
-    for path, line in first_lines.collect():
-        header = tuple(name.strip().lower() for name in next(csv.reader([line])))
+    for path, header in headers.collect():
         layouts[header].append(unquote(path))
-    return layouts
+    return list(layouts.values())
 
 
-def _read_text(
-    spark: SparkSession, paths: list[str], header: tuple[str, ...], table: Table
-) -> DataFrame:
+def _read_text(spark: SparkSession, paths: list[str], table: Table) -> DataFrame:
+    header = [name.strip().lower() for name in spark.read.options(**_DIALECT).csv(paths[0]).columns]
     if unknown := sorted(set(header) - set(table.columns)):
         raise ValueError(f"{paths[0]}: {table.name} has no column {', '.join(unknown)}")
-    rows = spark.read.options(header=True, multiLine=True, **_DIALECT).csv(
+    rows = spark.read.options(**_DIALECT).csv(
         paths,
         schema=", ".join(f"{name} string" for name in (*header, _MISFIT)),
         columnNameOfCorruptRecord=_MISFIT,

@@ -11,6 +11,11 @@ def locate(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def absolute(spark: SparkSession, location: str) -> str:
+    file_system, path = locate(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     file_system, path = locate(spark, location)
     return file_system.exists(path)

@@ -7,19 +7,20 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from innledger.functions.stays import as_spans
 from innledger.operators.admission import (
     losing_requests,
     statements_losing_a_key,
     winning_statements,
 )
 from innledger.operators.components import connected_components
-from innledger.operators.conflicts import count_conflicts
+from innledger.operators.conflicts import blocked_requests, conflicting_pairs, count_conflicts
 from innledger.operators.covering import count_covering
 from innledger.operators.key_replay import replay_changes
 from innledger.operators.numbering import fill_keys, number_rows, number_within
 from innledger.operators.scans import running_before
 from innledger.operators.skew import TASK_ROWS, join_back
-from innledger.operators.vacancies import as_spans, place_stays
+from innledger.operators.vacancies import place_stays
 from tests.one_by_one import conflict, replay_moves
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -134,11 +135,18 @@ def test_conflicts_are_counted_alike_in_quiet_and_crowded_rooms(spark, task_rows
     held = random_stays(4, 400)
     half_dated = [(-1, 1, None, day(9)), (-2, 1, day(9), None), (-3, 1, None, None), (-4, None, day(1), day(9))]
     requests = random_stays(5, 300, days=90) + half_dated
-    counted = count_conflicts(
-        frame(spark, requests, STAYS), frame(spark, held, STAYS), "id", "id", task_rows=task_rows
-    )
+    sides = frame(spark, requests, STAYS), frame(spark, held, STAYS)
+    counted = count_conflicts(*sides, by="id", label="id", task_rows=task_rows)
     found = {request[0]: clashes(request, held) for request in requests}
     assert_same_rows(counted, [(n, len(stays), min(stays)[0]) for n, stays in found.items() if stays])
+    assert_same_rows(blocked_requests(*sides, by="id", crowd=task_rows), zip(filter(found.get, found)))
+
+
+@pytest.mark.parametrize("crowd", [TASK_ROWS, 100])
+def test_conflicting_pairs_are_listed_once_in_quiet_and_crowded_rooms(spark, crowd):
+    stays = random_stays(13, 400) + [(n, 1, day(30), day(32)) for n in range(400, 550)]
+    pairs = conflicting_pairs(frame(spark, stays, STAYS), "id", crowd).select("new.id", "held.id")
+    assert_same_rows(pairs, [(new[0], old[0]) for new in stays for old in clashes(new, stays[: new[0]])])
 
 
 @pytest.mark.parametrize("task_rows", [TASK_ROWS, 70])

@@ -107,7 +107,7 @@ def test_malformed_csv_rows_are_quarantined_with_their_text(spark, tmp_path):
         "checkin_date,SEQ,room_id\n"
         "2026-02-03,1,7\n2026-02-30 12:00:00,2,7\n2026-02-03,3,seven\n2026-02-03,4\n,5,7,extra\n"
     )
-    (inbox / "b.csv").write_bytes("﻿seq,room_id\r\n6,8\r\n".encode())
+    (inbox / "b.csv").write_bytes("\ufeffseq,room_id,checkin_date\r\n6,8,\r\n".encode())
     loaded = import_request_files(spark, str(inbox), str(tmp_path / "out"))
     expected = [(1, 7, datetime(2026, 2, 3)), (6, 8, None)]
     assert_same_rows(loaded.select("seq", "room_id", "checkin_date"), expected)
