@@ -1,7 +1,7 @@
 """Gaps between spans, cover by spans and chains of overlapping spans, per key.
 
-Spans are given in the columns ``lo`` and ``hi``. ``block`` is a coarser form of ``lo``, by which
-the work on a hot key is spread over tasks.
+Spans are given in the columns ``lo`` and ``hi``. If every key fits one task, a single shuffle by
+key serves all steps. Otherwise the work is spread by ``block``, a coarser form of ``lo``.
 """
 
 from __future__ import annotations
@@ -12,49 +12,65 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from innledger.operators.scans import running_before
-from innledger.operators.skew import join_back
+from innledger.operators.skew import TASK_ROWS, join_back, largest_group
 
 
-def _with_reach(spans: DataFrame, keys: Sequence[str], block: Column, *also: Column) -> DataFrame:
-    """Each distinct start, with the furthest end (``reach``) of the spans that start before it."""
-    starts = spans.groupBy(*keys, "lo").agg(F.max("hi").alias("hi"), *also)
-    return running_before(starts, keys, "lo", block, F.max, "hi", "reach")
-
-
-def gaps(spans: DataFrame, keys: Sequence[str], block: Column) -> DataFrame:
+def gaps(
+    spans: DataFrame, keys: Sequence[str], block: Column, task_rows: int = TASK_ROWS
+) -> DataFrame:
     """The uncovered stretches between a key's spans, as ``gap_start`` and ``gap_end``."""
-    return (
-        _with_reach(spans, keys, block)
-        .where(F.col("lo") > F.col("reach"))
-        .select(*keys, F.col("reach").alias("gap_start"), F.col("lo").alias("gap_end"))
-    )
+    if largest_group(spans, keys) <= task_rows:
+        reaching = _with_reach(spans, keys)
+    else:
+        reaching = _with_reach(_distinct_starts(spans, keys), keys, block)
+    start, reach = F.col("lo"), F.col("reach")
+    return reaching.where(start > reach).select(*keys, reach.alias("gap_start"), start.alias("gap_end"))
 
 
 def covered(spans: DataFrame, probes: DataFrame, keys: Sequence[str], block: Column) -> DataFrame:
-    """The probes for which some span of their key starts by their ``lo`` and lasts to their ``hi``."""
-    starts = probes.select(*keys, "lo", F.lit(True).alias("asked"))
-    points = spans.select(*keys, "lo", "hi").unionByName(starts, allowMissingColumns=True)
-    reach = (
-        _with_reach(points, keys, block, F.bool_or("asked").alias("asked"))
-        .where("asked")
-        .select(*keys, "lo", F.greatest("hi", "reach").alias("reach"))
-    )
-    return join_back(probes, reach, [*keys, "lo"]).where(F.col("reach") >= F.col("hi")).drop("reach")
+    """The probes for which a span of their key starts by their ``lo`` and lasts to their ``hi``.
+
+    This is meant for keys that are known to be large, so it always works in blocks.
+    """
+    asked = probes.select(*keys, "lo", F.lit(True).alias("asked"))
+    points = spans.select(*keys, "lo", "hi").unionByName(asked, allowMissingColumns=True)
+    starts = _distinct_starts(points, keys, F.bool_or("asked").alias("asked"))
+    reach = F.greatest("hi", "reach").alias("reach")
+    answers = _with_reach(starts, keys, block).where("asked").select(*keys, "lo", reach)
+    answered = join_back(probes, answers, [*keys, "lo"])
+    return answered.where(F.col("reach") >= F.col("hi")).drop("reach")
 
 
 def with_chain_start(
-    spans: DataFrame, keys: Sequence[str], block: Column, name: str, touching_links: bool
+    spans: DataFrame,
+    keys: Sequence[str],
+    block: Column,
+    name: str,
+    touching_links: bool,
+    task_rows: int = TASK_ROWS,
 ) -> DataFrame:
     """Add ``name``: the start of the chain of overlapping spans that each span belongs to.
 
     ``touching_links`` says whether a span that starts just as another ends continues its chain.
     """
     start, reach = F.col("lo"), F.col("reach")
-    continues = start <= reach if touching_links else start < reach
-    openers = _with_reach(spans, keys, block).select(
-        *keys, "lo", F.when(continues, None).otherwise(start).alias("opens")
-    )
-    chains = running_before(openers, keys, "lo", block, F.max, "opens", "opened").select(
-        *keys, "lo", F.coalesce("opens", "opened").alias(name)
-    )
-    return join_back(spans, chains, [*keys, "lo"])
+    opens = F.when(start <= reach if touching_links else start < reach, None).otherwise(start)
+
+    def chained(rows: DataFrame, block: Column | None) -> DataFrame:
+        openers = _with_reach(rows, keys, block).withColumn("opens", opens)
+        opened = running_before(openers, keys, "lo", F.max, "opens", "opened", block)
+        return opened.select(*rows.columns, F.coalesce("opens", "opened").alias(name))
+
+    if largest_group(spans, keys) <= task_rows:
+        return chained(spans, None)
+    return join_back(spans, chained(_distinct_starts(spans, keys), block).drop("hi"), [*keys, "lo"])
+
+
+def _distinct_starts(spans: DataFrame, keys: Sequence[str], *also: Column) -> DataFrame:
+    """One row per start, which bounds the rows in a block however many spans share it."""
+    return spans.groupBy(*keys, "lo").agg(F.max("hi").alias("hi"), *also)
+
+
+def _with_reach(spans: DataFrame, keys: Sequence[str], block: Column | None = None) -> DataFrame:
+    """Add ``reach``, the furthest end of the spans that come before each one."""
+    return running_before(spans, keys, "lo", F.max, "hi", "reach", block)

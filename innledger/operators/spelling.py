@@ -25,8 +25,13 @@ def merge_spellings(per_spelling: DataFrame, column: str, *measures: Column) ->
     return groups.agg(F.min(column).alias(column), *measures).drop("_group")
 
 
-def unify_spellings(rows: DataFrame, column: str, among: DataFrame | None = None) -> DataFrame:
-    """Replace each value of ``column`` by its group's label among ``among``, or among ``rows``."""
-    spellings = (rows if among is None else among).select(column).distinct()
-    labels = spellings.withColumn("_label", F.min(column).over(same_spelling(column)))
+def spelling_labels(rows: DataFrame, column: str) -> DataFrame:
+    """Each distinct value of ``column`` with the ``_label`` of its group."""
+    spellings = rows.select(column).distinct()
+    return spellings.withColumn("_label", F.min(column).over(same_spelling(column)))
+
+
+def unify_spellings(rows: DataFrame, column: str, labels: DataFrame | None = None) -> DataFrame:
+    """Replace each value of ``column`` by its label in ``labels``, or else among ``rows``."""
+    labels = spelling_labels(rows, column) if labels is None else labels
     return join_back(rows, labels, [column]).withColumn(column, F.col("_label")).drop("_label")

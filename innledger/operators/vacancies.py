@@ -22,7 +22,7 @@ from innledger.sources.workspace import materialize
 _FOREVER = 1 << 62
 
 
-def vacancies(rooms: DataFrame, held: DataFrame) -> DataFrame:
+def vacancies(rooms: DataFrame, held: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
     """The columns of ``rooms`` with ``lo`` and ``hi`` for every longest stretch of free ticks.
 
     ``held`` holds ``room_id``, ``lo`` and ``hi``. A proper stay can have a room exactly if one of
@@ -30,7 +30,7 @@ def vacancies(rooms: DataFrame, held: DataFrame) -> DataFrame:
     """
     ends_of_time = rooms.select("room_id", F.explode(F.lit([-_FOREVER, _FOREVER])).alias("lo"))
     spans = held.select("room_id", "lo", "hi").unionByName(ends_of_time.withColumn("hi", F.col("lo")))
-    free = gaps(spans, ["room_id"], tick_block(F.col("lo"))).select(
+    free = gaps(spans, ["room_id"], tick_block(F.col("lo")), task_rows).select(
         "room_id", (F.col("gap_start") + 1).alias("lo"), (F.col("gap_end") - 1).alias("hi")
     )
     return free.where(F.col("lo") < F.col("hi")).join(rooms, "room_id")
@@ -49,7 +49,7 @@ def place_stays(
     rooms = rooms.select("room_id", "room_type")
     held = held.select("room_id", "lo", "hi")
     waiting = stays.select("room_type", "lo", "hi", F.col(key).alias("label"))
-    free = materialize(vacancies(rooms, held).withColumnRenamed("room_id", "label"))
+    free = materialize(vacancies(rooms, held, task_rows).withColumnRenamed("room_id", "label"))
     placed = []
     for deal in count():
         spans = free.withColumn("is_stay", F.lit(False)).unionByName(
@@ -62,7 +62,8 @@ def place_stays(
         moves = materialize(_fill_pools(_deal(spans, deal, task_rows)))
         placed.append(moves)
         held = held.unionByName(moves.drop("label"))
-        refilled = vacancies(*[side.join(moves, "room_id", "left_semi") for side in (rooms, held)])
+        touched = [side.join(moves, "room_id", "left_semi") for side in (rooms, held)]
+        refilled = vacancies(*touched, task_rows)
         untouched = free.withColumnRenamed("label", "room_id").join(moves, "room_id", "left_anti")
         free = untouched.unionByName(refilled).withColumnRenamed("room_id", "label")
         waiting, free = _still_matching(waiting.join(moves, "label", "left_anti"), free)

@@ -112,7 +112,7 @@ def peak_concurrent_stays(spark: SparkSession, source: Source) -> DataFrame:
     # Netting each instant first keeps a departure and an arrival at the same time from adding up.
     instants = unify_spellings(per_spelling, location).groupBy(location, "instant").agg(*sums)
     block = day_block(F.col("instant"), _BLOCK_DAYS)
-    levels = running_before(instants, [location], "instant", block, F.sum, "change", "before")
+    levels = running_before(instants, [location], "instant", F.sum, "change", "before", block)
     in_progress = or_zero("before") + F.col("change")
     return levels.groupBy(location).agg(
         F.sum("arrivals").alias("stay_count"),

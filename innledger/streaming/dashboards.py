@@ -7,11 +7,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from innledger.functions.dates import month_start
 from innledger.functions.money import mean_rating, or_zero, total
 from innledger.operators.numbering import top_within
-from innledger.operators.spelling import unify_spellings
+from innledger.operators.spelling import spelling_labels, unify_spellings
 from innledger.plans.ingest.reviews import insert_reviews
 from innledger.plans.reports.guests import by_spend
 from innledger.plans.reports.totals import payments_per, rating_rollup, ratings_per
@@ -25,28 +26,32 @@ from innledger.streaming.runner import start_batches
 LATE_AFTER_HOURS = 24
 
 
-def revenue_table(journal: Journal) -> KeyedTable:
+def yearly_revenue(journal: Journal) -> DataFrame:
+    """The current result of :func:`start_revenue_by_origin`."""
     columns = "origin string, payment_year int, payment_count bigint, total_amount decimal(22,2)"
-    return KeyedTable(journal, "yearly_revenue", columns, ["origin", "payment_year"])
+    return journal.latest("yearly_revenue", StructType.fromDDL(columns))
 
 
-def leaderboard_table(journal: Journal) -> KeyedTable:
+def location_ratings(journal: Journal) -> DataFrame:
+    """The current result of :func:`start_rating_by_location`."""
     columns = (
-        "payment_month date, spend_rank int, customer_id bigint, "
-        "first_name string, last_name string, total_amount decimal(22,2)"
+        "reservation_location string, rating_count bigint, rating_points bigint, "
+        "average_rating decimal(14,4)"
     )
-    return KeyedTable(journal, "leaderboard", columns, ["payment_month", "spend_rank"])
+    return journal.latest("location_ratings", StructType.fromDDL(columns))
 
 
-def rating_table(journal: Journal) -> KeyedTable:
+def leaderboard_table(journal: Journal) -> KeyedTable:
+    """The table that :func:`start_top_customers` keeps."""
     columns = (
-        "reservation_location string, rating_count bigint, rating_points bigint, "
-        "average_rating decimal(14,4)"
+        "payment_month date, spend_rank int, customer_id bigint, "
+        "first_name string, last_name string, total_amount decimal(22,2)"
     )
-    return KeyedTable(journal, "location_ratings", columns, ["reservation_location"])
+    return KeyedTable(journal, "leaderboard", columns, ["payment_month", "spend_rank"])
 
 
 def demand_table(journal: Journal) -> KeyedTable:
+    """The table that :func:`start_daily_demand` keeps."""
     columns = (
         "booking_day date, room_type string, "
         "request_count bigint, requested_nights bigint, late_count bigint"
@@ -57,9 +62,8 @@ def demand_table(journal: Journal) -> KeyedTable:
 def start_revenue_by_origin(
     payments: DataFrame, db: Tables, journal: Journal, **trigger
 ) -> StreamingQuery:
-    """Keep :func:`revenue_table` current: payments by the booker's home country and year."""
-    table = revenue_table(journal)
-    origins = materialize(unify_spellings(db["customers"].select("customer_id", "origin"), "origin"))
+    """Keep :func:`yearly_revenue` current: payments by the booker's home country and year."""
+    labels = materialize(spelling_labels(db["customers"], "origin"))
     sums = [F.sum("payment_count").alias("payment_count"), total("total_amount").alias("total_amount")]
 
     def add(batch: DataFrame) -> Tables:
@@ -68,9 +72,11 @@ def start_revenue_by_origin(
             .join(db["reservations"], "reservation_id")
             .groupBy("customer_id", "payment_year")
             .agg(*sums)
-            .join(origins, "customer_id")
+            .join(db["customers"], "customer_id")
         )
-        return table.changed(table.accumulated(added, *sums))
+        so_far = yearly_revenue(journal)
+        both = so_far.unionByName(unify_spellings(added, "origin", labels).select(so_far.columns))
+        return {"yearly_revenue": both.groupBy("origin", "payment_year").agg(*sums)}
 
     return start_batches(payments, journal, add, **trigger)
 
@@ -105,17 +111,17 @@ def start_top_customers(
 def start_rating_by_location(
     reviews: DataFrame, db: Tables, journal: Journal, **trigger
 ) -> StreamingQuery:
-    """Store or quarantine each review, and keep :func:`rating_table` current."""
-    table = rating_table(journal)
+    """Store or quarantine each review, and keep :func:`location_ratings` current."""
     location = "reservation_location"
-    places = materialize(unify_spellings(db["reservations"].select("reservation_id", location), location))
-    average = mean_rating(F.col("rating_points"), F.col("rating_count"))
+    labels = materialize(spelling_labels(db["reservations"], location))
+    average = mean_rating(F.sum("rating_points"), F.sum("rating_count")).alias("average_rating")
 
     def add(batch: DataFrame) -> Tables:
         stored = insert_reviews(db, batch)
-        added = ratings_per(stored["reviews"], "reservation_id").join(places, "reservation_id")
-        ratings = table.accumulated(added, *rating_rollup()).withColumn("average_rating", average)
-        return {**stored, **table.changed(ratings)}
+        added = ratings_per(stored["reviews"], "reservation_id").join(db["reservations"], "reservation_id")
+        so_far = location_ratings(journal).drop("average_rating")
+        both = so_far.unionByName(unify_spellings(added, location, labels).select(so_far.columns))
+        return {**stored, "location_ratings": both.groupBy(location).agg(*rating_rollup(), average)}
 
     return start_batches(reviews.dropDuplicates(["review_id"]), journal, add, **trigger)
 
@@ -125,21 +131,19 @@ def start_daily_demand(requests: DataFrame, db: Tables, journal: Journal, **trig
     table = demand_table(journal)
     made = F.col("reservation_date")
     late = F.col("received_at") > made + F.make_dt_interval(hours=F.lit(LATE_AFTER_HOURS))
-    sums = [F.sum(name).alias(name) for name in ("request_count", "requested_nights", "late_count")]
-
-    def add(batch: DataFrame) -> Tables:
-        added = batch.join(db["rooms"], "room_id")
-        return table.changed(table.accumulated(added, *sums))
-
-    counted = requests.where(made.isNotNull()).select(
-        "seq",
-        "room_id",
-        made.cast("date").alias("booking_day"),
-        F.lit(1).alias("request_count"),
-        or_zero("number_of_stay").alias("requested_nights"),
-        late.cast("int").alias("late_count"),
+    demand = (
+        requests.where(made.isNotNull())
+        .select("seq", "room_id", made, "received_at", "number_of_stay")
+        .dropDuplicates(["seq"])
+        .join(db["rooms"], "room_id")
+        .groupBy(made.cast("date").alias("booking_day"), "room_type")
+        .agg(
+            F.count("*").alias("request_count"),
+            or_zero(F.sum("number_of_stay")).alias("requested_nights"),
+            F.count_if(late).alias("late_count"),
+        )
     )
-    return start_batches(counted.dropDuplicates(["seq"]), journal, add, **trigger)
+    return start_batches(demand, journal, table.changed, "update", **trigger)
 
 
 def stream_revenue_by_origin(
@@ -149,7 +153,7 @@ def stream_revenue_by_origin(
     db, journal = open_tables(spark, source), Journal(spark)
     start = partial(start_revenue_by_origin, db=db, journal=journal)
     replay(spark, db, [PAYMENTS], start, deliveries)
-    return revenue_table(journal).read()
+    return yearly_revenue(journal)
 
 
 def stream_top_customers(
@@ -169,7 +173,7 @@ def stream_rating_by_location(
     db, journal = open_tables(spark, source), Journal(spark)
     start = partial(start_rating_by_location, db=db, journal=journal)
     replay(spark, db, [REVIEWS], start, deliveries)
-    ratings = rating_table(journal).read()
+    ratings = location_ratings(journal)
     return ratings.drop("rating_points").withColumnRenamed("rating_count", "review_count")
 
 

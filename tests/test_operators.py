@@ -16,6 +16,7 @@ from innledger.operators.admission import (
 from innledger.operators.components import connected_components
 from innledger.operators.conflicts import blocked_requests, conflicting_pairs, count_conflicts
 from innledger.operators.covering import count_covering
+from innledger.operators.intervals import gaps, with_chain_start
 from innledger.operators.key_replay import replay_changes
 from innledger.operators.numbering import fill_keys, number_rows, number_within
 from innledger.operators.scans import running_before
@@ -85,7 +86,7 @@ def test_running_sums_carry_across_blocks(spark):
     dice = random.Random(2)
     rows = [(key, at, dice.randrange(-5, 9)) for key in (1, 2) for at in dice.sample(range(200), 40)]
     table = frame(spark, rows, "key bigint, at bigint, value bigint")
-    summed = running_before(table, ["key"], "at", F.floor(F.col("at") / 9), F.sum, "value", "before")
+    summed = running_before(table, ["key"], "at", F.sum, "value", "before", F.floor(F.col("at") / 9))
 
     def before(key, at):
         earlier = [value for k, t, value in rows if k == key and t < at]
@@ -94,6 +95,26 @@ def test_running_sums_carry_across_blocks(spark):
     assert_same_rows(summed, [(*row, before(*row[:2])) for row in rows])
 
 
+@pytest.mark.parametrize("task_rows", [TASK_ROWS, 10])
+@pytest.mark.parametrize("touching_links", [True, False])
+def test_chains_and_gaps_are_the_same_with_and_without_blocks(spark, task_rows, touching_links):
+    dice = random.Random(14)
+    starts = [(dice.randrange(2), dice.randrange(-100, 100)) for _ in range(150)]
+    spans = sorted((key, lo, lo + dice.choice([1, 1, 1, 2, 3, 3, 25])) for key, lo in starts)
+    chained, holes, chain = [], [], None
+    for key, lo, hi in spans:
+        if chain and chain["key"] == key and lo > chain["end"]:
+            holes.append((key, chain["end"], lo))
+        if not chain or chain["key"] != key or lo >= chain["end"] + touching_links:
+            chain = {"key": key, "start": lo, "end": hi}
+        chain["end"] = max(chain["end"], hi)
+        chained.append((key, lo, hi, chain["start"]))
+
+    inputs = frame(spark, spans, "key bigint, lo bigint, hi bigint"), ["key"], F.floor(F.col("lo") / 7)
+    assert_same_rows(with_chain_start(*inputs, "start", touching_links, task_rows), chained)
+    assert_same_rows(gaps(*inputs, task_rows), holes)
+
+
 def test_a_hot_key_is_split_when_an_aggregate_is_joined_back(spark, settings):
     settings(
         {
