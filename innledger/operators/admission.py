@@ -6,6 +6,7 @@ by side. Two things can leave work for a further pass:
 
 * A queue too long for one task. Its head is swept, and a distributed join then strikes out
   everything behind it that the new winners block. That is nearly all, as the calendar fills up.
+  What is left lies between the winners, and each such period becomes a queue of its own.
 * An all-or-nothing statement over several rooms. One room cannot tell whether it wins, so the
   requests behind it wait until the verdicts of all its rooms are added up.
 
@@ -20,15 +21,16 @@ from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from innledger.functions.dates import moment
+from innledger.functions.dates import day_block, moment
 from innledger.functions.stays import Stay
 from innledger.operators.conflicts import ROOM, count_conflicts
+from innledger.operators.intervals import with_chain_start
 from innledger.operators.numbering import number_within
 from innledger.operators.scans import fold_groups
-from innledger.operators.skew import TASK_ROWS, heavy_keys, join_back, split_by_keys
+from innledger.operators.skew import TASK_ROWS, heavy_keys, join_back, largest_group, split_by_keys
 from innledger.sources.tables import union_all
 from innledger.sources.workspace import materialize
 
@@ -93,23 +95,23 @@ def _serve(claims: DataFrame, task_rows: int) -> DataFrame:
     winners = [claims.select("turn").limit(0)]
     open_before = None
     while True:
-        per_room = claims.groupBy("room_id").agg(F.count("*").alias("n"), F.max("size").alias("size"))
-        still_open, longest, widest = per_room.agg(F.sum("n"), F.max("n"), F.max("size")).first()
+        still_open, longest, spans_queues = _census(claims)
         if not still_open:
             return union_all(winners)
 
-        # Statements that wait on each other across rooms settle one link per pass. Once few are
-        # left or few settle, one queue for all rooms gets further.
-        spans_rooms = widest > 1
-        one_queue = (
-            spans_rooms
-            and open_before is not None
-            and min(still_open, open_before - still_open) <= task_rows
-        )
-        queued = claims.withColumn("queue", F.lit(0) if one_queue else F.col("room_id"))
-        fits = (still_open if one_queue else longest) <= task_rows
-        verdicts = _sweep(queued) if fits else _sweep_heads(queued, task_rows)
-        if fits and (one_queue or not spans_rooms):
+        later_pass = open_before is not None
+        if later_pass and spans_queues and min(still_open, open_before - still_open) <= task_rows:
+            # Statements that wait on each other across rooms settle one link per pass. Once few
+            # are left or few settle, one queue for all rooms gets further.
+            queued, longest, spans_queues = claims.withColumn("queue", F.lit(0)), still_open, False
+        elif later_pass and longest > task_rows:
+            queued = materialize(_queued_by_period(claims, task_rows))
+            longest = largest_group(queued, ["queue"])
+        else:
+            queued = claims.withColumn("queue", F.col("room_id"))
+
+        verdicts = _sweep(queued) if longest <= task_rows else _sweep_heads(queued, task_rows)
+        if longest <= task_rows and not spans_queues:
             return union_all([*winners, verdicts.where(~F.col("blocked")).select("turn")])
 
         won, claims = _settle(claims, verdicts, task_rows)
@@ -117,6 +119,22 @@ def _serve(claims: DataFrame, task_rows: int) -> DataFrame:
         open_before = still_open
 
 
+def _census(claims: DataFrame) -> Row:
+    """The number of claims, the most in one room, and whether any turn has several."""
+    rooms = claims.groupBy("room_id").agg(F.count("*").alias("n"), F.max("size").alias("size"))
+    return rooms.agg(F.sum("n"), F.max("n"), F.max("size") > 1).first()
+
+
+def _queued_by_period(claims: DataFrame, task_rows: int) -> DataFrame:
+    """One queue per chain of touching stays, as different chains cannot affect each other.
+
+    If two chains hash alike they merely share a queue.
+    """
+    spans = claims.withColumns({"lo": Stay.of().earliest, "hi": Stay.of().latest})
+    chained = with_chain_start(spans, ROOM, day_block(F.col("lo"), 1), "period", True, task_rows)
+    return chained.select(*claims.columns, F.xxhash64("room_id", "period").alias("queue"))
+
+
 def _settle(claims: DataFrame, verdicts: DataFrame, task_rows: int) -> tuple[DataFrame, DataFrame]:
     """Add up a sweep's verdicts into ``(turns that won, claims that are still open)``."""
     totals = verdicts.groupBy("turn").agg(

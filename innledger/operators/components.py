@@ -44,7 +44,8 @@ def _name_components(edges: DataFrame, task_rows: int, depth: int) -> DataFrame:
     edges = materialize(ordered.where(F.col("a") < F.col("b")).distinct())
     if edges.count() <= task_rows:
         remainder = edges.withColumn("graph", F.lit(0))
-        return fold_groups(remainder, ["graph"], ["a", "b"], _union_find, "node bigint, name bigint")
+        columns = "node bigint, name bigint"
+        return fold_groups(remainder, ["graph"], ["a", "b"], _union_find, columns)
 
     def priority(node: str):
         return F.xxhash64(F.lit(depth), node)
@@ -58,7 +59,8 @@ def _name_components(edges: DataFrame, task_rows: int, depth: int) -> DataFrame:
         .select(F.col("new_a").alias("a"), F.col("new_b").alias("b"))
     )
     names = materialize(_name_components(contracted, task_rows, depth + 1)).toDF("into", "name")
-    return merges.join(names, "into", "left").select("node", F.coalesce("name", "into").alias("name"))
+    named = merges.join(names, "into", "left")
+    return named.select("node", F.coalesce("name", "into").alias("name"))
 
 
 def _union_find(edges: Iterator[tuple]) -> list[tuple]:

@@ -29,7 +29,9 @@ _BLOCK_DAYS = 16
 _BLOCK_EVENTS = 128
 
 
-def blocked_requests(requests: DataFrame, held: DataFrame, by: str, crowd: int = CROWDED_STAYS) -> DataFrame:
+def blocked_requests(
+    requests: DataFrame, held: DataFrame, by: str, crowd: int = CROWDED_STAYS
+) -> DataFrame:
     """The distinct values of the requests' column ``by`` that conflict with a held stay."""
 
     def any_cover(spans: DataFrame, probes: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -52,7 +54,8 @@ def count_conflicts(
     their ``label`` values.
     """
     count_covers = partial(count_covering, task_rows=task_rows)
-    hits = _hits(requests, held, by, F.col(label), keys, min(CROWDED_STAYS, task_rows), count_covers)
+    crowd = min(CROWDED_STAYS, task_rows)
+    hits = _hits(requests, held, by, F.col(label), keys, crowd, count_covers)
     return hits.groupBy(by).agg(
         F.sum(F.col("covers") * F.col("sign")).alias("conflict_count"),
         F.min("first_label").alias("first_conflict"),
@@ -78,7 +81,8 @@ def _hits(
     busy_held, quiet_held = split_by_keys(held, crowded)
     spans = as_spans(busy_held).withColumn("proper", Stay.of().is_proper)
     answers = answer(spans, _probes(busy_requests, [by, *keys]), [*keys, "proper"])
-    return _hits_by_block(quiet_requests, quiet_held, by, keys).unionByName(answers, allowMissingColumns=True)
+    pairs = _hits_by_block(quiet_requests, quiet_held, by, keys)
+    return pairs.unionByName(answers, allowMissingColumns=True)
 
 
 def _in_day_blocks(stays: DataFrame) -> DataFrame:
@@ -163,7 +167,8 @@ def conflicting_pairs(stays: DataFrame, order: str, crowd: int = CROWDED_STAYS)
 
 def _in_event_blocks(stays: DataFrame, order: str) -> DataFrame:
     stay = Stay.of()
-    events = stays.select("*", F.posexplode(F.array(stay.earliest, stay.latest)).alias("ends", "time"))
+    both_ends = F.posexplode(F.array(stay.earliest, stay.latest))
+    events = stays.select("*", both_ends.alias("ends", "time"))
     placed = number_rows(events, ["room_id", "time", "ends", order], "place")
     block = F.floor(F.col("place") / _BLOCK_EVENTS)
     return placed.groupBy(stays.columns).agg(

@@ -120,7 +120,8 @@ def _reaching(
 
         asking = np.flatnonzero((prefix >> bit) & 1)
         first = ((prefix[asking] >> bit) - 1) << bit
-        stop = np.searchsorted(run_offset + end_rank[order], run_offset[first] + reaching_ends[asking])
+        sought = run_offset[first] + reaching_ends[asking]
+        stop = np.searchsorted(run_offset + end_rank[order], sought)
         weight[asking] += weight_before[stop] - weight_before[first]
         found = stop > first
         least[asking[found]] = np.minimum(least[asking[found]], least_so_far[stop[found] - 1])

@@ -21,7 +21,10 @@ def parent_keys(db: Tables) -> DataFrame:
 
 def unpivot_keys(parents: Iterable[Table]) -> Column:
     """A generator of one ``(parent_table, key)`` row per key column of ``parents``."""
-    cells = [F.struct(F.lit(p.name).alias("parent_table"), F.col(p.key).alias("key")) for p in parents]
+    cells = [
+        F.struct(F.lit(parent.name).alias("parent_table"), F.col(parent.key).alias("key"))
+        for parent in parents
+    ]
     return F.inline(F.array(*cells))
 
 

@@ -23,8 +23,8 @@ def gaps(
         reaching = _with_reach(spans, keys)
     else:
         reaching = _with_reach(_distinct_starts(spans, keys), keys, block)
-    start, reach = F.col("lo"), F.col("reach")
-    return reaching.where(start > reach).select(*keys, reach.alias("gap_start"), start.alias("gap_end"))
+    after_a_gap = reaching.where(F.col("lo") > F.col("reach"))
+    return after_a_gap.select(*keys, "reach", "lo").toDF(*keys, "gap_start", "gap_end")
 
 
 def covered(spans: DataFrame, probes: DataFrame, keys: Sequence[str], block: Column) -> DataFrame:

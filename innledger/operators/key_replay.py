@@ -50,10 +50,10 @@ def _still_possible(changes: DataFrame, holders: DataFrame) -> DataFrame:
     The old key must be held or be taken by an earlier change, and the new key must be free or be
     given up by an earlier change.
     """
-    events = (
-        changes.select(F.col("old_key").alias("key"), F.col("seq").alias("left_at"))
-        .unionByName(changes.select(F.col("new_key").alias("key"), F.col("seq").alias("taken_at")), True)
-        .unionByName(holders, True)
+    leaving = changes.select("old_key", "seq").toDF("key", "left_at")
+    taking = changes.select("new_key", "seq").toDF("key", "taken_at")
+    events = holders.unionByName(leaving, allowMissingColumns=True).unionByName(
+        taking, allowMissingColumns=True
     )
     states = events.groupBy("key").agg(
         *[F.min(name).alias(name) for name in ("original_id", "taken_at", "left_at")]

@@ -29,7 +29,7 @@ def vacancies(rooms: DataFrame, held: DataFrame, task_rows: int = TASK_ROWS) ->
     its vacancies covers it. Each room is free before its first stay and after its last.
     """
     ends_of_time = rooms.select("room_id", F.explode(F.lit([-_FOREVER, _FOREVER])).alias("lo"))
-    spans = held.select("room_id", "lo", "hi").unionByName(ends_of_time.withColumn("hi", F.col("lo")))
+    spans = ends_of_time.withColumn("hi", F.col("lo")).union(held.select("room_id", "lo", "hi"))
     free = gaps(spans, ["room_id"], tick_block(F.col("lo")), task_rows).select(
         "room_id", (F.col("gap_start") + 1).alias("lo"), (F.col("gap_end") - 1).alias("hi")
     )

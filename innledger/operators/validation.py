@@ -61,7 +61,8 @@ def look_up_parents(
     faults = []
     for parent in parents:
         flag = f"_has_{parent.key}"
-        rows = rows.join(db[parent.name].select(parent.key, F.lit(True).alias(flag)), parent.key, "left")
+        known = db[parent.name].select(parent.key, F.lit(True).alias(flag))
+        rows = rows.join(known, parent.key, "left")
         faults.append(Fault(rule, parent.key, F.col(parent.key).isNotNull() & F.col(flag).isNull()))
     return rows, faults
 

@@ -68,7 +68,8 @@ def customer_origins(spark: SparkSession, source: Source) -> DataFrame:
 def bookers_who_never_paid(spark: SparkSession, source: Source) -> DataFrame:
     """Customers with a reservation but without any payment of their own."""
     db = open_tables(spark, source)
-    bookers, payers = (db[name].select("customer_id").distinct() for name in ("reservations", "payments"))
+    bookers = db["reservations"].select("customer_id").distinct()
+    payers = db["payments"].select("customer_id").distinct()
     return (
         db["customers"]
         .join(bookers, "customer_id", "left_semi")
@@ -148,7 +149,9 @@ def blocking_stays(
     return reservations.where(in_the_way).select("reservation_id", "room_id", *Stay.of())
 
 
-def guests_in_house(spark: SparkSession, source: Source, now: Moment | None = EXPORT_TIME) -> DataFrame:
+def guests_in_house(
+    spark: SparkSession, source: Source, now: Moment | None = EXPORT_TIME
+) -> DataFrame:
     """The stays in progress at ``now``, stamped with that time; None means this very second."""
     stay, as_of = Stay.of(), current_datetime(now)
     return (

@@ -24,7 +24,7 @@ def _dated_requests(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def payment_drafts(spark: SparkSession, source: Source) -> DataFrame:
-    """The four fields that a sender chooses, as rows of payments with date and amount still open."""
+    """The four fields that a sender chooses, as payments whose date and amount are still open."""
     chosen = ["paymenttype_id", "reservation_id", "customer_id", "payment_id"]
     requests = open_tables(spark, source)["payment_requests"].select("seq", *chosen).distinct()
     return conform_columns(requests.drop("seq"), PAYMENTS)

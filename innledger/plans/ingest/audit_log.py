@@ -36,9 +36,12 @@ def log_rows(reservations: DataFrame, log_id: Column, now: Moment | None = None)
     )
 
 
-def log_in_id_order(reservations: DataFrame, after: int = 0, now: Moment | None = None) -> DataFrame:
+def log_in_id_order(
+    reservations: DataFrame, after: int = 0, now: Moment | None = None
+) -> DataFrame:
     """Log rows numbered without gaps from ``after + 1``, in order of reservation id."""
-    placed = number_rows(reservations.select("reservation_id", "room_id"), ["reservation_id"], "place")
+    logged = reservations.select("reservation_id", "room_id")
+    placed = number_rows(logged, ["reservation_id"], "place")
     return log_rows(placed, F.col("place") + after, now)
 
 

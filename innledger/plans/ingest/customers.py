@@ -43,7 +43,8 @@ def insert_customers(db: Tables, requests: DataFrame) -> Tables:
     stored = db["customers"]
     checked = judge(requests, _column_faults(_DETAILS))
     checked, key_taken = look_up_key(checked, stored, "customer_id", is_accepted())
-    return _split(fill_keys(judge(checked, [key_taken]), stored, "customer_id", where=is_accepted()))
+    decided = judge(checked, [key_taken])
+    return _split(fill_keys(decided, stored, "customer_id", where=is_accepted()))
 
 
 def ingest_customers(

@@ -66,9 +66,9 @@ class Ledger(Mapping[str, DataFrame]):
     ) -> None:
         """Send a batch, by default the table's whole feed, through an insert path, once.
 
-        Repeated deliveries of a row count once, and omitted columns count as null. With
-        ``on_error="raise"`` the first refused row raises :class:`InsertRefused` and nothing is
-        written.
+        A row that is delivered again, in this batch or a later one, counts once. Omitted columns
+        count as null. With ``on_error="raise"`` the first refused row raises
+        :class:`InsertRefused` and nothing is written.
         """
         if on_error not in ("quarantine", "raise"):
             raise ValueError(f"on_error is 'quarantine' or 'raise', not {on_error!r}")
@@ -76,7 +76,8 @@ class Ledger(Mapping[str, DataFrame]):
 
         def decide() -> Tables:
             delivered = self.source[feed.name] if requests is None else requests
-            tables = path(self, conform_columns(delivered, feed).distinct())
+            distinct = conform_columns(delivered, feed).dropDuplicates()
+            tables = path(self, distinct.join(self.verdicts(table), feed.key, "left_anti"))
             if on_error == "raise":
                 refused = tables[quarantine_name(table)].select(feed.key, *REASON_COLUMNS)
                 if first := refused.orderBy(feed.key).first():

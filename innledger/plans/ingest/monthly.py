@@ -61,7 +61,10 @@ def monthly_totals(ledger: Ledger, months: list[date]) -> DataFrame:
 def ingest_reservations_by_month(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
-    """Ingest booking requests in monthly batches, skipping those that ``output`` holds already."""
+    """Ingest booking requests in monthly batches, skipping those that ``output`` holds already.
+
+    A month is ingested only once, so the feed should end with a closed one.
+    """
     ledger = Ledger(spark, source, output)
     requests, months = _backlog(ledger)
     for batch, tables in _open_batches(ledger, requests, months).items():

@@ -78,7 +78,8 @@ def insert_payment_statements(db: Tables, requests: DataFrame) -> Tables:
 
     # Only now is it known which rows supplied an id of an earlier accepted statement.
     supplied = rows.dropna(subset=["payment_id"])
-    owners = supplied.where(is_accepted()).select("payment_id", F.col("statement_id").alias("_owner"))
+    owner = F.col("statement_id").alias("_owner")
+    owners = supplied.where(is_accepted()).select("payment_id", owner)
     met = supplied.where(~is_accepted()).join(owners, "payment_id").select("seq", "_owner")
     owned_earlier = key_taken._replace(broken=F.col("_owner") < F.col("statement_id"))
     decided = blame(rows.join(met, "seq", "left"), owned_earlier)
@@ -102,7 +103,10 @@ def ingest_payments(
 
 
 def ingest_payments_atomic(
-    spark: SparkSession, source: Source, output: str | None = None, batch: str = "payment-statements"
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    batch: str = "payment-statements",
 ) -> DataFrame:
     """Insert payment statements all or nothing; returns the outcome of each statement.
 

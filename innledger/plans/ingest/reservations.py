@@ -42,15 +42,15 @@ def room_taken(when: Column) -> Fault:
 
 def _screen(db: Tables, requests: DataFrame) -> DataFrame:
     """Judge each request by itself: its columns, its parents and the stays stored before."""
-    taken = blocked_requests(requests, db["reservations"], by="seq").withColumn("_taken", F.lit(True))
-    rows = requests.join(taken, "seq", "left")
+    taken = blocked_requests(requests, db["reservations"], by="seq")
+    rows = requests.join(taken.withColumn("_taken", F.lit(True)), "seq", "left")
     rows, unknown_parents = look_up_parents(rows, db, parents_of(RESERVATIONS))
     columns = [*length_faults(RESERVATIONS, DOMAIN), *null_faults(RESERVATIONS.columns[1:])]
     return judge(rows, [*columns, *unknown_parents, room_taken(F.col("_taken"))])
 
 
 def refuse_double_bookings(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Of the rows accepted so far, refuse those that lose their room to one earlier in ``order``."""
+    """Of the rows accepted so far, refuse those that lose their room to an earlier one."""
     if len(order) == 1:
         queue = materialize(rows).withColumn("_turn", F.col(order[0]))
     else:
@@ -70,7 +70,7 @@ def _with_ids(db: Tables, decided: DataFrame, order: Sequence[str]) -> DataFrame
 
 
 def decide_reservations(db: Tables, requests: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Each request with its verdict and its new ids, as if they were inserted singly in ``order``."""
+    """Each request with its verdict and new ids, as if they were inserted singly in ``order``."""
     return _with_ids(db, refuse_double_bookings(_screen(db, requests), order), order)
 
 

@@ -1,4 +1,4 @@
-"""Reviews. Any rating is accepted, as are several reviews of a stay and authors who did not book."""
+"""Reviews. Any rating is accepted, from any customer, and a stay may have several."""
 
 from __future__ import annotations
 

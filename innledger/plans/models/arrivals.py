@@ -70,6 +70,7 @@ def forecast_arrivals(
     history = daily.where(F.col("arrival_day") < start)
     last_year = history.where(F.col("arrival_day") >= start - 364)
     every_day = F.explode(F.sequence(start, end)).alias("arrival_day")
+    levels = _seasonal_level(spark.range(1).select(every_day), history, start)
     weekday = F.weekday("arrival_day").alias("weekday")
     forecast = F.col("level") * 7 * F.col("weekday_share") * F.col("type_share")
     return (
@@ -78,7 +79,7 @@ def forecast_arrivals(
         .distinct()
         .select("room_type", every_day)
         .withColumn("weekday", weekday)
-        .join(_seasonal_level(spark.range(1).select(every_day), history, start), "arrival_day", "left")
+        .join(levels, "arrival_day", "left")
         .join(_shares(last_year, weekday, "weekday_share"), "weekday", "left")
         .join(_shares(last_year, "room_type", "type_share"), "room_type", "left")
         .join(daily, ["room_type", "arrival_day"], "left")

@@ -26,7 +26,7 @@ def _terms(reviews: DataFrame) -> DataFrame:
     pair = F.concat("word", F.lit(" "), F.get("words", F.col("position") + 1))
     return (
         reviews.withColumn("words", words)
-        .select("review_id", "rating", "words", F.posexplode_outer("words").alias("position", "word"))
+        .select("*", F.posexplode_outer("words").alias("position", "word"))
         .select("review_id", "rating", F.explode(F.array("word", pair)).alias("term"))
     )
 

@@ -22,12 +22,12 @@ def _profiles(db: Tables) -> DataFrame:
     return (
         db["reservations"]
         .groupBy("customer_id")
-        .agg(F.max("reservation_date").alias("last_booked"), F.count("*").alias("reservation_count"))
+        .agg(F.max("reservation_date").alias("latest"), F.count("*").alias("reservation_count"))
         .join(db["customers"].select("customer_id"), "customer_id")
         .join(payments_per(db["payments"], "customer_id"), "customer_id", "left")
         .select(
             "customer_id",
-            F.datediff(today, "last_booked").alias("recency_days"),
+            F.datediff(today, "latest").alias("recency_days"),
             "reservation_count",
             or_zero("total_amount").alias("paid_amount"),
         )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from innledger.functions.dates import Moment, in_period, month_number, month_start, whole_months
 from innledger.functions.money import mean_rating, or_zero, total
 from innledger.operators.numbering import top_within
+from innledger.operators.skew import join_back
 from innledger.operators.spelling import same_spelling
 from innledger.plans.reports.totals import payments_per, ratings_per
 from innledger.sources.tables import Source, open_tables
@@ -84,6 +85,8 @@ def cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
     """For each month's first-time bookers, how many book again in each later month."""
     db = open_tables(spark, source)
     offset = month_number(F.col("month")) - month_number(F.col("cohort_month"))
+    # A whole cohort is active in its first month, so that month is its largest.
+    cohort_size = F.max("active_customers").over(Window.partitionBy("cohort_month"))
     return (
         db["reservations"]
         .groupBy("customer_id", month_start(F.col("reservation_date")).alias("month"))
@@ -92,8 +95,7 @@ def cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
         .join(db["customers"].select("customer_id"), "customer_id")
         .groupBy("cohort_month", offset.alias("month_offset"))
         .agg(F.count("*").alias("active_customers"), F.sum("count").alias("reservation_count"))
-        # A whole cohort is active in its first month, so that month is its largest.
-        .withColumn("cohort_size", F.max("active_customers").over(Window.partitionBy("cohort_month")))
+        .withColumn("cohort_size", cohort_size)
         .select(
             "cohort_month",
             "month_offset",
@@ -126,7 +128,8 @@ def booking_lead_times(spark: SparkSession, source: Source) -> DataFrame:
     )
 
     def percentile(percent: int) -> Column:
-        return F.min(F.when(F.col("up_to_lead") * 100 >= F.col("in_group") * percent, F.col("lead")))
+        reached = F.col("up_to_lead") * 100 >= F.col("in_group") * percent
+        return F.min(F.when(reached, F.col("lead")))
 
     return histogram.groupBy("arrival_month", "room_type").agg(
         F.sum("count").alias("reservation_count"),
@@ -146,7 +149,7 @@ def non_booker_activity(spark: SparkSession, source: Source) -> DataFrame:
     )
     bookers = db["reservations"].select("reservation_id", F.col("customer_id").alias("booker_id"))
     return (
-        activity.join(bookers, "reservation_id")
+        join_back(activity, bookers, ["reservation_id"])
         .where(F.col("other_id") != F.col("booker_id"))
         .groupBy("booker_id", "other_id")
         .agg(

@@ -55,7 +55,9 @@ def invoice_query(customer_id: int, lanes: int = 16) -> str:
     """
 
 
-def invoice(spark: SparkSession, source: Source, customer_id: int = 1, lanes: int = 16) -> DataFrame:
+def invoice(
+    spark: SparkSession, source: Source, customer_id: int = 1, lanes: int = 16
+) -> DataFrame:
     """Define and read the invoice view: each payment of a customer with each of their bookings.
 
     The view pairs by customer, not by reservation, so p payments and r reservations give p * r

@@ -127,7 +127,8 @@ def monthly_sales_by_payment_type(spark: SparkSession, source: Source) -> DataFr
     db = open_tables(spark, source)
     month = F.col("payment_month")
     this_year = Window.partitionBy("paymenttype_id", F.year(month)).orderBy(month)
-    year_ago = Window.partitionBy("paymenttype_id").orderBy(month_number(month)).rangeBetween(-12, -12)
+    by_month = Window.partitionBy("paymenttype_id").orderBy(month_number(month))
+    year_ago = by_month.rangeBetween(-12, -12)
     monthly = payments_per(
         db["payments"], month_start(F.col("payment_date")).alias("payment_month"), "paymenttype_id"
     )

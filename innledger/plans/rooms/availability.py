@@ -42,7 +42,7 @@ def room_conflict_count(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def room_admission(spark: SparkSession, source: Source) -> DataFrame:
-    """Serve the requests for empty rooms in arrival order, naming the winner behind each refusal."""
+    """Serve requests for empty rooms in arrival order, naming the winner behind each refusal."""
     requests = materialize(_requested_stays(open_tables(spark, source)).dropna())
     lost = losing_requests(requests, "seq").withColumn("accepted", F.lit(False))
     decided = materialize(requests.join(lost, "seq", "left").fillna({"accepted": True}))

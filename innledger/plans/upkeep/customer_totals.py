@@ -49,7 +49,11 @@ def payment_batches(payments: DataFrame, since: Moment = "2025-01-01") -> dict[s
 def refresh_customer_totals(
     spark: SparkSession, source: Source, output: str | None = None, since: Moment = "2025-01-01"
 ) -> DataFrame:
-    """Bring the totals in ``output`` up to date with every closed quarter that they lack."""
+    """Bring the totals in ``output`` up to date with every quarter that they lack.
+
+    A quarter is applied only once, so the source should end with a closed one. For other batches,
+    use :meth:`CustomerTotals.add`.
+    """
     totals = CustomerTotals(spark, output)
     for batch, payments in payment_batches(open_tables(spark, source)["payments"], since).items():
         totals.add(batch, payments)

@@ -31,7 +31,14 @@ from innledger.schema import (
 )
 from innledger.sources.catalog import Database
 from innledger.sources.journal import Journal
-from innledger.sources.tables import ParquetFolder, Source, Tables, open_tables, union_all, write_tables
+from innledger.sources.tables import (
+    ParquetFolder,
+    Source,
+    Tables,
+    open_tables,
+    union_all,
+    write_tables,
+)
 from innledger.sources.workspace import materialize, run_together
 
 # History is never refused for its size, so a rebuilt payment may exceed the usual money type.
@@ -92,7 +99,7 @@ def append_table(
     name: str | None = None,
     table: str = "payments",
 ) -> DataFrame:
-    """Append one exported table to a database as it is, creating both if absent; returns it whole."""
+    """Append an exported table to a database unchecked, creating both if absent; reads it back."""
     database = Database(spark, name, output, [TABLES[table]])
     database.create()
     database.create_tables()

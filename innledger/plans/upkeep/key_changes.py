@@ -40,7 +40,9 @@ def delete_restrict(spark: SparkSession, source: Source, output: str | None = No
     db = open_tables(spark, source)
     child_rows = or_zero("child_rows")
     status = (
-        F.when(F.col("stored").isNull(), "missing").when(child_rows > 0, "blocked").otherwise("deleted")
+        F.when(F.col("stored").isNull(), "missing")
+        .when(child_rows > 0, "blocked")
+        .otherwise("deleted")
     )
     decided = materialize(
         _requests(db, "delete")
@@ -75,7 +77,8 @@ def _judge_rekeys(db: Tables) -> DataFrame:
         for parent in PARENTS
     ]
     stored = parent_keys(db).withColumn("found", F.lit(True))
-    refusal = F.when(F.col("found").isNull(), "old_key_missing").when(F.col("taken"), "new_key_taken")
+    missing, taken = F.col("found").isNull(), F.col("taken")
+    refusal = F.when(missing, "old_key_missing").when(taken, "new_key_taken")
     requests = materialize(
         _requests(db, "rekey")
         .select("seq", F.inline(F.array(*asked)))
@@ -102,7 +105,7 @@ def _judge_rekeys(db: Tables) -> DataFrame:
 def _require_unique_keys(tables: Tables) -> None:
     repeated = parent_keys(tables).groupBy(*_PARENT_ROW).count().where(F.col("count") > 1).first()
     if repeated:
-        raise ValueError(f"Key {repeated['key']} occurs more than once in {repeated['parent_table']}")
+        raise ValueError(f"Key {repeated.key} occurs more than once in {repeated.parent_table}")
 
 
 def update_cascade(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:

@@ -64,7 +64,10 @@ def start_revenue_by_origin(
 ) -> StreamingQuery:
     """Keep :func:`yearly_revenue` current: payments by the booker's home country and year."""
     labels = materialize(spelling_labels(db["customers"], "origin"))
-    sums = [F.sum("payment_count").alias("payment_count"), total("total_amount").alias("total_amount")]
+    sums = [
+        F.sum("payment_count").alias("payment_count"),
+        total("total_amount").alias("total_amount"),
+    ]
 
     def add(batch: DataFrame) -> Tables:
         added = (
@@ -99,7 +102,8 @@ def start_top_customers(
         unchanged = spend.read().join(months, "payment_month", "left_semi").join(
             new_totals, spend.keys, "left_anti"
         )
-        leaders = top_within(changed.unionByName(unchanged), ["payment_month"], by_spend(), n, "spend_rank")
+        payers = changed.unionByName(unchanged)
+        leaders = top_within(payers, ["payment_month"], by_spend(), n, "spend_rank")
         named = leaders.join(db["customers"], "customer_id")
         return {**spend.changed(changed), **leaderboard.changed(named)}
 
@@ -118,7 +122,8 @@ def start_rating_by_location(
 
     def add(batch: DataFrame) -> Tables:
         stored = insert_reviews(db, batch)
-        added = ratings_per(stored["reviews"], "reservation_id").join(db["reservations"], "reservation_id")
+        ratings = ratings_per(stored["reviews"], "reservation_id")
+        added = ratings.join(db["reservations"], "reservation_id")
         so_far = location_ratings(journal).drop("average_rating")
         both = so_far.unionByName(unify_spellings(added, location, labels).select(so_far.columns))
         return {**stored, "location_ratings": both.groupBy(location).agg(*rating_rollup(), average)}
@@ -126,7 +131,9 @@ def start_rating_by_location(
     return start_batches(reviews.dropDuplicates(["review_id"]), journal, add, **trigger)
 
 
-def start_daily_demand(requests: DataFrame, db: Tables, journal: Journal, **trigger) -> StreamingQuery:
+def start_daily_demand(
+    requests: DataFrame, db: Tables, journal: Journal, **trigger
+) -> StreamingQuery:
     """Keep :func:`demand_table` current, crediting each request to the day it was made."""
     table = demand_table(journal)
     made = F.col("reservation_date")

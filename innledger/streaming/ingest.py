@@ -21,7 +21,9 @@ from innledger.streaming.replay import DELIVERIES, replay
 from innledger.streaming.runner import start_batches
 
 
-def start_ingest(requests: DataFrame, ledger: Ledger, path: InsertPath, **trigger) -> StreamingQuery:
+def start_ingest(
+    requests: DataFrame, ledger: Ledger, path: InsertPath, **trigger
+) -> StreamingQuery:
     """Send a stream of requests through an insert path; a repeated ``seq`` counts once."""
     new_requests = requests.dropDuplicates(["seq"])
     return start_batches(new_requests, ledger.journal, partial(path, ledger), **trigger)
@@ -52,6 +54,5 @@ def stream_payments(spark: SparkSession, source: Source, deliveries: int = DELIV
     reserved = largest_key(ledger.source["payment_requests"], "payment_id")
     start = partial(start_ingest, ledger=ledger, path=partial(insert_payments, ids_above=reserved))
     replay(spark, ledger.source, [PAYMENT_REQUESTS], start, deliveries, in_order_of="seq")
-    return ledger.accepted(PAYMENTS).select(
-        "seq", "payment_id", "customer_id", "reservation_id", "paymenttype_id", "payment_date", "amount"
-    )
+    ids = ["seq", "payment_id", "customer_id", "reservation_id", "paymenttype_id"]
+    return ledger.accepted(PAYMENTS).select(*ids, "payment_date", "amount")

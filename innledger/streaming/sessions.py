@@ -57,14 +57,15 @@ def start_booking_sessions(
     made = F.col("reservation_date")
 
     def extent(rows: DataFrame, first: Column, last: Column) -> DataFrame:
-        return rows.groupBy("customer_id").agg(F.min(first).alias("since"), F.max(last).alias("until"))
+        bounds = F.min(first).alias("since"), F.max(last).alias("until")
+        return rows.groupBy("customer_id").agg(*bounds)
 
     def merge(attempts: DataFrame) -> Tables:
         reach = extent(attempts, made - pause, made + pause)
         reopened = materialize(
-            join_back(table.read(), reach, ["customer_id"]).where(
-                (F.col("session_end") >= F.col("since")) & (F.col("session_start") <= F.col("until"))
-            )
+            join_back(table.read(), reach, ["customer_id"])
+            .where(F.col("session_end") >= F.col("since"))
+            .where(F.col("session_start") <= F.col("until"))
         )
         covered = extent(reopened, F.col("session_start"), F.col("session_end"))
         earlier = (

@@ -14,7 +14,7 @@ TICK = timedelta(microseconds=1)
 SPELLINGS = ["Águeda", "AGUEDA ", "agueda", " Agueda", "Águe da", "Ωμέγα", "ΩΜΕΓΑ  ", "霧島", ""]
 AWKWARD_TEXTS = ['say "hi", ok', "two\nlines\r\n", "\r", "#\\", " ", "🙂" * 50, "x" * 51, "null"]
 NAMES = ["Zoë", "ZOE ", "Ivo"]
-EMAILS = ["", " ", "a@example.org", " A@EXAMPLE.ORG", "12"] + [f"{n}@example.org" for n in range(25)]
+EMAILS = ["", " ", "a@x.example", " A@X.EXAMPLE", "12"] + [f"{n}@x.example" for n in range(25)]
 PHONES = ["", "n/a", "+0 (1) 2", "012", "12", "١٢"] + [f"555-01{n:02}" for n in range(25)]
 BIRTH_TEXTS = [
     *["1990-05-17", "2000-02-29 23:59:59", "1000-01-01", "9999-12-31", "1582-10-10"] * 5,
@@ -111,13 +111,15 @@ def odd_hotel(seed):
             **dice.stay(days),
         }
 
-    reservations = {n: {"reservation_id": n, **booking(30, SPELLINGS)} for n in ids["reservation_id"]}
+    reservations = {
+        n: {"reservation_id": n, **booking(30, SPELLINGS)} for n in ids["reservation_id"]
+    }
 
     def payment(payment_id):
         row = refer("customer_id", "reservation_id", "paymenttype_id")
         booked = reservations.get(row["reservation_id"], {}).get("reservation_date", SKIPPED_HOUR)
         late = dice.choice([0] * 12 + [1, -1_500_000]) * TICK
-        return {**row, "payment_id": payment_id, "payment_date": booked + late, "amount": dice.money()}
+        return dict(row, payment_id=payment_id, payment_date=booked + late, amount=dice.money())
 
     def payment_request():
         row = payment(dice.choice([None, dice.randrange(400, 470), dice.randrange(400, 470)]))
@@ -154,7 +156,8 @@ def odd_hotel(seed):
     return {
         "customers": customers,
         "rooms": [
-            dict(room_id=n, room_number=1, room_type=dice.choice(room_types), price_per_night=dice.money())
+            dict(room_id=n, room_number=1, room_type=dice.choice(room_types))
+            | {"price_per_night": dice.money()}
             for n in [*ids["room_id"], 77]
         ],
         "services": price_list("service_id", "service_name"),
@@ -163,7 +166,9 @@ def odd_hotel(seed):
         "reservations": list(reservations.values()),
         "payments": [payment(n) for n in dice.ids(140)],
         "reviews": dice.deliver(map(review, dice.ids(100))),
-        "reservation_requests": dice.feed([booking(150, SPELLINGS + AWKWARD_TEXTS) for _ in range(600)]),
+        "reservation_requests": dice.feed(
+            [booking(150, SPELLINGS + AWKWARD_TEXTS) for _ in range(600)]
+        ),
         "payment_requests": dice.feed([payment_request() for _ in range(250)]),
         "customer_requests": dice.feed([customer_request() for _ in range(150)]),
         "key_changes": dice.deliver(map(key_change, dice.ids(200))),

@@ -148,9 +148,10 @@ def ingest_payments_atomic(hotel):
         supplied, amount = set(), 0
         for row in rows:
             booking = desk.by_id["reservations"].get(row["reservation_id"], {})
+            due = desk.price(booking)
             if booking and row["payment_date"] not in (None, booking["reservation_date"]):
                 fault = "date_mismatch"
-            elif (due := desk.price(booking)) is None or abs(due) >= 1e10 or not desk.knows_payer(row):
+            elif due is None or abs(due) >= 10**10 or not desk.knows_payer(row):
                 fault = "invalid"
             elif row["payment_id"] in taken or row["payment_id"] in supplied:
                 fault = "primary_key"

@@ -1,5 +1,6 @@
 """Moving rows between Python, Parquet, Spark and DuckDB, and comparing them."""
 
+from decimal import Decimal
 from pathlib import Path
 
 import duckdb
@@ -14,6 +15,16 @@ from innledger.schema import LOG, TABLES
 
 INPUT_TABLES = [table for table in TABLES.values() if table is not LOG]
 
+# Price lists with one entry each, under which a night costs 100 in all.
+ONE_ROOM = {
+    "rooms": [dict(room_id=1, room_number=1, room_type="Attic", price_per_night=Decimal(80))],
+    "services": [dict(service_id=1, service_name="Tea", price=Decimal("15.50"))],
+    "reservationitems": [
+        dict(reservation_item_id=1, reservation_item_name="Map", price=Decimal("4.50"))
+    ],
+    "payment_type": [dict(paymenttype_id=1, paymenttype_name="Cash")],
+}
+
 
 def write_hotel(folder, tables):
     """Write lists of dicts as a source folder; tables that are not given are empty."""
@@ -53,6 +64,11 @@ def run_sql(folder, statement):
         return result.columns, result.fetchall()
 
 
+def plan_of(rows):
+    """The physical plan of a DataFrame, as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def _sort_key(row):
     return [(v is None, 0 if v is None or isinstance(v, float) else v) for v in row]
 

@@ -5,7 +5,13 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from innledger.functions.dates import age_on, current_datetime, epoch_micros, whole_months, whole_years
+from innledger.functions.dates import (
+    age_on,
+    current_datetime,
+    epoch_micros,
+    whole_months,
+    whole_years,
+)
 from innledger.functions.money import mean_rating, money_per
 from innledger.functions.stays import Stay
 from innledger.operators.spelling import unify_spellings
@@ -40,12 +46,13 @@ def test_only_complete_months_and_years_count(spark):
 
 def test_a_leap_day_birthday_falls_on_the_first_of_march(spark):
     born = date(2004, 2, 29)
-    ages = {(born, date(2023, 2, 28)): 18, (born, date(2023, 3, 1)): 19, (born, date(2004, 2, 1)): -1}
+    by_day = {date(2023, 2, 28): 18, date(2023, 3, 1): 19, date(2004, 2, 1): -1}
+    ages = {(born, day): age for day, age in by_day.items()}
     assert_maps(spark, age_on, ages, "born date, day date")
 
 
 def test_microseconds_ignore_the_session_zone(spark):
-    times = [SKIPPED_HOUR + TICK, datetime(1, 1, 1), datetime(1969, 12, 31, 23, 59, 59, 5), datetime.max]
+    times = [SKIPPED_HOUR + TICK, datetime.min, datetime(1970, 1, 1) - TICK, datetime.max]
     micros = {(time,): (time - datetime(1970, 1, 1)) // TICK for time in times}
     assert_maps(spark, epoch_micros, micros, "time timestamp_ntz")
 
@@ -56,14 +63,15 @@ def test_the_current_time_is_one_whole_second_for_all_rows(spark):
 
 
 def test_dates_must_be_real_and_exactly_laid_out(spark):
-    bad = ["2023-02-29", "0999-12-31", "2024", "", "2024-2-9", "2024-02-09\n", "2024-02-09 24:00:00"]
+    unreal = ["2023-02-29", "0999-12-31", "2024-02-09 24:00:00"]
+    bad = [*unreal, "2024", "", "2024-2-9", "2024-02-09\n"]
     good = {("2024-02-29",): date(2024, 2, 29), ("1000-01-01 23:59:59",): date(1000, 1, 1)}
     assert_maps(spark, checked_date, good | dict.fromkeys(zip(bad)), "text string")
 
 
 def test_halves_go_away_from_zero_and_division_by_zero_is_null(spark):
     cents = {("2.01", 2): "1.01", ("-2.01", 2): "-1.01", ("1.00", 3): "0.33", ("5.00", 0): None}
-    shares = {(Decimal(amount), n): share and Decimal(share) for (amount, n), share in cents.items()}
+    shares = {(Decimal(paid), n): share and Decimal(share) for (paid, n), share in cents.items()}
     assert_maps(spark, money_per, shares, "amount decimal(22,2), n bigint")
     means = {(1, 32): Decimal("0.0313"), (-1, 32): Decimal("-0.0313"), (0, 0): None}
     assert_maps(spark, mean_rating, means, "points bigint, n bigint")

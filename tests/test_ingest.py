@@ -15,15 +15,14 @@ from innledger.plans.ingest.verdicts import InsertRefused
 from innledger.plans.reports.guests import top_customers
 from innledger.schema import PAYMENTS, RESERVATIONS
 from innledger.sources.tables import open_tables
-from tests.one_by_one import statements
-from tests.support import assert_same_rows, frame, read_table, rows_of, write_hotel
+from tests.support import ONE_ROOM, assert_same_rows, frame, read_table, rows_of, write_hotel
 
 BOOKED = datetime(2026, 1, 5, 9)
 NOW = datetime(2026, 7, 1)
 
 
 def stamped(*rows):
-    return [{"seq": n, "statement_id": n, "received_at": BOOKED, **row} for n, row in enumerate(rows, 1)]
+    return [dict(row, seq=n, statement_id=n, received_at=BOOKED) for n, row in enumerate(rows, 1)]
 
 
 def booking(customer_id, first_day, last_day):
@@ -40,13 +39,10 @@ def booking(customer_id, first_day, last_day):
 
 @pytest.fixture(scope="module")
 def inn(tmp_path_factory):
-    """One room at 111 a night in all, and a made-up new guest who books, pays and reviews."""
+    """One room, and a made-up new guest who books, pays and reviews."""
     guest = dict(first_name="Ada", last_name="Test", email="", origin="Nowhere", phone_number="")
     tables = {
-        "rooms": [dict(room_id=1, room_number=1, room_type="Attic", price_per_night=Decimal(100))],
-        "services": [dict(service_id=1, service_name="Tea", price=Decimal(10))],
-        "reservationitems": [dict(reservation_item_id=1, reservation_item_name="Map", price=Decimal(1))],
-        "payment_type": [dict(paymenttype_id=1, paymenttype_name="Cash")],
+        **ONE_ROOM,
         "reservations": [{"reservation_id": 40, **booking(9, 1, 5)}],
         "customer_requests": stamped({**guest, "date_of_birth": "1990-01-01"}),
         "reservation_requests": stamped(booking(2, 10, 13), booking(1, 10, 13), booking(1, 4, 6)),
@@ -84,7 +80,7 @@ def test_a_load_logs_bookings_and_publishes_the_reports(spark, loaded):
     line = "Room Reserved - Reservation ID: 41, Room ID: 1"
     assert rows_of(ledger["log"]) == [(1, line, "Room Reserved", NOW)]
     published = ledger.journal.latest("top_customers", top_customers(spark, ledger).schema)
-    assert rows_of(published) == [("Ada", "Test", Decimal(333))]
+    assert rows_of(published) == [("Ada", "Test", Decimal(300))]
 
 
 def test_a_finished_load_is_not_repeated(spark, inn, loaded):
@@ -106,10 +102,12 @@ def test_a_refused_row_can_fail_the_whole_batch(spark, inn, loaded, tmp_path):
 def test_payments_may_omit_id_date_and_amount_and_stored_ones_keep_their_price(spark, loaded):
     dearer = loaded[1]["rooms"].withColumn("price_per_night", F.col("price_per_night") + 100)
     ledger = Ledger(spark, {**loaded[1], "rooms": dearer})
-    batch = frame(spark, [(1, 41, 1, 1)], "paymenttype_id int, reservation_id int, customer_id int, seq int")
-    ledger.insert(PAYMENTS, insert_payments, "second", batch, on_error="raise")
+    columns = "paymenttype_id int, reservation_id int, customer_id int, seq int"
+    batch = frame(spark, [(1, 41, 1, 1)], columns)
+    for delivery in ("first", "repeated"):
+        ledger.insert(PAYMENTS, insert_payments, delivery, batch, on_error="raise")
     stored = ledger["payments"].select("payment_id", "payment_date", "amount")
-    assert_same_rows(stored, [(1, BOOKED, Decimal(333)), (2, BOOKED, Decimal(633))])
+    assert_same_rows(stored, [(1, BOOKED, Decimal(300)), (2, BOOKED, Decimal(600))])
 
 
 @pytest.mark.parametrize(
@@ -121,7 +119,7 @@ def test_payments_may_omit_id_date_and_amount_and_stored_ones_keep_their_price(s
 )
 def test_only_accepted_statements_leave_rows(spark, odd, tmp_path, job, table, feed):
     accepted = {row[0] for row in rows_of(job(spark, odd, str(tmp_path))) if row[2] == "accepted"}
-    sent = {row["seq"]: number for number, rows in statements(read_table(odd, feed)) for row in rows}
+    sent = {row["seq"]: row["statement_id"] for row in read_table(odd, feed)}
     stored = {seq for seq, number in sent.items() if number in accepted}
     ledger = Ledger(spark, odd, str(tmp_path))
     assert stored
@@ -135,6 +133,7 @@ def test_only_accepted_statements_leave_rows(spark, odd, tmp_path, job, table, f
 
 def test_merging_the_same_customers_again_changes_nothing(spark, odd, tmp_path):
     merged = upsert_customers(spark, odd, str(tmp_path))
-    assert {row["status"] for row in read_table(tmp_path, "customers_quarantine")} == {"domain", "not_null"}
+    unusable = read_table(tmp_path, "customers_quarantine")
+    assert {row["status"] for row in unusable} == {"domain", "not_null"}
     again = upsert_customers(spark, {**open_tables(spark, odd), **open_tables(spark, tmp_path)})
     assert_same_rows(again, merged.withColumn("outcome", F.lit("unchanged")))

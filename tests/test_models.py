@@ -36,7 +36,8 @@ def test_every_unused_review_gets_a_rating_that_depends_only_on_its_words(spark,
     comments = {
         row["review_id"]: row["comments"].lower()
         for row in in_order(read_table(hotel, "reviews"), "review_id")
-        if row["comments"] is not None and not (row["rating"] in range(1, 6) and row["review_id"] % 5)
+        if row["comments"] is not None
+        and (row["rating"] not in range(1, 6) or row["review_id"] % 5 == 0)
     }
     predicted = rows_of(predict_review_rating(spark, hotel))
     assert sorted(row[0] for row in predicted) == list(comments)
@@ -54,7 +55,8 @@ def test_unpaid_risk_ranks_well_and_is_calibrated(spark, medium):
 
 def test_unpaid_risk_ignores_the_payments_of_scored_reservations(spark, hotel):
     db = dict(open_tables(spark, hotel))
-    recent = [r["reservation_id"] for r in read_table(hotel, "reservations") if r["reservation_date"] >= CUTOFF]
+    bookings = read_table(hotel, "reservations")
+    recent = [row["reservation_id"] for row in bookings if row["reservation_date"] >= CUTOFF]
     risks = dict(rows_of(predict_unpaid(spark, db).drop("unpaid")))
     assert sorted(risks) == sorted(recent) and all(0 <= risk <= 1 for risk in risks.values())
 
@@ -79,7 +81,8 @@ def test_the_forecast_covers_every_day_and_ignores_later_check_ins(spark, hotel)
     types = {room["room_id"]: room["room_type"] for room in read_table(hotel, "rooms")}
     stays = read_table(hotel, "reservations")
     arrivals = Counter((types.get(stay["room_id"]), stay["checkin_date"].date()) for stay in stays)
-    grid = [(kind, date(2025, 11, 1) + timedelta(n)) for kind in set(types.values()) for n in range(61)]
+    days = [date(2025, 11, 1) + timedelta(n) for n in range(61)]
+    grid = [(kind, day) for kind in set(types.values()) for day in days]
     rows = rows_of(forecast_arrivals(spark, db))
     assert_same_rows([row[:3] for row in rows], [(*cell, arrivals[cell]) for cell in grid])
     assert all(0 <= row[3] < np.inf for row in rows)
@@ -115,10 +118,12 @@ def offers_by_guest(spark, folder):
 def test_offers_beat_popularity(spark, data_dir, sample, margin):
     tried, later = services_by_guest(data_dir / sample)
     offers = offers_by_guest(spark, data_dir / sample)
-    popular = [service for service, _ in Counter(s for own in tried.values() for s in own).most_common()]
+    guests = Counter(service for own in tried.values() for service in own)
+    popular = sorted(guests, key=lambda service: (-guests[service], service))
     hits = sum(bool(later[guest] & set(offers[guest])) for guest in tried)
     baseline = sum(
-        bool(later[guest] & set([s for s in popular if s not in own][:3])) for guest, own in tried.items()
+        bool(later[guest].intersection([service for service in popular if service not in own][:3]))
+        for guest, own in tried.items()
     )
     assert hits > margin * baseline
 
@@ -135,7 +140,8 @@ def test_every_guest_gets_three_untried_services_or_all_that_remain(spark, hotel
 
 def test_segments_are_tight_and_ordered_by_spend(spark, medium):
     guests = segment_customers(spark, medium).toPandas()
-    logs = np.log1p(guests[["recency_days", "reservation_count", "paid_amount"]].astype(float).clip(0))
+    measures = guests[["recency_days", "reservation_count", "paid_amount"]].astype(float)
+    logs = np.log1p(measures.clip(lower=0))
     points = (logs - logs.mean()) / logs.std(ddof=0)
     centres = points.groupby(guests.segment).mean()
     distances = ((points.to_numpy()[:, None] - centres.to_numpy()) ** 2).sum(axis=2)

@@ -23,7 +23,7 @@ from innledger.operators.scans import running_before
 from innledger.operators.skew import TASK_ROWS, join_back
 from innledger.operators.vacancies import place_stays
 from tests.one_by_one import conflict, replay_moves
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, frame, plan_of, rows_of
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -76,17 +76,17 @@ def test_rows_are_numbered_without_gaps_across_partitions(spark):
 )
 def test_generated_keys_start_above_all_others(spark, stored, supplied, first):
     requests = [(1, None), (3, None)] + ([(2, supplied)] if supplied else [])
-    filled = fill_keys(
-        frame(spark, requests, "seq bigint, id bigint"), frame(spark, zip(stored), "id bigint"), "id"
-    )
+    existing = frame(spark, zip(stored), "id bigint")
+    filled = fill_keys(frame(spark, requests, "seq bigint, id bigint"), existing, "id")
     assert_same_rows(filled, [(1, first), (3, first + 1), *requests[2:]])
 
 
 def test_running_sums_carry_across_blocks(spark):
     dice = random.Random(2)
-    rows = [(key, at, dice.randrange(-5, 9)) for key in (1, 2) for at in dice.sample(range(200), 40)]
+    rows = [(k, at, dice.randrange(-5, 9)) for k in (1, 2) for at in dice.sample(range(200), 40)]
     table = frame(spark, rows, "key bigint, at bigint, value bigint")
-    summed = running_before(table, ["key"], "at", F.sum, "value", "before", F.floor(F.col("at") / 9))
+    block = F.floor(F.col("at") / 9)
+    summed = running_before(table, ["key"], "at", F.sum, "value", "before", block)
 
     def before(key, at):
         earlier = [value for k, t, value in rows if k == key and t < at]
@@ -110,7 +110,8 @@ def test_chains_and_gaps_are_the_same_with_and_without_blocks(spark, task_rows,
         chain["end"] = max(chain["end"], hi)
         chained.append((key, lo, hi, chain["start"]))
 
-    inputs = frame(spark, spans, "key bigint, lo bigint, hi bigint"), ["key"], F.floor(F.col("lo") / 7)
+    table = frame(spark, spans, "key bigint, lo bigint, hi bigint")
+    inputs = table, ["key"], F.floor(F.col("lo") / 7)
     assert_same_rows(with_chain_start(*inputs, "start", touching_links, task_rows), chained)
     assert_same_rows(gaps(*inputs, task_rows), holes)
 
@@ -129,7 +130,7 @@ def test_a_hot_key_is_split_when_an_aggregate_is_joined_back(spark, settings):
     joined = join_back(rows, rows.groupBy("key").agg(F.min("value").alias("least")), ["key"])
     result = joined.groupBy("key").agg(F.count_if(F.col("value") == F.col("least")))
     assert {row[1] for row in result.collect()} == {1}
-    assert "skew=true" in result._jdf.queryExecution().executedPlan().toString()
+    assert "skew=true" in plan_of(result)
 
 
 @pytest.mark.parametrize("task_rows", [TASK_ROWS, 60])
@@ -147,27 +148,32 @@ def test_covering_spans_are_counted(spark, task_rows):
         ["key"],
         task_rows,
     )
-    labels = [[s[3] for s in spans if s[0] == k and s[1] <= lo and s[2] >= hi] for k, lo, hi in probes]
-    assert_same_rows(counted, [(*p, len(found), min(found)) for p, found in zip(probes, labels) if found])
+    expected = [
+        (key, lo, hi, len(labels), min(labels))
+        for key, lo, hi in probes
+        if (labels := [n for k, first, last, n in spans if k == key and first <= lo and last >= hi])
+    ]
+    assert_same_rows(counted, expected)
 
 
 @pytest.mark.parametrize("task_rows", [TASK_ROWS, 100])
 def test_conflicts_are_counted_alike_in_quiet_and_crowded_rooms(spark, task_rows):
     held = random_stays(4, 400)
-    half_dated = [(-1, 1, None, day(9)), (-2, 1, day(9), None), (-3, 1, None, None), (-4, None, day(1), day(9))]
-    requests = random_stays(5, 300, days=90) + half_dated
+    undated = [(-1, 1, None, day(9)), (-2, 1, day(9), None), (-3, 1, None, None)]
+    requests = [*random_stays(5, 300, days=90), *undated, (-4, None, day(1), day(9))]
     sides = frame(spark, requests, STAYS), frame(spark, held, STAYS)
     counted = count_conflicts(*sides, by="id", label="id", task_rows=task_rows)
-    found = {request[0]: clashes(request, held) for request in requests}
-    assert_same_rows(counted, [(n, len(stays), min(stays)[0]) for n, stays in found.items() if stays])
-    assert_same_rows(blocked_requests(*sides, by="id", crowd=task_rows), zip(filter(found.get, found)))
+    found = {request[0]: stays for request in requests if (stays := clashes(request, held))}
+    assert_same_rows(counted, [(n, len(stays), min(stays)[0]) for n, stays in found.items()])
+    assert_same_rows(blocked_requests(*sides, by="id", crowd=task_rows), zip(found))
 
 
 @pytest.mark.parametrize("crowd", [TASK_ROWS, 100])
 def test_conflicting_pairs_are_listed_once_in_quiet_and_crowded_rooms(spark, crowd):
     stays = random_stays(13, 400) + [(n, 1, day(30), day(32)) for n in range(400, 550)]
     pairs = conflicting_pairs(frame(spark, stays, STAYS), "id", crowd).select("new.id", "held.id")
-    assert_same_rows(pairs, [(new[0], old[0]) for new in stays for old in clashes(new, stays[: new[0]])])
+    expected = [(new[0], old[0]) for new in stays for old in clashes(new, stays[: new[0]])]
+    assert_same_rows(pairs, expected)
 
 
 @pytest.mark.parametrize("task_rows", [TASK_ROWS, 70])
@@ -177,6 +183,12 @@ def test_requests_are_served_in_order(spark, task_rows):
     assert_same_rows(losers, {request[:1] for request in requests} - set(winning_turns(requests)))
 
 
+def test_a_room_with_more_winners_than_fit_a_task_is_served_by_period(spark):
+    requests = random_stays(15, 900, days=2_500, nights=(1, 2, 3, 5, 0, -2))
+    losers = losing_requests(frame(spark, requests, STAYS), "id", task_rows=30)
+    assert_same_rows(losers, {request[:1] for request in requests} - set(winning_turns(requests)))
+
+
 def test_a_refused_request_blocks_nothing(spark):
     chain = [(1, 1, day(20), day(23)), (2, 1, day(22), day(26)), (3, 1, day(25), day(28))]
     assert_same_rows(losing_requests(frame(spark, chain, STAYS), "id"), [(2,)])
@@ -202,7 +214,8 @@ def test_a_statement_larger_than_a_task_can_win(spark):
 
 
 def test_a_chain_of_statements_over_shared_keys_alternates(spark):
-    rows = frame(spark, [(n, n + step) for n in range(60) for step in (0, 1)], "id bigint, key bigint")
+    chain = [(n, n + step) for n in range(60) for step in (0, 1)]
+    rows = frame(spark, chain, "id bigint, key bigint")
     losers = statements_losing_a_key(rows, "id", "key", task_rows=70)
     assert_same_rows(losers, zip(range(1, 60, 2)))
 
@@ -212,11 +225,11 @@ def test_placement_is_valid_and_leaves_no_stay_that_would_fit(spark, task_rows):
     rooms = {1: "a", 2: "a", 3: "a", 4: "b", 5: "b", 6: "a"}
     held = random_stays(9, 60, days=100, nights=(1, 2, 4))
     stays = {s[0]: (rooms[s[1]], *s[2:]) for s in random_stays(10, 150, 100, (1, 2, 3, 9))}
-    wanted = frame(
-        spark, [(n, *stay) for n, stay in stays.items()], STAYS.replace("room_id bigint", "room_type string")
-    )
+    columns = STAYS.replace("room_id bigint", "room_type string")
+    wanted = as_spans(frame(spark, [(n, *stay) for n, stay in stays.items()], columns))
     room_list = frame(spark, rooms.items(), "room_id bigint, room_type string")
-    moves = rows_of(place_stays(as_spans(wanted), "id", room_list, as_spans(frame(spark, held, STAYS)), task_rows))
+    taken = as_spans(frame(spark, held, STAYS))
+    moves = rows_of(place_stays(wanted, "id", room_list, taken, task_rows))
 
     assert 0 < len(moves) == len(dict(moves)) < len(stays)
     for n, room in moves:

@@ -1,13 +1,15 @@
 """Every job with an exact result, against its plain SQL or a loop over single rows."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from innledger.jobs import all_jobs
 from innledger.plain_sql import plain_sql
 from tests import one_by_one
-from tests.support import assert_same_rows, read_hotel, rows_of, run_sql
+from tests.support import assert_same_rows, plan_of, read_hotel, rows_of, run_sql
 
 JOBS = all_jobs()
 ORDER_DEPENDENT = [name for name in JOBS if hasattr(one_by_one, name)]
@@ -18,21 +20,40 @@ SORTED = {
     "largest_payments",
     "payment_type_ranking",
 }
+# Joins without a key, Python called row by row, and windows over a whole table.
+UNSCALABLE = re.compile(
+    r"CartesianProduct|NestedLoopJoin|BatchEvalPython|Window.*\n.*Sort.*\n.*SinglePartition"
+)
+
+
+def checked(rows):
+    assert not UNSCALABLE.search(plan_of(rows))
+    return rows
 
 
 @pytest.fixture(scope="module")
 def results(request, spark, hotel):
-    """The future columns and rows of each selected job. Small jobs mostly wait, so they overlap."""
+    """The future columns and rows of each selected job. Small jobs mostly wait, so they overlap.
+
+    The plans of the result and of every table written on the way must be ones that scale.
+    """
+    write_parquet = DataFrameWriter.parquet
+
+    def write_checked(writer, *arguments):
+        checked(writer._df)
+        write_parquet(writer, *arguments)
 
     def run(name):
-        result = JOBS[name](spark, hotel)
+        result = checked(JOBS[name](spark, hotel))
         return result.columns, rows_of(result)
 
     selected = [item for item in request.session.items if item.module is request.module]
     names = dict.fromkeys(item.callspec.params["name"] for item in selected)
-    pool = ThreadPoolExecutor(max_workers=5)
-    yield {name: pool.submit(run, name) for name in names}
-    pool.shutdown(cancel_futures=True)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", write_checked)
+        pool = ThreadPoolExecutor(max_workers=5)
+        yield {name: pool.submit(run, name) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", [name for name, job in JOBS.items() if plain_sql(job)])

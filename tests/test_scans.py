@@ -1,0 +1,38 @@
+"""Filters and column choices must reach the Parquet files."""
+
+import re
+
+import pytest
+
+from innledger.plans.reports.guests import customers_in_period, top_customers
+from innledger.plans.reports.invoices import invoice
+from innledger.plans.reports.ratings import rating_by_location
+from innledger.plans.reports.revenue import sales_summary
+from tests.support import plan_of
+
+
+@pytest.fixture
+def scans(spark, small, settings):
+    """A function giving the pushed filters and the columns that a job reads from each table."""
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    scan = re.compile(r"(\w+)\.parquet\].*PushedFilters: \[(.*)\], ReadSchema: struct<(.*)>")
+    return lambda job: {
+        table: (filters, re.findall(r"(\w+):", columns))
+        for table, filters, columns in scan.findall(plan_of(job(spark, small)))
+    }
+
+
+def test_periods_are_pushed_down(scans):
+    assert "LessThanOrEqual(payment_date" in scans(sales_summary)["payments"][0]
+    assert "LessThanOrEqual(reservation_date" in scans(customers_in_period)["reservations"][0]
+
+
+def test_the_invoice_reads_only_its_customer(scans):
+    read = scans(invoice)
+    for table in ("customers", "reservations", "payments"):
+        assert "EqualTo(customer_id,1)" in read[table][0]
+
+
+def test_reports_read_only_the_columns_they_use(scans):
+    assert scans(top_customers)["payments"][1] == ["customer_id", "amount"]
+    assert scans(rating_by_location)["reviews"][1] == ["review_id", "reservation_id", "rating"]

@@ -90,9 +90,10 @@ def test_creating_tables_keeps_rows_and_resetting_drops_everything(spark, odd):
 
 def test_csv_files_keep_every_character_in_any_column_order(spark, odd, tmp_path):
     requests = open_tables(spark, odd)["reservation_requests"]
-    times = [name for name, kind in requests.dtypes if kind == "timestamp_ntz"]
-    seconds = {name: F.left(F.col(name).cast("string"), F.lit(19)).cast("timestamp_ntz") for name in times}
-    requests = requests.withColumns(seconds)
+    for name, kind in requests.dtypes:
+        if kind == "timestamp_ntz":
+            whole_seconds = F.substring(F.col(name).cast("string"), 1, 19).cast(kind)
+            requests = requests.withColumn(name, whole_seconds)
     folder = str(tmp_path / "100% text")
     write_csv(requests.where("seq % 2 = 0"), folder)
     write_csv(requests.where("seq % 2 <> 0").select(requests.columns[::-1]), folder)
@@ -111,7 +112,8 @@ def test_malformed_csv_rows_are_quarantined_with_their_text(spark, tmp_path):
     loaded = import_request_files(spark, str(inbox), str(tmp_path / "out"))
     expected = [(1, 7, datetime(2026, 2, 3)), (6, 8, None)]
     assert_same_rows(loaded.select("seq", "room_id", "checkin_date"), expected)
-    malformed = {row["seq"]: row for row in read_table(tmp_path / "out", "reservation_requests_malformed")}
+    quarantine = read_table(tmp_path / "out", "reservation_requests_malformed")
+    malformed = {row["seq"]: row for row in quarantine}
     assert sorted(malformed) == ["2", "3", "4", "5"]
     assert malformed["2"]["checkin_date"] == "2026-02-30 12:00:00"
     assert malformed["3"]["reason"] == "bad room_id"

@@ -2,6 +2,7 @@
 
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -25,25 +26,26 @@ from tests.support import assert_same_rows, read_hotel, rows_of
 class Feed:
     """A landing folder, and a job that is started afresh for whatever has arrived in it."""
 
-    def __init__(self, spark, folder, table, start, **arguments):
-        self.spark, self.folder, self.table = spark, folder, table
-        self.start, self.arguments = start, arguments
+    def __init__(self, spark, folder, table, start):
+        self.spark, self.folder, self.table, self.start = spark, folder, table, start
 
     def deliver(self, rows):
         delivery = self.folder / str(len(list(self.folder.iterdir())))
         delivery.mkdir()
-        pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(self.table.struct)), delivery / "rows")
+        table = pa.Table.from_pylist(rows, to_arrow_schema(self.table.struct))
+        pq.write_table(table, delivery / "rows.parquet")
         self.run()
 
     def run(self):
         stream = read_deliveries(self.spark, str(self.folder), self.table)
-        self.start(stream, **self.arguments, availableNow=True).awaitTermination()
+        self.start(stream, availableNow=True).awaitTermination()
 
 
 def test_a_batch_replayed_after_a_crash_does_not_conflict_with_itself(spark, odd, tmp_path):
     hotel, ledger = read_hotel(odd), Ledger(spark, odd)
     requests = one_by_one.in_order(hotel["reservation_requests"])
-    feed = Feed(spark, tmp_path, RESERVATION_REQUESTS, start_ingest, ledger=ledger, path=insert_reservations)
+    start = partial(start_ingest, ledger=ledger, path=insert_reservations)
+    feed = Feed(spark, tmp_path, RESERVATION_REQUESTS, start)
 
     def commit_then_crash(batch, tables):
         Journal.commit(ledger.journal, batch, tables)
@@ -56,14 +58,16 @@ def test_a_batch_replayed_after_a_crash_does_not_conflict_with_itself(spark, odd
 
     expected = list(one_by_one.ingest_reservations(hotel))
     verdicts = ledger.verdicts(RESERVATIONS)
-    assert_same_rows(verdicts.select("seq", "status", "reservation_id", "sqlstate", "message"), expected)
+    columns = ["seq", "status", "reservation_id", "sqlstate", "message"]
+    assert_same_rows(verdicts.select(columns), expected)
     stored = sum(row[1] == "accepted" for row in expected)
     assert_same_rows(ledger["log"].select("log_id"), zip(range(1, stored + 1)))
 
 
 def test_a_late_attempt_joins_two_sessions(spark, tmp_path):
     journal, noon = Journal(spark), datetime(2026, 1, 1, 12)
-    feed = Feed(spark, tmp_path, RESERVATION_REQUESTS, start_booking_sessions, journal=journal)
+    start = partial(start_booking_sessions, journal=journal)
+    feed = Feed(spark, tmp_path, RESERVATION_REQUESTS, start)
 
     def attempt(minute, room):
         made = noon + timedelta(minutes=minute)
@@ -78,11 +82,12 @@ def test_a_late_attempt_joins_two_sessions(spark, tmp_path):
 
 def test_a_refund_returns_the_lead_to_an_earlier_payer(spark, odd, tmp_path):
     journal = Journal(spark)
-    feed = Feed(spark, tmp_path, PAYMENTS, start_top_customers, db=open_tables(spark, odd), journal=journal, n=1)
+    start = partial(start_top_customers, db=open_tables(spark, odd), journal=journal, n=1)
+    feed = Feed(spark, tmp_path, PAYMENTS, start)
 
     def leader_after(*amounts):
-        paid = datetime(2026, 1, 9)
-        feed.deliver([dict(customer_id=n, amount=Decimal(a), payment_date=paid) for n, a in amounts])
+        day = datetime(2026, 1, 9)
+        feed.deliver([dict(customer_id=n, amount=Decimal(a), payment_date=day) for n, a in amounts])
         leaders = leaderboard_table(journal).read()
         return rows_of(leaders.select("payment_month", "customer_id", "total_amount"))
 

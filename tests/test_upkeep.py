@@ -1,6 +1,5 @@
 """The tables that the upkeep and repair jobs leave behind."""
 
-from collections import Counter
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
@@ -15,13 +14,13 @@ from innledger.plans.upkeep.key_changes import delete_restrict, replay_key_chang
 from innledger.schema import CHILDREN, PARENTS, TABLES, parents_of
 from innledger.sources.tables import open_tables
 from tests.one_by_one import Desk, in_order
-from tests.support import assert_same_rows, read_hotel, read_table, rows_of, write_hotel
+from tests.support import ONE_ROOM, assert_same_rows, read_hotel, read_table, rows_of, write_hotel
 
 
 @pytest.fixture
 def stored(odd):
     """The odd hotel's rows by table and key."""
-    return {name: {row[TABLES[name].key]: row for row in rows} for name, rows in read_hotel(odd).items()}
+    return Desk(read_hotel(odd), []).by_id
 
 
 def assert_written(folder, tables, expected):
@@ -33,12 +32,18 @@ def assert_written(folder, tables, expected):
 def test_deletes_remove_only_unused_rows(spark, odd, stored, tmp_path):
     outcomes = rows_of(delete_restrict(spark, odd, str(tmp_path)))
     deleted = {row[:2] for row in outcomes if row[2] == "deleted"}
-    used = {(p.name, row[p.key]) for c in CHILDREN for p in parents_of(c) for row in stored[c.name].values()}
+    used = {
+        (parent.name, row[parent.key])
+        for child in CHILDREN
+        for parent in parents_of(child)
+        for row in stored[child.name].values()
+    }
     assert deleted and not deleted & used
     for table, key in deleted:
         del stored[table][key]
     assert_written(tmp_path, PARENTS, stored)
-    assert len(read_table(tmp_path, "blocked_deletes")) == Counter(row[2] for row in outcomes)["blocked"]
+    blocked = [tuple(row.values()) for row in read_table(tmp_path, "blocked_deletes")]
+    assert_same_rows(blocked, [row for row in outcomes if row[2] == "blocked"])
 
 
 def test_the_rewritten_tables_differ_in_exactly_the_reported_cells(spark, odd, stored, tmp_path):
@@ -76,9 +81,11 @@ def test_relocation_removes_every_double_booking_that_it_can(spark, hotel):
                 desk.hold([stay])
 
     moves = rows_of(relocate_double_bookings(spark, hotel))
-    assert_same_rows([move[:2] for move in moves], [(n, s["room_id"]) for n, s in displaced.items()])
+    expected = [(n, stay["room_id"]) for n, stay in displaced.items()]
+    assert_same_rows([move[:2] for move in moves], expected)
     for n, old, new in sorted(moves, key=lambda move: move[2] is None):
-        options = {room: displaced[n] | {"room_id": room} for room in types if types[room] == types[old]}
+        same_type = [room for room in types if types[room] == types[old]]
+        options = {room: displaced[n] | {"room_id": room} for room in same_type}
         if new is None:
             assert all(map(desk.blockers, options.values()))
         else:
@@ -88,7 +95,8 @@ def test_relocation_removes_every_double_booking_that_it_can(spark, hotel):
 
 def test_a_new_dump_replaces_the_one_before(spark, odd, small, tmp_path):
     export_payments(spark, small, str(tmp_path))
-    assert_same_rows(export_payments(spark, odd, str(tmp_path)), open_tables(spark, odd)["payments"])
+    dump = export_payments(spark, odd, str(tmp_path))
+    assert_same_rows(dump, open_tables(spark, odd)["payments"])
 
 
 def test_a_repeated_batch_of_payments_is_not_added_again(spark, odd, tmp_path):
@@ -102,7 +110,7 @@ def test_a_repeated_batch_of_payments_is_not_added_again(spark, odd, tmp_path):
 def guesthouse(tmp_path_factory):
     """Four made-up guests and five paid, reviewed stays, few enough to add up by hand."""
     guests = [("Ana", "Perú"), ("Ben", "PERU "), ("Ana", "Chile"), ("Cleo", "Fiji")]
-    # Guest, day booked, location, nights and rating. A night costs 80 + 15.50 + 4.50.
+    # Guest, day booked, location, nights and rating.
     stays = [
         (1, datetime(2023, 1, 1), "Bay", 1, 5),
         (1, datetime(2024, 6, 1), "Hill", 2, 2),
@@ -112,13 +120,11 @@ def guesthouse(tmp_path_factory):
     ]
     tables = {
         "customers": [
-            dict(zip(TABLES["customers"].columns, (n, name, "Test", "", date(1990, 1, 1), origin, "")))
+            dict(customer_id=n, first_name=name, last_name="T", origin=origin)
+            | dict(email="", phone_number="", date_of_birth=date(1990, 1, 1))
             for n, (name, origin) in enumerate(guests, 1)
         ],
-        "rooms": [dict(room_id=1, room_number=1, room_type="Attic", price_per_night=Decimal(80))],
-        "services": [dict(service_id=1, service_name="Tea", price=Decimal("15.50"))],
-        "reservationitems": [dict(reservation_item_id=1, reservation_item_name="Map", price=Decimal("4.50"))],
-        "payment_type": [dict(paymenttype_id=1, paymenttype_name="Cash")],
+        **ONE_ROOM,
     }
     facts = [
         dict.fromkeys(["reservation_id", "payment_id", "review_id"], 10 * n)
@@ -140,9 +146,10 @@ def test_a_rebuild_publishes_the_reports_worked_out_by_hand(spark, guesthouse, t
     def report(name):
         return [tuple(row.values()) for row in read_table(folder / "reports", name)]
 
-    assert sorted(report("customers_in_period")) == [("Ana", "Test")] * 2 + [("Ben", "Test")]
-    assert report("top_customers") == [("Ana", "Test", 400), ("Ana", "Test", 300), ("Ben", "Test", 300)]
-    assert report("sales_summary") == [("01/2023 - 10/2025", 4, 3, Decimal("333.33"), Decimal("41.67"))]
+    assert sorted(report("customers_in_period")) == [("Ana", "T")] * 2 + [("Ben", "T")]
+    assert report("top_customers") == [("Ana", "T", 400), ("Ana", "T", 300), ("Ben", "T", 300)]
+    averages = Decimal("333.33"), Decimal("41.67")
+    assert report("sales_summary") == [("01/2023 - 10/2025", 4, 3, *averages)]
     assert report("revenue_by_origin") == [("PERU ", 3, 600), ("Chile", 1, 400), ("Fiji", 1, 300)]
     assert report("rating_by_location") == [("Bay", Decimal("4.3333")), ("Hill", Decimal("2.5"))]
     view = spark.table("guesthouse.Invoice_Head_Total").select("NumberOfStay", "TotalAmount")
