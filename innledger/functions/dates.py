@@ -96,6 +96,6 @@ def epoch_micros(time: Column) -> Column:
     return epoch_day(time) * MICROS_PER_DAY + (since_midnight * MICROS_PER_SECOND).cast("long")
 
 
-def day_block(time: Column, days: int) -> Column:
+def day_block(time: Column, days: int = 4) -> Column:
     """The number of the block of ``days`` calendar days that ``time`` falls in."""
     return F.floor(epoch_day(time) / days)

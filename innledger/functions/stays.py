@@ -79,5 +79,5 @@ def as_spans(stays: DataFrame) -> DataFrame:
 
 
 def tick_block(tick: Column) -> Column:
-    """The number of the block of about 100 days that a tick falls in."""
-    return F.shiftright(tick, 44)
+    """The number of the block of about six days that a tick falls in."""
+    return F.shiftright(tick, 40)

@@ -131,7 +131,7 @@ def _queued_by_period(claims: DataFrame, task_rows: int) -> DataFrame:
     If two chains hash alike they merely share a queue.
     """
     spans = claims.withColumns({"lo": Stay.of().earliest, "hi": Stay.of().latest})
-    chained = with_chain_start(spans, ROOM, day_block(F.col("lo"), 1), "period", True, task_rows)
+    chained = with_chain_start(spans, ROOM, day_block(F.col("lo")), "period", True, task_rows)
     return chained.select(*claims.columns, F.xxhash64("room_id", "period").alias("queue"))
 
 

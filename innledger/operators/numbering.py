@@ -8,7 +8,6 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from innledger.operators.skew import join_back
 from innledger.sources.workspace import materialize
 
 # ``monotonically_increasing_id`` counts rows in its low 33 bits and partitions above them.
@@ -34,10 +33,10 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
 def number_within(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str
 ) -> DataFrame:
-    """Like :func:`number_rows`, starting again at 1 for each value of ``keys``."""
+    """Like :func:`number_rows`, starting again at 1 for each value of the non-null ``keys``."""
     numbered = number_rows(rows, [*keys, *order], name)
     before = numbered.groupBy(*keys).agg((F.min(name) - 1).alias("_before"))
-    joined = join_back(numbered, before, keys)
+    joined = numbered.join(materialize(before), list(keys))
     return joined.withColumn(name, F.col(name) - F.col("_before")).drop("_before")
 
 

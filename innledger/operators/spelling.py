@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from innledger.functions.text import collated_key
-from innledger.operators.skew import join_back
+from innledger.sources.workspace import materialize
 
 
 def same_spelling(column: str) -> WindowSpec:
@@ -26,12 +26,15 @@ def merge_spellings(per_spelling: DataFrame, column: str, *measures: Column) ->
 
 
 def spelling_labels(rows: DataFrame, column: str) -> DataFrame:
-    """Each distinct value of ``column`` with the ``_label`` of its group."""
+    """Each distinct value of ``column`` with the ``_label`` of its group.
+
+    The labels are written out, so that Spark knows their size and can spare a join its shuffle.
+    """
     spellings = rows.select(column).distinct()
-    return spellings.withColumn("_label", F.min(column).over(same_spelling(column)))
+    return materialize(spellings.withColumn("_label", F.min(column).over(same_spelling(column))))
 
 
 def unify_spellings(rows: DataFrame, column: str, labels: DataFrame | None = None) -> DataFrame:
     """Replace each value of ``column`` by its label in ``labels``, or else among ``rows``."""
     labels = spelling_labels(rows, column) if labels is None else labels
-    return join_back(rows, labels, [column]).withColumn(column, F.col("_label")).drop("_label")
+    return rows.join(labels, column).withColumn(column, F.col("_label")).select(rows.columns)

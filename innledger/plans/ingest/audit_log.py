@@ -45,14 +45,14 @@ def log_in_id_order(
     return log_rows(placed, F.col("place") + after, now)
 
 
-def reservation_audit_log(
+def log_reservations(
     spark: SparkSession,
     source: Source,
     output: str | None = None,
     batch: str = "log-backfill",
-    now: Moment | None = BACKFILL_TIME,
+    now: Moment | None = None,
 ) -> DataFrame:
-    """Log all stored reservations as one batch; ``now=None`` stamps it with the current time."""
+    """Append a log line for every stored reservation, stamped ``now`` or with the current time."""
     ledger = Ledger(spark, source, output)
 
     def log_all() -> dict[str, DataFrame]:
@@ -61,3 +61,10 @@ def reservation_audit_log(
 
     ledger.journal.apply_once(batch, log_all)
     return ledger.journal.read("log", LOG.struct, batch)
+
+
+def reservation_audit_log(
+    spark: SparkSession, source: Source, output: str | None = None
+) -> DataFrame:
+    """Write the audit trail in arrears, with a fixed time so that every run gives the same rows."""
+    return log_reservations(spark, source, output, now=BACKFILL_TIME)

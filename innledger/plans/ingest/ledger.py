@@ -76,7 +76,7 @@ class Ledger(Mapping[str, DataFrame]):
 
         def decide() -> Tables:
             delivered = self.source[feed.name] if requests is None else requests
-            distinct = conform_columns(delivered, feed).dropDuplicates()
+            distinct = conform_columns(delivered, feed).distinct()
             tables = path(self, distinct.join(self.verdicts(table), feed.key, "left_anti"))
             if on_error == "raise":
                 refused = tables[quarantine_name(table)].select(feed.key, *REASON_COLUMNS)

@@ -78,8 +78,8 @@ def resume_reservation_ingest(
     """A recovery drill: break off the monthly ingest between two table writes, then resume it.
 
     The run stops in the middle month, after its reservations are written and before its log is.
-    The second run knows only what is on disk. Its totals equal those of an unbroken run, which
-    shows that a storage system gives the guarantees the ingest relies on.
+    A second run resumes from what is on disk, and a third finds nothing left to do. Totals equal
+    to those of an unbroken run show that a storage system gives the guarantees the ingest needs.
     """
     ledger = Ledger(spark, source, output)
     batches = list(_open_batches(ledger, *_backlog(ledger)).items())
@@ -88,4 +88,5 @@ def resume_reservation_ingest(
         for batch, tables in before:
             ledger.journal.commit(batch, tables)
         ledger.journal.stage(middle, {"reservations": half_written["reservations"]})
+    ingest_reservations_by_month(spark, source, ledger.journal.folder)
     return ingest_reservations_by_month(spark, source, ledger.journal.folder)

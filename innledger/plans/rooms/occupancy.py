@@ -14,7 +14,7 @@ from innledger.operators.spelling import unify_spellings
 from innledger.sources.tables import Source, open_tables
 from innledger.sources.workspace import materialize
 
-# A room's time line is worked on in blocks of this many days, one bit of a bigint for each night.
+# Occupancy is counted in blocks of this many days, one bit of a bigint for each night.
 _BLOCK_DAYS = 64
 
 
@@ -26,7 +26,7 @@ def _proper_spans(stays: DataFrame) -> DataFrame:
 def room_vacancy_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """Every stretch in which a room stands empty between two stays."""
     stays = _proper_spans(open_tables(spark, source)["reservations"])
-    empty = gaps(stays, ["room_id"], day_block(F.col("lo"), _BLOCK_DAYS))
+    empty = gaps(stays, ["room_id"], day_block(F.col("lo")))
     return empty.withColumn("free_nights", F.datediff("gap_end", "gap_start"))
 
 
@@ -37,7 +37,7 @@ def contested_periods(spark: SparkSession, source: Source) -> DataFrame:
         .select("seq", "room_id", "customer_id", "lo", "hi")
         .dropna(subset=["room_id"])
     )
-    block = day_block(F.col("lo"), _BLOCK_DAYS)
+    block = day_block(F.col("lo"))
     return (
         with_chain_start(requests, ["room_id"], block, "period_start", touching_links=False)
         .distinct()
@@ -111,7 +111,7 @@ def peak_concurrent_stays(spark: SparkSession, source: Source) -> DataFrame:
     )
     # Netting each instant first keeps a departure and an arrival at the same time from adding up.
     instants = unify_spellings(per_spelling, location).groupBy(location, "instant").agg(*sums)
-    block = day_block(F.col("instant"), _BLOCK_DAYS)
+    block = day_block(F.col("instant"))
     levels = running_before(instants, [location], "instant", F.sum, "change", "before", block)
     in_progress = or_zero("before") + F.col("change")
     return levels.groupBy(location).agg(

@@ -60,8 +60,8 @@ def write_tables(spark: SparkSession, output: str | None, tables: Tables) -> Tab
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows, which the optimizer removes from any plan."""
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(1).select(columns).limit(0)
+    columns = [f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema]
+    return spark.sql(f"SELECT {', '.join(columns)} WHERE false")
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -71,6 +71,8 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 
 def conform_columns(rows: DataFrame, table: Table) -> DataFrame:
     """Give a batch the columns of ``table``: matched by name, with omitted ones null."""
+    if rows.schema == table.struct:
+        return rows
     given = {name.lower() for name in rows.columns}
     if unknown := sorted(given - set(table.columns)):
         raise ValueError(f"{table.name} has no column {', '.join(unknown)}")

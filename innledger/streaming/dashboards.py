@@ -19,7 +19,6 @@ from innledger.plans.reports.totals import payments_per, rating_rollup, ratings_
 from innledger.schema import PAYMENTS, RESERVATION_REQUESTS, REVIEWS
 from innledger.sources.journal import Journal, KeyedTable
 from innledger.sources.tables import Source, Tables, open_tables
-from innledger.sources.workspace import materialize
 from innledger.streaming.replay import DELIVERIES, replay
 from innledger.streaming.runner import start_batches
 
@@ -63,7 +62,7 @@ def start_revenue_by_origin(
     payments: DataFrame, db: Tables, journal: Journal, **trigger
 ) -> StreamingQuery:
     """Keep :func:`yearly_revenue` current: payments by the booker's home country and year."""
-    labels = materialize(spelling_labels(db["customers"], "origin"))
+    labels = spelling_labels(db["customers"], "origin")
     sums = [
         F.sum("payment_count").alias("payment_count"),
         total("total_amount").alias("total_amount"),
@@ -117,7 +116,7 @@ def start_rating_by_location(
 ) -> StreamingQuery:
     """Store or quarantine each review, and keep :func:`location_ratings` current."""
     location = "reservation_location"
-    labels = materialize(spelling_labels(db["reservations"], location))
+    labels = spelling_labels(db["reservations"], location)
     average = mean_rating(F.sum("rating_points"), F.sum("rating_count")).alias("average_rating")
 
     def add(batch: DataFrame) -> Tables:

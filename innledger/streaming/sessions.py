@@ -18,9 +18,6 @@ from innledger.sources.workspace import materialize
 from innledger.streaming.replay import DELIVERIES, replay
 from innledger.streaming.runner import start_batches
 
-# A busy customer's attempts are worked on in blocks of this many days.
-_BLOCK_DAYS = 4
-
 
 def session_table(journal: Journal) -> KeyedTable:
     columns = (
@@ -34,7 +31,7 @@ def sessions_of(attempts: DataFrame, pause: Column) -> DataFrame:
     """The sessions of a batch of attempts. Only a gap longer than ``pause`` starts a new one."""
     made = F.col("reservation_date")
     spans = attempts.withColumns({"lo": made, "hi": made + pause})
-    block = day_block(F.col("lo"), _BLOCK_DAYS)
+    block = day_block(F.col("lo"))
     chained = with_chain_start(spans, ["customer_id"], block, "session_start", touching_links=True)
     return chained.groupBy("customer_id", "session_start").agg(
         F.max(made).alias("session_end"),
