@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from innledger.operators.scans import running_before
@@ -55,15 +55,14 @@ def with_chain_start(
     """
     start, reach = F.col("lo"), F.col("reach")
     opens = F.when(start <= reach if touching_links else start < reach, None).otherwise(start)
-
-    def chained(rows: DataFrame, block: Column | None) -> DataFrame:
-        openers = _with_reach(rows, keys, block).withColumn("opens", opens)
-        opened = running_before(openers, keys, "lo", F.max, "opens", "opened", block)
-        return opened.select(*rows.columns, F.coalesce("opens", "opened").alias(name))
-
     if largest_group(spans, keys) <= task_rows:
-        return chained(spans, None)
-    return join_back(spans, chained(_distinct_starts(spans, keys), block).drop("hi"), [*keys, "lo"])
+        latest_opening = F.max(opens).over(Window.partitionBy(*keys).orderBy("lo"))
+        return _with_reach(spans, keys).select(*spans.columns, latest_opening.alias(name))
+
+    openers = _with_reach(_distinct_starts(spans, keys), keys, block).withColumn("opens", opens)
+    opened = running_before(openers, keys, "lo", F.max, "opens", "opened", block)
+    chains = opened.select(*keys, "lo", F.coalesce("opens", "opened").alias(name))
+    return join_back(spans, chains, [*keys, "lo"])
 
 
 def _distinct_starts(spans: DataFrame, keys: Sequence[str], *also: Column) -> DataFrame:

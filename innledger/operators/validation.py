@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from innledger.functions.dates import parse_datetime
+from innledger.operators.narrowing import narrow_to
 from innledger.schema import FIRST_YEAR, Table
 from innledger.sources.tables import Tables
 
@@ -98,6 +99,7 @@ def look_up_key(
     """
     supplied = F.col(key).isNotNull()
     firsts = requests.where(claims & supplied).groupBy(key, *within).agg(F.min("seq").alias("seq"))
-    owners = firsts.join(stored, key, "left_anti").select("seq", F.lit(True).alias("_owns_key"))
+    unused = firsts.join(narrow_to(stored.select(key), requests, key), key, "left_anti")
+    owners = unused.select("seq", F.lit(True).alias("_owns_key"))
     fault = Fault("primary_key", key, supplied & F.col("_owns_key").isNull())
     return requests.join(owners, "seq", "left"), fault

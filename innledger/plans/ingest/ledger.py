@@ -12,6 +12,7 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
+from innledger.operators.narrowing import narrow_to
 from innledger.plans.ingest.verdicts import (
     ACCEPTED,
     REASON_COLUMNS,
@@ -77,7 +78,8 @@ class Ledger(Mapping[str, DataFrame]):
         def decide() -> Tables:
             delivered = self.source[feed.name] if requests is None else requests
             distinct = conform_columns(delivered, feed).distinct()
-            tables = path(self, distinct.join(self.verdicts(table), feed.key, "left_anti"))
+            decided = narrow_to(self.verdicts(table).select(feed.key), delivered, feed.key)
+            tables = path(self, distinct.join(decided, feed.key, "left_anti"))
             if on_error == "raise":
                 refused = tables[quarantine_name(table)].select(feed.key, *REASON_COLUMNS)
                 if first := refused.orderBy(feed.key).first():

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from innledger.functions.money import total
 from innledger.operators.admission import statements_losing_a_key
+from innledger.operators.narrowing import narrow_tables
 from innledger.operators.numbering import fill_keys
 from innledger.operators.pricing import dates_differ, default_payment_date, with_amount_due
 from innledger.operators.validation import Fault, look_up_key, look_up_parents, null_faults
@@ -26,7 +27,7 @@ from innledger.plans.ingest.verdicts import (
     statement_outcomes,
     statements_name,
 )
-from innledger.schema import CUSTOMERS, MONEY, PAYMENT_TYPES, PAYMENTS
+from innledger.schema import CUSTOMERS, MONEY, PAYMENT_TYPES, PAYMENTS, RESERVATIONS
 from innledger.sources.tables import Source, Tables, open_tables
 from innledger.sources.workspace import materialize
 
@@ -37,6 +38,7 @@ def date_mismatch() -> Fault:
 
 def _screen(db: Tables, requests: DataFrame) -> DataFrame:
     """Price each request and judge it by itself. An unknown reservation leaves it no amount."""
+    db = narrow_tables(db, requests, [CUSTOMERS, RESERVATIONS])
     priced = with_amount_due(requests, db)
     rows, unknown_parents = look_up_parents(priced, db, [CUSTOMERS, PAYMENT_TYPES])
     due = F.col("amount_due")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from innledger.functions.dates import Moment
 from innledger.operators.admission import losing_requests, winning_statements
 from innledger.operators.conflicts import blocked_requests, count_conflicts
+from innledger.operators.narrowing import narrow_tables
 from innledger.operators.numbering import number_rows
 from innledger.operators.validation import Fault, length_faults, look_up_parents, null_faults
 from innledger.plans.ingest.audit_log import log_rows
@@ -31,7 +32,7 @@ from innledger.plans.ingest.verdicts import (
     statement_outcomes,
     statements_name,
 )
-from innledger.schema import RESERVATIONS, parents_of
+from innledger.schema import CUSTOMERS, RESERVATIONS, ROOMS, parents_of
 from innledger.sources.tables import Source, Tables
 from innledger.sources.workspace import materialize
 
@@ -44,7 +45,8 @@ def _screen(db: Tables, requests: DataFrame) -> DataFrame:
     """Judge each request by itself: its columns, its parents and the stays stored before."""
     taken = blocked_requests(requests, db["reservations"], by="seq")
     rows = requests.join(taken.withColumn("_taken", F.lit(True)), "seq", "left")
-    rows, unknown_parents = look_up_parents(rows, db, parents_of(RESERVATIONS))
+    parents = narrow_tables(db, requests, [CUSTOMERS, ROOMS])
+    rows, unknown_parents = look_up_parents(rows, parents, parents_of(RESERVATIONS))
     columns = [*length_faults(RESERVATIONS, DOMAIN), *null_faults(RESERVATIONS.columns[1:])]
     return judge(rows, [*columns, *unknown_parents, room_taken(F.col("_taken"))])
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from innledger.operators.narrowing import narrow_tables
 from innledger.operators.validation import length_faults, look_up_parents, null_faults
 from innledger.plans.ingest.ledger import Ledger, OnError
 from innledger.plans.ingest.verdicts import DOMAIN, judge, split_by_verdict
@@ -14,7 +15,8 @@ from innledger.sources.workspace import materialize
 
 def insert_reviews(db: Tables, reviews: DataFrame) -> Tables:
     """The insert path for reviews: check columns and parents, and keep the supplied ids."""
-    rows, unknown_parents = look_up_parents(reviews, db, parents_of(REVIEWS))
+    parents = parents_of(REVIEWS)
+    rows, unknown_parents = look_up_parents(reviews, narrow_tables(db, reviews, parents), parents)
     faults = [*length_faults(REVIEWS, DOMAIN), *null_faults(REVIEWS.columns), *unknown_parents]
     return split_by_verdict(materialize(judge(rows, faults)), REVIEWS)
 

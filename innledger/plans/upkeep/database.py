@@ -63,17 +63,21 @@ def describe_tables(database: Database) -> DataFrame:
 
 
 def load_database(
-    spark: SparkSession, source: Source, output: str | None = None, name: str = "innledger_restored"
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    name: str = "innledger_restored",
+    buckets: int | None = None,
 ) -> DataFrame:
     """Recreate the database with its nine tables and restore the exported rows into it.
 
     No insert rule applies and the log stays empty. Only reviews, which come as a raw feed, lose
-    their repeated and incomplete rows.
+    their repeated and incomplete rows. For ``buckets`` see :meth:`Database.create_tables`.
     """
     db = open_tables(spark, source)
     database = Database(spark, name, output)
     database.reset()
-    database.create_tables()
+    database.create_tables(buckets)
     exported = {table.name: db[table.name] for table in (*PARENTS, PAYMENTS)}
     _insert_all(database, {**exported, "reviews": db["reviews"].dropna().distinct()})
     return describe_tables(database)
@@ -88,7 +92,8 @@ def attach_database(
     """
     database = Database(spark, name, output)
     database.create()
-    database.create_tables(over=ParquetFolder(spark, str(source)))
+    database.attach_tables(ParquetFolder(spark, str(source)))
+    database.create_tables()
     return describe_tables(database)
 
 

@@ -13,6 +13,13 @@ from innledger.sources import files
 from innledger.sources.tables import ParquetFolder, conform_columns, table_path
 from innledger.sources.workspace import output_folder
 
+_BUCKET_KEYS = {
+    "customers": "customer_id",
+    "reservations": "reservation_id",
+    "payments": "reservation_id",
+    "reviews": "reservation_id",
+}
+
 
 class Database(Mapping[str, DataFrame]):
     """A catalog database whose tables lie in a new folder under ``output``.
@@ -61,17 +68,29 @@ class Database(Mapping[str, DataFrame]):
         location = self._location(f"{self.folder}/_managed")
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.name}` LOCATION {location}")
 
-    def create_tables(self, over: ParquetFolder | None = None) -> None:
-        """Create each declared table that is absent; existing tables keep their rows.
+    def create_tables(self, buckets: int | None = None) -> None:
+        """Create each declared table that is absent, empty; existing tables keep their rows.
 
-        A new table is empty, unless the folder ``over`` has files for it, which it then stands for.
+        With ``buckets``, the large tables are stored hashed by the key on which they are joined,
+        so that reports which read them through the catalog skip their largest shuffles.
         """
-        for name, table in self.tables.items():
-            folder = over.folder if over is not None and name in over else self.folder
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({table.struct.toDDL()}) "
-                f"USING parquet LOCATION {self._location(table_path(folder, name))}"
-            )
+        for name in self.tables:
+            key = _BUCKET_KEYS.get(name)
+            layout = f"CLUSTERED BY ({key}) INTO {buckets:d} BUCKETS" if key and buckets else ""
+            self._create_table(name, self.folder, layout)
+
+    def attach_tables(self, folder: ParquetFolder) -> None:
+        """Let each absent table that ``folder`` has stand for its files there."""
+        for name in self.tables:
+            if name in folder:
+                self._create_table(name, folder.folder)
+
+    def _create_table(self, name: str, folder: str, layout: str = "") -> None:
+        columns = self.tables[name].struct.toDDL()
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({columns}) "
+            f"USING parquet {layout} LOCATION {self._location(table_path(folder, name))}"
+        )
 
     def insert_rows(self, table: str, rows: DataFrame) -> None:
         """Append a batch, matching its columns by name. No ingest rule applies."""

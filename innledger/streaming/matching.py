@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from innledger.operators.narrowing import narrow_to
 from innledger.schema import PAYMENTS, RESERVATIONS, Table
 from innledger.sources.journal import Journal, KeyedTable
 from innledger.sources.tables import Source, Tables, open_tables
@@ -54,9 +55,10 @@ def start_payment_matching(
         open_bookings, open_payments = _sides(table.read())
         seen = new_bookings.select(_MATCH_ON)
         # A paid reservation can be paid again, but a matched payment has met its only partner.
-        all_bookings = journal.read("seen_reservations", seen.schema).unionByName(seen)
+        all_seen = journal.read("seen_reservations", seen.schema).unionByName(seen)
+        bookings = narrow_to(all_seen, new_payments, "reservation_id")
         waiting_payments = new_payments.unionByName(open_payments).select(_MATCH_ON).distinct()
-        unmatched = new_payments.join(all_bookings, _MATCH_ON, "left_anti").unionByName(
+        unmatched = new_payments.join(bookings, _MATCH_ON, "left_anti").unionByName(
             new_bookings.join(waiting_payments, _MATCH_ON, "left_anti")
         )
         settled = open_payments.join(seen, _MATCH_ON, "left_semi").unionByName(
