@@ -147,22 +147,19 @@ def conflicting_pairs(stays: DataFrame, order: str, crowd: int = CROWDED_STAYS)
         busy, quiet = split_by_keys(stays, crowded)
         blocked = _in_day_blocks(quiet).unionByName(_in_event_blocks(busy, order))
 
-    def start(side: str) -> Column:
-        return F.struct(Stay.of(side).earliest, F.col(f"{side}.{order}"))
-
-    starts_within = [
+    inner, outer = Stay.of("inner"), Stay.of("outer")
+    inner_id, outer_id = F.col(f"inner.{order}"), F.col(f"outer.{order}")
+    # Of two stays with the same start, the new one counts as the inner one.
+    inner_is_new = (inner_id > outer_id) & (outer.earliest <= inner.earliest)
+    outer_is_new = (inner_id < outer_id) & (outer.earliest < inner.earliest)
+    condition = [
         F.col("inner.room_id") == F.col("outer.room_id"),
         F.col("inner.first_block") == F.col("outer.block"),
-        Stay.of("inner").earliest <= Stay.of("outer").latest,
-        start("outer") < start("inner"),
+        (inner_is_new & inner.conflicts_with(outer)) | (outer_is_new & outer.conflicts_with(inner)),
     ]
+    pairs = blocked.alias("inner").join(_per_block(blocked).alias("outer"), condition)
     both = [F.struct(*[f"{side}.{name}" for name in stays.columns]) for side in ("inner", "outer")]
-    return (
-        blocked.alias("inner")
-        .join(_per_block(blocked).alias("outer"), starts_within)
-        .select(F.greatest(*both).alias("new"), F.least(*both).alias("held"))
-        .where(Stay.of("new").conflicts_with(Stay.of("held")))
-    )
+    return pairs.select(F.greatest(*both).alias("new"), F.least(*both).alias("held"))
 
 
 def _in_event_blocks(stays: DataFrame, order: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innledger.functions.dates import Moment, moment
+from innledger.operators.skew import join_back
 from innledger.sources.tables import Source, open_tables
 from innledger.sources.workspace import materialize
 
@@ -38,7 +39,7 @@ def predict_unpaid(
 
     A logistic regression learns from all earlier reservations. It sees only what is known at
     booking time: weeks of lead, nights, room type and service. Reservations that agree in those
-    become one weighted example, so the iterations of the fit do not grow with the table.
+    become one weighted example and share one score, so the model's work does not grow with them.
     """
     db = open_tables(spark, source)
     paid = db["payments"].select("reservation_id", F.lit(True).alias("paid")).distinct()
@@ -59,11 +60,13 @@ def predict_unpaid(
     label = F.col("unpaid").cast("double").alias("label")
     examples = materialize(bookings.where("trains").groupBy(*_TRAITS, label).count())
     recent = bookings.where(~F.col("trains"))
+    kinds = recent.select(_TRAITS).distinct()
     lowest, highest = examples.agg(F.min("label"), F.max("label")).first()
     if lowest == highest:
         risk = F.lit(0.5 if lowest is None else lowest)
     else:
         regression = LogisticRegression(weightCol="count", regParam=0.001, maxIter=25, tol=1e-4)
-        recent = regression.fit(_with_features(examples)).transform(_with_features(recent))
+        kinds = regression.fit(_with_features(examples)).transform(_with_features(kinds))
         risk = vector_to_array("probability")[1]
-    return recent.select("reservation_id", "unpaid", F.round(risk, 6).alias("risk"))
+    risks = materialize(kinds.select(*_TRAITS, F.round(risk, 6).alias("risk")))
+    return join_back(recent, risks, _TRAITS).select("reservation_id", "unpaid", "risk")
