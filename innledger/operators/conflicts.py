@@ -25,6 +25,8 @@ ROOM = ("room_id",)
 CROWDED_STAYS = 1_000
 # Most stays fit in one block of this many days, and a quiet room has few stays per block.
 _BLOCK_DAYS = 16
+# Blocks of days share this many slots in turn, so that a stay until 9999 fills no more than that.
+_DAY_SLOTS = 128
 # Where pairs must be listed for a crowded room, a block holds this many check-ins and check-outs.
 _BLOCK_EVENTS = 128
 
@@ -88,21 +90,24 @@ def _hits(
 def _in_day_blocks(stays: DataFrame) -> DataFrame:
     stay = Stay.of()
     first, last = (day_block(time, _BLOCK_DAYS) for time in (stay.earliest, stay.latest))
-    return stays.withColumns({"first_block": first, "last_block": last})
+    return stays.withColumns({"first_block": first, "last_block": last, "slots": F.lit(_DAY_SLOTS)})
 
 
-def _per_block(stays: DataFrame) -> DataFrame:
-    return stays.withColumn("block", F.explode(F.sequence("first_block", "last_block")))
+def _per_slot(stays: DataFrame) -> DataFrame:
+    """One row for each ``slot`` that a stay's blocks fall in."""
+    last = F.least("last_block", F.col("first_block") + F.col("slots") - 1)
+    blocks = stays.withColumn("slot", F.explode(F.sequence("first_block", last)))
+    return blocks.withColumn("slot", F.pmod("slot", "slots"))
 
 
 def _hits_by_block(requests: DataFrame, held: DataFrame, by: str, keys: Sequence[str]) -> DataFrame:
-    """Join on key and block. A pair that shares several blocks is kept in the first of them."""
+    """Join on key and slot. A pair that shares several blocks is kept in the first of them."""
     condition = [
-        *[F.col(f"new.{key}") == F.col(f"held.{key}") for key in (*keys, "block")],
-        F.col("new.block") == F.greatest("new.first_block", "held.first_block"),
+        *[F.col(f"new.{key}") == F.col(f"held.{key}") for key in (*keys, "slot")],
+        F.col("new.slot") == F.pmod(F.greatest("new.first_block", "held.first_block"), _DAY_SLOTS),
         Stay.of("new").conflicts_with(Stay.of("held")),
     ]
-    requests, held = (_per_block(_in_day_blocks(side)) for side in (requests, held))
+    requests, held = (_per_slot(_in_day_blocks(side)) for side in (requests, held))
     once = [F.lit(1).alias("covers"), F.lit(1).alias("sign")]
     pairs = requests.alias("new").join(held.alias("held"), condition)
     return pairs.select(f"new.{by}", *once, F.col("held.label").alias("first_label"))
@@ -154,20 +159,23 @@ def conflicting_pairs(stays: DataFrame, order: str, crowd: int = CROWDED_STAYS)
     outer_is_new = (inner_id < outer_id) & (outer.earliest < inner.earliest)
     condition = [
         F.col("inner.room_id") == F.col("outer.room_id"),
-        F.col("inner.first_block") == F.col("outer.block"),
+        F.pmod("inner.first_block", "inner.slots") == F.col("outer.slot"),
         (inner_is_new & inner.conflicts_with(outer)) | (outer_is_new & outer.conflicts_with(inner)),
     ]
-    pairs = blocked.alias("inner").join(_per_block(blocked).alias("outer"), condition)
+    pairs = blocked.alias("inner").join(_per_slot(blocked).alias("outer"), condition)
     both = [F.struct(*[f"{side}.{name}" for name in stays.columns]) for side in ("inner", "outer")]
     return pairs.select(F.greatest(*both).alias("new"), F.least(*both).alias("held"))
 
 
 def _in_event_blocks(stays: DataFrame, order: str) -> DataFrame:
+    """Blocks of equally many check-ins and check-outs, each with a slot of its own."""
     stay = Stay.of()
     both_ends = F.posexplode(F.array(stay.earliest, stay.latest))
     events = stays.select("*", both_ends.alias("ends", "time"))
     placed = number_rows(events, ["room_id", "time", "ends", order], "place")
     block = F.floor(F.col("place") / _BLOCK_EVENTS)
     return placed.groupBy(stays.columns).agg(
-        F.min(block).alias("first_block"), F.max(block).alias("last_block")
+        F.min(block).alias("first_block"),
+        F.max(block).alias("last_block"),
+        F.lit(1 << 62).alias("slots"),
     )

@@ -32,3 +32,8 @@ def narrow_to(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
 def narrow_tables(db: Tables, batch: DataFrame, parents: Iterable[Table]) -> Tables:
     """``db`` with each of ``parents`` narrowed to the rows that ``batch`` refers to."""
     return ChainMap({p.name: narrow_to(db[p.name], batch, p.key) for p in parents}, db)
+
+
+def unseen(batch: DataFrame, seen: DataFrame, key: str) -> DataFrame:
+    """The rows of a batch, each once, except those whose ``key`` is in ``seen``."""
+    return batch.distinct().join(narrow_to(seen.select(key), batch, key), key, "left_anti")

@@ -12,7 +12,7 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
-from innledger.operators.narrowing import narrow_to
+from innledger.operators.narrowing import unseen
 from innledger.plans.ingest.verdicts import (
     ACCEPTED,
     REASON_COLUMNS,
@@ -57,6 +57,15 @@ class Ledger(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(_TABLES)
 
+    def decide(self, table: Table, path: InsertPath, requests: DataFrame) -> Tables:
+        """What a batch of requests for ``table`` would write, given all that the ledger holds.
+
+        A row that is delivered again, in this batch or a later one, counts once. Omitted columns
+        count as null.
+        """
+        feed = FEED_OF[table]
+        return path(self, unseen(conform_columns(requests, feed), self.verdicts(table), feed.key))
+
     def insert(
         self,
         table: Table,
@@ -65,28 +74,25 @@ class Ledger(Mapping[str, DataFrame]):
         requests: DataFrame | None = None,
         on_error: OnError = "quarantine",
     ) -> None:
-        """Send a batch, by default the table's whole feed, through an insert path, once.
+        """Decide and write a batch, by default the table's whole feed, unless it is finished.
 
-        A row that is delivered again, in this batch or a later one, counts once. Omitted columns
-        count as null. With ``on_error="raise"`` the first refused row raises
-        :class:`InsertRefused` and nothing is written.
+        With ``on_error="raise"`` the first refused row raises :class:`InsertRefused` and nothing
+        is written.
         """
         if on_error not in ("quarantine", "raise"):
             raise ValueError(f"on_error is 'quarantine' or 'raise', not {on_error!r}")
         feed = FEED_OF[table]
 
-        def decide() -> Tables:
+        def checked() -> Tables:
             delivered = self.source[feed.name] if requests is None else requests
-            distinct = conform_columns(delivered, feed).distinct()
-            decided = narrow_to(self.verdicts(table).select(feed.key), delivered, feed.key)
-            tables = path(self, distinct.join(decided, feed.key, "left_anti"))
+            tables = self.decide(table, path, delivered)
             if on_error == "raise":
                 refused = tables[quarantine_name(table)].select(feed.key, *REASON_COLUMNS)
                 if first := refused.orderBy(feed.key).first():
                     raise InsertRefused(*first)
             return tables
 
-        self.journal.apply_once(batch, decide)
+        self.journal.apply_once(batch, checked)
 
     def accepted(self, table: Table, batch: str | None = None) -> DataFrame:
         """The rows appended to ``table``, each with the key of its request."""

@@ -103,7 +103,7 @@ def invoice_view_totals(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("customer_id")
         .agg(F.count("*").alias("reservation_count"))
     )
-    # Fifteen digits for the count leave the product exactly 38, so it is never rounded.
+    # Fifteen digits for the count leave the product exactly 38, so it loses no cent.
     view_amount = F.col("total_amount") * F.col("reservation_count").cast("decimal(15,0)")
     return (
         payments_per(db["payments"], "customer_id")

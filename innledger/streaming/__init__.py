@@ -4,5 +4,6 @@ Each ``start_*`` function takes a streaming DataFrame and returns the running qu
 ``stream_*`` function replays stored tables through one of them and returns its final result.
 
 No job sets a watermark. A booking can conflict with a stay of any age and a row may come years
-late, so nothing may be forgotten or dropped.
+late, so nothing may be forgotten or dropped. Repeated rows are recognised from the tables written
+so far; the stream's own ``dropDuplicates`` would send all copies of a row to one task.
 """

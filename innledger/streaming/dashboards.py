@@ -11,14 +11,17 @@ from pyspark.sql.types import StructType
 
 from innledger.functions.dates import month_start
 from innledger.functions.money import mean_rating, or_zero, total
+from innledger.operators.narrowing import unseen
 from innledger.operators.numbering import top_within
 from innledger.operators.spelling import spelling_labels, unify_spellings
+from innledger.plans.ingest.ledger import Ledger
 from innledger.plans.ingest.reviews import insert_reviews
 from innledger.plans.reports.guests import by_spend
 from innledger.plans.reports.totals import payments_per, rating_rollup, ratings_per
 from innledger.schema import PAYMENTS, RESERVATION_REQUESTS, REVIEWS
 from innledger.sources.journal import Journal, KeyedTable
 from innledger.sources.tables import Source, Tables, open_tables
+from innledger.sources.workspace import materialize
 from innledger.streaming.replay import DELIVERIES, replay
 from innledger.streaming.runner import start_batches
 
@@ -111,23 +114,21 @@ def start_top_customers(
     return start_batches(totals, journal, rank_again, "update", **trigger)
 
 
-def start_rating_by_location(
-    reviews: DataFrame, db: Tables, journal: Journal, **trigger
-) -> StreamingQuery:
+def start_rating_by_location(reviews: DataFrame, ledger: Ledger, **trigger) -> StreamingQuery:
     """Store or quarantine each review, and keep :func:`location_ratings` current."""
     location = "reservation_location"
-    labels = spelling_labels(db["reservations"], location)
+    labels = spelling_labels(ledger["reservations"], location)
     average = mean_rating(F.sum("rating_points"), F.sum("rating_count")).alias("average_rating")
 
     def add(batch: DataFrame) -> Tables:
-        stored = insert_reviews(db, batch)
+        stored = ledger.decide(REVIEWS, insert_reviews, batch)
         ratings = ratings_per(stored["reviews"], "reservation_id")
-        added = ratings.join(db["reservations"], "reservation_id")
-        so_far = location_ratings(journal).drop("average_rating")
+        added = ratings.join(ledger["reservations"], "reservation_id")
+        so_far = location_ratings(ledger.journal).drop("average_rating")
         both = so_far.unionByName(unify_spellings(added, location, labels).select(so_far.columns))
         return {**stored, "location_ratings": both.groupBy(location).agg(*rating_rollup(), average)}
 
-    return start_batches(reviews.dropDuplicates(["review_id"]), journal, add, **trigger)
+    return start_batches(reviews, ledger.journal, add, **trigger)
 
 
 def start_daily_demand(
@@ -137,19 +138,22 @@ def start_daily_demand(
     table = demand_table(journal)
     made = F.col("reservation_date")
     late = F.col("received_at") > made + F.make_dt_interval(hours=F.lit(LATE_AFTER_HOURS))
-    demand = (
-        requests.where(made.isNotNull())
-        .select("seq", "room_id", made, "received_at", "number_of_stay")
-        .dropDuplicates(["seq"])
-        .join(db["rooms"], "room_id")
-        .groupBy(made.cast("date").alias("booking_day"), "room_type")
-        .agg(
-            F.count("*").alias("request_count"),
-            or_zero(F.sum("number_of_stay")).alias("requested_nights"),
-            F.count_if(late).alias("late_count"),
-        )
-    )
-    return start_batches(demand, journal, table.changed, "update", **trigger)
+    measures = {
+        "request_count": F.lit(1),
+        "requested_nights": or_zero("number_of_stay"),
+        "late_count": late.cast("int"),
+    }
+    sums = [F.sum(name).alias(name) for name in measures]
+
+    def add(batch: DataFrame) -> Tables:
+        counted = journal.read("counted_requests", batch.select("seq").schema)
+        new = materialize(unseen(batch, counted, "seq"))
+        added = new.withColumns({"booking_day": made.cast("date"), **measures})
+        days = table.accumulated(added.join(db["rooms"], "room_id"), *sums)
+        return {"counted_requests": new.select("seq"), **table.changed(days)}
+
+    dated = requests.select("seq", "room_id", made, "received_at", "number_of_stay")
+    return start_batches(dated.where(made.isNotNull()), journal, add, **trigger)
 
 
 def stream_revenue_by_origin(
@@ -176,10 +180,10 @@ def stream_rating_by_location(
     spark: SparkSession, source: Source, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Each location's average over its valid reviews, kept current as reviews arrive."""
-    db, journal = open_tables(spark, source), Journal(spark)
-    start = partial(start_rating_by_location, db=db, journal=journal)
-    replay(spark, db, [REVIEWS], start, deliveries)
-    ratings = location_ratings(journal)
+    ledger = Ledger(spark, source)
+    start = partial(start_rating_by_location, ledger=ledger)
+    replay(spark, ledger.source, [REVIEWS], start, deliveries)
+    ratings = location_ratings(ledger.journal)
     return ratings.drop("rating_points").withColumnRenamed("rating_count", "review_count")
 
 

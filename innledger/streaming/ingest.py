@@ -15,18 +15,24 @@ from innledger.plans.ingest.audit_log import log_details
 from innledger.plans.ingest.ledger import InsertPath, Ledger
 from innledger.plans.ingest.payments import insert_payments
 from innledger.plans.ingest.reservations import insert_reservations
-from innledger.schema import LOG, PAYMENT_REQUESTS, PAYMENTS, RESERVATION_REQUESTS, RESERVATIONS
+from innledger.schema import (
+    LOG,
+    PAYMENT_REQUESTS,
+    PAYMENTS,
+    RESERVATION_REQUESTS,
+    RESERVATIONS,
+    Table,
+)
 from innledger.sources.tables import Source
 from innledger.streaming.replay import DELIVERIES, replay
 from innledger.streaming.runner import start_batches
 
 
 def start_ingest(
-    requests: DataFrame, ledger: Ledger, path: InsertPath, **trigger
+    requests: DataFrame, ledger: Ledger, table: Table, path: InsertPath, **trigger
 ) -> StreamingQuery:
-    """Send a stream of requests through an insert path; a repeated ``seq`` counts once."""
-    new_requests = requests.dropDuplicates(["seq"])
-    return start_batches(new_requests, ledger.journal, partial(path, ledger), **trigger)
+    """Send a stream of requests for ``table`` through one of its insert paths."""
+    return start_batches(requests, ledger.journal, partial(ledger.decide, table, path), **trigger)
 
 
 def stream_reservations(
@@ -34,7 +40,7 @@ def stream_reservations(
 ) -> DataFrame:
     """Admit, number and log bookings as they arrive; returns those stored, with their log line."""
     ledger = Ledger(spark, source)
-    start = partial(start_ingest, ledger=ledger, path=insert_reservations)
+    start = partial(start_ingest, ledger=ledger, table=RESERVATIONS, path=insert_reservations)
     replay(spark, ledger.source, [RESERVATION_REQUESTS], start, deliveries, in_order_of="seq")
     return (
         ledger.accepted(RESERVATIONS)
@@ -52,7 +58,8 @@ def stream_payments(spark: SparkSession, source: Source, deliveries: int = DELIV
     """
     ledger = Ledger(spark, source)
     reserved = largest_key(ledger.source["payment_requests"], "payment_id")
-    start = partial(start_ingest, ledger=ledger, path=partial(insert_payments, ids_above=reserved))
+    path = partial(insert_payments, ids_above=reserved)
+    start = partial(start_ingest, ledger=ledger, table=PAYMENTS, path=path)
     replay(spark, ledger.source, [PAYMENT_REQUESTS], start, deliveries, in_order_of="seq")
     ids = ["seq", "payment_id", "customer_id", "reservation_id", "paymenttype_id"]
     return ledger.accepted(PAYMENTS).select(*ids, "payment_date", "amount")

@@ -11,7 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from innledger.operators.narrowing import narrow_to
 from innledger.schema import PAYMENTS, RESERVATIONS, Table
 from innledger.sources.journal import Journal, KeyedTable
-from innledger.sources.tables import Source, Tables, open_tables
+from innledger.sources.tables import Source, Tables, open_tables, union_all
+from innledger.sources.workspace import materialize
 from innledger.streaming.replay import DELIVERIES, replay
 from innledger.streaming.runner import start_batches
 
@@ -36,10 +37,6 @@ def _events(rows: DataFrame, table: Table, time: str) -> DataFrame:
     )
 
 
-def _sides(events: DataFrame) -> list[DataFrame]:
-    return [events.where(F.col("table_name") == table.name) for table in (RESERVATIONS, PAYMENTS)]
-
-
 def start_payment_matching(
     reservations: DataFrame, payments: DataFrame, journal: Journal, **trigger
 ) -> StreamingQuery:
@@ -49,22 +46,24 @@ def start_payment_matching(
     row is listed at once and struck off whenever its partner comes, however late.
     """
     table = unmatched_table(journal)
+    sides = ["table_name", *_MATCH_ON]
+    is_payment = F.col("table_name") == PAYMENTS.name
 
     def reconcile(events: DataFrame) -> Tables:
-        new_bookings, new_payments = _sides(events)
-        open_bookings, open_payments = _sides(table.read())
-        seen = new_bookings.select(_MATCH_ON)
+        open_rows = materialize(table.read())
+        bookings = events.where(~is_payment).select(sides)
         # A paid reservation can be paid again, but a matched payment has met its only partner.
-        all_seen = journal.read("seen_reservations", seen.schema).unionByName(seen)
-        bookings = narrow_to(all_seen, new_payments, "reservation_id")
-        waiting_payments = new_payments.unionByName(open_payments).select(_MATCH_ON).distinct()
-        unmatched = new_payments.join(bookings, _MATCH_ON, "left_anti").unionByName(
-            new_bookings.join(waiting_payments, _MATCH_ON, "left_anti")
-        )
-        settled = open_payments.join(seen, _MATCH_ON, "left_semi").unionByName(
-            open_bookings.join(waiting_payments, _MATCH_ON, "left_semi")
+        earlier = journal.read("seen_reservations", bookings.schema)
+        candidates = [events, open_rows, narrow_to(earlier, events, "reservation_id")]
+        matches = materialize(
+            union_all(rows.select(sides) for rows in candidates)
+            .groupBy(_MATCH_ON)
+            .agg((F.bool_or(is_payment) & F.bool_or(~is_payment)).alias("has_both"))
+            .where("has_both")
         )
-        return {"seen_reservations": seen, **table.changed(unmatched, settled)}
+        unmatched = events.join(matches, _MATCH_ON, "left_anti")
+        settled = open_rows.join(matches, _MATCH_ON, "left_semi")
+        return {"seen_reservations": bookings, **table.changed(unmatched, settled)}
 
     events = _events(reservations, RESERVATIONS, "reservation_date").unionByName(
         _events(payments, PAYMENTS, "payment_date")

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from innledger.functions.dates import day_block
 from innledger.operators.intervals import with_chain_start
+from innledger.operators.narrowing import unseen
 from innledger.operators.skew import join_back
 from innledger.schema import RESERVATION_REQUESTS
 from innledger.sources.journal import Journal, KeyedTable
@@ -57,7 +58,9 @@ def start_booking_sessions(
         bounds = F.min(first).alias("since"), F.max(last).alias("until")
         return rows.groupBy("customer_id").agg(*bounds)
 
-    def merge(attempts: DataFrame) -> Tables:
+    def merge(batch: DataFrame) -> Tables:
+        known = journal.read("attempts", batch.schema)
+        attempts = materialize(unseen(batch, known, "seq"))
         reach = extent(attempts, made - pause, made + pause)
         reopened = materialize(
             join_back(table.read(), reach, ["customer_id"])
@@ -66,7 +69,7 @@ def start_booking_sessions(
         )
         covered = extent(reopened, F.col("session_start"), F.col("session_end"))
         earlier = (
-            join_back(journal.read("attempts", attempts.schema), covered, ["customer_id"])
+            join_back(known, covered, ["customer_id"])
             .where(made.between(F.col("since"), F.col("until")))
             .select(attempts.columns)
         )
@@ -74,12 +77,9 @@ def start_booking_sessions(
         superseded = reopened.join(sessions, table.keys, "left_anti")
         return {"attempts": attempts, **table.changed(sessions, superseded)}
 
-    attempts = (
-        requests.select("seq", "customer_id", "reservation_date", "room_id")
-        .dropna(subset=["customer_id", "reservation_date"])
-        .dropDuplicates(["seq"])
-    )
-    return start_batches(attempts, journal, merge, **trigger)
+    sent = requests.select("seq", "customer_id", "reservation_date", "room_id")
+    usable = sent.dropna(subset=["customer_id", "reservation_date"])
+    return start_batches(usable, journal, merge, **trigger)
 
 
 def stream_booking_sessions(

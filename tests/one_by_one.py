@@ -104,7 +104,7 @@ def stream_reservations(hotel):
             yield row["seq"], new_id, row["room_id"], *dates(row), line
 
 
-def resume_reservation_ingest(hotel):
+def ingest_reservations_by_month(hotel):
     def month(row):
         return row["received_at"].date().replace(day=1)
 
@@ -118,6 +118,10 @@ def resume_reservation_ingest(hotel):
         yield first_day, *counts, min(ids, default=None), max(ids, default=None)
 
 
+def resume_reservation_ingest(hotel):
+    return ingest_reservations_by_month(hotel)
+
+
 def room_admission(hotel):
     desk = Desk(hotel, [])
     for row in in_order(hotel["reservation_requests"]):

@@ -1,12 +1,13 @@
 """What the insert paths write, and how they behave when run again."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from innledger.plans.ingest import all_feeds
+from innledger.plans.ingest.audit_log import log_reservations
 from innledger.plans.ingest.customers import upsert_customers
 from innledger.plans.ingest.ledger import Ledger
 from innledger.plans.ingest.payments import ingest_payments_atomic, insert_payments
@@ -131,6 +132,15 @@ def test_only_accepted_statements_leave_rows(spark, odd, tmp_path, job, table, f
     assert_same_rows(ledger["log"].select("log_id"), zip(range(1, logged + 1)))
 
 
+def test_a_log_batch_continues_the_numbering_and_has_one_current_time(spark, odd, tmp_path):
+    stored = len(read_table(odd, "reservations"))
+    log_reservations(spark, odd, str(tmp_path), batch="first", now=NOW)
+    second = log_reservations(spark, odd, str(tmp_path), batch="second")
+    assert_same_rows(second.select("log_id"), zip(range(stored + 1, 2 * stored + 1)))
+    [(age,)] = rows_of(second.select(F.localtimestamp() - F.col("log_timestamp")).distinct())
+    assert timedelta(0) <= age < timedelta(minutes=10)
+
+
 def test_merging_the_same_customers_again_changes_nothing(spark, odd, tmp_path):
     merged = upsert_customers(spark, odd, str(tmp_path))
     unusable = read_table(tmp_path, "customers_quarantine")

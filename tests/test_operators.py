@@ -28,6 +28,12 @@ from tests.support import assert_same_rows, frame, plan_of, rows_of
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
 STAYS = "id bigint, room_id bigint, checkin_date timestamp_ntz, checkout_date timestamp_ntz"
+OPEN_ENDED = [
+    (9001, 2, datetime(2024, 4, 20), datetime.max),
+    (9002, 2, datetime(7000, 1, 1), datetime(7000, 1, 2)),
+    (9003, 1, datetime.max, datetime(2024, 4, 25)),
+    (9004, 3, datetime.min, datetime(2024, 3, 3)),
+]
 
 
 def day(number):
@@ -158,9 +164,9 @@ def test_covering_spans_are_counted(spark, task_rows):
 
 @pytest.mark.parametrize("task_rows", [TASK_ROWS, 100])
 def test_conflicts_are_counted_alike_in_quiet_and_crowded_rooms(spark, task_rows):
-    held = random_stays(4, 400)
+    held = random_stays(4, 400) + OPEN_ENDED
     undated = [(-1, 1, None, day(9)), (-2, 1, day(9), None), (-3, 1, None, None)]
-    requests = [*random_stays(5, 300, days=90), *undated, (-4, None, day(1), day(9))]
+    requests = [*random_stays(5, 300, days=90), *OPEN_ENDED, *undated, (-4, None, day(1), day(9))]
     sides = frame(spark, requests, STAYS), frame(spark, held, STAYS)
     counted = count_conflicts(*sides, by="id", label="id", task_rows=task_rows)
     found = {request[0]: stays for request in requests if (stays := clashes(request, held))}
@@ -170,9 +176,10 @@ def test_conflicts_are_counted_alike_in_quiet_and_crowded_rooms(spark, task_rows
 
 @pytest.mark.parametrize("crowd", [TASK_ROWS, 100])
 def test_conflicting_pairs_are_listed_once_in_quiet_and_crowded_rooms(spark, crowd):
-    stays = random_stays(13, 400) + [(n, 1, day(30), day(32)) for n in range(400, 550)]
+    alike = [(n, 1, day(30), day(32)) for n in range(400, 550)]
+    stays = random_stays(13, 400) + alike + OPEN_ENDED
     pairs = conflicting_pairs(frame(spark, stays, STAYS), "id", crowd).select("new.id", "held.id")
-    expected = [(new[0], old[0]) for new in stays for old in clashes(new, stays[: new[0]])]
+    expected = [(new[0], old[0]) for new in stays for old in clashes(new, stays) if old < new]
     assert_same_rows(pairs, expected)
 
 

@@ -44,7 +44,7 @@ class Feed:
 def test_a_batch_replayed_after_a_crash_does_not_conflict_with_itself(spark, odd, tmp_path):
     hotel, ledger = read_hotel(odd), Ledger(spark, odd)
     requests = one_by_one.in_order(hotel["reservation_requests"])
-    start = partial(start_ingest, ledger=ledger, path=insert_reservations)
+    start = partial(start_ingest, ledger=ledger, table=RESERVATIONS, path=insert_reservations)
     feed = Feed(spark, tmp_path, RESERVATION_REQUESTS, start)
 
     def commit_then_crash(batch, tables):
