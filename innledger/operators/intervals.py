@@ -12,14 +12,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from innledger.operators.scans import running_before
-from innledger.operators.skew import TASK_ROWS, join_back, largest_group
+from innledger.operators.skew import TASK_ROWS, groups_fit, join_back
 
 
 def gaps(
     spans: DataFrame, keys: Sequence[str], block: Column, task_rows: int = TASK_ROWS
 ) -> DataFrame:
     """The uncovered stretches between a key's spans, as ``gap_start`` and ``gap_end``."""
-    if largest_group(spans, keys) <= task_rows:
+    if groups_fit(spans, keys, task_rows):
         reaching = _with_reach(spans, keys)
     else:
         reaching = _with_reach(_distinct_starts(spans, keys), keys, block)
@@ -55,7 +55,7 @@ def with_chain_start(
     """
     start, reach = F.col("lo"), F.col("reach")
     opens = F.when(start <= reach if touching_links else start < reach, None).otherwise(start)
-    if largest_group(spans, keys) <= task_rows:
+    if groups_fit(spans, keys, task_rows):
         latest_opening = F.max(opens).over(Window.partitionBy(*keys).orderBy("lo"))
         return _with_reach(spans, keys).select(*spans.columns, latest_opening.alias(name))
 

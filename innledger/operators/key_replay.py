@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from innledger.operators.components import connected_components
 from innledger.operators.numbering import number_within
 from innledger.operators.scans import fold_groups
-from innledger.operators.skew import TASK_ROWS, join_back, largest_group
+from innledger.operators.skew import TASK_ROWS, groups_fit, join_back
 from innledger.sources.workspace import materialize
 
 
@@ -33,7 +33,7 @@ def replay_changes(keys: DataFrame, changes: DataFrame, task_rows: int = TASK_RO
         edges = open_changes.select("old_key", "new_key").toDF("a", "b")
         groups = connected_components(edges, task_rows).withColumnRenamed("node", "old_key")
         grouped = materialize(open_changes.join(groups, "old_key"))
-        if largest_group(grouped, ["component"]) <= task_rows:
+        if groups_fit(grouped, ["component"], task_rows):
             return _outcome(_replay(grouped, moves))
 
         placed = number_within(grouped, ["component"], ["seq"], "place")

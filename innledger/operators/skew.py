@@ -13,10 +13,18 @@ from innledger.sources.workspace import materialize
 TASK_ROWS = 200_000
 
 
+def _oversized(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
+    return rows.groupBy(*keys).count().where(F.col("count") > limit).drop("count")
+
+
+def groups_fit(rows: DataFrame, keys: Sequence[str], limit: int) -> bool:
+    """Whether no key holds more than ``limit`` rows."""
+    return _oversized(rows, keys, limit).isEmpty()
+
+
 def heavy_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame | None:
     """The keys that hold more than ``limit`` rows, or None if there are none."""
-    heavy = rows.groupBy(*keys).count().where(F.col("count") > limit).drop("count")
-    return None if heavy.isEmpty() else materialize(heavy)
+    return None if groups_fit(rows, keys, limit) else materialize(_oversized(rows, keys, limit))
 
 
 def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:

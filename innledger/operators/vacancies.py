@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from innledger.functions.stays import tick_block
 from innledger.operators.intervals import covered, gaps
 from innledger.operators.scans import fold_groups
-from innledger.operators.skew import TASK_ROWS, largest_group
+from innledger.operators.skew import TASK_ROWS, groups_fit
 from innledger.sources.tables import union_all
 from innledger.sources.workspace import materialize
 
@@ -55,7 +55,7 @@ def place_stays(
         spans = free.withColumn("is_stay", F.lit(False)).unionByName(
             waiting.withColumn("is_stay", F.lit(True))
         )
-        if largest_group(spans, ["room_type"]) <= task_rows:
+        if groups_fit(spans, ["room_type"], task_rows):
             placed.append(_fill_pools(spans.withColumn("pool", F.lit(0))))
             return union_all(placed).select(F.col("label").alias(key), "room_id")
 

@@ -23,6 +23,8 @@ _DIALECT = {
     "header": True,
     "multiLine": True,
     "escape": '"',
+    # Left at its default, this makes the parser swallow NUL characters inside quotes.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

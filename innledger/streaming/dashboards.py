@@ -1,4 +1,7 @@
-"""Reports that are kept current as payments, reviews and booking requests arrive."""
+"""Reports that are kept current as payments, reviews and booking requests arrive.
+
+The tables that a stream is joined to must not change while its job runs.
+"""
 
 from __future__ import annotations
 

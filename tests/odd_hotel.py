@@ -12,7 +12,7 @@ SKIPPED_HOUR = datetime(2024, 3, 10, 2, 30)
 TICK = timedelta(microseconds=1)
 
 SPELLINGS = ["Águeda", "AGUEDA ", "agueda", " Agueda", "Águe da", "Ωμέγα", "ΩΜΕΓΑ  ", "霧島", ""]
-AWKWARD_TEXTS = ['say "hi", ok', "two\nlines\r\n", "\r", "#\\", " ", "🙂" * 50, "x" * 51, "null"]
+AWKWARD_TEXTS = ['say "hi", ok', "two\nlines\r\n", "\0\r", "#\\", " ", "🙂" * 50, "x" * 51, "null"]
 NAMES = ["Zoë", "ZOE ", "Ivo"]
 EMAILS = ["", " ", "a@x.example", " A@X.EXAMPLE", "12"] + [f"{n}@x.example" for n in range(25)]
 PHONES = ["", "n/a", "+0 (1) 2", "012", "12", "١٢"] + [f"555-01{n:02}" for n in range(25)]

@@ -32,6 +32,14 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_a_local_session_may_leave_the_shared_folder_unset():
+    chosen = [None]
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
+    )
+    assert Path(shared_folder(SimpleNamespace(conf={}, sparkContext=context))).is_dir()
+
+
 def test_a_written_table_is_never_replaced(spark, tmp_path):
     write_tables(spark, str(tmp_path), {"numbers": spark.range(3)})
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
