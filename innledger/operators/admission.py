@@ -18,6 +18,7 @@ from __future__ import annotations
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -30,7 +31,7 @@ from innledger.operators.conflicts import ROOM, count_conflicts
 from innledger.operators.intervals import with_chain_start
 from innledger.operators.numbering import number_within
 from innledger.operators.scans import fold_groups
-from innledger.operators.skew import TASK_ROWS, heavy_keys, join_back, largest_group, split_by_keys
+from innledger.operators.skew import TASK_ROWS, by_group_size, join_back, largest_group
 from innledger.sources.tables import union_all
 from innledger.sources.workspace import materialize
 
@@ -40,16 +41,16 @@ _STAY = ["room_id", "checkin_date", "checkout_date"]
 def losing_requests(requests: DataFrame, order: str, task_rows: int = TASK_ROWS) -> DataFrame:
     """The values of the unique column ``order`` whose requests lose, starting from empty rooms."""
     claims = requests.select(F.col(order).alias("turn"), F.lit(1).alias("size"), *_STAY)
-    crowded = heavy_keys(claims, ROOM, task_rows)
-    if crowded is None:
-        return _losers_in_short_queues(claims).toDF(order)
+    in_long_queues = partial(_losers_in_long_queues, task_rows=task_rows)
+    losers = by_group_size(claims, ROOM, task_rows, _losers_in_short_queues, in_long_queues)
+    return losers.toDF(order)
 
-    busy, quiet = split_by_keys(claims, crowded)
-    # Identical stays conflict and share their blockers, so only the first of them can win.
-    first_of_each = busy.groupBy("size", *_STAY).agg(F.min("turn").alias("turn"))
+
+def _losers_in_long_queues(claims: DataFrame, task_rows: int) -> DataFrame:
+    """Identical stays conflict and share their blockers, so only the first of them is served."""
+    first_of_each = claims.groupBy("size", *_STAY).agg(F.min("turn").alias("turn"))
     winners = _serve(materialize(first_of_each), task_rows)
-    losers = busy.select("turn").join(winners, "turn", "left_anti")
-    return _losers_in_short_queues(quiet).unionByName(losers).toDF(order)
+    return claims.select("turn").join(winners, "turn", "left_anti")
 
 
 def _losers_in_short_queues(claims: DataFrame) -> DataFrame:
@@ -110,9 +111,13 @@ def _serve(claims: DataFrame, task_rows: int) -> DataFrame:
         else:
             queued = claims.withColumn("queue", F.col("room_id"))
 
-        verdicts = _sweep(queued) if longest <= task_rows else _sweep_heads(queued, task_rows)
-        if longest <= task_rows and not spans_queues:
-            return union_all([*winners, verdicts.where(~F.col("blocked")).select("turn")])
+        if longest > task_rows:
+            heads = partial(_sweep_heads, task_rows=task_rows)
+            verdicts = by_group_size(queued, ["queue"], task_rows, small=_sweep, large=heads)
+        elif spans_queues:
+            verdicts = _sweep(queued)
+        else:
+            return union_all([*winners, _sweep(queued).where(~F.col("blocked")).select("turn")])
 
         won, claims = _settle(claims, verdicts, task_rows)
         winners.append(won)

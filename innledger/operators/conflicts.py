@@ -18,7 +18,7 @@ from innledger.functions.stays import Stay, as_spans, tick_block
 from innledger.operators.covering import count_covering
 from innledger.operators.intervals import covered
 from innledger.operators.numbering import number_rows
-from innledger.operators.skew import TASK_ROWS, heavy_keys, split_by_keys
+from innledger.operators.skew import TASK_ROWS, by_group_size, heavy_keys, split_by_keys
 
 ROOM = ("room_id",)
 # A room that holds more stays than this is crowded.
@@ -143,15 +143,9 @@ def conflicting_pairs(stays: DataFrame, order: str, crowd: int = CROWDED_STAYS)
     days. A stay meets all starts in the blocks it spans whole, so the work follows the size of the
     result, and it is spread over tasks even if all stays are alike.
     """
-    stay = Stay.of()
-    stays = stays.select(order, "room_id", *stay)
-    crowded = heavy_keys(stays, ROOM, crowd)
-    if crowded is None:
-        blocked = _in_day_blocks(stays)
-    else:
-        busy, quiet = split_by_keys(stays, crowded)
-        blocked = _in_day_blocks(quiet).unionByName(_in_event_blocks(busy, order))
-
+    stays = stays.select(order, "room_id", *Stay.of())
+    in_event_blocks = partial(_in_event_blocks, order=order)
+    blocked = by_group_size(stays, ROOM, crowd, small=_in_day_blocks, large=in_event_blocks)
     inner, outer = Stay.of("inner"), Stay.of("outer")
     inner_id, outer_id = F.col(f"inner.{order}"), F.col(f"outer.{order}")
     # Of two stays with the same start, the new one counts as the inner one.

@@ -1,7 +1,7 @@
 """Gaps between spans, cover by spans and chains of overlapping spans, per key.
 
-Spans are given in the columns ``lo`` and ``hi``. If every key fits one task, a single shuffle by
-key serves all steps. Otherwise the work is spread by ``block``, a coarser form of ``lo``.
+Spans are given in the columns ``lo`` and ``hi``. For keys that fit one task, a single shuffle
+serves all steps. The work on a larger key is spread by ``block``, a coarser form of ``lo``.
 """
 
 from __future__ import annotations
@@ -12,17 +12,32 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from innledger.operators.scans import running_before
-from innledger.operators.skew import TASK_ROWS, groups_fit, join_back
+from innledger.operators.skew import TASK_ROWS, by_group_size, join_back
+
+
+def _with_reach(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``reach``, the furthest end of the spans before each one, for keys that fit a task."""
+    earlier = Window.partitionBy(*keys).orderBy("lo").rowsBetween(Window.unboundedPreceding, -1)
+    return spans.withColumn("reach", F.max("hi").over(earlier))
+
+
+def _reach_per_start(spans: DataFrame, keys: Sequence[str], block: Column) -> DataFrame:
+    """:func:`_with_reach` for keys of any size. One row per distinct start keeps blocks small."""
+    starts = spans.groupBy(*keys, "lo").agg(F.max("hi").alias("hi"))
+    return running_before(starts, keys, "lo", F.max, "hi", "reach", block)
 
 
 def gaps(
     spans: DataFrame, keys: Sequence[str], block: Column, task_rows: int = TASK_ROWS
 ) -> DataFrame:
     """The uncovered stretches between a key's spans, as ``gap_start`` and ``gap_end``."""
-    if groups_fit(spans, keys, task_rows):
-        reaching = _with_reach(spans, keys)
-    else:
-        reaching = _with_reach(_distinct_starts(spans, keys), keys, block)
+    reaching = by_group_size(
+        spans.select(*keys, "lo", "hi"),
+        keys,
+        task_rows,
+        small=lambda rows: _with_reach(rows, keys),
+        large=lambda rows: _reach_per_start(rows, keys, block),
+    )
     after_a_gap = reaching.where(F.col("lo") > F.col("reach"))
     return after_a_gap.select(*keys, "reach", "lo").toDF(*keys, "gap_start", "gap_end")
 
@@ -32,11 +47,10 @@ def covered(spans: DataFrame, probes: DataFrame, keys: Sequence[str], block: Col
 
     This is meant for keys that are known to be large, so it always works in blocks.
     """
-    asked = probes.select(*keys, "lo", F.lit(True).alias("asked"))
+    asked = probes.select(*keys, "lo")
     points = spans.select(*keys, "lo", "hi").unionByName(asked, allowMissingColumns=True)
-    starts = _distinct_starts(points, keys, F.bool_or("asked").alias("asked"))
     reach = F.greatest("hi", "reach").alias("reach")
-    answers = _with_reach(starts, keys, block).where("asked").select(*keys, "lo", reach)
+    answers = _reach_per_start(points, keys, block).select(*keys, "lo", reach)
     answered = join_back(probes, answers, [*keys, "lo"])
     return answered.where(F.col("reach") >= F.col("hi")).drop("reach")
 
@@ -55,21 +69,15 @@ def with_chain_start(
     """
     start, reach = F.col("lo"), F.col("reach")
     opens = F.when(start <= reach if touching_links else start < reach, None).otherwise(start)
-    if groups_fit(spans, keys, task_rows):
-        latest_opening = F.max(opens).over(Window.partitionBy(*keys).orderBy("lo"))
-        return _with_reach(spans, keys).select(*spans.columns, latest_opening.alias(name))
-
-    openers = _with_reach(_distinct_starts(spans, keys), keys, block).withColumn("opens", opens)
-    opened = running_before(openers, keys, "lo", F.max, "opens", "opened", block)
-    chains = opened.select(*keys, "lo", F.coalesce("opens", "opened").alias(name))
-    return join_back(spans, chains, [*keys, "lo"])
 
+    def in_one_window(rows: DataFrame) -> DataFrame:
+        latest_opening = F.max(opens).over(Window.partitionBy(*keys).orderBy("lo"))
+        return _with_reach(rows, keys).select(*rows.columns, latest_opening.alias(name))
 
-def _distinct_starts(spans: DataFrame, keys: Sequence[str], *also: Column) -> DataFrame:
-    """One row per start, which bounds the rows in a block however many spans share it."""
-    return spans.groupBy(*keys, "lo").agg(F.max("hi").alias("hi"), *also)
-
+    def in_blocks(rows: DataFrame) -> DataFrame:
+        openers = _reach_per_start(rows, keys, block).withColumn("opens", opens)
+        opened = running_before(openers, keys, "lo", F.max, "opens", "opened", block)
+        chains = opened.select(*keys, "lo", F.coalesce("opens", "opened").alias(name))
+        return join_back(rows, chains, [*keys, "lo"])
 
-def _with_reach(spans: DataFrame, keys: Sequence[str], block: Column | None = None) -> DataFrame:
-    """Add ``reach``, the furthest end of the spans that come before each one."""
-    return running_before(spans, keys, "lo", F.max, "hi", "reach", block)
+    return by_group_size(spans, keys, task_rows, small=in_one_window, large=in_blocks)

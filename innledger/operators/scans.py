@@ -22,19 +22,15 @@ def running_before(
     aggregate: Callable[[str], Column],
     value: str,
     name: str,
-    block: Column | None,
+    block: Column,
 ) -> DataFrame:
     """Add ``name``: the sum, minimum or maximum of ``value`` over a key's earlier rows.
 
     A window over the key alone would give a hot key to one task. So each ``block``, a coarser form
     of the non-null ``order``, has its own window, led by one extra row that stands for all earlier
-    blocks. Pass None only for keys that are known to be small. A key's first row gets null.
+    blocks. A key's first row gets null.
     """
     earlier = (Window.unboundedPreceding, -1)
-    if block is None:
-        same_key = Window.partitionBy(*keys).orderBy(order).rowsBetween(*earlier)
-        return rows.withColumn(name, aggregate(value).over(same_key))
-
     blocked = rows.withColumn("_block", block)
     earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(*earlier)
     carried = (

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +32,24 @@ def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFram
     return rows.join(keys, keys.columns, "left_semi"), rows.join(keys, keys.columns, "left_anti")
 
 
+def by_group_size(
+    rows: DataFrame,
+    keys: Sequence[str],
+    limit: int,
+    small: Callable[[DataFrame], DataFrame],
+    large: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Apply ``large`` to the keys with more than ``limit`` rows, if any, and ``small`` to the rest.
+
+    A few hot keys thus never force the costlier method on all the others.
+    """
+    heavy = heavy_keys(rows, keys, limit)
+    if heavy is None:
+        return small(rows)
+    in_large, in_small = split_by_keys(rows, heavy)
+    return small(in_small).unionByName(large(in_large))
+
+
 def largest_group(rows: DataFrame, keys: Sequence[str]) -> int:
     """The number of rows under the most frequent key; 0 for no rows."""
     return rows.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
