@@ -18,7 +18,9 @@ MICROS_PER_SECOND = 1_000_000
 MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
 
 _NTZ = "timestamp_ntz"
-_ISO_LAYOUT = r"\A\d{4}-\d\d-\d\d( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?\z"
+_DATE = r"\d{4}-\d\d-\d\d"
+_TIME = r"([01]\d|2[0-3]):[0-5]\d:[0-5]\d"
+_FRACTION = r"(\.\d{1,6})?"
 
 
 def moment(value: Moment) -> Column:
@@ -38,9 +40,13 @@ def in_period(time: Column, start: Moment, end: Moment) -> Column:
     return time.between(moment(start), moment(end))
 
 
-def parse_datetime(text: Column) -> Column:
-    """Read ``YYYY-MM-DD`` or ``YYYY-MM-DD HH:MM:SS``; other layouts and unreal dates give null."""
-    return F.when(text.rlike(_ISO_LAYOUT), text.try_cast(_NTZ))
+def parse_datetime(text: Column, fractions: bool = False) -> Column:
+    """Read ``YYYY-MM-DD`` or ``YYYY-MM-DD HH:MM:SS``; other layouts and unreal dates give null.
+
+    With ``fractions`` the seconds may have up to six decimal places.
+    """
+    time = _TIME + _FRACTION if fractions else _TIME
+    return F.when(text.rlike(rf"\A{_DATE}( {time})?\z"), text.try_cast(_NTZ))
 
 
 def month_start(time: Column) -> Column:

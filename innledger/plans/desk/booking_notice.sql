@@ -1,5 +1,6 @@
 WITH ends AS (
-    SELECT *, least(reservation_date, checkin_date) AS earliest, greatest(reservation_date, checkin_date) AS latest
+    SELECT *, least(reservation_date, checkin_date) AS earliest,
+        greatest(reservation_date, checkin_date) AS latest
     FROM reservations
 )
 SELECT reservation_id, CASE WHEN checkin_date < reservation_date THEN -1 ELSE 1 END * (

@@ -20,7 +20,7 @@ from innledger.plans.ingest.verdicts import (
     quarantine_name,
     statements_name,
 )
-from innledger.schema import DATABASE, FEED_OF, LOG, REVIEWS, TEXT, Table
+from innledger.schema import DATABASE, FEED_OF, LOG, REVIEWS, TABLES, TEXT, Table
 from innledger.sources.journal import Journal
 from innledger.sources.tables import Source, Tables, conform_columns, open_tables
 
@@ -28,12 +28,11 @@ OnError = Literal["quarantine", "raise"]
 # An insert path: from the working tables and a batch of requests to the tables to append.
 InsertPath = Callable[[Tables, DataFrame], Tables]
 
-_TABLES = {table.name: table for table in DATABASE}
 _STATEMENT_COLUMNS = "statement_id bigint, row_count bigint, status string, failed_seq bigint"
 
 
 class Ledger(Mapping[str, DataFrame]):
-    """The nine working tables by name; it can be the ``source`` of any report.
+    """The nine working tables and the source's feeds by name; it can be any report's ``source``.
 
     The source's ``reviews`` are a raw feed, so the working review table starts empty.
     """
@@ -43,7 +42,7 @@ class Ledger(Mapping[str, DataFrame]):
         self.journal = Journal(spark, output)
 
     def __getitem__(self, name: str) -> DataFrame:
-        table = _TABLES[name]
+        table = TABLES[name]
         if table not in FEED_OF and table is not LOG:
             return self.source[name]
         appended = self.journal.read(name, table.struct)
@@ -52,10 +51,10 @@ class Ledger(Mapping[str, DataFrame]):
         return self.source[name].unionByName(appended)
 
     def __iter__(self) -> Iterator[str]:
-        return iter(_TABLES)
+        return iter(dict.fromkeys([*(table.name for table in DATABASE), *self.source]))
 
     def __len__(self) -> int:
-        return len(_TABLES)
+        return sum(1 for _ in self)
 
     def decide(self, table: Table, path: InsertPath, requests: DataFrame) -> Tables:
         """What a batch of requests for ``table`` would write, given all that the ledger holds.

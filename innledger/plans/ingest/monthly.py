@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innledger.functions.dates import month_start
+from innledger.operators.narrowing import unseen
 from innledger.plans.ingest.ledger import Ledger
 from innledger.plans.ingest.reservations import decide_reservations, reservation_tables
 from innledger.plans.ingest.verdicts import ACCEPTED, UNAVAILABLE
@@ -33,8 +34,8 @@ def _open_batches(ledger: Ledger, requests: DataFrame, months: list[date]) -> di
     if not open_months:
         return {}
     month = F.col("batch_month")
-    undecided = requests.where(month.isin(open_months)).distinct()
-    decided = decide_reservations(ledger, undecided, ["batch_month", "seq"])
+    new = unseen(requests.where(month.isin(open_months)), ledger.verdicts(RESERVATIONS), "seq")
+    decided = decide_reservations(ledger, new, ["batch_month", "seq"])
     return {str(m): reservation_tables(decided.where(month == m)) for m in open_months}
 
 

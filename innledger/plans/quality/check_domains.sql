@@ -4,7 +4,8 @@ WITH tests AS (
         length(origin) > 50 AS origin, length(email) > 100 AS email,
         length(phone_number) > 20 AS phone_number,
         date_of_birth IS NOT NULL AND (
-            CASE WHEN regexp_full_match(date_of_birth, '[1-9]\d{3}-\d\d-\d\d( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?')
+            CASE WHEN regexp_full_match(date_of_birth,
+                '[1-9]\d{3}-\d\d-\d\d( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?')
                 THEN try_cast(date_of_birth[:10] AS DATE) END
         ) IS NULL AS date_of_birth
     FROM customer_requests

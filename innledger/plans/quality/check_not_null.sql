@@ -11,7 +11,8 @@ WITH derived AS (
     SELECT 'customer_requests' AS table_name, seq AS row_key, COLUMNS(* EXCLUDE customer_id) IS NULL
     FROM customer_requests
     UNION BY NAME
-    SELECT 'reservation_requests' AS table_name, seq AS row_key, COLUMNS(*) IS NULL FROM reservation_requests
+    SELECT 'reservation_requests' AS table_name, seq AS row_key, COLUMNS(*) IS NULL
+    FROM reservation_requests
     UNION BY NAME
     SELECT 'payment_requests' AS table_name, seq AS row_key, COLUMNS(*) IS NULL FROM derived
     UNION BY NAME

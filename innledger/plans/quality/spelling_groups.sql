@@ -1,5 +1,6 @@
 WITH spellings AS (
-    SELECT 'origin' AS column_name, origin AS spelling, count(*) AS row_count FROM customers GROUP BY origin
+    SELECT 'origin' AS column_name, origin AS spelling, count(*) AS row_count FROM customers
+    GROUP BY origin
     UNION ALL
     SELECT 'reservation_location', reservation_location, count(*) FROM reservations GROUP BY 2
 )

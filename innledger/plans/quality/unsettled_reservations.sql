@@ -7,7 +7,8 @@ WITH paid AS (
 SELECT reservation_id, customer_id,
     CASE payment_count WHEN 0 THEN 'unpaid' ELSE 'paid_again' END AS status,
     payment_count, paid::DECIMAL(22, 2) AS paid_amount,
-    (number_of_stay * (price_per_night + services.price + reservationitems.price)::DECIMAL(22, 2))::DECIMAL(22, 2) AS list_amount,
+    (number_of_stay * (price_per_night + services.price + reservationitems.price)::DECIMAL(22,
+        2))::DECIMAL(22, 2) AS list_amount,
     (paid - first_amount)::DECIMAL(22, 2) AS excess_amount
 FROM paid
 JOIN reservations USING (reservation_id)

@@ -1,3 +1,4 @@
+-- DuckDB divides decimals as doubles, so averages are taken in integers, halves away from zero.
 WITH sums AS (
     SELECT service_id, room_type, sum(rating) AS points, count(*) AS n
     FROM (SELECT DISTINCT * FROM reviews WHERE rating IS NOT NULL)

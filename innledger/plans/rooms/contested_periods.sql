@@ -1,6 +1,7 @@
 WITH reach AS (
     SELECT *, max(checkout_date) OVER (
-        PARTITION BY room_id ORDER BY checkin_date, seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+        PARTITION BY room_id ORDER BY checkin_date, seq ROWS BETWEEN UNBOUNDED PRECEDING
+            AND 1 PRECEDING
     ) AS busy_until
     FROM (SELECT DISTINCT * FROM reservation_requests)
     WHERE room_id IS NOT NULL AND checkin_date < checkout_date

@@ -4,7 +4,8 @@ WITH nights AS (
     FROM reservations JOIN rooms USING (room_id)
 ), calendar AS (
     SELECT room_type, total_rooms,
-        unnest((SELECT generate_series(min(night), max(night), INTERVAL 1 DAY) FROM nights))::DATE AS night
+        unnest((SELECT generate_series(min(night), max(night), INTERVAL 1 DAY) FROM nights))::DATE
+            AS night
     FROM (SELECT room_type, count(*) AS total_rooms FROM rooms GROUP BY ALL)
 )
 SELECT night, room_type, total_rooms, count(room_id) AS occupied_rooms,

@@ -11,7 +11,9 @@ UNION ALL SELECT 'reservations',
     'reservation_id,customer_id,service_id,reservation_item_id,room_id,reservation_date,'
         || 'reservation_location,number_of_stay,checkin_date,checkout_date', count(*)
 FROM reservations
-UNION ALL SELECT 'payments', 'payment_id,customer_id,reservation_id,payment_date,paymenttype_id,amount', count(*)
+UNION ALL SELECT 'payments',
+    'payment_id,customer_id,reservation_id,payment_date,paymenttype_id,amount', count(*)
 FROM payments
-UNION ALL SELECT 'reviews', 'review_id,customer_id,reservation_id,rating,comments', count(*) FROM reviews
+UNION ALL SELECT 'reviews', 'review_id,customer_id,reservation_id,rating,comments', count(*)
+FROM reviews
 UNION ALL SELECT 'log', 'log_id,log_details,msg,log_timestamp', 0

@@ -1,6 +1,7 @@
 WITH RECURSIVE contacts AS (
     SELECT customer_id, unnest(['email', 'phone']) AS channel,
-        unnest([lower(trim(email, ' ')), regexp_replace(phone_number, '[^0-9]', '', 'g')]) AS contact
+        unnest([lower(trim(email, ' ')), regexp_replace(phone_number, '[^0-9]', '', 'g')])
+            AS contact
     FROM customers
 ), spokes AS (
     SELECT customer_id AS a, min(customer_id) OVER (PARTITION BY channel, contact) AS b
@@ -8,7 +9,8 @@ WITH RECURSIVE contacts AS (
     WHERE contact <> ''
 ), links AS (SELECT a, b FROM spokes UNION SELECT b, a FROM spokes),
 reached(customer_id, start) AS (
-    SELECT customer_id, customer_id FROM customers WHERE customer_id NOT IN (SELECT a FROM links WHERE b < a)
+    SELECT customer_id, customer_id FROM customers
+    WHERE customer_id NOT IN (SELECT a FROM links WHERE b < a)
     UNION
     SELECT b, start FROM reached JOIN links ON a = customer_id WHERE start < b
 )

@@ -69,7 +69,7 @@ def read_csv(spark: SparkSession, folder: str, table: Table) -> tuple[DataFrame,
 
 def _parsed(field: Field) -> Column:
     text = F.col(field.name)
-    value = parse_datetime(text) if field.type in (DATE, DATETIME) else text
+    value = parse_datetime(text, fractions=True) if field.type in (DATE, DATETIME) else text
     return value.try_cast(field.type).alias(field.name)
 
 

@@ -20,6 +20,7 @@ _MATCH_ON = ["reservation_id", "event_time"]
 
 
 def unmatched_table(journal: Journal) -> KeyedTable:
+    """The table that :func:`start_payment_matching` keeps."""
     columns = (
         "table_name string, row_key bigint, reservation_id bigint, customer_id bigint, "
         "event_time timestamp_ntz"

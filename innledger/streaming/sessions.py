@@ -21,6 +21,7 @@ from innledger.streaming.runner import start_batches
 
 
 def session_table(journal: Journal) -> KeyedTable:
+    """The table that :func:`start_booking_sessions` keeps."""
     columns = (
         "customer_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, "
         "request_count bigint, room_count bigint"
@@ -48,7 +49,8 @@ def start_booking_sessions(
 
     A late attempt can extend a session or join two into one. So each batch reopens the sessions
     within reach of its attempts, builds them again and deletes those that did not survive. Spark's
-    ``session_window`` would need a watermark for that, and would give one customer to one task.
+    ``session_window`` needs a watermark or rewrites every session, and it would give one customer
+    to one task.
     """
     table = session_table(journal)
     pause = F.make_dt_interval(mins=F.lit(pause_minutes))

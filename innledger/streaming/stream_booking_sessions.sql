@@ -1,5 +1,6 @@
 WITH attempts AS (
-    SELECT *, lag(reservation_date) OVER (PARTITION BY customer_id ORDER BY reservation_date) AS previous
+    SELECT *, lag(reservation_date) OVER (PARTITION BY customer_id ORDER BY reservation_date)
+        AS previous
     FROM (SELECT DISTINCT * FROM reservation_requests)
     WHERE customer_id IS NOT NULL AND reservation_date IS NOT NULL
 ), numbered AS (

@@ -1,5 +1,6 @@
 WITH bookers AS (
-    SELECT customer_id, min(origin) OVER (PARTITION BY lower(strip_accents(rtrim(origin, ' ')))) AS label
+    SELECT customer_id, min(origin) OVER (PARTITION BY lower(strip_accents(rtrim(origin, ' '))))
+        AS label
     FROM customers
 )
 SELECT label AS origin, year(payment_date)::INT AS payment_year, count(*) AS payment_count,

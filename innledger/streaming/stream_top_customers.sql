@@ -5,7 +5,8 @@ WITH spend AS (
     GROUP BY ALL
 )
 SELECT payment_month,
-    (row_number() OVER (PARTITION BY payment_month ORDER BY total_amount DESC, customer_id))::INT AS spend_rank,
+    (row_number() OVER (PARTITION BY payment_month ORDER BY total_amount DESC, customer_id))::INT
+        AS spend_rank,
     customer_id, first_name, last_name, total_amount
 FROM spend JOIN customers USING (customer_id)
 QUALIFY spend_rank <= 3

@@ -98,10 +98,6 @@ def test_creating_tables_keeps_rows_and_resetting_drops_everything(spark, odd):
 
 def test_csv_files_keep_every_character_in_any_column_order(spark, odd, tmp_path):
     requests = open_tables(spark, odd)["reservation_requests"]
-    for name, kind in requests.dtypes:
-        if kind == "timestamp_ntz":
-            whole_seconds = F.substring(F.col(name).cast("string"), 1, 19).cast(kind)
-            requests = requests.withColumn(name, whole_seconds)
     folder = str(tmp_path / "100% text")
     write_csv(requests.where("seq % 2 = 0"), folder)
     write_csv(requests.where("seq % 2 <> 0").select(requests.columns[::-1]), folder)
