@@ -67,3 +67,22 @@ def join_back(
     renamed = {key: f"_per_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return rows.join(per_key.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+
+
+def repeat_rows(rows: DataFrame, times: str, task_rows: int = TASK_ROWS) -> DataFrame:
+    """Each row as often as its column ``times`` says, without that column.
+
+    This undoes a count that was taken to get a hot key through a join. A large count is cut into
+    parts of ``task_rows``, which are dealt out before they are expanded.
+    """
+    count = F.col(times)
+    parts = (
+        rows.where(count > task_rows)
+        .withColumn("_done", F.explode(F.sequence(F.lit(0), count - 1, F.lit(task_rows))))
+        .withColumn(times, F.least(count - F.col("_done"), F.lit(task_rows)))
+        .repartition(rows.sparkSession.sparkContext.defaultParallelism, "_done", *rows.columns)
+        .drop("_done")
+    )
+    copies = F.explode(F.array_repeat(F.lit(True), count.cast("int")))
+    bounded = rows.where(count <= task_rows).unionByName(parts)
+    return bounded.withColumn("_copy", copies).drop(times, "_copy")

@@ -1,5 +1,7 @@
 WITH priced AS (
-    SELECT reservation_id, number_of_stay * (price_per_night + services.price + reservationitems.price)::DECIMAL(22, 2) AS due
+    SELECT reservation_id,
+        number_of_stay * (price_per_night + services.price + reservationitems.price)::DECIMAL(22, 2)
+            AS due
     FROM reservations
     JOIN rooms USING (room_id)
     JOIN services USING (service_id)

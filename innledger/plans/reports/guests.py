@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from innledger.functions.dates import Moment, in_period, month_number, month_start, whole_months
 from innledger.functions.money import mean_rating, or_zero, total
 from innledger.operators.numbering import top_within
-from innledger.operators.skew import join_back
+from innledger.operators.skew import join_back, repeat_rows
 from innledger.operators.spelling import same_spelling
 from innledger.plans.reports.totals import payments_per, ratings_per
 from innledger.sources.tables import Source, open_tables
@@ -25,7 +25,8 @@ def customers_in_period(
     """The booker's name once for every reservation made in a period, both ends included."""
     db = open_tables(spark, source)
     booked = db["reservations"].where(in_period(F.col("reservation_date"), start, end))
-    return booked.join(db["customers"], "customer_id").select("first_name", "last_name")
+    bookers = booked.groupBy("customer_id").count().join(db["customers"], "customer_id")
+    return repeat_rows(bookers.select("first_name", "last_name", "count"), "count")
 
 
 def top_customers(spark: SparkSession, source: Source, n: int = 3) -> DataFrame:

@@ -7,7 +7,9 @@ WITH sums AS (
     JOIN services USING (service_id)
     GROUP BY GROUPING SETS ((service_id, room_type), service_id, room_type)
 ), means AS (
-    SELECT *, ((sign(points) * ((20000 * abs(points) + n) // (2 * n)))::BIGINT * 0.0001)::DECIMAL(14, 4) AS mean
+    SELECT *,
+        ((sign(points) * ((20000 * abs(points) + n) // (2 * n)))::BIGINT * 0.0001)::DECIMAL(14, 4)
+            AS mean
     FROM sums
 )
 SELECT pair.service_id, pair.room_type, service_name, pair.n AS review_count,

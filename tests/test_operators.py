@@ -20,7 +20,7 @@ from innledger.operators.intervals import gaps, with_chain_start
 from innledger.operators.key_replay import replay_changes
 from innledger.operators.numbering import fill_keys, number_rows, number_within
 from innledger.operators.scans import running_before
-from innledger.operators.skew import TASK_ROWS, join_back
+from innledger.operators.skew import TASK_ROWS, join_back, repeat_rows
 from innledger.operators.vacancies import place_stays
 from tests.one_by_one import conflict, replay_moves
 from tests.support import assert_same_rows, frame, plan_of, rows_of
@@ -122,6 +122,13 @@ def test_chains_and_gaps_are_the_same_with_and_without_blocks(spark, task_rows,
     assert_same_rows(gaps(*inputs, task_rows), holes)
 
 
+def test_a_large_count_is_expanded_in_several_tasks(spark):
+    counts = {"none": 0, "one": 1, "full": 10, "just over": 11, "hot": 995}
+    repeated = repeat_rows(frame(spark, counts.items(), "name string, n bigint"), "n", task_rows=10)
+    assert_same_rows(repeated, zip(Counter(counts).elements()))
+    assert repeated.where("name = 'hot'").select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_a_hot_key_is_split_when_an_aggregate_is_joined_back(spark, settings):
     settings(
         {
