@@ -1,5 +1,6 @@
 """Moving rows between Python, Parquet, Spark and DuckDB, and comparing them."""
 
+import re
 from decimal import Decimal
 from pathlib import Path
 
@@ -15,6 +16,11 @@ from innledger.schema import LOG, TABLES
 
 INPUT_TABLES = [table for table in TABLES.values() if table is not LOG]
 
+# In a plan: joins without a key, Python called row by row, and windows over a whole table.
+UNSCALABLE = re.compile(
+    r"CartesianProduct|NestedLoopJoin|BatchEvalPython|Window.*\n.*Sort.*\n.*SinglePartition"
+)
+
 # Price lists with one entry each, under which a night costs 100 in all.
 ONE_ROOM = {
     "rooms": [dict(room_id=1, room_number=1, room_type="Attic", price_per_night=Decimal(80))],

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from innledger.plans.ingest import all_feeds
 from innledger.plans.ingest.audit_log import log_reservations
-from innledger.plans.ingest.customers import upsert_customers
+from innledger.plans.ingest.customers import insert_customers, upsert_customers
 from innledger.plans.ingest.ledger import Ledger
 from innledger.plans.ingest.payments import ingest_payments_atomic, insert_payments
 from innledger.plans.ingest.reservations import ingest_reservations, ingest_reservations_atomic
 from innledger.plans.ingest.verdicts import InsertRefused
 from innledger.plans.reports.guests import top_customers
-from innledger.schema import PAYMENTS, RESERVATIONS
+from innledger.schema import CUSTOMERS, PAYMENTS, RESERVATIONS
 from innledger.sources.tables import open_tables
 from tests.support import ONE_ROOM, assert_same_rows, frame, read_table, rows_of, write_hotel
 
@@ -91,6 +91,14 @@ def test_a_finished_load_is_not_repeated(spark, inn, loaded):
     assert ledger.journal.commits() == commits
 
 
+def test_a_stacked_ledger_sees_batches_that_reach_the_one_below_later(spark, inn):
+    below = Ledger(spark, inn)
+    above = Ledger(spark, below)
+    assert above["customers"].isEmpty()
+    below.insert(CUSTOMERS, insert_customers, "new-guest")
+    assert rows_of(above["customers"].select("first_name")) == [("Ada",)]
+
+
 def test_a_refused_row_can_fail_the_whole_batch(spark, inn, loaded, tmp_path):
     requests = open_tables(spark, inn)["reservation_requests"].where("customer_id = 1")
     stored = loaded[1]["reservations"].where("reservation_id = 40")

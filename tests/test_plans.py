@@ -12,7 +12,7 @@ from innledger.plans.reports.revenue import revenue_by_origin, sales_summary
 from innledger.plans.upkeep.database import load_database
 from innledger.sources.catalog import Database
 from innledger.sources.tables import open_tables
-from tests.support import assert_same_rows, plan_of
+from tests.support import UNSCALABLE, assert_same_rows, plan_of
 
 
 @pytest.fixture
@@ -26,6 +26,17 @@ def scans(spark, small, settings):
     }
 
 
+@pytest.mark.parametrize(
+    "statement",
+    [
+        "SELECT row_number() OVER (ORDER BY hash(id)) FROM range(99)",
+        "SELECT * FROM range(9) a JOIN range(9) b ON a.id < b.id",
+    ],
+)
+def test_the_plan_check_recognises_what_does_not_scale(spark, statement):
+    assert UNSCALABLE.search(plan_of(spark.sql(statement)))
+
+
 def test_periods_are_pushed_down(scans):
     assert "LessThanOrEqual(payment_date" in scans(sales_summary)["payments"][0]
     assert "LessThanOrEqual(reservation_date" in scans(customers_in_period)["reservations"][0]

@@ -1,6 +1,5 @@
 """Every job with an exact result, against its plain SQL or a loop over single rows."""
 
-import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -9,7 +8,7 @@ from pyspark.sql import DataFrameWriter
 from innledger.jobs import all_jobs
 from innledger.plain_sql import plain_sql
 from tests import one_by_one
-from tests.support import assert_same_rows, plan_of, read_hotel, rows_of, run_sql
+from tests.support import UNSCALABLE, assert_same_rows, plan_of, read_hotel, rows_of, run_sql
 
 JOBS = all_jobs()
 ORDER_DEPENDENT = [name for name in JOBS if hasattr(one_by_one, name)]
@@ -20,10 +19,6 @@ SORTED = {
     "largest_payments",
     "payment_type_ranking",
 }
-# Joins without a key, Python called row by row, and windows over a whole table.
-UNSCALABLE = re.compile(
-    r"CartesianProduct|NestedLoopJoin|BatchEvalPython|Window.*\n.*Sort.*\n.*SinglePartition"
-)
 
 
 def checked(rows):

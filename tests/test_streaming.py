@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from innledger.plain_sql import plain_sql
 from innledger.plans.ingest.ledger import Ledger
 from innledger.plans.ingest.reservations import insert_reservations
 from innledger.schema import PAYMENTS, RESERVATION_REQUESTS, RESERVATIONS
@@ -17,10 +18,11 @@ from innledger.sources.journal import Journal
 from innledger.sources.tables import open_tables
 from innledger.streaming.dashboards import leaderboard_table, start_top_customers
 from innledger.streaming.ingest import start_ingest
+from innledger.streaming.matching import stream_payment_matching
 from innledger.streaming.runner import read_deliveries
 from innledger.streaming.sessions import session_table, start_booking_sessions
 from tests import one_by_one
-from tests.support import assert_same_rows, read_hotel, rows_of
+from tests.support import assert_same_rows, read_hotel, rows_of, run_sql
 
 
 class Feed:
@@ -64,6 +66,12 @@ def test_a_batch_replayed_after_a_crash_does_not_conflict_with_itself(spark, odd
     assert_same_rows(ledger["log"].select("log_id"), zip(range(1, stored + 1)))
 
 
+@pytest.mark.parametrize("deliveries", [1, 5])
+def test_the_number_of_deliveries_changes_nothing(spark, odd, deliveries):
+    _, expected = run_sql(odd, plain_sql(stream_payment_matching))
+    assert_same_rows(stream_payment_matching(spark, odd, deliveries), expected)
+
+
 def test_a_late_attempt_joins_two_sessions(spark, tmp_path):
     journal, noon = Journal(spark), datetime(2026, 1, 1, 12)
     start = partial(start_booking_sessions, journal=journal)
