@@ -30,6 +30,7 @@ def _add_command(commands, name: str, job: Job) -> None:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name, and print or save its result."""
     parser = argparse.ArgumentParser(prog="innledger", description="Hotel operations on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for name, job in all_jobs().items():

@@ -33,6 +33,7 @@ from innledger.sources.workspace import materialize
 
 
 def date_mismatch() -> Fault:
+    """The fault of supplying a payment date that is not the reservation's."""
     return Fault(DATE_MISMATCH, "payment_date", dates_differ())
 
 

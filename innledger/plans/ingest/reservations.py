@@ -38,6 +38,7 @@ from innledger.sources.workspace import materialize
 
 
 def room_taken(when: Column) -> Fault:
+    """The fault of asking for a room that is not available."""
     return Fault(UNAVAILABLE, "room_id", when)
 
 

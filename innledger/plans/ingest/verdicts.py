@@ -39,11 +39,15 @@ class InsertRefused(Exception):
 
 
 def is_accepted() -> Column:
+    """Whether nothing has refused the row so far."""
     return F.col("status") == ACCEPTED
 
 
 def judge(rows: DataFrame, faults: Sequence[Fault]) -> DataFrame:
-    """Set ``status`` and ``column_name`` by each row's first fault; earlier refusals stand."""
+    """Set ``status`` and ``column_name`` by each row's first fault; earlier refusals stand.
+
+    Columns whose names start with an underscore only serve the faults, and are dropped.
+    """
     fault = first_fault(faults)
     if "status" in rows.columns:
         earlier = F.struct("column_name", F.col("status").alias("rule"))
@@ -65,10 +69,12 @@ def error_columns() -> list[Column]:
 
 
 def quarantine_name(table: Table) -> str:
+    """The table that holds the refused requests for ``table``."""
     return f"{table.name}_quarantine"
 
 
 def statements_name(table: Table) -> str:
+    """The table that holds the outcome of each statement for ``table``."""
     return f"{table.name}_statements"
 
 

@@ -12,11 +12,13 @@ def locate(spark: SparkSession, location: str):
 
 
 def absolute(spark: SparkSession, location: str) -> str:
+    """``location`` with its scheme, resolved against the working directory."""
     file_system, path = locate(spark, location)
     return file_system.makeQualified(path).toString()
 
 
 def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at ``location``."""
     file_system, path = locate(spark, location)
     return file_system.exists(path)
 

@@ -19,6 +19,7 @@ Source = str | PathLike | Tables
 
 
 def table_path(folder: str, name: str) -> str:
+    """Where a folder keeps the table ``name``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
