@@ -102,10 +102,10 @@ class LanguageModel:
 class Ftrl:
     """The per-coordinate learning rate ``alpha / (beta + sqrt(n))`` and the two penalties."""
 
-    alpha: float = 1.0
-    beta: float = 0.05
-    l1: float = 0.002
-    l2: float = 0.01
+    alpha: float = 0.2
+    beta: float = 0.02
+    l1: float = 0.01
+    l2: float = 0.1
 
     def weights(self, z: np.ndarray, n: np.ndarray) -> np.ndarray:
         """The regularised leader, given summed adjusted gradients z and squared gradients n."""
