@@ -2,13 +2,27 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
 def collated_key(text: Column) -> Column:
-    """Compares and groups ignoring case, accents and trailing spaces, in any script."""
-    return F.collate(text, "UNICODE_CI_AI_RTRIM")
+    """Compares and groups ignoring case, accents and trailing spaces, in any script.
+
+    The collation knows which marks are accents and which are letters, but it also equates such
+    things as 2 and ², æ and ae, or hiragana and katakana. The bare letters keep those apart. Spark
+    cannot decompose text, so they take an Arrow step; use the key on distinct spellings if you can.
+    """
+
+    @F.arrow_udf("string")
+    def bare_letters(texts: pa.Array) -> pa.Array:
+        unmarked = pc.replace_substring_regex(pc.utf8_normalize(texts, "NFD"), r"\p{M}", "")
+        return pc.utf8_lower(pc.utf8_upper(unmarked))
+
+    collated = F.collate(text, "UNICODE_CI_AI_RTRIM")
+    return F.struct(collated.alias("collated"), bare_letters(F.rtrim(text)).alias("letters"))
 
 
 def email_key(email: Column) -> Column:

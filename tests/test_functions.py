@@ -90,3 +90,9 @@ def test_case_accents_and_trailing_spaces_merge_but_other_differences_do_not(spa
     apart = [" Mexico", "Mex ico", "Mexico.", "Mexico\t"]
     rows = frame(spark, zip(same + apart), "origin string")
     assert_same_rows(unify_spellings(rows, "origin"), zip(["MEXICO"] * len(same) + apart))
+
+
+def test_letters_that_only_look_or_sound_alike_stay_apart(spark):
+    apart = ["Hotel 2", "Hotel ²", "Cæsar", "Caesar", "Ｉｎｎ", "Inn", "はな", "ハナ", "कमल", "कमला"]
+    rows = frame(spark, zip([*apart, "ΕΛΛΑΣ", "Ελλάς "]), "origin string")
+    assert_same_rows(unify_spellings(rows, "origin"), zip([*apart, "ΕΛΛΑΣ", "ΕΛΛΑΣ"]))
