@@ -11,13 +11,12 @@ from innledger.functions.money import or_zero
 from innledger.sources.tables import Source, open_tables
 from innledger.sources.workspace import materialize
 
-_YEARS_BACK = 3
 # Both windows hold whole weeks, so that the weekly rhythm cancels out of them.
 _SEASON_RADIUS_DAYS = 10
 _RECENT_DAYS = 28
 
 
-def _seasonal_level(days: DataFrame, history: DataFrame, start: Column) -> DataFrame:
+def _seasonal_level(days: DataFrame, history: DataFrame, start: Column, years: int) -> DataFrame:
     """The mean daily arrivals around each ``arrival_day`` in earlier years, as ``level``.
 
     Where the history does not reach that far back, the last weeks before ``start`` stand in.
@@ -31,7 +30,7 @@ def _seasonal_level(days: DataFrame, history: DataFrame, start: Column) -> DataF
     first_known = history.agg(F.min("arrival_day")).scalar()
     arrivals = or_zero("n")
     return (
-        days.withColumn("years_back", F.explode(F.sequence(F.lit(0), F.lit(_YEARS_BACK))))
+        days.withColumn("years_back", F.explode(F.sequence(F.lit(0), F.lit(years))))
         .withColumn("past_day", F.explode(window))
         .where((F.col("past_day") >= first_known) & (F.col("past_day") < start))
         .join(totals, "past_day", "left")
@@ -51,12 +50,15 @@ def forecast_arrivals(
     source: Source,
     first_day: str | date = "2025-11-01",
     last_day: str | date = "2025-12-31",
+    season_years: int = 3,
+    share_weeks: int = 52,
 ) -> DataFrame:
     """Forecast each room type's check-ins per day, beside the number that is really booked.
 
     The forecast is the season's level times the weekday's and the room type's share. All three
-    are learned from check-ins before ``first_day``. The first two are pooled over all types,
-    which keeps the forecast for a rare type steady.
+    are learned from check-ins before ``first_day``: the level from the last ``season_years``, the
+    shares from the last ``share_weeks``. Level and weekday are pooled over all types, which keeps
+    the forecast for a rare type steady.
     """
     db = open_tables(spark, source)
     start, end = (F.lit(day).cast("date") for day in (first_day, last_day))
@@ -68,9 +70,9 @@ def forecast_arrivals(
         .count()
     )
     history = daily.where(F.col("arrival_day") < start)
-    last_year = history.where(F.col("arrival_day") >= start - 364)
+    recent = history.where(F.col("arrival_day") >= start - 7 * share_weeks)
     every_day = F.explode(F.sequence(start, end)).alias("arrival_day")
-    levels = _seasonal_level(spark.range(1).select(every_day), history, start)
+    levels = _seasonal_level(spark.range(1).select(every_day), history, start, season_years)
     weekday = F.weekday("arrival_day").alias("weekday")
     forecast = F.col("level") * 7 * F.col("weekday_share") * F.col("type_share")
     return (
@@ -80,8 +82,8 @@ def forecast_arrivals(
         .select("room_type", every_day)
         .withColumn("weekday", weekday)
         .join(levels, "arrival_day", "left")
-        .join(_shares(last_year, weekday, "weekday_share"), "weekday", "left")
-        .join(_shares(last_year, "room_type", "type_share"), "room_type", "left")
+        .join(_shares(recent, weekday, "weekday_share"), "weekday", "left")
+        .join(_shares(recent, "room_type", "type_share"), "room_type", "left")
         .join(daily, ["room_type", "arrival_day"], "left")
         .select(
             "room_type",

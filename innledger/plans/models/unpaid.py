@@ -33,13 +33,18 @@ def _with_features(bookings: DataFrame) -> DataFrame:
 
 
 def predict_unpaid(
-    spark: SparkSession, source: Source, train_before: Moment = "2025-01-01"
+    spark: SparkSession,
+    source: Source,
+    train_before: Moment = "2025-01-01",
+    max_lead_weeks: int = 52,
+    max_nights: int = 14,
 ) -> DataFrame:
     """Score each reservation made from ``train_before`` on, beside whether it really is unpaid.
 
     A logistic regression learns from all earlier reservations. It sees only what is known at
     booking time: weeks of lead, nights, room type and service. Reservations that agree in those
     become one weighted example and share one score, so the model's work does not grow with them.
+    Longer leads and stays than ``max_lead_weeks`` and ``max_nights`` count as those.
     """
     db = open_tables(spark, source)
     paid = db["payments"].select("reservation_id", F.lit(True).alias("paid")).distinct()
@@ -52,8 +57,8 @@ def predict_unpaid(
             "reservation_id",
             F.col("paid").isNull().alias("unpaid"),
             (F.col("reservation_date") < moment(train_before)).alias("trains"),
-            _clipped(lead_weeks, 52).alias("lead_weeks"),
-            _clipped(F.col("number_of_stay"), 14).alias("nights"),
+            _clipped(lead_weeks, max_lead_weeks).alias("lead_weeks"),
+            _clipped(F.col("number_of_stay"), max_nights).alias("nights"),
             *_CATEGORIES,
         )
     )
