@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from innledger.functions.dates import day_block, moment
 from innledger.functions.stays import Stay
+from innledger.operators.components import connected_components, links_by_shared_value
 from innledger.operators.conflicts import ROOM, count_conflicts
 from innledger.operators.intervals import with_chain_start
 from innledger.operators.numbering import number_within
@@ -103,8 +104,9 @@ def _serve(claims: DataFrame, task_rows: int) -> DataFrame:
         later_pass = open_before is not None
         if later_pass and spans_queues and min(still_open, open_before - still_open) <= task_rows:
             # Statements that wait on each other across rooms settle one link per pass. Once few
-            # are left or few settle, one queue for all rooms gets further.
-            queued, longest, spans_queues = claims.withColumn("queue", F.lit(0)), still_open, False
+            # are left or few settle, one queue for each web of them gets further.
+            queued = materialize(_queued_by_web(claims, task_rows))
+            longest, spans_queues = largest_group(queued, ["queue"]), False
         elif later_pass and longest > task_rows:
             queued = materialize(_queued_by_period(claims, task_rows))
             longest = largest_group(queued, ["queue"])
@@ -140,6 +142,14 @@ def _queued_by_period(claims: DataFrame, task_rows: int) -> DataFrame:
     return chained.select(*claims.columns, F.xxhash64("room_id", "period").alias("queue"))
 
 
+def _queued_by_web(claims: DataFrame, task_rows: int) -> DataFrame:
+    """One queue for all periods that statements tie together, so that no turn spans two."""
+    queued = materialize(_queued_by_period(claims, task_rows))
+    webs = connected_components(links_by_shared_value(queued, "queue", ["turn"]), task_rows)
+    joined = queued.join(webs.select(F.col("node").alias("queue"), "component"), "queue", "left")
+    return joined.select(*claims.columns, F.coalesce("component", "queue").alias("queue"))
+
+
 def _settle(claims: DataFrame, verdicts: DataFrame, task_rows: int) -> tuple[DataFrame, DataFrame]:
     """Add up a sweep's verdicts into ``(turns that won, claims that are still open)``."""
     totals = verdicts.groupBy("turn").agg(

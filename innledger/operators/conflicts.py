@@ -100,7 +100,7 @@ def _per_slot(stays: DataFrame) -> DataFrame:
     return blocks.withColumn("slot", F.pmod("slot", "slots"))
 
 
-def _hits_by_block(requests: DataFrame, held: DataFrame, by: str, keys: Sequence[str]) -> DataFrame:
+def _pairs_by_block(requests: DataFrame, held: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Join on key and slot. A pair that shares several blocks is kept in the first of them."""
     condition = [
         *[F.col(f"new.{key}") == F.col(f"held.{key}") for key in (*keys, "slot")],
@@ -108,8 +108,12 @@ def _hits_by_block(requests: DataFrame, held: DataFrame, by: str, keys: Sequence
         Stay.of("new").conflicts_with(Stay.of("held")),
     ]
     requests, held = (_per_slot(_in_day_blocks(side)) for side in (requests, held))
+    return requests.alias("new").join(held.alias("held"), condition)
+
+
+def _hits_by_block(requests: DataFrame, held: DataFrame, by: str, keys: Sequence[str]) -> DataFrame:
     once = [F.lit(1).alias("covers"), F.lit(1).alias("sign")]
-    pairs = requests.alias("new").join(held.alias("held"), condition)
+    pairs = _pairs_by_block(requests, held, keys)
     return pairs.select(f"new.{by}", *once, F.col("held.label").alias("first_label"))
 
 
@@ -135,6 +139,57 @@ def _probes(requests: DataFrame, columns: Sequence[str]) -> DataFrame:
     return ticks.select(*columns, F.inline(questions)).dropna()
 
 
+def blocking_pairs(requests: DataFrame, held: DataFrame, crowd: int = CROWDED_STAYS) -> DataFrame:
+    """Each distinct request (struct ``new``) with each distinct held stay (``held``) in its way.
+
+    Of two stays that meet, one starts within the other. A crowded room is searched that way from
+    both sides, so its work follows the size of the result and is spread over tasks.
+    """
+
+    def in_quiet_rooms(requests: DataFrame, held: DataFrame) -> DataFrame:
+        sides = {"new": requests.columns, "held": held.columns}
+        rows = [F.struct(*[f"{s}.{c}" for c in columns]).alias(s) for s, columns in sides.items()]
+        return _pairs_by_block(requests, held, ROOM).select(rows)
+
+    crowded = heavy_keys(held, ROOM, crowd)
+    if crowded is None:
+        return in_quiet_rooms(requests, held)
+    dated = requests.where(Stay.of().earliest.isNotNull())
+    busy_requests, quiet_requests = split_by_keys(dated, crowded)
+    busy_held, quiet_held = split_by_keys(held, crowded)
+    new, old = Stay.of("new"), Stay.of("held")
+    later_requests = _starts_within(busy_requests, busy_held).toDF("new", "held")
+    later_held = _starts_within(busy_held, busy_requests).toDF("held", "new")
+    met = later_requests.unionByName(later_held.where(new.earliest < old.earliest))
+    return met.where(new.conflicts_with(old)).unionByName(in_quiet_rooms(quiet_requests, quiet_held))
+
+
+def _starts_within(inner: DataFrame, outer: DataFrame) -> DataFrame:
+    """Each stay of ``inner`` with each of ``outer`` in whose room and span it starts, as structs.
+
+    The starts are numbered in order of time. Each outer stay then holds a range of those numbers,
+    and is joined to the blocks of that range alone.
+    """
+    stay, row, is_start = Stay.of(), F.struct("*").alias("row"), F.col("kind") == 1
+    starts = inner.select("room_id", row, F.lit(1).alias("kind"), stay.earliest.alias("time"))
+    ends = F.explode(F.create_map(F.lit(0), stay.earliest, F.lit(2), stay.latest))
+    spans = outer.select("room_id", row, ends.alias("kind", "time"))
+    events = starts.withColumnRenamed("row", "inner").unionByName(
+        spans.withColumnRenamed("row", "outer"), allowMissingColumns=True
+    )
+    placed = number_rows(events, ["room_id", "time", "kind", "inner", "outer"], "place")
+    numbered = number_rows(placed.where(is_start).select("inner", "place"), ["place"], "number")
+    edges = number_rows(placed.where(~is_start).select("outer", "place"), ["place"], "edge")
+    starts_before = F.col("place") - F.col("edge")
+    ranges = edges.groupBy("outer").agg(
+        (F.min(starts_before) + 1).alias("first"), F.max(starts_before).alias("last")
+    )
+    own, first, last = (F.floor(F.col(n) / _BLOCK_EVENTS) for n in ("number", "first", "last"))
+    blocks = ranges.where("first <= last").withColumn("block", F.explode(F.sequence(first, last)))
+    within = [own == F.col("block"), F.col("number").between(F.col("first"), F.col("last"))]
+    return numbered.join(blocks, within).select("inner", "outer")
+
+
 def conflicting_pairs(stays: DataFrame, order: str, crowd: int = CROWDED_STAYS) -> DataFrame:
     """Each stay (struct ``new``) with each one earlier in ``order`` (``held``) that blocks it.
 

@@ -16,7 +16,15 @@ from innledger.sources.tables import Tables, union_all
 
 def parent_keys(db: Tables) -> DataFrame:
     """``parent_table`` and ``key`` of every parent row."""
-    return union_all(db[parent.name].select(unpivot_keys([parent])) for parent in PARENTS)
+    return union_all(
+        db[p.name].select(F.lit(p.name).alias("parent_table"), F.col(p.key).alias("key"))
+        for p in PARENTS
+    )
+
+
+def concerning(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows about one of the ``wanted`` parent rows. A few of those filter the scan itself."""
+    return rows.join(wanted.select("parent_table", "key"), ["parent_table", "key"], "left_semi")
 
 
 def unpivot_keys(parents: Iterable[Table]) -> Column:
@@ -43,9 +51,9 @@ def child_cells(db: Tables, parents: Sequence[Table] = PARENTS) -> DataFrame:
     return union_all(cells).dropna(subset=["key"])
 
 
-def child_counts(db: Tables, parents: Sequence[Table] = PARENTS) -> DataFrame:
-    """``child_rows``, the number of rows that refer to each ``parent_table`` and ``key``."""
-    cells = child_cells(db, parents)
+def child_counts(db: Tables, wanted: DataFrame, parents: Sequence[Table] = PARENTS) -> DataFrame:
+    """``child_rows``, the number of rows that refer to each of the ``wanted`` parent rows."""
+    cells = concerning(child_cells(db, parents), wanted)
     return cells.groupBy("parent_table", "key").agg(F.count("*").alias("child_rows"))
 
 

@@ -2,7 +2,8 @@
 
 An outer or anti join can broadcast only its right side, so checking a day's requests against years
 of history would shuffle the history. A semi join in the other direction can broadcast the
-batch's keys, and leaves only the few stored rows that matter.
+batch's keys, and leaves only the few stored rows that matter. The range of the keys is pushed into
+the scan as well, which also serves batches too large for a broadcast.
 """
 
 from __future__ import annotations
@@ -10,8 +11,10 @@ from __future__ import annotations
 from collections import ChainMap
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from innledger.functions.stays import Stay
 from innledger.schema import Table
 from innledger.sources.tables import Tables
 
@@ -21,12 +24,34 @@ def _fits_a_broadcast(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
+def _bounds(batch: DataFrame, low: Column | str, high: Column | str) -> list[Column]:
+    """The least ``low`` and the greatest ``high`` as constants, which a scan can skip files by."""
+    extremes = batch.agg(F.min(low).alias("low"), F.max(high).alias("high"))
+    texts = extremes.select(F.col("low").cast("string"), F.col("high").cast("string")).first()
+    return [F.lit(text).cast(field.dataType) for text, field in zip(texts, extremes.schema)]
+
+
 def narrow_to(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """At least the stored rows whose ``key`` occurs in ``batch``; only those if that is cheap."""
-    keys = batch.select(key)
-    if _fits_a_broadcast(stored) or not _fits_a_broadcast(keys):
+    if _fits_a_broadcast(stored):
         return stored
-    return stored.join(keys, key, "left_semi")
+    keys = batch.select(key)
+    in_range = stored.where(F.col(key).between(*_bounds(keys, key, key)))
+    return in_range.join(keys, key, "left_semi") if _fits_a_broadcast(keys) else in_range
+
+
+def stays_near(held: DataFrame, requests: DataFrame) -> DataFrame:
+    """At least the held stays that touch the rooms and the period of ``requests``.
+
+    Either end of a stay may be its earlier one, so both are compared with each bound.
+    """
+    if _fits_a_broadcast(held):
+        return held
+    stay = Stay.of()
+    first, last = _bounds(requests, stay.earliest, stay.latest)
+    not_before = (stay.checkin >= first) | (stay.checkout >= first)
+    not_after = (stay.checkin <= last) | (stay.checkout <= last)
+    return narrow_to(held.where(not_before & not_after), requests, "room_id")
 
 
 def narrow_tables(db: Tables, batch: DataFrame, parents: Iterable[Table]) -> Tables:

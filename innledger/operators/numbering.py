@@ -51,14 +51,9 @@ def top_within(
     return rows.withColumn(name, rank).where(F.col(name) <= n)
 
 
-def largest_key(rows: DataFrame, key: str) -> int:
-    """The largest value of ``key``; 0 if there is none, so that numbering starts at 1."""
-    return rows.agg(F.max(key)).first()[0] or 0
-
-
 def fill_keys(
     rows: DataFrame,
-    stored: DataFrame,
+    stored: DataFrame | None,
     key: str,
     order: Sequence[str] = ("seq",),
     where: Column | None = None,
@@ -66,14 +61,17 @@ def fill_keys(
 ) -> DataFrame:
     """Give rows with a null ``key`` consecutive ids in ``order``; supplied ids are kept.
 
-    The ids start above every stored or supplied one, and above ``above`` if that is given. With
-    ``where``, other rows are neither numbered nor counted as supplying an id.
+    The ids start above every supplied one, and above those in ``stored`` and ``above`` if given.
+    With ``where``, other rows are neither numbered nor counted as supplying an id.
     """
     counted = F.lit(True) if where is None else where
     wanted = counted & F.col(key).isNull()
-    numbered = number_rows(rows, [wanted.desc(), *order], "_place")
-    last = largest_key(stored.select(key).unionByName(numbered.where(counted).select(key)), key)
-    if above is not None:
-        last = max(last, above)
-    filled = F.when(wanted, F.col("_place") + last).otherwise(F.col(key))
-    return numbered.withColumn(key, filled).drop("_place")
+    rows = materialize(rows)
+    keys = rows.where(counted).select(key)
+    keys = keys if stored is None else keys.unionByName(stored.select(key))
+    highest = F.greatest(F.max(key), F.lit(above).cast("long"))
+    last, missing = keys.agg(highest, F.count_if(F.col(key).isNull())).first()
+    if not missing:
+        return rows
+    numbered = number_rows(rows.where(wanted), order, key)
+    return numbered.withColumn(key, F.col(key) + (last or 0)).unionByName(rows.where(~wanted))

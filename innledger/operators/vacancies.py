@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 from innledger.functions.stays import tick_block
 from innledger.operators.intervals import covered, gaps
 from innledger.operators.scans import fold_groups
-from innledger.operators.skew import TASK_ROWS, groups_fit
+from innledger.operators.skew import TASK_ROWS
 from innledger.sources.tables import union_all
 from innledger.sources.workspace import materialize
 
+POOL_ROOMS = 256
+
+_WIDENING = 16
 # A tick beyond any date.
 _FOREVER = 1 << 62
 
@@ -37,30 +40,38 @@ def vacancies(rooms: DataFrame, held: DataFrame, task_rows: int = TASK_ROWS) ->
 
 
 def place_stays(
-    stays: DataFrame, key: str, rooms: DataFrame, held: DataFrame, task_rows: int = TASK_ROWS
+    stays: DataFrame,
+    key: str,
+    rooms: DataFrame,
+    held: DataFrame,
+    task_rows: int = TASK_ROWS,
+    pool_rooms: int = POOL_ROOMS,
 ) -> DataFrame:
     """Give proper stays rooms of their ``room_type``, until no further one fits anywhere.
 
     ``stays`` and ``held`` are spans (:func:`as_spans`). The result holds ``key`` and ``room_id``
-    for the stays that were placed. A type's stays and vacancies are dealt into pools of about
-    ``task_rows``, and each pool is filled by itself. Stays that are left over but would still fit
-    in another pool are dealt again, together with just the vacancies that could take them.
+    for the stays that were placed. One rule holds at every size: a type's rooms are dealt into
+    pools of about ``pool_rooms``, the stays with them, and each pool is filled by itself. Each
+    further pass has wider pools, but only the stays that would still fit somewhere and the
+    vacancies that could take them. ``task_rows`` has no say in the placement.
     """
     rooms = rooms.select("room_id", "room_type")
     held = held.select("room_id", "lo", "hi")
     waiting = stays.select("room_type", "lo", "hi", F.col(key).alias("label"))
     free = materialize(vacancies(rooms, held, task_rows).withColumnRenamed("room_id", "label"))
+    room_counts = materialize(rooms.groupBy("room_type").agg(F.count("*").alias("rooms")))
+    most_rooms = room_counts.agg(F.max("rooms")).first()[0] or 0
     placed = []
-    for deal in count():
+    for width in (pool_rooms * _WIDENING**number for number in count()):
         spans = free.withColumn("is_stay", F.lit(False)).unionByName(
             waiting.withColumn("is_stay", F.lit(True))
         )
-        if groups_fit(spans, ["room_type"], task_rows):
-            placed.append(_fill_pools(spans.withColumn("pool", F.lit(0))))
+        pool = F.pmod(F.xxhash64("label", F.lit(width)), F.ceil(F.col("rooms") / width))
+        moves = materialize(_fill_pools(spans.join(room_counts, "room_type").withColumn("pool", pool)))
+        placed.append(moves)
+        if width >= most_rooms:
             return union_all(placed).select(F.col("label").alias(key), "room_id")
 
-        moves = materialize(_fill_pools(_deal(spans, deal, task_rows)))
-        placed.append(moves)
         held = held.unionByName(moves.drop("label"))
         touched = [side.join(moves, "room_id", "left_semi") for side in (rooms, held)]
         refilled = vacancies(*touched, task_rows)
@@ -69,13 +80,6 @@ def place_stays(
         waiting, free = _still_matching(waiting.join(moves, "label", "left_anti"), free)
 
 
-def _deal(spans: DataFrame, deal: int, task_rows: int) -> DataFrame:
-    """Give each span a ``pool`` of its room type, differently in every deal."""
-    pools = spans.groupBy("room_type").agg(F.ceil(F.count("*") / task_rows).alias("pools"))
-    pool = F.pmod(F.xxhash64("label", "lo", F.lit(deal)), F.col("pools"))
-    return spans.join(materialize(pools), "room_type").withColumn("pool", pool)
-
-
 def _still_matching(waiting: DataFrame, free: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The stays that some vacancy covers, and the vacancies that cover some stay."""
     within_type = partial(covered, keys=["room_type"], block=tick_block(F.col("lo")))
@@ -106,6 +110,7 @@ def _best_fit(spans: Iterator[tuple]) -> Iterator[tuple]:
     begun: list[tuple] = []
     resuming: list[tuple] = []
     for lo, is_stay, hi, label in spans:
+        del begun[: bisect_left(begun, (lo,))]
         if not is_stay:
             insort(begun, (hi, label))
             continue

@@ -6,11 +6,18 @@ These statements are written for clarity, not for scale. The tests compare each
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 from importlib.resources import files
+from string import Template
 
 
 def plain_sql(job: Callable) -> str | None:
-    """The statement for ``job`` with its default parameters, or None if SQL cannot state it."""
-    package = job.__module__.rpartition(".")[0]
-    statement = files(package) / f"{job.__name__}.sql"
-    return statement.read_text(encoding="utf-8") if statement.is_file() else None
+    """The statement for ``job`` with its default parameters, or None if SQL cannot state it.
+
+    A job that reads the clock has ``$now`` in its statement, which ``partial(job, now=...)`` fills.
+    """
+    job, bound = (job.func, job.keywords) if isinstance(job, partial) else (job, {})
+    statement = files(job.__module__.rpartition(".")[0] or __package__) / f"{job.__name__}.sql"
+    if not statement.is_file():
+        return None
+    return Template(statement.read_text(encoding="utf-8")).safe_substitute(bound)

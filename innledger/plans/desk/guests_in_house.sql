@@ -1,3 +1,3 @@
-SELECT reservation_id, customer_id, room_id, TIMESTAMP '2026-01-01' AS as_of
+SELECT reservation_id, customer_id, room_id, TIMESTAMP '$now' AS as_of
 FROM reservations
 WHERE checkin_date <= as_of AND as_of < checkout_date

@@ -17,8 +17,6 @@ from innledger.schema import PAYMENTS
 from innledger.sources.tables import Source, open_tables
 
 PAYMENT_VIEW = "payment_journal"
-# When the stored tables were exported.
-EXPORT_TIME = "2026-01-01 00:00:00"
 
 
 def all_payments(spark: SparkSession, source: Source) -> DataFrame:
@@ -149,10 +147,8 @@ def blocking_stays(
     return reservations.where(in_the_way).select("reservation_id", "room_id", *Stay.of())
 
 
-def guests_in_house(
-    spark: SparkSession, source: Source, now: Moment | None = EXPORT_TIME
-) -> DataFrame:
-    """The stays in progress at ``now``, stamped with that time; None means this very second."""
+def guests_in_house(spark: SparkSession, source: Source, now: Moment | None = None) -> DataFrame:
+    """The stays in progress at ``now``, by default this very second, stamped with that time."""
     stay, as_of = Stay.of(), current_datetime(now)
     return (
         open_tables(spark, source)["reservations"]

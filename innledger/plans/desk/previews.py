@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from innledger.functions.dates import parse_datetime
 from innledger.functions.stays import Stay
-from innledger.operators.conflicts import count_conflicts
+from innledger.operators.conflicts import blocking_pairs
 from innledger.operators.pricing import PRICED_BY, default_payment_date, with_amount_due
 from innledger.operators.validation import checked_date
 from innledger.plans.ingest.payments import date_mismatch
@@ -99,15 +99,16 @@ def birth_dates(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def first_clashes(spark: SparkSession, source: Source) -> DataFrame:
-    """Each booking request whose room is taken, beside the oldest reservation in its way."""
+def clashes(spark: SparkSession, source: Source) -> DataFrame:
+    """The dates of each booking request beside those of every reservation in its way."""
     db = open_tables(spark, source)
     requests = db["reservation_requests"].select("seq", "room_id", *Stay.of()).distinct()
-    conflicts = count_conflicts(requests, db["reservations"], by="seq", label="reservation_id")
-    asked = requests.toDF("seq", "room_id", "requested_checkin", "requested_checkout")
-    booked = db["reservations"].select("reservation_id", *Stay.of())
-    return (
-        asked.join(conflicts.withColumnRenamed("first_conflict", "reservation_id"), "seq")
-        .join(booked, "reservation_id")
-        .select(*asked.columns, *booked.columns)
+    held = db["reservations"].select("reservation_id", "room_id", *Stay.of())
+    return blocking_pairs(requests, held).select(
+        "new.seq",
+        "new.room_id",
+        F.col("new.checkin_date").alias("requested_checkin"),
+        F.col("new.checkout_date").alias("requested_checkout"),
+        "held.reservation_id",
+        *Stay.of("held"),
     )

@@ -28,8 +28,8 @@ def ingest_all_feeds(
     """Ingest customers, reservations, payments and reviews, then refresh the standard reports.
 
     Each feed sees the rows accepted before it, so a new customer can book, pay and review in one
-    load. Run again with the same ``output`` and ``batch``, it carries on after the last finished
-    step. Returns the number of requests per table and status, with the range of stored ids.
+    load. Run again with the same ``output``, it takes up the requests that are not yet decided.
+    Returns the number of requests per table and status, with the range of stored ids.
     """
     ledger = Ledger(spark, source, output)
     paths = {
@@ -44,7 +44,8 @@ def ingest_all_feeds(
         ledger.insert(table, path, step)
         columns = [F.lit(table.name).alias("table_name"), "status", F.col(table.key).alias("id")]
         verdicts.append(ledger.verdicts(table, step).select(columns))
-    ledger.journal.apply_once(f"{batch}-reports", lambda: standard_reports(spark, ledger))
+    if ledger.journal.batches()[-1] != f"{batch}-reports":
+        ledger.journal.commit(f"{batch}-reports", standard_reports(spark, ledger))
     return union_all(verdicts).groupBy("table_name", "status").agg(
         F.count("*").alias("row_count"), F.min("id").alias("first_id"), F.max("id").alias("last_id")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innledger.functions.dates import Moment, current_datetime
-from innledger.operators.numbering import largest_key, number_rows
+from innledger.operators.numbering import number_rows
 from innledger.plans.ingest.ledger import Ledger
 from innledger.schema import LOG
 from innledger.sources.tables import Source
@@ -15,9 +15,6 @@ from innledger.sources.tables import Source
 LOG_MESSAGE = "Room Reserved"
 LOG_DETAILS = "Room Reserved - Reservation ID: {}, Room ID: {}"
 
-# The time stamped on log lines that are written in arrears.
-BACKFILL_TIME = "2026-07-01 00:00:00"
-
 
 def log_details() -> Column:
     """The log line of the reservation in the current row."""
@@ -45,26 +42,24 @@ def log_in_id_order(
     return log_rows(placed, F.col("place") + after, now)
 
 
-def log_reservations(
+def reservation_audit_log(
     spark: SparkSession,
     source: Source,
     output: str | None = None,
     batch: str = "log-backfill",
     now: Moment | None = None,
 ) -> DataFrame:
-    """Append a log line for every stored reservation, stamped ``now`` or with the current time."""
-    ledger = Ledger(spark, source, output)
-
-    def log_all() -> dict[str, DataFrame]:
-        last = largest_key(ledger["log"], "log_id")
-        return {"log": log_in_id_order(ledger.source["reservations"], last, now)}
-
-    ledger.journal.apply_once(batch, log_all)
-    return ledger.journal.read("log", LOG.struct, batch)
+    """Append a log line for every stored reservation, stamped ``now`` or with the current time.
 
-
-def reservation_audit_log(
-    spark: SparkSession, source: Source, output: str | None = None
-) -> DataFrame:
-    """Write the audit trail in arrears, with a fixed time so that every run gives the same rows."""
-    return log_reservations(spark, source, output, now=BACKFILL_TIME)
+    Run again under the same ``batch``, it adds only the lines that the batch lacks.
+    """
+    ledger = Ledger(spark, source, output)
+    journal, unlogged = ledger.journal, ledger.source["reservations"]
+    with journal.writing():
+        if begun := batch in journal.batches():
+            lines = journal.read("log", LOG.struct, batch)
+            unlogged = unlogged.join(lines, log_details() == F.col("log_details"), "left_anti")
+        if not begun or not unlogged.isEmpty():
+            last = ledger.largest_id(LOG) or 0
+            journal.commit(batch, {"log": log_in_id_order(unlogged, last, now)})
+        return journal.read("log", LOG.struct, batch)

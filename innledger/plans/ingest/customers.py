@@ -5,25 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from innledger.operators.numbering import fill_keys
 from innledger.operators.validation import (
     Fault,
     checked_date,
     date_fault,
     length_faults,
-    look_up_key,
     null_faults,
 )
-from innledger.plans.ingest.ledger import Ledger, OnError
-from innledger.plans.ingest.verdicts import (
-    DOMAIN,
-    is_accepted,
-    judge,
-    quarantine_name,
-    split_by_verdict,
-)
+from innledger.plans.ingest.ledger import Ledger, OnError, settle_keys
+from innledger.plans.ingest.verdicts import DOMAIN, judge, quarantine_name, split_by_verdict
 from innledger.schema import CUSTOMERS
-from innledger.sources.tables import Source, Tables, open_tables, write_tables
+from innledger.sources.journal import Journal
+from innledger.sources.tables import Source, Tables, open_tables
 
 _DETAILS = CUSTOMERS.columns[1:]
 
@@ -38,13 +31,10 @@ def _split(decided: DataFrame) -> dict[str, DataFrame]:
     return split_by_verdict(decided, CUSTOMERS, parsed)
 
 
-def insert_customers(db: Tables, requests: DataFrame) -> Tables:
+def insert_customers(db: Tables, requests: DataFrame, reserved_from: int | None = None) -> Tables:
     """The insert path for customers: validate, check supplied ids and generate the others."""
-    stored = db["customers"]
     checked = judge(requests, _column_faults(_DETAILS))
-    checked, key_taken = look_up_key(checked, stored, "customer_id", is_accepted())
-    decided = judge(checked, [key_taken])
-    return _split(fill_keys(decided, stored, "customer_id", where=is_accepted()))
+    return _split(settle_keys(db, CUSTOMERS, checked, reserved_from))
 
 
 def ingest_customers(
@@ -63,21 +53,23 @@ def ingest_customers(
 def upsert_customers(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Merge keyed requests into the customers: the last usable request for an id wins.
 
-    Writes the merged table, with each customer's ``outcome``, and the unusable requests.
+    Publishes the merged table, with each customer's ``outcome``, and the unusable requests. If
+    ``output`` holds a merged table already, the requests are merged into that.
     """
-    db = open_tables(spark, source)
+    db, versions = open_tables(spark, source), Journal(spark, output)
+    merged_before = versions.commits("customers")
+    stored = versions.latest("customers", CUSTOMERS.struct) if merged_before else db["customers"]
     requests = _split(judge(db["customer_requests"], _column_faults(CUSTOMERS.columns)))
     details = F.struct(*_DETAILS)
     latest = requests["customers"].groupBy("customer_id").agg(F.max_by(details, "seq").alias("new"))
     old, new = F.col("old"), F.col("new")
     outcome = F.when(old.isNull(), "inserted").when(old != new, "updated").otherwise("unchanged")
     merged = (
-        db["customers"]
-        .select("customer_id", details.alias("old"))
+        stored.select("customer_id", details.alias("old"))
         .join(latest, "customer_id", "full")
         .select("customer_id", F.coalesce(new, old).alias("details"), outcome.alias("outcome"))
         .select("customer_id", "details.*", "outcome")
     )
     unusable = quarantine_name(CUSTOMERS)
     tables = {"customers": merged, unusable: requests[unusable].distinct()}
-    return write_tables(spark, output, tables)["customers"]
+    return versions.commit("upsert", tables)["customers"]

@@ -7,48 +7,79 @@ its quarantine to a journal in one step, and later batches see it.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from innledger.operators.narrowing import unseen
+from innledger.operators.narrowing import narrow_to, unseen
+from innledger.operators.numbering import fill_keys
+from innledger.operators.validation import look_up_key
 from innledger.plans.ingest.verdicts import (
     ACCEPTED,
     REASON_COLUMNS,
     InsertRefused,
+    is_accepted,
+    judge,
     quarantine_name,
     statements_name,
 )
-from innledger.schema import DATABASE, FEED_OF, LOG, REVIEWS, TABLES, TEXT, Table
+from innledger.schema import (
+    DATABASE,
+    EXPORTED_AS,
+    ID,
+    LOG,
+    REQUESTS_FOR,
+    REVIEWS,
+    TABLES,
+    TEXT,
+    Table,
+)
+from innledger.sources import files
+from innledger.sources.catalog import Database
 from innledger.sources.journal import Journal
-from innledger.sources.tables import Source, Tables, conform_columns, open_tables
+from innledger.sources.tables import Source, Tables, conform_columns, empty_table, open_tables
+from innledger.sources.workspace import materialize, run_together
 
 OnError = Literal["quarantine", "raise"]
 # An insert path: from the working tables and a batch of requests to the tables to append.
 InsertPath = Callable[[Tables, DataFrame], Tables]
 
 _STATEMENT_COLUMNS = "statement_id bigint, row_count bigint, status string, failed_seq bigint"
+_DELIVERED = "_DELIVERED"
 
 
 class Ledger(Mapping[str, DataFrame]):
     """The nine working tables and the source's feeds by name; it can be any report's ``source``.
 
-    The source's ``reviews`` are a raw feed, so the working review table starts empty.
+    A database or another ledger is continued whole. A folder's ``reviews`` are a raw feed, so the
+    working reviews start empty, or with ``history`` from the export's own reviews and log.
     """
 
-    def __init__(self, spark: SparkSession, source: Source, output: str | None = None):
+    def __init__(
+        self, spark: SparkSession, source: Source, output: str | None = None, history: bool = False
+    ):
         self.source = open_tables(spark, source)
         self.journal = Journal(spark, output)
+        self.history = history
+        self._largest: dict[Table, tuple[int, int | None]] = {}
+
+    def opening(self, table: Table) -> DataFrame:
+        """The rows that ``table`` had before the first batch."""
+        if self.history and table in EXPORTED_AS:
+            return self.source[EXPORTED_AS[table].name]
+        is_feed = table is REVIEWS and not isinstance(self.source, (Database, Ledger))
+        if is_feed or (table is LOG and table.name not in self.source):
+            return empty_table(self.journal.spark, table.struct)
+        return self.source[table.name]
 
     def __getitem__(self, name: str) -> DataFrame:
         table = TABLES[name]
-        if table not in FEED_OF and table is not LOG:
-            return self.source[name]
-        appended = self.journal.read(name, table.struct)
-        if table is REVIEWS or (table is LOG and name not in self.source):
-            return appended
-        return self.source[name].unionByName(appended)
+        if table not in DATABASE or not self.journal.commits(name):
+            return self.opening(table)
+        return self.opening(table).unionByName(self.journal.read(name, table.struct))
 
     def __iter__(self) -> Iterator[str]:
         return iter(dict.fromkeys([*(table.name for table in DATABASE), *self.source]))
@@ -56,14 +87,31 @@ class Ledger(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return sum(1 for _ in self)
 
+    def largest_id(self, table: Table) -> int | None:
+        """The largest key of a working table. After the first call, only new batches are read."""
+        commits = self.journal.commits(table.name)
+        if table in self._largest:
+            counted, known = self._largest[table]
+            rows = self.journal.read_commits(commits[counted:], table.name, table.struct)
+        else:
+            known, rows = None, self[table.name]
+        below = self.source.largest_id(table) if isinstance(self.source, Ledger) else None
+        largest = _greatest(rows.agg(F.max(table.key)).first()[0], known, below)
+        self._largest[table] = len(commits), largest
+        return largest
+
+    def undecided(self, table: Table, requests: DataFrame) -> DataFrame:
+        """The requests for ``table`` that no batch has decided, each once."""
+        seqs = StructType([StructField("seq", ID)])
+        accepted, refused = (self.journal.read(n, seqs) for n in (table.name, quarantine_name(table)))
+        return unseen(as_requests(table, requests), accepted.union(refused), "seq")
+
     def decide(self, table: Table, path: InsertPath, requests: DataFrame) -> Tables:
         """What a batch of requests for ``table`` would write, given all that the ledger holds.
 
-        A row that is delivered again, in this batch or a later one, counts once. Omitted columns
-        count as null.
+        A row that is delivered again, in this batch or a later one, counts once.
         """
-        feed = FEED_OF[table]
-        return path(self, unseen(conform_columns(requests, feed), self.verdicts(table), feed.key))
+        return path(self, self.undecided(table, requests))
 
     def insert(
         self,
@@ -73,41 +121,39 @@ class Ledger(Mapping[str, DataFrame]):
         requests: DataFrame | None = None,
         on_error: OnError = "quarantine",
     ) -> None:
-        """Decide and write a batch, by default the table's whole feed, unless it is finished.
+        """Decide and write the new rows of a batch, by default the table's whole feed.
 
-        With ``on_error="raise"`` the first refused row raises :class:`InsertRefused` and nothing
-        is written.
+        A name may be used again: rows that have come since are added under it, and if there are
+        none, nothing is written. With ``on_error="raise"`` the first refused row raises
+        :class:`InsertRefused` and nothing is written.
         """
         if on_error not in ("quarantine", "raise"):
             raise ValueError(f"on_error is 'quarantine' or 'raise', not {on_error!r}")
-        feed = FEED_OF[table]
-
-        def checked() -> Tables:
-            delivered = self.source[feed.name] if requests is None else requests
-            tables = self.decide(table, path, delivered)
+        requests = self.source[REQUESTS_FOR[table].name] if requests is None else requests
+        with self.journal.writing():
+            if batch in self.journal.batches() and self.undecided(table, requests).isEmpty():
+                return
+            tables = self.decide(table, path, requests)
             if on_error == "raise":
-                refused = tables[quarantine_name(table)].select(feed.key, *REASON_COLUMNS)
-                if first := refused.orderBy(feed.key).first():
+                refused = tables[quarantine_name(table)].select("seq", *REASON_COLUMNS)
+                if first := refused.orderBy("seq").first():
                     raise InsertRefused(*first)
-            return tables
-
-        self.journal.apply_once(batch, checked)
+            self.journal.commit(batch, tables)
 
     def accepted(self, table: Table, batch: str | None = None) -> DataFrame:
-        """The rows appended to ``table``, each with the key of its request."""
-        feed = FEED_OF[table]
-        traced = [] if feed is table else [feed.struct[feed.key]]
-        return self.journal.read(table.name, StructType([*traced, *table.struct]), batch)
+        """The rows appended to ``table``, each with the ``seq`` of its request."""
+        traced = StructType([StructField("seq", ID), *table.struct])
+        return self.journal.read(table.name, traced, batch)
 
     def refused(self, table: Table, batch: str | None = None) -> DataFrame:
         """The quarantined requests for ``table``, each with the reason."""
         reason = [StructField(name, TEXT) for name in REASON_COLUMNS]
-        schema = StructType([*FEED_OF[table].struct, *reason])
+        schema = StructType([*REQUESTS_FOR[table].struct, *reason])
         return self.journal.read(quarantine_name(table), schema, batch)
 
     def verdicts(self, table: Table, batch: str | None = None) -> DataFrame:
-        """Every request's key and reason, with the stored row's columns if it was accepted."""
-        refused = self.refused(table, batch).select(FEED_OF[table].key, *REASON_COLUMNS)
+        """Every request's ``seq`` and reason, with the stored row's columns if it was accepted."""
+        refused = self.refused(table, batch).select("seq", *REASON_COLUMNS)
         both = self.accepted(table, batch).unionByName(refused, allowMissingColumns=True)
         return both.fillna({"status": ACCEPTED})
 
@@ -115,3 +161,76 @@ class Ledger(Mapping[str, DataFrame]):
         """The outcome of each all-or-nothing statement; ``measures`` declares further columns."""
         schema = StructType.fromDDL(", ".join([_STATEMENT_COLUMNS, *measures]))
         return self.journal.read(statements_name(table), schema, batch)
+
+
+class DatabaseLedger(Ledger):
+    """Inserts through the rules into a catalog database's own tables, which SQL and views see.
+
+    A batch is first committed to a journal in the database's folder, and then appended to its
+    tables. If that is interrupted, the next insert appends the missing rows before it decides.
+    """
+
+    def __init__(self, database: Database):
+        super().__init__(database.spark, database, f"{database.folder}/ingested")
+        self.database = database
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self.database[name]
+
+    def largest_id(self, table: Table) -> int | None:
+        """The largest key of a table, read anew, since SQL can add rows too."""
+        return largest_id(self.database, table)
+
+    def insert(self, *arguments, **options) -> None:
+        """As :meth:`Ledger.insert`, after which the accepted rows are in the database."""
+        with self.journal.writing():
+            self._deliver()
+            super().insert(*arguments, **options)
+            self._deliver()
+
+    def _deliver(self) -> None:
+        spark = self.database.spark
+
+        def append(commit: str, table: Table) -> None:
+            rows = self.journal.read_commits([commit], table.name, table.struct)
+            present = narrow_to(self[table.name].select(table.key), rows, table.key)
+            absent = materialize(rows.join(present, table.key, "left_anti"))
+            self.database.insert_rows(table.name, absent)
+
+        for commit, names in list(self.journal.contents().items())[-1:]:
+            if not files.exists(spark, f"{commit}/{_DELIVERED}"):
+                run_together(spark, [partial(append, commit, t) for t in DATABASE if t.name in names])
+                files.touch(spark, f"{commit}/{_DELIVERED}")
+
+
+def _greatest(*numbers: int | None) -> int | None:
+    return max((number for number in numbers if number is not None), default=None)
+
+
+def as_requests(table: Table, rows: DataFrame) -> DataFrame:
+    """A batch with all columns of a request for ``table``; omitted ones are null.
+
+    A review that comes without an arrival number is known by its id.
+    """
+    rows = conform_columns(rows, REQUESTS_FOR[table])
+    return rows.withColumn("seq", F.coalesce("seq", table.key)) if table is REVIEWS else rows
+
+
+def largest_id(db: Tables, table: Table) -> int | None:
+    """The largest key of a table; None if it is empty."""
+    if isinstance(db, Ledger):
+        return db.largest_id(table)
+    return db[table.name].agg(F.max(table.key)).first()[0]
+
+
+def settle_keys(
+    db: Tables, table: Table, judged: DataFrame, reserved_from: int | None = None
+) -> DataFrame:
+    """Refuse supplied keys that are taken, and give the other accepted rows the next ones.
+
+    Generated keys are at least ``reserved_from``, which keeps them clear of those that senders
+    will supply in later batches.
+    """
+    rows, key_taken = look_up_key(judged, db[table.name], table.key, is_accepted())
+    last = _greatest(largest_id(db, table), None if reserved_from is None else reserved_from - 1)
+    return fill_keys(judge(rows, [key_taken]), None, table.key, where=is_accepted(), above=last)

@@ -8,35 +8,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innledger.functions.dates import month_start
-from innledger.operators.narrowing import unseen
 from innledger.plans.ingest.ledger import Ledger
 from innledger.plans.ingest.reservations import decide_reservations, reservation_tables
 from innledger.plans.ingest.verdicts import ACCEPTED, UNAVAILABLE
 from innledger.schema import LOG, RESERVATIONS
 from innledger.sources.tables import Source, Tables, union_all
+from innledger.sources.workspace import materialize
 
 
-def _backlog(ledger: Ledger) -> tuple[DataFrame, list[date]]:
+def _by_month(requests: DataFrame) -> tuple[DataFrame, list[date]]:
     """The requests with their ``batch_month``, and the months in which some arrived."""
-    month = month_start(F.col("received_at"))
-    requests = ledger.source["reservation_requests"].withColumn("batch_month", month)
+    requests = requests.withColumn("batch_month", month_start(F.col("received_at")))
     return requests, sorted(row[0] for row in requests.select("batch_month").distinct().collect())
 
 
-def _open_batches(ledger: Ledger, requests: DataFrame, months: list[date]) -> dict[str, Tables]:
-    """What each month that the ledger lacks will write, oldest first.
+def _open_batches(ledger: Ledger) -> dict[str, Tables]:
+    """What each month with undecided requests will write, oldest first.
 
     The months are decided together, in order of month and then of ``seq``. That gives the same
     verdicts as one month after another, but reads the stored tables only once.
     """
-    finished = ledger.journal.batches()
-    open_months = [month for month in months if str(month) not in finished]
-    if not open_months:
+    new, months = _by_month(ledger.undecided(RESERVATIONS, ledger["reservation_requests"]))
+    if not months:
         return {}
-    month = F.col("batch_month")
-    new = unseen(requests.where(month.isin(open_months)), ledger.verdicts(RESERVATIONS), "seq")
-    decided = decide_reservations(ledger, new, ["batch_month", "seq"])
-    return {str(m): reservation_tables(decided.where(month == m)) for m in open_months}
+    decided = materialize(decide_reservations(ledger, new, ["batch_month", "seq"]))
+    return {str(m): reservation_tables(decided.where(F.col("batch_month") == m)) for m in months}
 
 
 def monthly_totals(ledger: Ledger, months: list[date]) -> DataFrame:
@@ -62,15 +58,15 @@ def monthly_totals(ledger: Ledger, months: list[date]) -> DataFrame:
 def ingest_reservations_by_month(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
-    """Ingest booking requests in monthly batches, skipping those that ``output`` holds already.
+    """Ingest in monthly batches the booking requests that ``output`` has not decided yet.
 
-    A month is ingested only once, so the feed should end with a closed one.
+    Requests that come after their month's batch get a further one under the same name.
     """
     ledger = Ledger(spark, source, output)
-    requests, months = _backlog(ledger)
-    for batch, tables in _open_batches(ledger, requests, months).items():
-        ledger.journal.commit(batch, tables)
-    return monthly_totals(ledger, months)
+    with ledger.journal.writing():
+        for batch, tables in _open_batches(ledger).items():
+            ledger.journal.commit(batch, tables)
+        return monthly_totals(ledger, _by_month(ledger["reservation_requests"])[1])
 
 
 def resume_reservation_ingest(
@@ -83,7 +79,7 @@ def resume_reservation_ingest(
     to those of an unbroken run show that a storage system gives the guarantees the ingest needs.
     """
     ledger = Ledger(spark, source, output)
-    batches = list(_open_batches(ledger, *_backlog(ledger)).items())
+    batches = list(_open_batches(ledger).items())
     if batches:
         *before, (middle, half_written) = batches[: len(batches) // 2 + 1]
         for batch, tables in before:

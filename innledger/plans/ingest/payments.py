@@ -15,7 +15,7 @@ from innledger.operators.narrowing import narrow_tables
 from innledger.operators.numbering import fill_keys
 from innledger.operators.pricing import dates_differ, default_payment_date, with_amount_due
 from innledger.operators.validation import Fault, look_up_key, look_up_parents, null_faults
-from innledger.plans.ingest.ledger import Ledger, OnError
+from innledger.plans.ingest.ledger import Ledger, OnError, settle_keys
 from innledger.plans.ingest.verdicts import (
     DATE_MISMATCH,
     DOMAIN,
@@ -58,15 +58,9 @@ def _split(decided: DataFrame) -> dict[str, DataFrame]:
     return split_by_verdict(decided, PAYMENTS, derived)
 
 
-def insert_payments(db: Tables, requests: DataFrame, ids_above: int | None = None) -> Tables:
-    """The insert path for payments that are decided one by one in ``seq`` order.
-
-    Generated ids lie above ``ids_above``, which keeps them clear of ids that senders still hold.
-    """
-    stored = db["payments"]
-    rows, key_taken = look_up_key(_screen(db, requests), stored, "payment_id", is_accepted())
-    decided = judge(rows, [key_taken])
-    return _split(fill_keys(decided, stored, "payment_id", where=is_accepted(), above=ids_above))
+def insert_payments(db: Tables, requests: DataFrame, reserved_from: int | None = None) -> Tables:
+    """The insert path for payments that are decided one by one in ``seq`` order."""
+    return _split(settle_keys(db, PAYMENTS, _screen(db, requests), reserved_from))
 
 
 def insert_payment_statements(db: Tables, requests: DataFrame) -> Tables:

@@ -1,4 +1,4 @@
 SELECT row_number() OVER (ORDER BY reservation_id) AS log_id,
     'Room Reserved - Reservation ID: ' || reservation_id || ', Room ID: ' || room_id AS log_details,
-    'Room Reserved' AS msg, TIMESTAMP '2026-07-01 00:00:00' AS log_timestamp
+    'Room Reserved' AS msg, TIMESTAMP '$now' AS log_timestamp
 FROM reservations

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from innledger.functions.dates import Moment
 from innledger.operators.admission import losing_requests, winning_statements
 from innledger.operators.conflicts import blocked_requests, count_conflicts
-from innledger.operators.narrowing import narrow_tables
+from innledger.operators.narrowing import narrow_tables, stays_near
 from innledger.operators.numbering import number_rows
 from innledger.operators.validation import Fault, length_faults, look_up_parents, null_faults
 from innledger.plans.ingest.audit_log import log_rows
-from innledger.plans.ingest.ledger import Ledger, OnError
+from innledger.plans.ingest.ledger import Ledger, OnError, largest_id
 from innledger.plans.ingest.verdicts import (
     ABORTED,
     DOMAIN,
@@ -32,9 +32,9 @@ from innledger.plans.ingest.verdicts import (
     statement_outcomes,
     statements_name,
 )
-from innledger.schema import CUSTOMERS, RESERVATIONS, ROOMS, parents_of
+from innledger.schema import CUSTOMERS, LOG, RESERVATIONS, ROOMS, parents_of
 from innledger.sources.tables import Source, Tables
-from innledger.sources.workspace import materialize
+from innledger.sources.workspace import materialize, run_together
 
 
 def room_taken(when: Column) -> Fault:
@@ -44,7 +44,7 @@ def room_taken(when: Column) -> Fault:
 
 def _screen(db: Tables, requests: DataFrame) -> DataFrame:
     """Judge each request by itself: its columns, its parents and the stays stored before."""
-    taken = blocked_requests(requests, db["reservations"], by="seq")
+    taken = blocked_requests(requests, stays_near(db["reservations"], requests), by="seq")
     rows = requests.join(taken.withColumn("_taken", F.lit(True)), "seq", "left")
     parents = narrow_tables(db, requests, [CUSTOMERS, ROOMS])
     rows, unknown_parents = look_up_parents(rows, parents, parents_of(RESERVATIONS))
@@ -65,11 +65,12 @@ def refuse_double_bookings(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
 def _with_ids(db: Tables, decided: DataFrame, order: Sequence[str]) -> DataFrame:
     """Give the accepted rows the next ``reservation_id`` and ``log_id`` values, in ``order``."""
-    placed = number_rows(decided, [is_accepted().desc(), *order], "place")
-    used = db["reservations"].unionByName(db["log"], allowMissingColumns=True)
-    last = used.agg(*[F.max(key).alias(key) for key in ("reservation_id", "log_id")]).first()
-    place = F.when(is_accepted(), F.col("place"))
-    return placed.withColumns({key: place + (top or 0) for key, top in last.asDict().items()})
+    numbering = partial(number_rows, decided.where(is_accepted()), order, "place")
+    lookups = {table.key: partial(largest_id, db, table) for table in (RESERVATIONS, LOG)}
+    placed, *last = run_together(decided.sparkSession, [numbering, *lookups.values()])
+    ids = {key: F.col("place") + (top or 0) for key, top in zip(lookups, last)}
+    refused = decided.where(~is_accepted())
+    return placed.withColumns(ids).unionByName(refused, allowMissingColumns=True)
 
 
 def decide_reservations(db: Tables, requests: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -98,7 +99,7 @@ def insert_reservation_statements(
     rows = materialize(judge(rows, [room_taken(F.col("_first_seq") < F.col("seq"))]))
 
     winners = winning_statements(abort_statements(rows).where(is_accepted()), "statement_id")
-    placed = _with_ids(db, abort_all_but(rows, winners), ["statement_id", "seq"])
+    placed = _with_ids(db, materialize(abort_all_but(rows, winners)), ["statement_id", "seq"])
 
     # Only now is it known which rows met a stay of an earlier accepted statement.
     fallen = placed.where(F.col("status") == ABORTED)

@@ -3,22 +3,29 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from innledger.operators.narrowing import narrow_tables
 from innledger.operators.validation import length_faults, look_up_parents, null_faults
-from innledger.plans.ingest.ledger import Ledger, OnError
+from innledger.plans.ingest.ledger import Ledger, OnError, settle_keys
 from innledger.plans.ingest.verdicts import DOMAIN, judge, split_by_verdict
 from innledger.schema import REVIEWS, parents_of
 from innledger.sources.tables import Source, Tables
 from innledger.sources.workspace import materialize
 
 
-def insert_reviews(db: Tables, reviews: DataFrame) -> Tables:
-    """The insert path for reviews: check columns and parents, and keep the supplied ids."""
+def insert_reviews(db: Tables, requests: DataFrame, reserved_from: int | None = None) -> Tables:
+    """The insert path for reviews: check columns and parents, keep or generate the ids."""
     parents = parents_of(REVIEWS)
-    rows, unknown_parents = look_up_parents(reviews, narrow_tables(db, reviews, parents), parents)
-    faults = [*length_faults(REVIEWS, DOMAIN), *null_faults(REVIEWS.columns), *unknown_parents]
-    return split_by_verdict(materialize(judge(rows, faults)), REVIEWS)
+    rows, unknown_parents = look_up_parents(requests, narrow_tables(db, requests, parents), parents)
+    faults = [*length_faults(REVIEWS, DOMAIN), *null_faults(REVIEWS.columns[1:]), *unknown_parents]
+    decided = settle_keys(db, REVIEWS, materialize(judge(rows, faults)), reserved_from)
+    return split_by_verdict(decided, REVIEWS)
+
+
+def without_ids(reviews: DataFrame) -> DataFrame:
+    """A review feed whose ids are only arrival numbers, as requests that need an id."""
+    return reviews.withColumnRenamed("review_id", "seq")
 
 
 def ingest_reviews(
@@ -31,4 +38,22 @@ def ingest_reviews(
     """Validate and store submitted reviews; returns the verdict on each and the column at fault."""
     ledger = Ledger(spark, source, output)
     ledger.insert(REVIEWS, insert_reviews, batch, on_error=on_error)
-    return ledger.verdicts(REVIEWS, batch).select("review_id", "status", "column_name")
+    verdicts = ledger.verdicts(REVIEWS, batch)
+    return verdicts.select(F.col("seq").alias("review_id"), "status", "column_name")
+
+
+def append_reviews(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    batch: str = "reviews",
+    on_error: OnError = "quarantine",
+) -> DataFrame:
+    """Number valid reviews on from the last stored one; returns the whole table afterwards.
+
+    The feed's ids only give the order of arrival, and are returned as ``seq``.
+    """
+    ledger = Ledger(spark, source, output, history=True)
+    ledger.insert(REVIEWS, insert_reviews, batch, without_ids(ledger.source["reviews"]), on_error)
+    table = ledger.accepted(REVIEWS).unionByName(ledger.opening(REVIEWS), allowMissingColumns=True)
+    return table.select("review_id", "seq", *REVIEWS.columns[1:])

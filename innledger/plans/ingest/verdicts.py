@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from innledger.operators.skew import join_back
 from innledger.operators.validation import Fault, first_fault
-from innledger.schema import FEED_OF, Table
+from innledger.schema import REQUESTS_FOR, Table
 
 ACCEPTED = "accepted"
 DOMAIN = "domain"
@@ -88,13 +88,13 @@ def split_by_verdict(
 ) -> dict[str, DataFrame]:
     """The rows to append to ``table`` and the rows to quarantine.
 
-    Accepted rows take their ``derived`` values and keep the feed's key, which traces them to
-    their request. Refused rows stay exactly as they were sent.
+    Accepted rows take their ``derived`` values and keep ``seq``, which traces them to their
+    request. Refused rows stay exactly as they were sent.
     """
-    feed = FEED_OF[table]
+    feed = REQUESTS_FOR[table]
     accepted = decided.where(is_accepted()).withColumns(derived or {})
     return {
-        table.name: accepted.select(*dict.fromkeys([feed.key, *table.columns])),
+        table.name: accepted.select("seq", *table.columns),
         quarantine_name(table): refused_rows(decided, feed.columns),
     }
 

@@ -9,8 +9,10 @@ from innledger.operators.pricing import default_payment_date, with_amount_due
 from innledger.operators.skew import join_back
 from innledger.operators.validation import (
     date_fault,
+    first_fault,
     length_faults,
     list_faults,
+    look_up_parents,
     null_faults,
     range_faults,
 )
@@ -86,18 +88,24 @@ def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Every child row without a parent, for all nine foreign keys."""
     db = open_tables(spark, source)
 
-    def orphans(child: Table, parent: Table) -> DataFrame:
-        rows = db[child.name].select(child.key, parent.key).dropna()
-        found = rows.join(db[parent.name].select(parent.key), parent.key, "left_anti").select(
-            F.lit(child.name).alias("table_name"),
-            F.col(child.key).alias("row_key"),
-            F.lit(parent.key).alias("column_name"),
-            F.col(parent.key).alias("missing_key"),
-            F.lit(parent.name).alias("parent_table"),
-        )
+    def orphans(child: Table) -> DataFrame:
+        parents = parents_of(child)
+        rows, faults = look_up_parents(db[child.name], db, parents)
+        cells = [
+            F.struct(
+                fault.broken.alias("orphaned"),
+                F.lit(parent.key).alias("column_name"),
+                F.col(parent.key).alias("missing_key"),
+                F.lit(parent.name).alias("parent_table"),
+            )
+            for parent, fault in zip(parents, faults)
+        ]
+        row = [F.lit(child.name).alias("table_name"), F.col(child.key).alias("row_key")]
+        faulty = rows.where(first_fault(faults).isNotNull())
+        found = faulty.select(*row, F.inline(F.array(*cells))).where("orphaned").drop("orphaned")
         return found.distinct() if child is REVIEWS else found
 
-    return union_all(orphans(child, parent) for child in CHILDREN for parent in parents_of(child))
+    return union_all(map(orphans, CHILDREN))
 
 
 def unreferenced_rows(spark: SparkSession, source: Source) -> DataFrame:

@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from innledger.operators.pricing import PRICED_BY, charge, list_amount, with_prices
 from innledger.plans.reports.totals import payments_per
-from innledger.sources.tables import Source, open_tables, write_tables
+from innledger.sources.catalog import Database
+from innledger.sources.tables import Source, Tables, open_tables, write_tables
+
+# A task pairs about this many payments with as many reservations.
+TILE_ROWS = 2_000
+_MOST_TASKS = 100_000
 
 INVOICE_VIEW = "Invoice_Head_Total"
 INVOICE_TABLES = ("payments", "reservations", "customers", "rooms", "services", "reservationitems")
@@ -28,21 +33,28 @@ INVOICE_COLUMNS = {
 }
 
 
-def invoice_query(customer_id: int, lanes: int = 16) -> str:
+def invoice_query(db: Tables, customer_id: int, tile_rows: int = TILE_ROWS) -> str:
     """The SQL text of the invoice view, with ``{name}`` in place of each table.
 
     All its rows share one customer, so a join on that key would build them in one task. Instead
-    the payments are dealt into ``lanes``, and each lane gets a copy of the reservations.
+    payments and reservations are each dealt into lanes of about ``tile_rows``, by their present
+    numbers in ``db``, and every two lanes make a task. Rows added later only fill the lanes.
     """
+    own = F.col("customer_id") == customer_id
+    sides = [db[name].where(own).select(F.lit(1).alias(name)) for name in INVOICE_TABLES[:2]]
+    both = sides[0].unionByName(sides[1], allowMissingColumns=True)
+    paid, booked = (n // tile_rows + 1 for n in both.agg(*map(F.count, both.columns)).first())
     details = ", ".join(f"{column} AS {name}" for name, column in INVOICE_COLUMNS.items())
-    spread = f"/*+ REPARTITION({lanes:d}, customer_id, lane) */"
+    spread = f"/*+ REPARTITION({min(paid * booked, _MOST_TASKS)}, paid_lane, booked_lane) */"
     return f"""
         WITH paid AS (
-            SELECT {spread} customer_id, pmod(hash(payment_id), {lanes:d}) AS lane, amount
+            SELECT {spread} pmod(hash(payment_id), {paid}) AS paid_lane,
+                explode(sequence(0, {booked - 1})) AS booked_lane, amount
             FROM {{payments}}
             WHERE customer_id = {customer_id:d}
         ), booked AS (
-            SELECT {spread} customer_id, explode(sequence(0, {lanes - 1:d})) AS lane, {details}
+            SELECT {spread} explode(sequence(0, {paid - 1})) AS paid_lane,
+                pmod(hash(reservation_id), {booked}) AS booked_lane, {details}
             FROM {{reservations}} AS reservations
             JOIN {{rooms}} AS rooms USING (room_id)
             JOIN {{services}} AS services USING (service_id)
@@ -51,12 +63,18 @@ def invoice_query(customer_id: int, lanes: int = 16) -> str:
             WHERE customer_id = {customer_id:d}
         )
         SELECT {", ".join(INVOICE_COLUMNS)}, amount AS TotalAmount
-        FROM booked JOIN paid USING (customer_id, lane)
+        FROM booked JOIN paid USING (paid_lane, booked_lane)
     """
 
 
+def create_invoice_view(database: Database, customer_id: int = 1) -> None:
+    """Store the invoice view in a database, where it always shows the tables' current rows."""
+    tables = {table: database.qualified(table) for table in INVOICE_TABLES}
+    database.create_view(INVOICE_VIEW, invoice_query(database, customer_id).format(**tables))
+
+
 def invoice(
-    spark: SparkSession, source: Source, customer_id: int = 1, lanes: int = 16
+    spark: SparkSession, source: Source, customer_id: int = 1, tile_rows: int = TILE_ROWS
 ) -> DataFrame:
     """Define and read the invoice view: each payment of a customer with each of their bookings.
 
@@ -65,7 +83,8 @@ def invoice(
     """
     db = open_tables(spark, source)
     tables = {name: db[name] for name in INVOICE_TABLES}
-    spark.sql(invoice_query(customer_id, lanes), **tables).createOrReplaceTempView(INVOICE_VIEW)
+    view = spark.sql(invoice_query(tables, customer_id, tile_rows), **tables)
+    view.createOrReplaceTempView(INVOICE_VIEW)
     return spark.table(INVOICE_VIEW)
 
 

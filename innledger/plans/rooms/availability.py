@@ -12,7 +12,12 @@ from innledger.functions.dates import Moment, moment, seconds_between
 from innledger.functions.money import or_zero
 from innledger.functions.stays import Stay, as_spans
 from innledger.operators.admission import losing_requests
-from innledger.operators.conflicts import blocked_requests, conflicting_pairs, count_conflicts
+from innledger.operators.conflicts import (
+    blocked_requests,
+    blocking_pairs,
+    conflicting_pairs,
+    count_conflicts,
+)
 from innledger.operators.covering import count_covering
 from innledger.operators.numbering import number_rows, number_within
 from innledger.operators.vacancies import place_stays, vacancies
@@ -41,6 +46,13 @@ def room_conflict_count(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def blocking_reservations(spark: SparkSession, source: Source) -> DataFrame:
+    """Every stored stay in each booking request's way, with the customer who holds it."""
+    db = open_tables(spark, source)
+    held = db["reservations"].select("room_id", "reservation_id", "customer_id", *Stay.of())
+    return blocking_pairs(_requested_stays(db), held).select("new.seq", "held.*")
+
+
 def room_admission(spark: SparkSession, source: Source) -> DataFrame:
     """Serve requests for empty rooms in arrival order, naming the winner behind each refusal."""
     requests = materialize(_requested_stays(open_tables(spark, source)).dropna())

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innledger.functions.dates import Moment, moment
+from innledger.operators.narrowing import unseen
 from innledger.plans.reports.totals import payment_rollup, payments_per
 from innledger.sources.journal import Journal, KeyedTable
 from innledger.sources.tables import Source, open_tables
+from innledger.sources.workspace import materialize
 
 _COLUMNS = (
     "customer_id bigint, payment_count bigint, total_amount decimal(22,2), "
@@ -23,15 +25,23 @@ class CustomerTotals:
         self.journal = Journal(spark, output)
         self.table = KeyedTable(self.journal, "customer_totals", _COLUMNS, ["customer_id"])
 
+    def uncounted(self, payments: DataFrame) -> DataFrame:
+        """The payments whose ids no batch has counted, each once."""
+        counted = self.journal.read("counted_payments", payments.select("payment_id").schema)
+        needed = payments.select("payment_id", "customer_id", "payment_date", "amount")
+        return unseen(needed, counted, "payment_id")
+
     def add(self, batch: str, payments: DataFrame) -> None:
-        """Merge in a batch, rewriting only its payers. A batch that comes again has no effect."""
-        table = self.table
-        added = payments_per(payments, "customer_id")
-        self.journal.apply_once(
-            batch, lambda: table.changed(table.accumulated(added, *payment_rollup()))
-        )
+        """Merge in a batch, rewriting only its payers. A payment that comes again has no effect."""
+        with self.journal.writing():
+            new = materialize(self.uncounted(payments))
+            if not new.isEmpty():
+                totals = self.table.accumulated(payments_per(new, "customer_id"), *payment_rollup())
+                counted = {"counted_payments": new.select("payment_id")}
+                self.journal.commit(batch, {**counted, **self.table.changed(totals)})
 
     def read(self) -> DataFrame:
+        """The current totals."""
         return self.table.read()
 
 
@@ -49,12 +59,10 @@ def payment_batches(payments: DataFrame, since: Moment = "2025-01-01") -> dict[s
 def refresh_customer_totals(
     spark: SparkSession, source: Source, output: str | None = None, since: Moment = "2025-01-01"
 ) -> DataFrame:
-    """Bring the totals in ``output`` up to date with every quarter that they lack.
-
-    A quarter is applied only once, so the source should end with a closed one. For other batches,
-    use :meth:`CustomerTotals.add`.
-    """
+    """Bring the totals in ``output`` up to date with every payment that they lack, however old."""
     totals = CustomerTotals(spark, output)
-    for batch, payments in payment_batches(open_tables(spark, source)["payments"], since).items():
-        totals.add(batch, payments)
+    with totals.journal.writing():
+        new = materialize(totals.uncounted(open_tables(spark, source)["payments"]))
+        for batch, payments in payment_batches(new, since).items():
+            totals.add(batch, payments)
     return totals.read()

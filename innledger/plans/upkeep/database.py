@@ -12,10 +12,12 @@ from innledger.functions.money import as_total, or_zero, total
 from innledger.operators.pricing import with_amount_due
 from innledger.operators.validation import Fault, look_up_parents
 from innledger.plans.ingest.audit_log import log_in_id_order
-from innledger.plans.ingest.reservations import refuse_double_bookings
-from innledger.plans.ingest.reviews import insert_reviews
+from innledger.plans.ingest.ledger import DatabaseLedger, as_requests
+from innledger.plans.ingest.payments import insert_payments
+from innledger.plans.ingest.reservations import insert_reservations, refuse_double_bookings
+from innledger.plans.ingest.reviews import insert_reviews, without_ids
 from innledger.plans.ingest.verdicts import is_accepted, judge, quarantine_name, refused_rows
-from innledger.plans.reports.invoices import INVOICE_TABLES, INVOICE_VIEW, invoice_query
+from innledger.plans.reports.invoices import INVOICE_VIEW, create_invoice_view
 from innledger.plans.reports.standard import standard_reports
 from innledger.schema import (
     CUSTOMERS,
@@ -35,11 +37,12 @@ from innledger.sources.tables import (
     ParquetFolder,
     Source,
     Tables,
+    exported_tables,
     open_tables,
     union_all,
     write_tables,
 )
-from innledger.sources.workspace import materialize, run_together
+from innledger.sources.workspace import materialize, retire, run_together
 
 # History is never refused for its size, so a rebuilt payment may exceed the usual money type.
 _REBUILT_TABLES = [t.with_type("amount", MONEY_TOTAL) if t is PAYMENTS else t for t in DATABASE]
@@ -83,12 +86,59 @@ def load_database(
     return describe_tables(database)
 
 
+def continue_database(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    name: str = "innledger_continued",
+    now: Moment | None = None,
+) -> DataFrame:
+    """Restore the database, then insert the booking, payment and review feeds through the rules.
+
+    The accepted rows reach the database's own tables and log, and so its invoice view and the
+    reports written beside it. Returns the rows, last id and total of each grown table and of the
+    view. To go on inserting afterwards, use a :class:`DatabaseLedger`.
+    """
+    db = open_tables(spark, source)
+    database = Database(spark, name, output)
+    database.reset()
+    database.create_tables()
+    _insert_all(database, exported_tables(db))
+    create_invoice_view(database)
+
+    ledger = DatabaseLedger(database)
+    bookings = partial(insert_reservations, now=now)
+    ledger.insert(RESERVATIONS, bookings, "reservations", db["reservation_requests"])
+    ledger.insert(PAYMENTS, insert_payments, "payments", db["payment_requests"])
+    ledger.insert(REVIEWS, insert_reviews, "reviews", without_ids(db["reviews"]))
+    write_tables(spark, f"{database.folder}/reports", standard_reports(spark, database))
+
+    def tally(table: str, key: str | None, measure: str | None) -> DataFrame:
+        return spark.table(database.qualified(table)).agg(
+            F.lit(table).alias("object_name"),
+            F.count("*").alias("row_count"),
+            (F.max(key) if key else F.lit(None)).cast("long").alias("last_id"),
+            or_zero(F.sum(measure or F.lit(0))).cast("decimal(38,2)").alias("total"),
+        )
+
+    return union_all(
+        [
+            tally("reservations", "reservation_id", "number_of_stay"),
+            tally("payments", "payment_id", "amount"),
+            tally("reviews", "review_id", "rating"),
+            tally("log", "log_id", None),
+            tally(INVOICE_VIEW, None, "TotalAmount"),
+        ]
+    )
+
+
 def attach_database(
     spark: SparkSession, source: str, output: str | None = None, name: str | None = None
 ) -> DataFrame:
     """Make a folder's tables available to SQL as a database, without copying a row.
 
-    Tables that the database has already stay as they are; those the folder lacks start empty.
+    They are views, so nothing can be inserted into the folder through them. Tables that the
+    database has already stay as they are; those the folder lacks start empty.
     """
     database = Database(spark, name, output)
     database.create()
@@ -131,8 +181,8 @@ def _rebuild_payments(database: Database, history: DataFrame) -> DataFrame:
 
 
 def _rebuild_reviews(database: Database, history: DataFrame) -> DataFrame:
-    tables = insert_reviews(database, history.distinct())
-    database.insert_rows("reviews", tables["reviews"])
+    tables = insert_reviews(database, as_requests(REVIEWS, history.distinct()))
+    database.insert_rows("reviews", tables["reviews"].drop("seq"))
     return tables[quarantine_name(REVIEWS)]
 
 
@@ -165,8 +215,7 @@ def rebuild_and_report(
     )
     refused = write_tables(spark, f"{database.folder}/quarantine", refused)
     write_tables(spark, f"{database.folder}/reports", standard_reports(spark, database))
-    view_tables = {table: database.qualified(table) for table in INVOICE_TABLES}
-    database.create_view(INVOICE_VIEW, invoice_query(customer_id=1).format(**view_tables))
+    create_invoice_view(database)
 
     def tally(table: str) -> DataFrame:
         refusals = refused[table].agg(F.count("*")).scalar() if table in refused else F.lit(0)
@@ -186,7 +235,11 @@ def export_payments(spark: SparkSession, source: Source, output: str | None = No
     """Dump the payments table to a folder and return the dump as read back.
 
     A dump replaces the one before it only once it is complete, so readers never see half of one.
+    Older dumps are then removed if this application made them; others are only superseded.
     """
     dumps = Journal(spark, output)
-    dumps.commit("dump", {"payments": open_tables(spark, source)["payments"]})
-    return dumps.latest("payments", PAYMENTS.struct)
+    older = [commit for commit, batch in zip(dumps.commits(), dumps.batches()) if batch == "dump"]
+    dump = dumps.commit("dump", {"payments": open_tables(spark, source)["payments"]})
+    for commit in older:
+        retire(spark, commit)
+    return dump["payments"]

@@ -9,7 +9,8 @@ from innledger.functions.text import collated_key, email_key, phone_key
 from innledger.operators.components import connected_components, links_by_shared_value
 from innledger.operators.foreign_keys import cascade, child_cells
 from innledger.schema import CHILDREN, CUSTOMERS
-from innledger.sources.tables import Source, open_tables, write_tables
+from innledger.sources.journal import Journal
+from innledger.sources.tables import Source, open_tables
 from innledger.sources.workspace import materialize
 
 
@@ -43,8 +44,8 @@ def merge_duplicate_customers(
 ) -> DataFrame:
     """Merge customers with the same name, birth date and a shared contact into the oldest record.
 
-    Writes the customers without the removed records, and their reservations, payments and reviews
-    under the survivor's id. Returns each removed customer with the number of rows that moved.
+    Publishes the customers without the removed records, and their reservations, payments and
+    reviews under the survivor's id. Returns each removed customer with the rows that moved.
     """
     db = open_tables(spark, source)
     groups = _groups_by_contact(
@@ -60,7 +61,7 @@ def merge_duplicate_customers(
     )
     tables = cascade(db, {CUSTOMERS: removed})
     tables["customers"] = db["customers"].join(removed, "customer_id", "left_anti")
-    write_tables(spark, output, tables)
+    Journal(spark, output).commit("merges", tables)
 
     counts = [F.count_if(F.col("table_name") == c.name).alias(f"moved_{c.name}") for c in CHILDREN]
     moved = child_cells(db, [CUSTOMERS]).groupBy(F.col("key").alias("customer_id")).agg(*counts)

@@ -1,10 +1,13 @@
 """Deleting parent rows and changing their keys, without ever making an orphan.
 
-Each job writes new tables to ``output`` and leaves its source as it is.
+Each job leaves its source as it is and publishes the tables it changes to ``output``, all at once
+or not at all. :func:`innledger.sources.journal.published` reads them.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,12 +16,14 @@ from innledger.operators.foreign_keys import (
     cascade,
     child_cells,
     child_counts,
+    concerning,
     parent_keys,
     unpivot_keys,
 )
 from innledger.operators.key_replay import replay_changes
 from innledger.schema import CUSTOMERS, PARENTS, Table
-from innledger.sources.tables import Source, Tables, open_tables, write_tables
+from innledger.sources.journal import Journal
+from innledger.sources.tables import Source, Tables, open_tables
 from innledger.sources.workspace import materialize
 
 _PARENT_ROW = ["parent_table", "key"]
@@ -44,13 +49,11 @@ def delete_restrict(spark: SparkSession, source: Source, output: str | None = No
         .when(child_rows > 0, "blocked")
         .otherwise("deleted")
     )
+    asked = materialize(_requests(db, "delete").select(unpivot_keys(PARENTS)).dropna().distinct())
+    stored = concerning(parent_keys(db), asked).withColumn("stored", F.lit(True))
     decided = materialize(
-        _requests(db, "delete")
-        .select(unpivot_keys(PARENTS))
-        .dropna()
-        .distinct()
-        .join(parent_keys(db).withColumn("stored", F.lit(True)), _PARENT_ROW, "left")
-        .join(child_counts(db), _PARENT_ROW, "left")
+        asked.join(stored, _PARENT_ROW, "left")
+        .join(child_counts(db, asked), _PARENT_ROW, "left")
         .select(*_PARENT_ROW, status.alias("status"), child_rows.alias("child_rows"))
     )
 
@@ -61,7 +64,7 @@ def delete_restrict(spark: SparkSession, source: Source, output: str | None = No
     outcomes = decided.withColumnsRenamed({"parent_table": "table_name", "key": "row_key"})
     tables = {parent.name: remaining(parent) for parent in PARENTS}
     tables["blocked_deletes"] = outcomes.where(F.col("status") == "blocked")
-    write_tables(spark, output, tables)
+    Journal(spark, output).commit("deletes", tables)
     return outcomes
 
 
@@ -76,14 +79,13 @@ def _judge_rekeys(db: Tables) -> DataFrame:
         )
         for parent in PARENTS
     ]
-    stored = parent_keys(db).withColumn("found", F.lit(True))
+    requests = _requests(db, "rekey").select("seq", F.inline(F.array(*asked))).dropna()
+    named = materialize(requests.select("parent_table", F.explode(F.array("key", "new_key")).alias("key")))
+    stored = concerning(parent_keys(db), named).withColumn("found", F.lit(True))
     missing, taken = F.col("found").isNull(), F.col("taken")
     refusal = F.when(missing, "old_key_missing").when(taken, "new_key_taken")
     requests = materialize(
-        _requests(db, "rekey")
-        .select("seq", F.inline(F.array(*asked)))
-        .dropna()
-        .distinct()
+        requests.distinct()
         .join(stored, _PARENT_ROW, "left")
         .join(stored.toDF("parent_table", "new_key", "taken"), ["parent_table", "new_key"], "left")
         .select("seq", *_PARENT_ROW, "column_name", "new_key", refusal.alias("refusal"))
@@ -102,9 +104,10 @@ def _judge_rekeys(db: Tables) -> DataFrame:
     )
 
 
-def _require_unique_keys(tables: Tables) -> None:
-    repeated = parent_keys(tables).groupBy(*_PARENT_ROW).count().where(F.col("count") > 1).first()
-    if repeated:
+def _require_unique_keys(applied: DataFrame, tables: Tables) -> None:
+    """Only a key that a change has brought in can have become repeated."""
+    new_keys = concerning(parent_keys(tables), applied.withColumn("key", F.col("new_key")))
+    if repeated := new_keys.groupBy(*_PARENT_ROW).count().where(F.col("count") > 1).first():
         raise ValueError(f"Key {repeated.key} occurs more than once in {repeated.parent_table}")
 
 
@@ -119,7 +122,7 @@ def update_cascade(spark: SparkSession, source: Source, output: str | None = Non
     applied = requests.where(F.col("refusal").isNull())
     tables = cascade(db, {p: applied.where(_concerns(p)).select("key", "new_key") for p in PARENTS})
     tables["refused_rekeys"] = requests.where(F.col("refusal").isNotNull())
-    _require_unique_keys(write_tables(spark, output, tables))
+    Journal(spark, output).commit("rekeys", tables, partial(_require_unique_keys, applied))
 
     own_row = {"table_name": F.col("parent_table"), "row_key": F.col("key")}
     cells = applied.withColumns(own_row).unionByName(child_cells(db).join(applied, _PARENT_ROW))
@@ -142,6 +145,9 @@ def replay_key_changes(spark: SparkSession, source: Source, output: str | None =
     history = _requests(db, "rekey").select("seq", "customer_id", "new_customer_id").dropna()
     changes = history.distinct().toDF("seq", "old_key", "new_key")
     moved = materialize(replay_changes(db["customers"].select("customer_id"), changes))
-    write_tables(spark, output, cascade(db, {CUSTOMERS: moved.select("original_id", "final_id")}))
-    children = child_counts(db, [CUSTOMERS]).select(F.col("key").alias("original_id"), "child_rows")
+    tables = cascade(db, {CUSTOMERS: moved.select("original_id", "final_id")})
+    Journal(spark, output).commit("replay", tables)
+    wanted = moved.select(F.lit(CUSTOMERS.name), "original_id").toDF(*_PARENT_ROW)
+    counts = child_counts(db, wanted, [CUSTOMERS])
+    children = counts.select(F.col("key").alias("original_id"), "child_rows")
     return moved.join(children, "original_id", "left").fillna({"child_rows": 0})

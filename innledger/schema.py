@@ -156,7 +156,8 @@ CHILDREN = (RESERVATIONS, PAYMENTS, REVIEWS)
 DATABASE = (*PARENTS, PAYMENTS, REVIEWS, LOG)
 
 # The intake stamps every request with its arrival number, its statement and its arrival time.
-_STAMPS = (Field("seq", ID), Field("statement_id", ID), Field("received_at", DATETIME))
+_SEQ, _RECEIVED_AT = Field("seq", ID), Field("received_at", DATETIME)
+_STAMPS = (_SEQ, Field("statement_id", ID), _RECEIVED_AT)
 
 CUSTOMER_REQUESTS = Table(
     "customer_requests", _STAMPS + CUSTOMERS.with_type("date_of_birth", TEXT).fields
@@ -172,8 +173,21 @@ KEY_CHANGES = Table(
     ),
 )
 
-FEEDS = (CUSTOMER_REQUESTS, RESERVATION_REQUESTS, PAYMENT_REQUESTS, KEY_CHANGES)
-TABLES = {table.name: table for table in DATABASE + FEEDS}
+# An edit holds the new value of each booking column that it sets, and null in the others.
+RESERVATION_EDITS = Table("reservation_edits", (_SEQ, _RECEIVED_AT, *RESERVATIONS.fields))
+PRICE_LIST_REQUESTS = {
+    table: Table(f"{table.name}_requests", (_SEQ, *table.fields))
+    for table in (ROOMS, SERVICES, RESERVATION_ITEMS, PAYMENT_TYPES)
+}
+
+# An export keeps the database's own reviews and log under these names, apart from the review feed.
+EXPORTED_AS = {table: replace(table, name=f"stored_{table.name}") for table in (REVIEWS, LOG)}
+
+FEEDS = (CUSTOMER_REQUESTS, RESERVATION_REQUESTS, PAYMENT_REQUESTS, KEY_CHANGES, RESERVATION_EDITS)
+TABLES = {
+    table.name: table
+    for table in (*DATABASE, *EXPORTED_AS.values(), *FEEDS, *PRICE_LIST_REQUESTS.values())
+}
 
 # The feed that fills each table. Reviews arrive in the shape in which they are stored.
 FEED_OF = {
@@ -183,6 +197,13 @@ FEED_OF = {
     REVIEWS: REVIEWS,
 }
 
+# The columns of a batch of inserts into each table; all begin with the arrival number.
+REQUESTS_FOR = {
+    **FEED_OF,
+    **PRICE_LIST_REQUESTS,
+    REVIEWS: replace(REVIEWS, fields=(_SEQ, *REVIEWS.fields)),
+}
+
 
 def parents_of(child: Table) -> list[Table]:
     """The tables ``child`` refers to, in column order.

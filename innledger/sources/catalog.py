@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator, Mapping
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from innledger.schema import DATABASE, Table
 from innledger.sources import files
 from innledger.sources.tables import ParquetFolder, conform_columns, table_path
-from innledger.sources.workspace import output_folder
+from innledger.sources.workspace import output_folder, own_folder, retire
 
+_MANAGED = "/_managed"
 _BUCKET_KEYS = {
     "customers": "customer_id",
     "reservations": "reservation_id",
@@ -22,11 +24,10 @@ _BUCKET_KEYS = {
 
 
 class Database(Mapping[str, DataFrame]):
-    """A catalog database whose tables lie in a new folder under ``output``.
+    """A catalog database whose tables lie in a folder of their own, made under ``output``.
 
-    The tables are external, so dropping the database forgets them but leaves their files. The
-    folder can also be passed to any job as its ``source``. Without a ``name`` the database gets a
-    new one, for a trial run.
+    The folder can also be passed to any job as its ``source``. Without a ``name`` the database
+    gets a new one, for a trial run.
     """
 
     def __init__(
@@ -43,10 +44,17 @@ class Database(Mapping[str, DataFrame]):
         self.name = name
         self.tables = {table.name: table for table in tables}
         self._output = output_folder(spark, output)
-        self.folder = self._fresh_folder()
+        self.folder = self._present_folder() or self._fresh_folder()
+
+    def _present_folder(self) -> str | None:
+        if not self.spark.catalog.databaseExists(self.name):
+            return None
+        location = unquote(self.spark.catalog.getDatabase(self.name).locationUri)
+        folder = files.absolute(self.spark, location.removesuffix(_MANAGED))
+        return folder if location.endswith(_MANAGED) else None
 
     def _fresh_folder(self) -> str:
-        return f"{self._output}/{self.name}-{uuid4().hex[:12]}"
+        return own_folder(self.spark, self._output, f"{self.name}-")
 
     def _location(self, path: str) -> str:
         """``path`` as a SQL literal. The catalog would resolve a relative one in its warehouse."""
@@ -58,14 +66,19 @@ class Database(Mapping[str, DataFrame]):
         return f"`{self.name}`.`{table}`"
 
     def reset(self) -> None:
-        """Drop the database with all its tables and views, if it exists, and create it empty."""
+        """Drop the database with all its tables and views, if it exists, and create it empty.
+
+        Its old folder goes too if this application made it. That of an earlier one is only
+        forgotten, since the tables are external.
+        """
         self.spark.sql(f"DROP DATABASE IF EXISTS `{self.name}` CASCADE")
+        retire(self.spark, self.folder)
         self.folder = self._fresh_folder()
         self.create()
 
     def create(self) -> None:
         """Create the database if it is absent."""
-        location = self._location(f"{self.folder}/_managed")
+        location = self._location(self.folder + _MANAGED)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.name}` LOCATION {location}")
 
     def create_tables(self, buckets: int | None = None) -> None:
@@ -77,20 +90,21 @@ class Database(Mapping[str, DataFrame]):
         for name in self.tables:
             key = _BUCKET_KEYS.get(name)
             layout = f"CLUSTERED BY ({key}) INTO {buckets:d} BUCKETS" if key and buckets else ""
-            self._create_table(name, self.folder, layout)
+            location = self._location(table_path(self.folder, name))
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} "
+                f"({self.tables[name].struct.toDDL()}) USING parquet {layout} LOCATION {location}"
+            )
 
     def attach_tables(self, folder: ParquetFolder) -> None:
-        """Let each absent table that ``folder`` has stand for its files there."""
-        for name in self.tables:
-            if name in folder:
-                self._create_table(name, folder.folder)
-
-    def _create_table(self, name: str, folder: str, layout: str = "") -> None:
-        columns = self.tables[name].struct.toDDL()
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({columns}) "
-            f"USING parquet {layout} LOCATION {self._location(table_path(folder, name))}"
-        )
+        """Make each absent table that ``folder`` has a view of its files, which no insert reaches."""
+        for name in filter(folder.__contains__, self.tables):
+            path = files.absolute(self.spark, table_path(folder.folder, name)).replace("`", "``")
+            columns = ", ".join(f"CAST({c} AS {kind}) AS {c}" for c, kind in folder[name].dtypes)
+            self.spark.sql(
+                f"CREATE VIEW IF NOT EXISTS {self.qualified(name)} "
+                f"AS SELECT {columns} FROM parquet.`{path}`"
+            )
 
     def insert_rows(self, table: str, rows: DataFrame) -> None:
         """Append a batch, matching its columns by name. No ingest rule applies."""
@@ -103,6 +117,9 @@ class Database(Mapping[str, DataFrame]):
     def __getitem__(self, table: str) -> DataFrame:
         return self.spark.table(self.qualified(self.tables[table].name))
 
+    def __contains__(self, table: object) -> bool:
+        return table in self.tables
+
     def __iter__(self) -> Iterator[str]:
         return iter(self.tables)
 

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 def locate(spark: SparkSession, location: str):
     """The Hadoop file system of ``location`` and its path there."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -23,10 +23,26 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The sorted paths that match a glob pattern."""
-    file_system, path = locate(spark, pattern)
-    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
+def children(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted paths in a folder; none if it does not exist."""
+    file_system, path = locate(spark, folder)
+    found = file_system.listStatus(path) if file_system.exists(path) else []
+    return sorted(status.getPath().toString() for status in found)
+
+
+def parquet_layout(spark: SparkSession, location: str) -> str:
+    """The Parquet schema of a table's first file as text, without a job; empty if it has none."""
+    file_system, path = locate(spark, location)
+    if file_system.isDirectory(path):
+        entries, path = file_system.listStatusIterator(path), None
+        while path is None and entries.hasNext():
+            entry = entries.next().getPath()
+            path = None if entry.getName().startswith(("_", ".")) else entry
+        return "" if path is None else parquet_layout(spark, path.toString())
+    if not file_system.exists(path):
+        return ""
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    return reader.readFooter(file_system.getConf(), path).getFileMetaData().getSchema().toString()
 
 
 def touch(spark: SparkSession, location: str) -> None:

@@ -2,16 +2,16 @@
 
 Parquet has no transaction across tables, yet a reservation must never be seen without its log
 row. So each attempt at a batch writes all its tables into a folder of its own and then adds a
-marker file. Readers follow the markers. A failed attempt stays invisible, a finished batch is
-never applied again, and nothing is overwritten. One job at a time may write to a journal.
+marker file. Readers follow the markers. A failed attempt stays invisible and nothing is
+overwritten. One job at a time may write to a journal.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Sequence
-from posixpath import basename, dirname
-from uuid import uuid4
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from posixpath import basename
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,52 +19,91 @@ from pyspark.sql.types import StructType
 
 from innledger.sources import files
 from innledger.sources.tables import Tables, empty_table, table_path, write_tables
-from innledger.sources.workspace import materialize, output_folder, scratch_scope
+from innledger.sources.workspace import materialize, output_folder, own_folder, scratch_scope
 
 _MARKER = "_COMMITTED"
+_MERGED_FROM = "-merged-from-"
 
 
 class Journal:
-    """A folder with one subfolder ``<number>.<batch>.<attempt>`` per attempt at a batch."""
+    """A folder with one subfolder ``<number>.<batch>.<attempt>`` per attempt at a batch.
 
-    def __init__(self, spark: SparkSession, folder: str | None = None):
+    Every ``merge_every`` batches, what they appended is also written as one table, and so on for
+    that many merged ones. The folders that a read opens thus grow only with the log of the batches.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str | None = None, merge_every: int = 16):
         self.spark = spark
         self.folder = output_folder(spark, folder)
+        self.merge_every = merge_every
+        self._finished: dict[str, set[str]] = {}
+        self._appended: set[str] = set()
+        self._writing = False
+
+    def contents(self) -> dict[str, set[str]]:
+        """The tables in each finished batch's folder, oldest first. Each is looked into once."""
+        if not self._writing:
+            found = {}
+            for attempt in files.children(self.spark, self.folder):
+                if attempt in self._finished:
+                    found[attempt] = self._finished[attempt]
+                elif files.exists(self.spark, f"{attempt}/{_MARKER}"):
+                    names = map(basename, files.children(self.spark, attempt))
+                    found[attempt] = {n.removesuffix(".parquet") for n in names if n[0] != "_"}
+            self._finished = found
+        return self._finished
 
     def commits(self, table: str | None = None) -> list[str]:
         """The folders of finished batches, oldest first; with ``table``, those that wrote it."""
-        finished = [dirname(p) for p in files.matching(self.spark, f"{self.folder}/*/{_MARKER}")]
-        if table is None:
-            return finished
-        written = files.matching(self.spark, table_path(f"{self.folder}/*", table))
-        return sorted(set(finished) & {dirname(path) for path in written})
+        return [commit for commit, names in self.contents().items() if table in (None, *names)]
 
     def batches(self) -> list[str]:
         """The names of the finished batches, oldest first."""
         return [_batch_name(commit) for commit in self.commits()]
 
-    def stage(self, batch: str, tables: Tables) -> str:
-        """Write tables into the folder of a new attempt, where no reader sees them yet."""
+    @contextmanager
+    def writing(self) -> Iterator[None]:
+        """The span of one batch: the journal is listed once, and scratch space is released."""
+        self.contents()
+        before, self._writing = self._writing, True
+        try:
+            with scratch_scope(self.spark):
+                yield
+        finally:
+            self._writing = before
+
+    def stage(self, batch: str, tables: Tables) -> tuple[str, Tables]:
+        """Write tables where no reader sees them yet; returns the folder and them as read back."""
         if not re.fullmatch(r"[\w-]+", batch):
             raise ValueError(f"A batch name holds only letters, digits, - and _: {batch!r}")
-        attempt = f"{self.folder}/{len(self.commits()):010d}.{batch}.{uuid4().hex[:12]}"
-        write_tables(self.spark, attempt, tables)
-        return attempt
-
-    def commit(self, batch: str, tables: Tables) -> None:
-        """Write the tables of a batch, then make them all visible at once."""
-        files.touch(self.spark, f"{self.stage(batch, tables)}/{_MARKER}")
+        number = 1 + max((int(basename(c).split(".")[0]) for c in self.commits()), default=-1)
+        attempt = own_folder(self.spark, self.folder, f"{number:010d}.{batch}.")
+        return attempt, write_tables(self.spark, attempt, {**tables, **self._due_merges()})
+
+    def commit(
+        self, batch: str, tables: Tables, check: Callable[[Tables], None] | None = None
+    ) -> Tables:
+        """Write the tables of a batch and, unless ``check`` raises, make them visible at once."""
+        attempt, written = self.stage(batch, tables)
+        if check:
+            check(written)
+        files.touch(self.spark, f"{attempt}/{_MARKER}")
+        self._finished = {**self._finished, attempt: set(written)}
+        return written
 
     def apply_once(self, batch: str, compute: Callable[[], Tables]) -> None:
         """Commit the tables that ``compute`` returns, unless ``batch`` is finished already."""
-        if batch not in self.batches():
-            with scratch_scope(self.spark):
+        with self.writing():
+            if batch not in self.batches():
                 self.commit(batch, compute())
 
     def read(self, table: str, schema: StructType, batch: str | None = None) -> DataFrame:
-        """The rows that all finished batches, or the one named, wrote to ``table``."""
-        commits = [c for c in self.commits(table) if batch in (None, _batch_name(c))]
-        return self.read_commits(commits, table, schema)
+        """The rows that all finished batches, or those of one name, appended to ``table``."""
+        if batch is not None:
+            named = [commit for commit in self.commits(table) if _batch_name(commit) == batch]
+            return self.read_commits(named, table, schema)
+        self._appended.add(table)
+        return self._read(self._covering(table, since=0), schema)
 
     def latest(self, table: str, schema: StructType) -> DataFrame:
         """The current version of a table that every batch writes whole."""
@@ -72,9 +111,48 @@ class Journal:
 
     def read_commits(self, commits: Sequence[str], table: str, schema: StructType) -> DataFrame:
         """The rows of ``table`` in the given batch folders."""
-        if not commits:
+        return self._read([table_path(commit, table) for commit in commits], schema)
+
+    def _read(self, paths: Sequence[str], schema: StructType) -> DataFrame:
+        if not paths:
             return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*[table_path(c, table) for c in commits])
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def _merge_span(self, position: int) -> int:
+        """How many batches before the one at ``position`` are merged along with it."""
+        span = 1
+        while position and position % (span * self.merge_every) == 0:
+            span *= self.merge_every
+        return span
+
+    def _covering(self, table: str, since: int) -> list[str]:
+        """The fewest paths that hold what the batches from position ``since`` on appended."""
+        parts: list[tuple[int, str]] = []
+        for position, (commit, names) in enumerate(self.contents().items()):
+            for name in names:
+                merged, _, start = name.rpartition(_MERGED_FROM)
+                if merged == table:
+                    parts = [part for part in parts if part[0] < int(start)]
+                    parts.append((int(start), table_path(commit, name)))
+            if table in names:
+                parts.append((position, table_path(commit, table)))
+        return [path for start, path in parts if start >= since]
+
+    def _due_merges(self) -> Tables:
+        position = len(self.contents())
+        start = position - self._merge_span(position)
+        return {
+            f"{table}{_MERGED_FROM}{start}": self.spark.read.parquet(*paths, mergeSchema=True)
+            for table in self._appended
+            if len(paths := self._covering(table, since=start)) > 1
+        }
+
+
+def published(spark: SparkSession, output: str) -> dict[str, DataFrame]:
+    """The newest finished version of each table that upkeep jobs wrote to ``output``."""
+    contents = Journal(spark, output).contents().items()
+    newest = {table: commit for commit, tables in contents for table in tables}
+    return {table: spark.read.parquet(table_path(commit, table)) for table, commit in newest.items()}
 
 
 def _batch_name(commit: str) -> str:
@@ -98,14 +176,20 @@ class KeyedTable:
         self._changes = f"{name}_changes"
         self._stored = StructType.fromDDL(f"{columns}, _version bigint, _deleted boolean")
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self._newest(self._versions()).drop("_version", "_deleted")
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those that agree with a row of ``matching``, some key columns.
+
+        The others are left out before the versions are merged, so a small batch moves few rows.
+        """
+        versions = self._versions()
+        if matching is not None:
+            versions = versions.join(matching, matching.columns, "left_semi")
+        return self._newest(versions).select(self._stored.names[:-2])
 
     def accumulated(self, added: DataFrame, *aggregates: Column) -> DataFrame:
         """The new rows of the keys in ``added``: ``aggregates`` over it and their current rows."""
         added = materialize(added.groupBy(*self.keys).agg(*aggregates))
-        so_far = self.read().join(added, self.keys, "left_semi").select(added.columns)
+        so_far = self.read(added.select(self.keys)).select(added.columns)
         return added.unionByName(so_far).groupBy(*self.keys).agg(*aggregates)
 
     def changed(self, upserts: DataFrame, deletes: DataFrame | None = None) -> Tables:

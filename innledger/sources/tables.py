@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from innledger.schema import TABLES, Table
+from innledger.schema import DATABASE, EXPORTED_AS, MONEY_TOTAL, PAYMENTS, TABLES, Table
 from innledger.sources import files
 from innledger.sources.workspace import output_folder, run_together
 
@@ -24,14 +24,21 @@ def table_path(folder: str, name: str) -> str:
 
 
 class ParquetFolder(Mapping[str, DataFrame]):
-    """The tables kept in a folder as ``<name>.parquet``, each a file or a directory."""
+    """The tables kept in a folder as ``<name>.parquet``, each a file or a directory.
+
+    Payments whose amounts were stored in the wider type of totals, as by a rebuild, keep it.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(TABLES[name].struct).parquet(table_path(self.folder, name))
+        table, path = TABLES[name], table_path(self.folder, name)
+        wide = f"amount ({MONEY_TOTAL.simpleString().upper()})"
+        if table is PAYMENTS and wide in files.parquet_layout(self.spark, path):
+            table = table.with_type("amount", MONEY_TOTAL)
+        return self.spark.read.schema(table.struct).parquet(path)
 
     def __contains__(self, name: object) -> bool:
         return name in TABLES and files.exists(self.spark, table_path(self.folder, name))
@@ -48,6 +55,12 @@ def open_tables(spark: SparkSession, source: Source) -> Tables:
     return source if isinstance(source, Mapping) else ParquetFolder(spark, str(source))
 
 
+def exported_tables(db: Tables) -> dict[str, DataFrame]:
+    """The database's tables that an export holds, its own reviews and log under their names."""
+    names = {table.name: EXPORTED_AS.get(table, table).name for table in DATABASE}
+    return {name: db[exported] for name, exported in names.items() if exported in db}
+
+
 def write_tables(spark: SparkSession, output: str | None, tables: Tables) -> Tables:
     """Write tables into a folder and return them as read back.
 

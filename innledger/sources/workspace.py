@@ -2,7 +2,7 @@
 
 Intermediate results are written as Parquet under ``spark.checkpoint.dir``, so they outlive any
 executor. Each application makes a folder of its own there, which goes when the application ends.
-Those scratch folders are the only paths the library ever removes.
+The library removes only folders that the running application has made itself.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ Result = TypeVar("Result")
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _run_folders: dict[tuple[str, str], str] = {}
+_own_folders: set[tuple[str, str]] = set()
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
@@ -62,6 +63,21 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
     return str(output) if output else new_folder(spark)
 
 
+def own_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+    """A new path under ``parent``, which this application may :func:`retire` later."""
+    folder = files.absolute(spark, f"{parent}/{prefix}{uuid4().hex[:12]}")
+    _own_folders.add((spark.sparkContext.applicationId, folder))
+    return folder
+
+
+def retire(spark: SparkSession, folder: str) -> None:
+    """Remove a superseded folder if this application made it. Any other is left alone."""
+    if (made := (spark.sparkContext.applicationId, folder)) in _own_folders:
+        _own_folders.remove(made)
+        file_system, path = files.locate(spark, folder)
+        file_system.delete(path, True)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Release the scratch space used inside the block, for jobs that run batch after batch."""

@@ -104,9 +104,7 @@ def start_top_customers(
     def rank_again(new_totals: DataFrame) -> Tables:
         changed = new_totals.join(db["customers"], "customer_id", "left_semi")
         months = new_totals.select("payment_month").distinct()
-        unchanged = spend.read().join(months, "payment_month", "left_semi").join(
-            new_totals, spend.keys, "left_anti"
-        )
+        unchanged = spend.read(months).join(new_totals, spend.keys, "left_anti")
         payers = changed.unionByName(unchanged)
         leaders = top_within(payers, ["payment_month"], by_spend(), n, "spend_rank")
         named = leaders.join(db["customers"], "customer_id")

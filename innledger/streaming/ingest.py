@@ -10,28 +10,42 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from innledger.operators.numbering import largest_key
 from innledger.plans.ingest.audit_log import log_details
-from innledger.plans.ingest.ledger import InsertPath, Ledger
+from innledger.plans.ingest.customers import insert_customers
+from innledger.plans.ingest.ledger import DatabaseLedger, Ledger
 from innledger.plans.ingest.payments import insert_payments
 from innledger.plans.ingest.reservations import insert_reservations
+from innledger.plans.ingest.reviews import insert_reviews
 from innledger.schema import (
+    CUSTOMERS,
     LOG,
     PAYMENT_REQUESTS,
     PAYMENTS,
     RESERVATION_REQUESTS,
     RESERVATIONS,
+    REVIEWS,
     Table,
 )
 from innledger.sources.tables import Source
 from innledger.streaming.replay import DELIVERIES, replay
 from innledger.streaming.runner import start_batches
 
+RESERVED_FROM = 1 << 62
+
 
 def start_ingest(
-    requests: DataFrame, ledger: Ledger, table: Table, path: InsertPath, **trigger
+    requests: DataFrame, ledger: Ledger, table: Table, reserved_from: int = RESERVED_FROM, **trigger
 ) -> StreamingQuery:
-    """Send a stream of requests for ``table`` through one of its insert paths."""
+    """Send a stream of customers, bookings, payments or reviews through its insert path.
+
+    A stream cannot know which ids senders will supply later. Where they may supply one, generated
+    ids therefore start at ``reserved_from``, and senders must stay below it.
+    """
+    if isinstance(ledger, DatabaseLedger):
+        raise TypeError("A stream needs a plain Ledger, which may have a database as its source")
+    keyed = {CUSTOMERS: insert_customers, PAYMENTS: insert_payments, REVIEWS: insert_reviews}
+    paths = {target: partial(path, reserved_from=reserved_from) for target, path in keyed.items()}
+    path = {**paths, RESERVATIONS: insert_reservations}[table]
     return start_batches(requests, ledger.journal, partial(ledger.decide, table, path), **trigger)
 
 
@@ -40,7 +54,7 @@ def stream_reservations(
 ) -> DataFrame:
     """Admit, number and log bookings as they arrive; returns those stored, with their log line."""
     ledger = Ledger(spark, source)
-    start = partial(start_ingest, ledger=ledger, table=RESERVATIONS, path=insert_reservations)
+    start = partial(start_ingest, ledger=ledger, table=RESERVATIONS)
     replay(spark, ledger.source, [RESERVATION_REQUESTS], start, deliveries, in_order_of="seq")
     return (
         ledger.accepted(RESERVATIONS)
@@ -50,16 +64,18 @@ def stream_reservations(
     )
 
 
-def stream_payments(spark: SparkSession, source: Source, deliveries: int = DELIVERIES) -> DataFrame:
+def stream_payments(
+    spark: SparkSession,
+    source: Source,
+    deliveries: int = DELIVERIES,
+    reserved_from: int = RESERVED_FROM,
+) -> DataFrame:
     """Price, date and validate payments as they arrive; returns those stored.
 
-    A stream cannot know which ids senders will supply later, so generated ids start above a
-    reserved range. In a replay that range ends at the largest id in the feed.
+    Payments that bring no id get one from ``reserved_from`` upwards.
     """
     ledger = Ledger(spark, source)
-    reserved = largest_key(ledger.source["payment_requests"], "payment_id")
-    path = partial(insert_payments, ids_above=reserved)
-    start = partial(start_ingest, ledger=ledger, table=PAYMENTS, path=path)
+    start = partial(start_ingest, ledger=ledger, table=PAYMENTS, reserved_from=reserved_from)
     replay(spark, ledger.source, [PAYMENT_REQUESTS], start, deliveries, in_order_of="seq")
     ids = ["seq", "payment_id", "customer_id", "reservation_id", "paymenttype_id"]
     return ledger.accepted(PAYMENTS).select(*ids, "payment_date", "amount")

@@ -25,7 +25,7 @@ def unmatched_table(journal: Journal) -> KeyedTable:
         "table_name string, row_key bigint, reservation_id bigint, customer_id bigint, "
         "event_time timestamp_ntz"
     )
-    return KeyedTable(journal, "unmatched", columns, ["table_name", "row_key"])
+    return KeyedTable(journal, "unmatched", columns, ["reservation_id", "table_name", "row_key"])
 
 
 def _events(rows: DataFrame, table: Table, time: str) -> DataFrame:
@@ -51,7 +51,7 @@ def start_payment_matching(
     is_payment = F.col("table_name") == PAYMENTS.name
 
     def reconcile(events: DataFrame) -> Tables:
-        open_rows = materialize(table.read())
+        open_rows = materialize(table.read(events.select("reservation_id")))
         bookings = events.where(~is_payment).select(sides)
         # A paid reservation can be paid again, but a matched payment has met its only partner.
         earlier = journal.read("seen_reservations", bookings.schema)

@@ -8,10 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from innledger.functions.dates import day_block
+from innledger.functions.dates import MICROS_PER_SECOND, day_block, epoch_micros
 from innledger.operators.intervals import with_chain_start
-from innledger.operators.narrowing import unseen
-from innledger.operators.skew import join_back
+from innledger.operators.narrowing import narrow_to, unseen
 from innledger.schema import RESERVATION_REQUESTS
 from innledger.sources.journal import Journal, KeyedTable
 from innledger.sources.tables import Source, Tables, open_tables
@@ -19,6 +18,8 @@ from innledger.sources.workspace import materialize
 from innledger.streaming.replay import DELIVERIES, replay
 from innledger.streaming.runner import start_batches
 
+_PLACE = ["customer_id", "block"]
+
 
 def session_table(journal: Journal) -> KeyedTable:
     """The table that :func:`start_booking_sessions` keeps."""
@@ -48,31 +49,31 @@ def start_booking_sessions(
     """Keep :func:`session_table` current, open sessions included.
 
     A late attempt can extend a session or join two into one. So each batch reopens the sessions
-    within reach of its attempts, builds them again and deletes those that did not survive. Spark's
-    ``session_window`` needs a watermark or rewrites every session, and it would give one customer
-    to one task.
+    in the blocks of time that its attempts reach, builds them again and deletes those that did not
+    survive. Spark's ``session_window`` needs a watermark or rewrites every session, and it would
+    give one customer to one task.
     """
     table = session_table(journal)
     pause = F.make_dt_interval(mins=F.lit(pause_minutes))
-    made = F.col("reservation_date")
+    made, start, end = map(F.col, ("reservation_date", "session_start", "session_end"))
 
-    def extent(rows: DataFrame, first: Column, last: Column) -> DataFrame:
-        bounds = F.min(first).alias("since"), F.max(last).alias("until")
-        return rows.groupBy("customer_id").agg(*bounds)
+    def block(time: Column) -> Column:
+        return F.floor(epoch_micros(time) / (2 * max(pause_minutes, 1) * 60 * MICROS_PER_SECOND))
+
+    def per_block(rows: DataFrame, first: Column, last: Column) -> DataFrame:
+        return rows.withColumn("block", F.explode(F.sequence(block(first), block(last))))
 
     def merge(batch: DataFrame) -> Tables:
         known = journal.read("attempts", batch.schema)
         attempts = materialize(unseen(batch, known, "seq"))
-        reach = extent(attempts, made - pause, made + pause)
-        reopened = materialize(
-            join_back(table.read(), reach, ["customer_id"])
-            .where(F.col("session_end") >= F.col("since"))
-            .where(F.col("session_start") <= F.col("until"))
-        )
-        covered = extent(reopened, F.col("session_start"), F.col("session_end"))
+        reach = per_block(attempts, made - pause, made + pause)
+        candidates = per_block(table.read(attempts.select("customer_id")), start, end)
+        reopened = materialize(candidates.join(reach, _PLACE, "left_semi").drop("block").distinct())
         earlier = (
-            join_back(known, covered, ["customer_id"])
-            .where(made.between(F.col("since"), F.col("until")))
+            narrow_to(known, reopened, "customer_id")
+            .withColumn("block", block(made))
+            .join(per_block(reopened, start, end), _PLACE)
+            .where(made.between(start, end))
             .select(attempts.columns)
         )
         sessions = materialize(sessions_of(materialize(attempts.unionByName(earlier)), pause))

@@ -78,7 +78,7 @@ class _Dice(random.Random):
 
 
 def odd_hotel(seed):
-    """The twelve input tables as lists of dicts."""
+    """The fifteen input tables as lists of dicts."""
     dice = _Dice(seed)
     ids = {
         "customer_id": dice.ids(60),
@@ -148,6 +148,25 @@ def odd_hotel(seed):
             row |= {key: dice.choice(candidates), f"new_{key}": dice.choice(candidates)}
         return {**dice.blank(row), "seq": seq}
 
+    def log_line(log_id):
+        booked = reservations.get(dice.refer(ids["reservation_id"]), {"reservation_id": 999_999})
+        n, room = booked["reservation_id"], dice.choice([booked.get("room_id", 1)] * 4 + [77])
+        n = dice.choice([n] * 12 + [f"{n:030}", f"+{n}", 2**63, -(2**63), "١"])
+        line = f"Room Reserved - Reservation ID: {n}, Room ID: {room}"
+        line = dice.choice([line] * 16 + [line + "\n", line.upper(), line + "9" * 20, ""])
+        msg = dice.choice(["Room Reserved"] * 9 + ["room reserved"])
+        return dict(log_id=log_id, log_details=line, msg=msg, log_timestamp=dice.booking_time())
+
+    def edit():
+        target = refer("reservation_id")
+        fresh = booking(2, SPELLINGS[:2] * 4 + AWKWARD_TEXTS)
+        form = dice.choice([fresh, reservations.get(target["reservation_id"], fresh)])
+        share = dice.choice([0, 0.1, 0.3, 1])
+        return target | {name: form[name] for name in fresh if dice.random() < share}
+
+    def stored_review(review_id):
+        return dict(refer("customer_id", "reservation_id"), review_id=review_id, rating=3, comments="")
+
     def price_list(key, label):
         return [{key: n, label: f"No. {n}", "price": dice.money()} for n in [*ids[key], 77]]
 
@@ -172,4 +191,7 @@ def odd_hotel(seed):
         "payment_requests": dice.feed([payment_request() for _ in range(250)]),
         "customer_requests": dice.feed([customer_request() for _ in range(150)]),
         "key_changes": dice.deliver(map(key_change, dice.ids(200))),
+        "stored_reviews": list(map(stored_review, dice.ids(20))),
+        "stored_log": list(map(log_line, dice.ids(250))),
+        "reservation_edits": dice.feed([edit() for _ in range(300)]),
     }

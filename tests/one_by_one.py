@@ -194,6 +194,73 @@ def rebuild_and_report(hotel):
     yield "log", len(kept), 0, None
 
 
+def continue_database(hotel):
+    booked = _book(hotel, in_order(hotel["reservation_requests"]))
+    new = [{"reservation_id": new_id, **row} for row, _, new_id in booked if new_id is not None]
+    reservations = hotel["reservations"] + new
+    desk = Desk(hotel | {"reservations": reservations}, [])
+    payments, taken = list(hotel["payments"]), set(desk.by_id["payments"])
+    for row in in_order(hotel["payment_requests"]):
+        booking = desk.by_id["reservations"].get(row["reservation_id"], {})
+        due = desk.price(booking)
+        if due is None or abs(due) >= 10**10 or row["payment_id"] in taken:
+            continue
+        if desk.knows_payer(row) and row["payment_date"] in (None, booking["reservation_date"]):
+            payments.append(row | {"amount": due})
+            taken |= {row["payment_id"]} - {None}
+    reviews = hotel["stored_reviews"] + [
+        row | {"review_id": None}
+        for row in in_order(hotel["reviews"], "review_id")
+        if None not in row.values()
+        and len(row["comments"].encode()) <= 65_535
+        and desk.knows(row, {"customers": "customer_id", "reservations": "reservation_id"})
+    ]
+    for name, rows, key, measure in [
+        ("reservations", reservations, "reservation_id", "number_of_stay"),
+        ("payments", payments, "payment_id", "amount"),
+        ("reviews", reviews, "review_id", "rating"),
+        ("log", hotel["stored_log"] + new, "log_id", None),
+    ]:
+        ids = [row[key] for row in rows if row.get(key) is not None]
+        last_id = max(ids, default=0) + len(rows) - len(ids) if rows else None
+        yield name, len(rows), last_id, sum(row.get(measure, 0) for row in rows)
+    stays = sum(row["customer_id"] == 1 and desk.price(row) is not None for row in reservations)
+    paid = [p["amount"] for p in payments if p["customer_id"] == 1 and 1 in desk.by_id["customers"]]
+    yield "Invoice_Head_Total", len(paid) * stays, None, sum(paid) * stays
+
+
+def _edit(hotel):
+    """Each accepted edit that changes something, with its reservation before and after."""
+    desk = Desk(hotel, [])
+    current = desk.by_id["reservations"]
+    for edit in in_order(hotel["reservation_edits"]):
+        supplied = {table: key for table, key in BOOKING_PARENTS.items() if edit[key] is not None}
+        old = current.get(edit["reservation_id"])
+        if old and desk.knows(edit, supplied) and len(edit["reservation_location"] or "") <= 50:
+            new = {name: value if edit[name] is None else edit[name] for name, value in old.items()}
+            current[edit["reservation_id"]] = new
+            if new != old:
+                yield edit, old, new
+
+
+def reservation_change_log(hotel):
+    ids = count(max((line["log_id"] for line in hotel["stored_log"]), default=0) + 1)
+    for edit, old, new in _edit(hotel):
+        for name in (name for name in old if old[name] != new[name]):
+            change = name, str(old[name]), str(new[name])
+            yield next(ids), edit["seq"], edit["reservation_id"], *change, edit["received_at"]
+
+
+def stream_reservation_history(hotel):
+    versions = {row["reservation_id"]: [(None, None, row)] for row in hotel["reservations"]}
+    for edit, _, new in _edit(hotel):
+        versions[edit["reservation_id"]].append((edit["seq"], edit["received_at"], new))
+    for key, chain in versions.items():
+        ends = [start for _, start, _ in chain[1:]] + [None]
+        for number, ((seq, start, row), end) in enumerate(zip(chain, ends)):
+            yield key, number, seq, start, end, *list(row.values())[1:]
+
+
 def replay_moves(keys, changes):
     """``(original, final, count, last seq)`` of each key that ``(seq, old, new)`` changes move."""
     holders, moved = {key: key for key in keys}, {}

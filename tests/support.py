@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from innledger.schema import LOG, TABLES
+from innledger.schema import LOG, PRICE_LIST_REQUESTS, TABLES
 
-INPUT_TABLES = [table for table in TABLES.values() if table is not LOG]
+INPUT_TABLES = [t for t in TABLES.values() if t not in (LOG, *PRICE_LIST_REQUESTS.values())]
 
 # In a plan: joins without a key, Python called row by row, and windows over a whole table.
 UNSCALABLE = re.compile(

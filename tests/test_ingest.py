@@ -7,14 +7,28 @@ import pytest
 from pyspark.sql import functions as F
 
 from innledger.plans.ingest import all_feeds
-from innledger.plans.ingest.audit_log import log_reservations
-from innledger.plans.ingest.customers import insert_customers, upsert_customers
-from innledger.plans.ingest.ledger import Ledger
-from innledger.plans.ingest.payments import ingest_payments_atomic, insert_payments
-from innledger.plans.ingest.reservations import ingest_reservations, ingest_reservations_atomic
+from innledger.plans.ingest.audit_log import reservation_audit_log
+from innledger.plans.ingest.customers import ingest_customers, insert_customers, upsert_customers
+from innledger.plans.ingest.ledger import DatabaseLedger, Ledger
+from innledger.plans.ingest.monthly import ingest_reservations_by_month
+from innledger.plans.ingest.payments import ingest_payments, ingest_payments_atomic, insert_payments
+from innledger.plans.ingest.price_lists import ingest_price_lists
+from innledger.plans.ingest.reservations import (
+    ingest_reservations,
+    ingest_reservations_atomic,
+    insert_reservations,
+)
+from innledger.plans.ingest.reviews import append_reviews, ingest_reviews, insert_reviews, without_ids
 from innledger.plans.ingest.verdicts import InsertRefused
 from innledger.plans.reports.guests import top_customers
-from innledger.schema import CUSTOMERS, PAYMENTS, RESERVATIONS
+from innledger.plans.reports.invoices import INVOICE_VIEW, create_invoice_view
+from innledger.plans.reports.ratings import rating_by_location
+from innledger.plans.upkeep.customer_totals import refresh_customer_totals
+from innledger.plans.upkeep.database import load_database
+from innledger.plans.upkeep.edits import reservation_change_log
+from innledger.schema import CUSTOMERS, PAYMENTS, RESERVATIONS, REVIEWS
+from innledger.sources.catalog import Database
+from innledger.sources.journal import Journal, published
 from innledger.sources.tables import open_tables
 from tests.support import ONE_ROOM, assert_same_rows, frame, read_table, rows_of, write_hotel
 
@@ -142,8 +156,8 @@ def test_only_accepted_statements_leave_rows(spark, odd, tmp_path, job, table, f
 
 def test_a_log_batch_continues_the_numbering_and_has_one_current_time(spark, odd, tmp_path):
     stored = len(read_table(odd, "reservations"))
-    log_reservations(spark, odd, str(tmp_path), batch="first", now=NOW)
-    second = log_reservations(spark, odd, str(tmp_path), batch="second")
+    reservation_audit_log(spark, odd, str(tmp_path), batch="first", now=NOW)
+    second = reservation_audit_log(spark, odd, str(tmp_path), batch="second")
     assert_same_rows(second.select("log_id"), zip(range(stored + 1, 2 * stored + 1)))
     [(age,)] = rows_of(second.select(F.localtimestamp() - F.col("log_timestamp")).distinct())
     assert timedelta(0) <= age < timedelta(minutes=10)
@@ -151,7 +165,80 @@ def test_a_log_batch_continues_the_numbering_and_has_one_current_time(spark, odd
 
 def test_merging_the_same_customers_again_changes_nothing(spark, odd, tmp_path):
     merged = upsert_customers(spark, odd, str(tmp_path))
-    unusable = read_table(tmp_path, "customers_quarantine")
-    assert {row["status"] for row in unusable} == {"domain", "not_null"}
-    again = upsert_customers(spark, {**open_tables(spark, odd), **open_tables(spark, tmp_path)})
+    unusable = published(spark, str(tmp_path))["customers_quarantine"]
+    assert set(rows_of(unusable.select("status"))) == {("domain",), ("not_null",)}
+    again = upsert_customers(spark, odd, str(tmp_path))
     assert_same_rows(again, merged.withColumn("outcome", F.lit("unchanged")))
+
+
+def run_on_part_then_all(spark, folder, output, job, feed, part):
+    """The job's result on the grown feed, after checking that a third run writes nothing."""
+    db = open_tables(spark, folder)
+    job(spark, {**db, feed: db[feed].where(part)}, output)
+    grown, commits = rows_of(job(spark, folder, output)), Journal(spark, output).commits()
+    assert_same_rows(job(spark, folder, output), grown)
+    assert len(commits) > 1 and Journal(spark, output).commits() == commits
+    return grown
+
+
+@pytest.mark.parametrize(
+    ("job", "feed", "part"),
+    [
+        (ingest_reservations, "reservation_requests", "seq < 700"),
+        (ingest_reviews, "reviews", "review_id % 2 = 0"),
+        (append_reviews, "reviews", "review_id < 100"),
+        (reservation_change_log, "reservation_edits", "seq < 400"),
+        (ingest_reservations_by_month, "reservation_requests", "month(received_at) = 3 AND seq < 700"),
+        (refresh_customer_totals, "payments", "payment_id % 2 = 0"),
+    ],
+)
+def test_a_run_on_a_grown_source_ends_as_one_run_does(spark, odd, tmp_path, job, feed, part):
+    grown = run_on_part_then_all(spark, odd, str(tmp_path), job, feed, part)
+    assert_same_rows(job(spark, odd), grown)
+
+
+@pytest.mark.parametrize(
+    ("job", "feed"), [(ingest_payments, "payment_requests"), (ingest_customers, "customer_requests")]
+)
+def test_every_request_of_a_grown_feed_gets_one_verdict(spark, odd, tmp_path, job, feed):
+    grown = run_on_part_then_all(spark, odd, str(tmp_path), job, feed, "seq % 2 = 0")
+    assert sorted(row[0] for row in grown) == sorted({row["seq"] for row in read_table(odd, feed)})
+
+
+def test_inserts_reach_a_restored_database_and_its_view_despite_a_crash(spark, inn):
+    feeds, review = open_tables(spark, inn), [(70, 9, 40, 2, "")]
+    load_database(spark, {**feeds, "reviews": frame(spark, review, REVIEWS.struct.toDDL())}, name="inn")
+    database = Database(spark, "inn")
+    create_invoice_view(database)
+    assert rows_of(Ledger(spark, database)["reviews"]) == review
+
+    ledger = DatabaseLedger(database)
+    ledger.insert(CUSTOMERS, insert_customers, "guest", feeds["customer_requests"])
+
+    def lose_the_log(table, rows):
+        if table == "log":
+            raise OSError("lost between two tables")
+        Database.insert_rows(database, table, rows)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(database, "insert_rows", lose_the_log)
+        ledger.insert(RESERVATIONS, insert_reservations, "stay", feeds["reservation_requests"])
+    ledger = DatabaseLedger(Database(spark, "inn"))
+    ledger.insert(PAYMENTS, insert_payments, "payment", feeds["payment_requests"])
+    ledger.insert(REVIEWS, insert_reviews, "review", without_ids(feeds["reviews"]))
+
+    assert database["reservations"].count() == 2 and database["log"].count() == 1
+    assert rows_of(spark.table(f"inn.{INVOICE_VIEW}").select("TotalAmount")) == [(300,)]
+    assert_same_rows(database["reviews"].select("review_id"), [(70,), (71,)])
+    assert rows_of(rating_by_location(spark, database)) == [("Harbour", Decimal("3.5"))]
+
+
+def test_a_repeated_price_list_key_is_refused(spark, inn, tmp_path):
+    offers = [(1, 1, "Tea", 1), (2, 2, None, 2), (3, 2, "Spa", 3), (4, 2, "Gym", 4), (5, 128, "Bar", 5)]
+    requests = frame(spark, offers * 2, "seq int, service_id int, service_name string, price int")
+    source = {**open_tables(spark, inn), "services_requests": requests}
+    statuses = ["primary_key", "not_null", "accepted", "primary_key", "domain"]
+    verdicts = ingest_price_lists(spark, source, str(tmp_path))
+    assert_same_rows(verdicts.select("seq", "status"), enumerate(statuses, start=1))
+    services = Ledger(spark, inn, str(tmp_path))["services"]
+    assert_same_rows(services, [(1, "Tea", Decimal("15.50")), (2, "Spa", 3)])

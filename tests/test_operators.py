@@ -8,20 +8,27 @@ import pytest
 from pyspark.sql import functions as F
 
 from innledger.functions.stays import as_spans
+from innledger.operators import admission
 from innledger.operators.admission import (
     losing_requests,
     statements_losing_a_key,
     winning_statements,
 )
 from innledger.operators.components import connected_components
-from innledger.operators.conflicts import blocked_requests, conflicting_pairs, count_conflicts
+from innledger.operators.conflicts import (
+    blocked_requests,
+    blocking_pairs,
+    conflicting_pairs,
+    count_conflicts,
+)
 from innledger.operators.covering import count_covering
+from innledger.operators.edits import apply_edits, chain_versions
 from innledger.operators.intervals import gaps, with_chain_start
 from innledger.operators.key_replay import replay_changes
 from innledger.operators.numbering import fill_keys, number_rows, number_within
 from innledger.operators.scans import running_before
 from innledger.operators.skew import TASK_ROWS, join_back, repeat_rows
-from innledger.operators.vacancies import place_stays
+from innledger.operators.vacancies import POOL_ROOMS, place_stays
 from tests.one_by_one import conflict, replay_moves
 from tests.support import assert_same_rows, frame, plan_of, rows_of
 
@@ -179,6 +186,8 @@ def test_conflicts_are_counted_alike_in_quiet_and_crowded_rooms(spark, task_rows
     found = {request[0]: stays for request in requests if (stays := clashes(request, held))}
     assert_same_rows(counted, [(n, len(stays), min(stays)[0]) for n, stays in found.items()])
     assert_same_rows(blocked_requests(*sides, by="id", crowd=task_rows), zip(found))
+    pairs = blocking_pairs(*sides, crowd=task_rows).select("new.id", "held.id")
+    assert_same_rows(pairs, [(n, stay[0]) for n, stays in found.items() for stay in stays])
 
 
 @pytest.mark.parametrize("crowd", [TASK_ROWS, 100])
@@ -234,8 +243,46 @@ def test_a_chain_of_statements_over_shared_keys_alternates(spark):
     assert_same_rows(losers, zip(range(1, 60, 2)))
 
 
-@pytest.mark.parametrize("task_rows", [TASK_ROWS, 60])
-def test_placement_is_valid_and_leaves_no_stay_that_would_fit(spark, task_rows):
+def test_independent_chains_of_statements_settle_in_queues_of_their_own(spark, monkeypatch):
+    queues, sweep = [], admission._sweep
+
+    def count_queues(claims):
+        queues.append(claims.select("queue").distinct().count())
+        return sweep(claims)
+
+    monkeypatch.setattr(admission, "_sweep", count_queues)
+    turns = [100 * chain + link for chain in range(20) for link in range(12)]
+    claims = [(turn, turn + step, day(1), day(2)) for turn in turns for step in (0, 1)]
+    assert_same_rows(winning_statements(frame(spark, claims, STAYS), "id"), winning_turns(claims))
+    assert queues == [20 * 13, 20]
+
+
+@pytest.mark.parametrize("task_rows", [TASK_ROWS, 7])
+def test_edits_and_versions_are_the_same_with_and_without_blocks(spark, task_rows):
+    dice = random.Random(16)
+
+    def value(share):
+        return dice.randrange(99) if dice.random() < share else None
+
+    edits = [(seq, dice.choice([1] * 20 + [2]), value(0.5), value(0.05)) for seq in range(90)]
+    current, expected = {1: (-1, -1), 2: (-2, -2)}, []
+    rows = frame(spark, [(key, *row) for key, row in current.items()], "key int, a int, b int")
+    for seq, key, *sets in edits:
+        old = current[key]
+        current[key] = tuple(kept if new is None else new for kept, new in zip(old, sets))
+        expected.append((seq, *old, *current[key]))
+    table = frame(spark, edits, "seq int, key int, a int, b int")
+    applied = apply_edits(rows, table, "key", ["a", "b"], task_rows)
+    assert_same_rows(applied.select("seq", "old.*", "new.*"), expected)
+
+    chained = chain_versions(table.withColumn("valid_from", F.col("seq")), "key", task_rows)
+    chains = [[seq for seq, edited, *_ in edits if edited == key] for key in current]
+    links = [(n, *pair) for seqs in chains for n, pair in enumerate(zip(seqs, [*seqs[1:], None]), 1)]
+    assert_same_rows(chained.select("place", "seq", "valid_to"), links)
+
+
+@pytest.mark.parametrize("pool_rooms", [POOL_ROOMS, 1])
+def test_placement_is_valid_complete_and_the_same_for_any_task_size(spark, pool_rooms):
     rooms = {1: "a", 2: "a", 3: "a", 4: "b", 5: "b", 6: "a"}
     held = random_stays(9, 60, days=100, nights=(1, 2, 4))
     stays = {s[0]: (rooms[s[1]], *s[2:]) for s in random_stays(10, 150, 100, (1, 2, 3, 9))}
@@ -243,7 +290,8 @@ def test_placement_is_valid_and_leaves_no_stay_that_would_fit(spark, task_rows):
     wanted = as_spans(frame(spark, [(n, *stay) for n, stay in stays.items()], columns))
     room_list = frame(spark, rooms.items(), "room_id bigint, room_type string")
     taken = as_spans(frame(spark, held, STAYS))
-    moves = rows_of(place_stays(wanted, "id", room_list, taken, task_rows))
+    moves = rows_of(place_stays(wanted, "id", room_list, taken, TASK_ROWS, pool_rooms))
+    assert_same_rows(place_stays(wanted, "id", room_list, taken, 10, pool_rooms), moves)
 
     assert 0 < len(moves) == len(dict(moves)) < len(stays)
     for n, room in moves:

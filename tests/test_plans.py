@@ -3,15 +3,24 @@
 import re
 
 import pytest
-
-from innledger.operators.narrowing import narrow_to
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
+
+from innledger.operators.conflicts import blocking_pairs
+from innledger.operators.foreign_keys import cascade
+from innledger.operators.narrowing import narrow_to, stays_near
+from innledger.plans.desk.listings import booking_details
+from innledger.plans.quality.checks import check_foreign_keys
 from innledger.plans.reports.guests import customers_in_period, top_customers
 from innledger.plans.reports.invoices import invoice
 from innledger.plans.reports.ratings import rating_by_location
 from innledger.plans.reports.revenue import revenue_by_origin, sales_summary
 from innledger.plans.upkeep.database import load_database
+from innledger.plans.upkeep.key_changes import delete_restrict, update_cascade
+from innledger.schema import CUSTOMERS
 from innledger.sources.catalog import Database
 from innledger.sources.tables import open_tables
+from innledger.sources.workspace import materialize
 from tests.support import UNSCALABLE, assert_same_rows, plan_of
 
 
@@ -61,10 +70,74 @@ def test_bucketed_tables_are_joined_without_a_shuffle(spark, small, settings):
     assert_same_rows(report, revenue_by_origin(spark, small))
 
 
-def test_a_large_table_is_narrowed_only_by_a_batch_that_fits_a_broadcast(spark, small, settings):
+def test_a_large_table_is_narrowed_by_a_broadcast_or_else_by_a_range(spark, small, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "1k"})
     stored = open_tables(spark, small)["reservations"]
     narrowed = narrow_to(stored, spark.range(10).toDF("reservation_id"), "reservation_id")
     assert "Exchange hashpartitioning" not in plan_of(narrowed)
     assert_same_rows(narrowed, stored.where("reservation_id < 10"))
-    assert narrow_to(stored, spark.range(999).toDF("reservation_id"), "reservation_id") is stored
+    by_range = narrow_to(stored, spark.range(999).toDF("reservation_id"), "reservation_id")
+    assert "Join" not in plan_of(by_range) and "GreaterThanOrEqual(reserv" in plan_of(by_range)
+    assert_same_rows(by_range, stored.where("reservation_id < 999"))
+
+
+@pytest.mark.parametrize("which", ["seq % 40 = 3", "checkin_date > checkout_date", "false"])
+def test_the_stays_near_a_batch_are_fewer_but_hold_all_its_conflicts(spark, odd, settings, which):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "4k"})
+    db = open_tables(spark, odd)
+    requests = db["reservation_requests"].where("year(checkin_date) = 2026").where(which).distinct()
+    near = stays_near(db["reservations"], requests)
+    assert near.count() < db["reservations"].count()
+    pairs = (blocking_pairs(requests, held) for held in (near, db["reservations"]))
+    assert_same_rows(*(found.select("new.seq", "held.reservation_id") for found in pairs))
+
+
+def test_the_invoices_tasks_grow_with_payments_times_reservations(spark, small):
+    db = open_tables(spark, small)
+    paid, booked = (db[t].where("customer_id = 7").count() for t in ("payments", "reservations"))
+    tiled = invoice(spark, small, customer_id=7, tile_rows=25)
+    assert tiled.rdd.getNumPartitions() >= paid * booked / 25**2 > 16
+    assert_same_rows(tiled, invoice(spark, small, customer_id=7))
+
+
+@pytest.mark.parametrize("job", [delete_restrict, update_cascade])
+def test_only_requested_keys_reach_the_decisions_on_key_changes(spark, small, monkeypatch, job):
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    job(spark, small)
+    decision = plans[1]
+    stored_scans = len(re.findall(r"FileScan(?!.*(change_kind|parent_table))", decision))
+    assert 6 <= stored_scans == len(re.findall("BroadcastHashJoin.*LeftSemi", decision))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        booking_details,
+        check_foreign_keys,
+        lambda spark, db: cascade(db, {CUSTOMERS: spark.range(9).select("id", "id")})["reservations"],
+    ],
+)
+def test_a_hot_customer_is_split_without_the_tuned_session(spark, small, settings, job):
+    db = dict(open_tables(spark, small))
+    copies = db["reservations"].withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(30))))
+    hot = F.when(F.col("copy") > 0, 7).otherwise(F.col("customer_id"))
+    copies = copies.withColumns({"customer_id": hot, "reservation_id": F.xxhash64("reservation_id", "copy")})
+    db["reservations"] = materialize(copies.drop("copy").repartition(8))
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+    result = job(spark, db)
+    result.collect()
+    assert re.search(r"skew=true\) \[customer_id", plan_of(result))

@@ -1,6 +1,7 @@
 """Every job with an exact result, against its plain SQL or a loop over single rows."""
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -10,7 +11,10 @@ from innledger.plain_sql import plain_sql
 from tests import one_by_one
 from tests.support import UNSCALABLE, assert_same_rows, plan_of, read_hotel, rows_of, run_sql
 
-JOBS = all_jobs()
+JOBS = {
+    name: partial(job, now="2026-01-05 13:00:00") if "$now" in (plain_sql(job) or "") else job
+    for name, job in all_jobs().items()
+}
 ORDER_DEPENDENT = [name for name in JOBS if hasattr(one_by_one, name)]
 SORTED = {
     "top_customers",

@@ -68,6 +68,17 @@ def test_a_batch_appears_whole_and_once(spark, tmp_path):
     assert journal.read("left", rows.schema, "first").count() == 3
 
 
+def test_a_read_after_many_batches_opens_few_folders(spark, tmp_path):
+    journal, schema = Journal(spark, str(tmp_path), merge_every=3), spark.range(0).schema
+    for number in range(29):
+        assert journal.read("ids", schema).count() == number
+        journal.commit(f"b{number}", {"ids": spark.range(number, number + 1, 1, 1)})
+    reopened = Journal(spark, str(tmp_path))
+    assert_same_rows(reopened.read("ids", schema), spark.range(29))
+    assert len({Path(file).parent for file in reopened.read("ids", schema).inputFiles()}) == 3
+    assert rows_of(reopened.read("ids", schema, "b4")) == [(4,)]
+
+
 def test_a_keyed_table_keeps_upserts_and_deletes_through_compaction(spark):
     journal, columns = Journal(spark), "key int, value string"
     table = KeyedTable(journal, "things", columns, ["key"], compact_every=2)

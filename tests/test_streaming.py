@@ -10,15 +10,21 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from innledger.jobs import all_jobs
 from innledger.plain_sql import plain_sql
 from innledger.plans.ingest.ledger import Ledger
-from innledger.plans.ingest.reservations import insert_reservations
-from innledger.schema import PAYMENTS, RESERVATION_REQUESTS, RESERVATIONS
+from innledger.schema import PAYMENTS, RESERVATION_EDITS, RESERVATION_REQUESTS, RESERVATIONS
+from innledger.sources import files
 from innledger.sources.journal import Journal
 from innledger.sources.tables import open_tables
+from innledger.sources.workspace import run_together
 from innledger.streaming.dashboards import leaderboard_table, start_top_customers
+from innledger.streaming.history import (
+    reservation_history,
+    reservations_as_of,
+    start_reservation_history,
+)
 from innledger.streaming.ingest import start_ingest
-from innledger.streaming.matching import stream_payment_matching
 from innledger.streaming.runner import read_deliveries
 from innledger.streaming.sessions import session_table, start_booking_sessions
 from tests import one_by_one
@@ -46,7 +52,7 @@ class Feed:
 def test_a_batch_replayed_after_a_crash_does_not_conflict_with_itself(spark, odd, tmp_path):
     hotel, ledger = read_hotel(odd), Ledger(spark, odd)
     requests = one_by_one.in_order(hotel["reservation_requests"])
-    start = partial(start_ingest, ledger=ledger, table=RESERVATIONS, path=insert_reservations)
+    start = partial(start_ingest, ledger=ledger, table=RESERVATIONS)
     feed = Feed(spark, tmp_path, RESERVATION_REQUESTS, start)
 
     def commit_then_crash(batch, tables):
@@ -66,10 +72,41 @@ def test_a_batch_replayed_after_a_crash_does_not_conflict_with_itself(spark, odd
     assert_same_rows(ledger["log"].select("log_id"), zip(range(1, stored + 1)))
 
 
-@pytest.mark.parametrize("deliveries", [1, 5])
-def test_the_number_of_deliveries_changes_nothing(spark, odd, deliveries):
-    _, expected = run_sql(odd, plain_sql(stream_payment_matching))
-    assert_same_rows(stream_payment_matching(spark, odd, deliveries), expected)
+@pytest.mark.parametrize("name", [name for name in all_jobs() if name.startswith("stream_")])
+def test_the_number_of_deliveries_changes_nothing(spark, odd, name):
+    job = all_jobs()[name]
+    if statement := plain_sql(job):
+        _, expected = run_sql(odd, statement)
+    else:
+        expected = list(getattr(one_by_one, name)(read_hotel(odd)))
+    counts = [1, 7 if name == "stream_payments" else 5]
+    for result in run_together(spark, [partial(job, spark, odd, count) for count in counts]):
+        assert_same_rows(result, expected)
+
+
+def test_each_batch_lists_the_journal_once(spark, odd, tmp_path, monkeypatch):
+    ledger, listed, children = Ledger(spark, odd), [], files.children
+    monkeypatch.setattr(files, "children", lambda *where: listed.append(where) or children(*where))
+    start = partial(start_ingest, ledger=ledger, table=RESERVATIONS)
+    feed = Feed(spark, tmp_path, RESERVATION_REQUESTS, start)
+    for request in read_hotel(odd)["reservation_requests"][:3]:
+        feed.deliver([request])
+    assert len(listed) == 3
+
+
+def test_late_attempts_reopen_only_their_neighbours(spark, tmp_path):
+    journal, first_day = Journal(spark), datetime(2026, 1, 1)
+    start = partial(start_booking_sessions, journal=journal)
+    feed = Feed(spark, tmp_path, RESERVATION_REQUESTS, start)
+
+    def attempts(minutes):
+        times = {n: first_day + timedelta(minutes=n) for n in minutes}
+        return [dict(seq=n, customer_id=7, reservation_date=made) for n, made in times.items()]
+
+    feed.deliver(attempts(range(0, 100_000, 1000)))
+    feed.deliver(attempts([10, 99_010]))
+    rewritten = spark.read.parquet(f"{journal.commits()[-1]}/booking_sessions_changes.parquet")
+    assert rewritten.count() == 2 and session_table(journal).read().count() == 100
 
 
 def test_a_late_attempt_joins_two_sessions(spark, tmp_path):
@@ -101,3 +138,21 @@ def test_a_refund_returns_the_lead_to_an_earlier_payer(spark, odd, tmp_path):
 
     assert leader_after((0, 50), (1, 80), (999_999, 500)) == [(date(2026, 1, 1), 1, 80)]
     assert leader_after((1, -40)) == [(date(2026, 1, 1), 0, 50)]
+
+
+def test_a_late_edit_voids_the_version_that_it_anticipates(spark, odd, tmp_path):
+    db, journal = open_tables(spark, odd), Journal(spark)
+    start = partial(start_reservation_history, db=db, journal=journal)
+    feed = Feed(spark, tmp_path, RESERVATION_EDITS, start)
+
+    def edit(day, **values):
+        return dict(seq=day, received_at=datetime(2026, 1, day), reservation_id=1, **values)
+
+    feed.deliver([edit(5, number_of_stay=44), edit(6, reservation_location="Annex")])
+    feed.deliver([edit(2, number_of_stay=44, reservation_location="Annex")])
+    history = reservation_history(db, journal).where("reservation_id = 1")
+    expected = [(0, None, datetime(2026, 1, 2)), (1, 2, None)]
+    assert_same_rows(history.select("version", "seq", "valid_to"), expected)
+    before, after = (reservations_as_of(history, day) for day in ("2026-01-01", "2026-01-02"))
+    assert_same_rows(before, db["reservations"].where("reservation_id = 1"))
+    assert after.first().number_of_stay == 44

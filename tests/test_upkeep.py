@@ -4,14 +4,26 @@ from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import AnalysisException
 
+from innledger.plans.ingest.ledger import Ledger
 from innledger.plans.reports.invoices import invoice, invoice_by_reservation
+from innledger.plans.reports.standard import standard_reports
 from innledger.plans.rooms.availability import relocate_double_bookings
 from innledger.plans.upkeep.customer_totals import CustomerTotals
-from innledger.plans.upkeep.database import export_payments, rebuild_and_report
+from innledger.plans.upkeep.database import (
+    append_table,
+    attach_database,
+    export_payments,
+    load_database,
+    rebuild_and_report,
+)
 from innledger.plans.upkeep.duplicates import merge_duplicate_customers
+from innledger.plans.upkeep.edits import EDITED_RESERVATIONS, reservation_change_log
 from innledger.plans.upkeep.key_changes import delete_restrict, replay_key_changes, update_cascade
 from innledger.schema import CHILDREN, PARENTS, TABLES, parents_of
+from innledger.sources import files
+from innledger.sources.journal import published
 from innledger.sources.tables import open_tables
 from tests.one_by_one import Desk, in_order
 from tests.support import ONE_ROOM, assert_same_rows, read_hotel, read_table, rows_of, write_hotel
@@ -23,10 +35,10 @@ def stored(odd):
     return Desk(read_hotel(odd), []).by_id
 
 
-def assert_written(folder, tables, expected):
-    for table in tables:
-        written = [tuple(row.values()) for row in read_table(folder, table.name)]
-        assert_same_rows(written, [tuple(row.values()) for row in expected[table.name].values()])
+def assert_written(spark, folder, tables, expected):
+    written = published(spark, str(folder))
+    for name in (table.name for table in tables):
+        assert_same_rows(written[name], [tuple(row.values()) for row in expected[name].values()])
 
 
 def test_deletes_remove_only_unused_rows(spark, odd, stored, tmp_path):
@@ -41,8 +53,8 @@ def test_deletes_remove_only_unused_rows(spark, odd, stored, tmp_path):
     assert deleted and not deleted & used
     for table, key in deleted:
         del stored[table][key]
-    assert_written(tmp_path, PARENTS, stored)
-    blocked = [tuple(row.values()) for row in read_table(tmp_path, "blocked_deletes")]
+    assert_written(spark, tmp_path, PARENTS, stored)
+    blocked = published(spark, str(tmp_path))["blocked_deletes"]
     assert_same_rows(blocked, [row for row in outcomes if row[2] == "blocked"])
 
 
@@ -52,8 +64,8 @@ def test_the_rewritten_tables_differ_in_exactly_the_reported_cells(spark, odd, s
     for table, key, column, old, new in cells:
         assert stored[table][key][column] == old
         stored[table][key][column] = new
-    assert_written(tmp_path, {*PARENTS, *CHILDREN}, stored)
-    refusals = {row["refusal"] for row in read_table(tmp_path, "refused_rekeys")}
+    assert_written(spark, tmp_path, {*PARENTS, *CHILDREN}, stored)
+    refusals = {row.refusal for row in published(spark, str(tmp_path))["refused_rekeys"].collect()}
     assert refusals == {"old_key_missing", "new_key_taken", "superseded"}
 
 
@@ -66,7 +78,7 @@ def test_child_rows_follow_their_customer(spark, odd, stored, tmp_path, job):
     tables = [TABLES["customers"], *CHILDREN]
     for row in (row for table in tables for row in stored[table.name].values()):
         row["customer_id"] = new_ids.get(row["customer_id"], row["customer_id"])
-    assert_written(tmp_path, tables, stored)
+    assert_written(spark, tmp_path, tables, stored)
 
 
 def test_relocation_removes_every_double_booking_that_it_can(spark, hotel):
@@ -94,9 +106,58 @@ def test_relocation_removes_every_double_booking_that_it_can(spark, hotel):
 
 
 def test_a_new_dump_replaces_the_one_before(spark, odd, small, tmp_path):
+    (tmp_path / "notes.txt").write_text("not a dump")
     export_payments(spark, small, str(tmp_path))
     dump = export_payments(spark, odd, str(tmp_path))
     assert_same_rows(dump, open_tables(spark, odd)["payments"])
+    assert len(list(tmp_path.glob("*/payments.parquet"))) == 1 and (tmp_path / "notes.txt").exists()
+
+
+def test_a_dump_that_this_application_did_not_make_is_superseded_but_kept(spark, odd, tmp_path):
+    foreign = tmp_path / "0000000007.dump.elsewhere"
+    write_hotel(foreign, {})
+    (foreign / "_COMMITTED").touch()
+    dump = export_payments(spark, odd, str(tmp_path))
+    assert_same_rows(published(spark, str(tmp_path))["payments"], dump)
+    assert foreign.exists()
+
+
+def test_two_loads_leave_one_copy(spark, odd, tmp_path):
+    for _ in range(2):
+        load_database(spark, odd, str(tmp_path / "with space"), name="loaded_twice")
+    assert len(list((tmp_path / "with space").iterdir())) == 1
+
+
+def test_an_attached_source_cannot_be_written(spark, odd, tmp_path):
+    open_tables(spark, odd)["payments"].write.parquet(str(tmp_path / "payments.parquet"))
+    attach_database(spark, str(tmp_path), name="attached")
+    with pytest.raises(AnalysisException, match="view"):
+        append_table(spark, odd, name="attached")
+    assert len(read_table(tmp_path, "payments")) == len(read_table(odd, "payments"))
+
+
+@pytest.mark.parametrize(
+    "job", [delete_restrict, update_cascade, replay_key_changes, merge_duplicate_customers]
+)
+def test_a_crashed_job_publishes_nothing_and_can_be_run_again(spark, odd, tmp_path, job):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(files, "touch", lambda *_: 1 / 0)
+        job(spark, odd, str(tmp_path))
+    assert list(tmp_path.iterdir()) and not published(spark, str(tmp_path))
+    job(spark, odd, str(tmp_path))
+    assert not published(spark, str(tmp_path))["customers"].isEmpty()
+
+
+def test_the_logged_changes_replay_to_the_edited_reservations(spark, odd, stored, tmp_path):
+    changes = sorted(rows_of(reservation_change_log(spark, odd, str(tmp_path))))
+    for _, _, key, column, old, new, _ in changes:
+        assert str(stored["reservations"][key][column]) == old
+        stored["reservations"][key][column] = new
+    edited = rows_of(published(spark, str(tmp_path))[EDITED_RESERVATIONS])
+    replayed = [row.values() for row in stored["reservations"].values()]
+    assert_same_rows(*([tuple(map(str, row)) for row in rows] for rows in (edited, replayed)))
+    log = Ledger(spark, odd, str(tmp_path), history=True)["log"]
+    assert_same_rows(log.select("log_id"), zip([*stored["stored_log"], *(c[0] for c in changes)]))
 
 
 def test_a_repeated_batch_of_payments_is_not_added_again(spark, odd, tmp_path):
@@ -152,6 +213,8 @@ def test_a_rebuild_publishes_the_reports_worked_out_by_hand(spark, guesthouse, t
     assert report("sales_summary") == [("01/2023 - 10/2025", 4, 3, *averages)]
     assert report("revenue_by_origin") == [("PERU ", 3, 600), ("Chile", 1, 400), ("Fiji", 1, 300)]
     assert report("rating_by_location") == [("Bay", Decimal("4.3333")), ("Hill", Decimal("2.5"))]
+    for name, rerun in standard_reports(spark, folder).items():
+        assert_same_rows(rerun, report(name))
     view = spark.table("guesthouse.Invoice_Head_Total").select("NumberOfStay", "TotalAmount")
     assert_same_rows(view, [(1, 100), (1, 200), (2, 100), (2, 200)])
 
