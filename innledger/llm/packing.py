@@ -16,10 +16,11 @@ from innledger.llm.byte_bpe import shared_tokenizer
 from innledger.sources.workspace import materialize
 
 SEQUENCE_TOKENS = 2048
-OPEN_BINS = 256
+OPEN_BINS = 512
 LANE_PIECES = 1 << 15
 
 _LANE_SHIFT = 32
+_WAVE_PIECES_PER_BIN = 2
 
 
 def cut_pieces(
@@ -104,9 +105,11 @@ def pack_pieces(
 ) -> DataFrame:
     """Add ``sequence_id`` and the gapless ``offset`` there to the result of :func:`cut_pieces`.
 
-    A seeded hash deals the pieces into lanes of about ``lane_pieces`` and orders each lane, so
-    the work is even and the result is the same for any partitioning or retry. Each lane streams
-    past its own ``open_bins`` bins. Among equally tight bins the one used last wins.
+    A seeded hash deals the pieces into lanes of about ``lane_pieces``, so the work is even and
+    the result is the same for any partitioning or retry. Each lane streams past its own
+    ``open_bins`` bins, and a piece once placed never moves. Among equally tight bins the one used
+    last wins. The pieces come in short waves, each from long to short, which leaves about a tenth
+    of the waste of a random order.
 
     Repeated rows are each given room. Columns of the added names are replaced; others travel
     with their piece through one shuffle. A piece that cannot fit any sequence is an error.
@@ -114,7 +117,9 @@ def pack_pieces(
     if open_bins < 1:
         raise ValueError("open_bins must be at least 1")
     pieces = materialize(pieces)
-    lanes = max(ceil(pieces.count() / lane_pieces), 1)
+    count = max(pieces.count(), 1)
+    lanes = ceil(count / lane_pieces)
+    waves = lanes * ceil(count / lanes / (_WAVE_PIECES_PER_BIN * open_bins))
     draw = F.xxhash64(F.lit(seed), id_col, "piece", "length")
     lane, place = spare_name(pieces, "_lane"), spare_name(pieces, "_place")
 
@@ -134,7 +139,7 @@ def pack_pieces(
     placed = (
         pieces.withColumn(lane, F.pmod(draw, F.lit(lanes)))
         .repartition(lane)
-        .sortWithinPartitions(lane, draw, id_col, "piece")
+        .sortWithinPartitions(lane, F.pmod(draw, F.lit(waves)), F.desc("length"), id_col, "piece")
         .withColumn(place, best_fit.asNondeterministic()(lane, "length"))
     )
     added = {name: F.col(place)[name] for name in ("sequence_id", "offset")}

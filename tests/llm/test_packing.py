@@ -58,7 +58,7 @@ def test_little_room_is_wasted_and_partitioning_changes_nothing(spark, many_part
     rows = [(n, 0, 1 + int(draw.lognormvariate(6.5, 1)) % 2048) for n in range(20_000)]
     pieces = frame(spark, rows, PIECE_COLUMNS)
     placed = pack_pieces(pieces, lane_pieces=10_000)
-    assert count_gapless_sequences(placed, 2048) <= 1.03 * ceil(sum(row[2] for row in rows) / 2048)
+    assert count_gapless_sequences(placed, 2048) <= 1.01 * ceil(sum(row[2] for row in rows) / 2048)
     assert_same_rows(pack_pieces(pieces.repartition(7), lane_pieces=10_000), placed)
 
 

@@ -107,7 +107,7 @@ def test_packed_pieces(spark, folder, texts):
     for n, _, start, length, crc, _, _ in rows:
         assert crc == zlib.crc32(np.array(ids[n][start : start + length], "<u4"))
     assert sum(row[3] for row in rows) == tokens
-    assert len({row[5] for row in rows}) <= 1.03 * tokens / 2048
+    assert len({row[5] for row in rows}) <= 1.01 * tokens / 2048
 
 
 def test_secret_findings(spark, folder, texts):
