@@ -161,7 +161,8 @@ def blocking_pairs(requests: DataFrame, held: DataFrame, crowd: int = CROWDED_ST
     later_requests = _starts_within(busy_requests, busy_held).toDF("new", "held")
     later_held = _starts_within(busy_held, busy_requests).toDF("held", "new")
     met = later_requests.unionByName(later_held.where(new.earliest < old.earliest))
-    return met.where(new.conflicts_with(old)).unionByName(in_quiet_rooms(quiet_requests, quiet_held))
+    in_busy_rooms = met.where(new.conflicts_with(old))
+    return in_quiet_rooms(quiet_requests, quiet_held).unionByName(in_busy_rooms)
 
 
 def _starts_within(inner: DataFrame, outer: DataFrame) -> DataFrame:

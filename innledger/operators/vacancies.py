@@ -67,7 +67,8 @@ def place_stays(
             waiting.withColumn("is_stay", F.lit(True))
         )
         pool = F.pmod(F.xxhash64("label", F.lit(width)), F.ceil(F.col("rooms") / width))
-        moves = materialize(_fill_pools(spans.join(room_counts, "room_type").withColumn("pool", pool)))
+        pooled = spans.join(room_counts, "room_type").withColumn("pool", pool)
+        moves = materialize(_fill_pools(pooled))
         placed.append(moves)
         if width >= most_rooms:
             return union_all(placed).select(F.col("label").alias(key), "room_id")

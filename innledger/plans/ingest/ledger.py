@@ -102,8 +102,8 @@ class Ledger(Mapping[str, DataFrame]):
 
     def undecided(self, table: Table, requests: DataFrame) -> DataFrame:
         """The requests for ``table`` that no batch has decided, each once."""
-        seqs = StructType([StructField("seq", ID)])
-        accepted, refused = (self.journal.read(n, seqs) for n in (table.name, quarantine_name(table)))
+        seqs, names = StructType([StructField("seq", ID)]), (table.name, quarantine_name(table))
+        accepted, refused = (self.journal.read(name, seqs) for name in names)
         return unseen(as_requests(table, requests), accepted.union(refused), "seq")
 
     def decide(self, table: Table, path: InsertPath, requests: DataFrame) -> Tables:
@@ -199,7 +199,8 @@ class DatabaseLedger(Ledger):
 
         for commit, names in list(self.journal.contents().items())[-1:]:
             if not files.exists(spark, f"{commit}/{_DELIVERED}"):
-                run_together(spark, [partial(append, commit, t) for t in DATABASE if t.name in names])
+                grown = [table for table in DATABASE if table.name in names]
+                run_together(spark, [partial(append, commit, table) for table in grown])
                 files.touch(spark, f"{commit}/{_DELIVERED}")
 
 

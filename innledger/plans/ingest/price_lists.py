@@ -42,5 +42,6 @@ def ingest_price_lists(
             ledger.insert(table, partial(insert_price_list, table=table), step, on_error=on_error)
         accepted = ledger.accepted(table, step).withColumn("status", F.lit(ACCEPTED))
         row = [F.lit(table.name).alias("table_name"), "seq", F.col(table.key).alias("row_key")]
-        verdicts += [rows.select(*row, "status") for rows in (accepted, ledger.refused(table, step))]
+        for rows in (accepted, ledger.refused(table, step)):
+            verdicts.append(rows.select(*row, "status"))
     return union_all(verdicts)

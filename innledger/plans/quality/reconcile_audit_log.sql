@@ -1,6 +1,7 @@
 WITH parsed AS (
     SELECT log_id, regexp_extract(log_details,
-        '\ARoom Reserved - Reservation ID: (-?[0-9]+), Room ID: (-?[0-9]+)\z', ['id', 'room']) AS line,
+        '\ARoom Reserved - Reservation ID: (-?[0-9]+), Room ID: (-?[0-9]+)\z',
+        ['id', 'room']) AS line,
         try_cast(line['id'] AS BIGINT) AS reservation_id,
         try_cast(line['room'] AS BIGINT) AS logged_room_id
     FROM stored_log WHERE msg = 'Room Reserved'

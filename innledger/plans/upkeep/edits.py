@@ -11,7 +11,13 @@ from innledger.operators.narrowing import narrow_tables, narrow_to, unseen
 from innledger.operators.numbering import number_rows
 from innledger.operators.validation import length_faults, look_up_parents, null_faults
 from innledger.plans.ingest.ledger import Ledger
-from innledger.plans.ingest.verdicts import DOMAIN, is_accepted, judge, quarantine_name, refused_rows
+from innledger.plans.ingest.verdicts import (
+    DOMAIN,
+    is_accepted,
+    judge,
+    quarantine_name,
+    refused_rows,
+)
 from innledger.schema import DATETIME, LOG, RESERVATION_EDITS, RESERVATIONS, Field, parents_of
 from innledger.sources.journal import Journal
 from innledger.sources.tables import Source, Tables, union_all
@@ -100,4 +106,5 @@ def _effects(stored: DataFrame, applied: DataFrame, ledger: Ledger) -> dict[str,
     line = f"{CHANGE_MESSAGE} - Reservation ID: %d, Column: %s, Old: %s, New: %s"
     details = F.format_string(line, key, "column_name", "old_value", "new_value")
     log = changes.select("log_id", details, F.lit(CHANGE_MESSAGE), "log_timestamp")
-    return {EDITED_RESERVATIONS: edited, "reservation_changes": changes, "log": log.toDF(*LOG.columns)}
+    log = log.toDF(*LOG.columns)
+    return {EDITED_RESERVATIONS: edited, "reservation_changes": changes, "log": log}

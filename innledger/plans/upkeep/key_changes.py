@@ -80,7 +80,8 @@ def _judge_rekeys(db: Tables) -> DataFrame:
         for parent in PARENTS
     ]
     requests = _requests(db, "rekey").select("seq", F.inline(F.array(*asked))).dropna()
-    named = materialize(requests.select("parent_table", F.explode(F.array("key", "new_key")).alias("key")))
+    either_key = F.explode(F.array("key", "new_key")).alias("key")
+    named = materialize(requests.select("parent_table", either_key))
     stored = concerning(parent_keys(db), named).withColumn("found", F.lit(True))
     missing, taken = F.col("found").isNull(), F.col("taken")
     refusal = F.when(missing, "old_key_missing").when(taken, "new_key_taken")

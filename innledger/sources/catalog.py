@@ -97,7 +97,7 @@ class Database(Mapping[str, DataFrame]):
             )
 
     def attach_tables(self, folder: ParquetFolder) -> None:
-        """Make each absent table that ``folder`` has a view of its files, which no insert reaches."""
+        """Make each absent table that ``folder`` has a read-only view of its files."""
         for name in filter(folder.__contains__, self.tables):
             path = files.absolute(self.spark, table_path(folder.folder, name)).replace("`", "``")
             columns = ", ".join(f"CAST({c} AS {kind}) AS {c}" for c, kind in folder[name].dtypes)

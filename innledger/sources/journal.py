@@ -152,7 +152,7 @@ def published(spark: SparkSession, output: str) -> dict[str, DataFrame]:
     """The newest finished version of each table that upkeep jobs wrote to ``output``."""
     contents = Journal(spark, output).contents().items()
     newest = {table: commit for commit, tables in contents for table in tables}
-    return {table: spark.read.parquet(table_path(commit, table)) for table, commit in newest.items()}
+    return {name: spark.read.parquet(table_path(commit, name)) for name, commit in newest.items()}
 
 
 def _batch_name(commit: str) -> str:

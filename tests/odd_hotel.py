@@ -165,7 +165,8 @@ def odd_hotel(seed):
         return target | {name: form[name] for name in fresh if dice.random() < share}
 
     def stored_review(review_id):
-        return dict(refer("customer_id", "reservation_id"), review_id=review_id, rating=3, comments="")
+        parents = refer("customer_id", "reservation_id")
+        return dict(parents, review_id=review_id, rating=3, comments="")
 
     def price_list(key, label):
         return [{key: n, label: f"No. {n}", "price": dice.money()} for n in [*ids[key], 77]]

@@ -18,7 +18,12 @@ from innledger.plans.ingest.reservations import (
     ingest_reservations_atomic,
     insert_reservations,
 )
-from innledger.plans.ingest.reviews import append_reviews, ingest_reviews, insert_reviews, without_ids
+from innledger.plans.ingest.reviews import (
+    append_reviews,
+    ingest_reviews,
+    insert_reviews,
+    without_ids,
+)
 from innledger.plans.ingest.verdicts import InsertRefused
 from innledger.plans.reports.guests import top_customers
 from innledger.plans.reports.invoices import INVOICE_VIEW, create_invoice_view
@@ -188,7 +193,7 @@ def run_on_part_then_all(spark, folder, output, job, feed, part):
         (ingest_reviews, "reviews", "review_id % 2 = 0"),
         (append_reviews, "reviews", "review_id < 100"),
         (reservation_change_log, "reservation_edits", "seq < 400"),
-        (ingest_reservations_by_month, "reservation_requests", "month(received_at) = 3 AND seq < 700"),
+        (ingest_reservations_by_month, "reservation_requests", "day(received_at) > 1 AND seq < 700"),
         (refresh_customer_totals, "payments", "payment_id % 2 = 0"),
     ],
 )
@@ -198,7 +203,8 @@ def test_a_run_on_a_grown_source_ends_as_one_run_does(spark, odd, tmp_path, job,
 
 
 @pytest.mark.parametrize(
-    ("job", "feed"), [(ingest_payments, "payment_requests"), (ingest_customers, "customer_requests")]
+    ("job", "feed"),
+    [(ingest_payments, "payment_requests"), (ingest_customers, "customer_requests")],
 )
 def test_every_request_of_a_grown_feed_gets_one_verdict(spark, odd, tmp_path, job, feed):
     grown = run_on_part_then_all(spark, odd, str(tmp_path), job, feed, "seq % 2 = 0")
@@ -207,7 +213,8 @@ def test_every_request_of_a_grown_feed_gets_one_verdict(spark, odd, tmp_path, jo
 
 def test_inserts_reach_a_restored_database_and_its_view_despite_a_crash(spark, inn):
     feeds, review = open_tables(spark, inn), [(70, 9, 40, 2, "")]
-    load_database(spark, {**feeds, "reviews": frame(spark, review, REVIEWS.struct.toDDL())}, name="inn")
+    export = {**feeds, "reviews": frame(spark, review, REVIEWS.struct.toDDL())}
+    load_database(spark, export, name="inn")
     database = Database(spark, "inn")
     create_invoice_view(database)
     assert rows_of(Ledger(spark, database)["reviews"]) == review
@@ -234,7 +241,8 @@ def test_inserts_reach_a_restored_database_and_its_view_despite_a_crash(spark, i
 
 
 def test_a_repeated_price_list_key_is_refused(spark, inn, tmp_path):
-    offers = [(1, 1, "Tea", 1), (2, 2, None, 2), (3, 2, "Spa", 3), (4, 2, "Gym", 4), (5, 128, "Bar", 5)]
+    offers = [(1, 1, "Tea", 1), (2, 2, None, 2), (3, 2, "Spa", 3)]
+    offers += [(4, 2, "Gym", 4), (5, 128, "Bar", 5)]
     requests = frame(spark, offers * 2, "seq int, service_id int, service_name string, price int")
     source = {**open_tables(spark, inn), "services_requests": requests}
     statuses = ["primary_key", "not_null", "accepted", "primary_key", "domain"]

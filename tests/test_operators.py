@@ -277,7 +277,7 @@ def test_edits_and_versions_are_the_same_with_and_without_blocks(spark, task_row
 
     chained = chain_versions(table.withColumn("valid_from", F.col("seq")), "key", task_rows)
     chains = [[seq for seq, edited, *_ in edits if edited == key] for key in current]
-    links = [(n, *pair) for seqs in chains for n, pair in enumerate(zip(seqs, [*seqs[1:], None]), 1)]
+    links = [link for seqs in chains for link in zip(range(1, 99), seqs, [*seqs[1:], None])]
     assert_same_rows(chained.select("place", "seq", "valid_to"), links)
 
 

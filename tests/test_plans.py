@@ -115,19 +115,17 @@ def test_only_requested_keys_reach_the_decisions_on_key_changes(spark, small, mo
     assert 6 <= stored_scans == len(re.findall("BroadcastHashJoin.*LeftSemi", decision))
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        booking_details,
-        check_foreign_keys,
-        lambda spark, db: cascade(db, {CUSTOMERS: spark.range(9).select("id", "id")})["reservations"],
-    ],
-)
+def rekeyed_reservations(spark, db):
+    return cascade(db, {CUSTOMERS: spark.range(9).select("id", "id")})["reservations"]
+
+
+@pytest.mark.parametrize("job", [booking_details, check_foreign_keys, rekeyed_reservations])
 def test_a_hot_customer_is_split_without_the_tuned_session(spark, small, settings, job):
     db = dict(open_tables(spark, small))
     copies = db["reservations"].withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(30))))
     hot = F.when(F.col("copy") > 0, 7).otherwise(F.col("customer_id"))
-    copies = copies.withColumns({"customer_id": hot, "reservation_id": F.xxhash64("reservation_id", "copy")})
+    new_id = F.xxhash64("reservation_id", "copy")
+    copies = copies.withColumns({"customer_id": hot, "reservation_id": new_id})
     db["reservations"] = materialize(copies.drop("copy").repartition(8))
     settings(
         {
