@@ -30,25 +30,29 @@ def cut_pieces(
     capacity: int = SEQUENCE_TOKENS,
     id_col: str = "doc_id",
     text_col: str = "text",
+    id_bytes: int = 4,
 ) -> DataFrame:
     """Tokenize each text by the vocabulary in ``path``, add ``end_id`` and cut what is too long.
 
-    Returns the id, ``piece`` (from 0), ``start``, ``length`` and ``tokens`` (little-endian 32-bit
-    ids). A document of up to ``capacity`` tokens is one piece. A longer one gives full pieces,
-    after a first that takes the remainder. A null or empty text is just ``end_id``. Every row is
-    cut on its own, also with a null or repeated id. Other columns are ignored.
+    Returns the id, ``piece`` (from 0), ``start``, ``length`` and ``tokens``: unsigned
+    little-endian ids of ``id_bytes`` each, where an id that does not fit is an error. A document
+    of up to ``capacity`` tokens is one piece. A longer one gives full pieces, after a first that
+    takes the remainder. A null or empty text is just ``end_id``. Every row is cut on its own, also
+    with a null or repeated id. Other columns are ignored.
     """
     tokenizer = shared_tokenizer(docs.sparkSession, path)
 
     def cut(batch: pa.RecordBatch) -> Iterator[list]:
         ids, offsets = tokenizer().encode(batch["text"])
         ids, sizes = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
+        if ids.max() >= 256**id_bytes:
+            raise ValueError(f"Token {ids.max()} does not fit into {id_bytes} bytes")
         counts = -(-sizes // capacity)
         row = np.repeat(np.arange(len(sizes)), counts)
         piece = np.arange(len(row)) - offsets_of(counts)[row]
         end = sizes[row] - (counts[row] - 1 - piece) * capacity
         start = np.maximum(end - capacity, 0)
-        tokens = binary_array(ids, offsets_of(end - start))
+        tokens = binary_array(ids.astype(f"<u{id_bytes}"), offsets_of(end - start))
         yield [batch["id"].take(row), piece, start, end - start, tokens]
 
     texts = docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text"))

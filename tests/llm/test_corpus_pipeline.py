@@ -10,7 +10,7 @@ import corpus_pipeline
 from innledger.llm.queries import PACKING_VOCABULARY, tokenizer_path
 from innledger.sources.workspace import materialize
 from tests.llm.corpus import DOCUMENT_COLUMNS, edited, prose, with_clashing_columns
-from tests.support import frame, rows_of
+from tests.support import assert_same_rows, frame, rows_of
 
 
 def test_planted_cases_go_at_their_stage_and_the_rest_is_packed(spark):
@@ -31,15 +31,16 @@ def test_planted_cases_go_at_their_stage_and_the_rest_is_packed(spark):
         for doc_id in gone:
             left.remove(doc_id)
         assert docs.dtypes == given.dtypes
-        assert sorted(rows_of(docs.select("doc_id", "score"))) == [(n, "mine") for n in sorted(left)]
+        assert_same_rows(docs.select("doc_id", "score"), [(n, "mine") for n in left])
 
     texts[105] = texts[105].replace("madeup42", "[REDACTED]")
     assert docs.where("n_chars <> length(text)").isEmpty()
     tokens = {n: b"" for n in left}
-    for doc_id, _, _, _, piece, *_ in sorted(rows_of(corpus_pipeline.pack_sequences(spark, docs, ""))):
+    packed = corpus_pipeline.pack_sequences(spark, docs, "")
+    for doc_id, _, piece in sorted(rows_of(packed.select("doc_id", "piece", "tokens"))):
         tokens[doc_id] += piece
     decode = Tokenizer.from_file(tokenizer_path(PACKING_VOCABULARY)).decode
-    assert all(decode(np.frombuffer(tokens[n], "<u4")[:-1].tolist()) == texts[n] for n in left)
+    assert all(decode(np.frombuffer(tokens[n], "<u2")[:-1].tolist()) == texts[n] for n in left)
 
 
 @pytest.mark.parametrize(
