@@ -55,9 +55,9 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its tokens and its place in a training sequence."""
-    pieces = cut_pieces(docs, tokenizer_path(PACKING_VOCABULARY), END_OF_DOCUMENT_ID)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("tokens")))
+    """One row per piece of a document, with its 16-bit tokens and its place in a sequence."""
+    path = tokenizer_path(PACKING_VOCABULARY)
+    return pack_pieces(cut_pieces(docs, path, END_OF_DOCUMENT_ID, id_bytes=2))
 
 
 STAGES = [
