@@ -62,7 +62,9 @@ def document_shards(spark: SparkSession, source: str, n_shards: int = 24) -> Dat
     )
 
 
-def token_round_trip(spark: SparkSession, source: str, tokenizer_dir: str | None = None) -> DataFrame:
+def token_round_trip(
+    spark: SparkSession, source: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Each document's number of byte-level tokens, and digests of its ids and their decoding."""
     path = tokenizer_path("byte_bpe_multi_50k.tiktoken", tokenizer_dir)
     return encode_texts(read_table(spark, source), path, round_trip=True).select(
@@ -87,7 +89,8 @@ def secret_findings(spark: SparkSession, source: str) -> DataFrame:
         return F.filter("secrets", lambda span: span.kind.isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(each, ",")
 
     def counted(kind: str) -> Column:
         return F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}")

@@ -22,7 +22,10 @@ from innledger.llm.sampling import training_sample
 
 # Each kind's pattern and the least length of its secret, which is the pattern's one group.
 BASE_PATTERNS = {
-    "assign": (r"""(?i)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 6),
+    "assign": (
+        r"""(?i)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""",
+        6,
+    ),
     "access": (r"(AKIA[A-Z0-9]{16,})", 20),
     "hex": (r"([0-9a-f]{24,})", 24),
 }
@@ -117,6 +120,7 @@ def bootstrap_samples(
     found = sample.select(F.explode(F.regexp_extract_all(F.lower("text"), three_words)).alias("p"))
     phrase, draw = F.col("p"), F.xxhash64(F.lit(seed), "p")
     phrases = found.distinct().orderBy(draw, phrase).limit(max_phrases)
+    phrases = phrases.repartition(docs.sparkSession.sparkContext.defaultParallelism)
 
     number = F.shiftrightunsigned(draw, 1).cast("string")
     pascal = F.replace(F.initcap(phrase), F.lit(" "))
@@ -144,8 +148,8 @@ def bootstrap_samples(
         F.regexp_replace(encoded("upper"), "[^A-Z0-9]", ""),
     ]
     labelled = [(text, False) for text in ordinary] + [(key.substr(1, 32), True) for key in keys]
-    rows = (F.struct(text.alias("text"), F.lit(label).alias("is_random")) for text, label in labelled)
-    return phrases.select(F.inline(F.array(*rows)))
+    cells = (cell for text, label in labelled for cell in (text, F.lit(label)))
+    return phrases.select(F.stack(F.lit(len(labelled)), *cells).alias("text", "is_random"))
 
 
 class Scanner:
@@ -193,12 +197,12 @@ def find_secrets(docs: DataFrame, model: SecretModel, text_col: str = "text") ->
 def redact_secrets(
     docs: DataFrame, model: SecretModel, text_col: str = "text", mask: str = "[REDACTED]"
 ) -> DataFrame:
-    """Replace each secret, or run of overlapping ones, by ``mask``. Other texts stay as they are."""
+    """Replace each secret, or run of overlapping ones, by ``mask``. Other texts stay."""
     scanner = per_worker(docs.sparkSession, Scanner, *vars(model).values())
 
     def redact(texts: pa.Array) -> list[list]:
-        found = enumerate(scanner().spans(texts))
-        return [[_masked(texts[row].as_py(), spans, mask) if spans else None for row, spans in found]]
+        found = zip(texts, scanner().spans(texts))
+        return [[_masked(text.as_py(), spans, mask) if spans else None for text, spans in found]]
 
     rows = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"))
     redacted = derive_columns(rows, text_of("text"), "redacted string", redact)

@@ -19,7 +19,9 @@ _TOP_CLASS = 15
 _SCATTER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def shingle_sets(texts: pa.Array, width: int, classes: np.ndarray | None = None) -> list[np.ndarray]:
+def shingle_sets(
+    texts: pa.Array, width: int, classes: np.ndarray | None = None
+) -> list[np.ndarray]:
     """Each text's distinct shingles in rising order: by frequency class, if given, then by hash.
 
     Words are split at ASCII white space, with A-Z lower-cased. Fewer than ``width`` words are one

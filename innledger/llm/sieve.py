@@ -66,8 +66,8 @@ class Sieve:
 def without_keys(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
     """The rows whose ``key`` is not in the one-column table ``keys``; null keys stay."""
     name = spare_name(rows, "_unwanted")
-    unwanted, listed = keys.toDF(name), F.col(key) == F.col(name)
-    return Sieve(keys).treat(rows, F.col(key), lambda some: some.join(unwanted, listed, "left_anti"))
+    caught, others = Sieve(keys).split(rows, F.col(key))
+    return others.union(caught.join(keys.toDF(name), F.col(key) == F.col(name), "left_anti"))
 
 
 def first_per_key(rows: DataFrame, key: Column, order: Sequence[Column | str]) -> DataFrame:

@@ -180,8 +180,9 @@ class TokenCounter:
         self.specials = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
 
     def _padded(self, text: str) -> str:
+        compose = normalizers.NFC().normalize_str
         text = _SPECIAL.join(
-            part if unicodedata.is_normalized("NFC", part) else normalizers.NFC().normalize_str(part)
+            part if unicodedata.is_normalized("NFC", part) else compose(part)
             for part in self.specials.split(text)
         )
         return text + " " * (CHUNK - len(text) % CHUNK)

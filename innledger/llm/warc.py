@@ -83,8 +83,8 @@ def page_records(
     rows = rows.withColumns(
         {"record_id": F.concat(F.lit("<urn:uuid:"), uuid, F.lit(">")), "size": F.length("payload")}
     )
-    content = F.when(F.col("size") >= min_revisit_bytes, F.col("sha1")).otherwise(F.col("record_id"))
-    rows = rows.withColumn("content", content)
+    shareable = F.when(F.col("size") >= min_revisit_bytes, F.col("sha1"))
+    rows = rows.withColumn("content", F.coalesce(shareable, "record_id"))
 
     heads = materialize(rows.drop("payload"))
     original = F.max(F.struct("page_id", "record_id", "url")).alias("original")
@@ -145,8 +145,8 @@ def _chunks(records: DataFrame, chunk_bytes: int) -> DataFrame:
     last = F.greatest(F.ceil(F.length("payload") / chunk_bytes) - 1, F.lit(0)).cast("int")
 
     def chunk(number: Column) -> Column:
-        data = F.substring("payload", number * chunk_bytes + 1, chunk_bytes)
-        return F.struct(number.alias("chunk_no"), (number == last).alias("is_last"), data.alias("data"))
+        data = F.substring("payload", number * chunk_bytes + 1, chunk_bytes).alias("data")
+        return F.struct(number.alias("chunk_no"), (number == last).alias("is_last"), data)
 
     chunks = F.inline(F.transform(F.sequence(F.lit(0), last), chunk))
     return records.select("record_id", "warc_head", "http_head", chunks).select(_WRITTEN)

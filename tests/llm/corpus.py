@@ -81,6 +81,7 @@ def shingles_of(text, width):
 
 def jaccard_by_all_pairs(texts, width, threshold):
     """``(id, n_shingles, component_id, n_links)`` for a dict of texts."""
-    sets, bar = {key: shingles_of(text, width) for key, text in texts.items()}, Fraction(str(threshold))
+    sets = {key: shingles_of(text, width) for key, text in texts.items()}
+    bar = Fraction(str(threshold))
     found = classes_by_all_pairs(sets, lambda a, b: a & b and len(a & b) >= bar * len(a | b))
     return [(key, len(sets[key]), *found[key]) for key in sets]

@@ -29,7 +29,7 @@ def clustered(dims, threshold):
         (2, 0.999, {"grid_dims": 4}),
     ],
 )
-def test_links_and_classes_equal_those_of_all_pairs(spark, many_partitions, dims, threshold, options):
+def test_the_result_equals_that_of_all_pairs(spark, many_partitions, dims, threshold, options):
     vectors = clustered(dims, threshold)
     units = dict(enumerate(vectors / np.linalg.norm(vectors, axis=1, keepdims=True)))
     found = classes_by_all_pairs(units, lambda a, b: a @ b >= threshold)

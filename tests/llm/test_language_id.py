@@ -33,7 +33,8 @@ def accuracy_and_confidence(docs, model):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return train_language_model(with_clashing_columns(labelled(spark, 900, 0)), rows_per_language=200)
+    docs = with_clashing_columns(labelled(spark, 900, 0))
+    return train_language_model(docs, rows_per_language=200)
 
 
 def test_held_out_accuracy(spark, model):

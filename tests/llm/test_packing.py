@@ -20,8 +20,8 @@ PIECE_COLUMNS = "doc_id bigint, piece int, length bigint"
 
 
 def count_gapless_sequences(placed, capacity):
-    filled = defaultdict(int)
-    for sequence, offset, length in sorted(rows_of(placed.select("sequence_id", "offset", "length"))):
+    filled, places = defaultdict(int), rows_of(placed.select("sequence_id", "offset", "length"))
+    for sequence, offset, length in sorted(places):
         assert offset == filled[sequence] and offset + length <= capacity
         filled[sequence] += length
     return len(filled)
@@ -44,7 +44,8 @@ def test_the_sequences_hold_each_documents_tokens_in_order(spark):
     docs = with_clashing_columns(documents(spark, texts))
     placed = pack_pieces(cut_pieces(docs, PATH, 0, capacity=64), capacity=64, lane_pieces=3000)
     count_gapless_sequences(placed, 64)
-    sequences = {n: np.frombuffer(ids, "<u4") for n, ids, _, _ in rows_of(assemble_sequences(placed))}
+    assembled = rows_of(assemble_sequences(placed))
+    sequences = {n: np.frombuffer(tokens, "<u4") for n, tokens, _, _ in assembled}
     read = defaultdict(list)
     for doc, piece, start, length, sequence, offset in sorted(rows_of(placed.drop("tokens"))):
         assert start == len(read[doc]) and (piece == 0 or length == 64)

@@ -111,8 +111,9 @@ def test_packed_pieces(spark, folder, texts):
 
 
 def test_secret_findings(spark, folder, texts):
+    names = "password|passwd|secret|token|api_?key"
     patterns = {
-        "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)""", 2, 6),
+        "assign": (rf"""(?ai)({names})["']? *[:=] *["']?([a-z0-9+/_.=-]+)""", 2, 6),
         "access": ("AKIA[A-Z0-9]+", 0, 20),
         "hex": ("[0-9a-f]+", 0, 24),
     }
@@ -135,6 +136,7 @@ def test_secret_findings(spark, folder, texts):
 def test_document_languages(spark, folder):
     truth = {row["doc_id"]: row["lang"] for row in read_table(folder, "documents")}
     rows = rows_of(queries.document_languages(spark, folder))
-    assert_same_rows([row[:2] for row in rows], [(n, zlib.crc32(b"%d" % n) % 5 == 0) for n in truth])
+    folds = [(n, zlib.crc32(b"%d" % n) % 5 == 0) for n in truth]
+    assert_same_rows([row[:2] for row in rows], folds)
     assert np.mean([guess == truth[n] for n, held_out, guess, _ in rows if held_out]) >= 0.98
     assert all(0 <= row[3] <= 1 for row in rows)

@@ -75,14 +75,16 @@ def test_ordinary_identifiers_are_left_alone(model):
 
 
 def test_the_labels_decide_what_is_random(spark):
-    rows = [("abab" * 6, True), ("cdcd" * 6, False)] * 20 + [(None, True), ("é", False), ("x", None)]
+    rows = [("abab" * 6, True), ("cdcd" * 6, False)] * 20
+    rows += [(None, True), ("é", False), ("x", None)]
     model = train_secret_model(frame(spark, rows, "text string, is_random boolean"))
     assert model.is_random("ba" * 12) and not model.is_random("dc" * 12)
 
 
 def test_without_samples_only_the_patterns_apply(spark):
     neutral = train_secret_model(bootstrap_samples(documents(spark, [])))
-    assert spans_of(spark, neutral, [RANDOM, HEX, HEX[1:], ACCESS[:-1]]) == [[], [("hex", 0, 24)], [], []]
+    found = spans_of(spark, neutral, [RANDOM, HEX, HEX[1:], ACCESS[:-1]])
+    assert found == [[], [("hex", 0, 24)], [], []]
     assert spans_of(spark, neutral, []) == []
 
 

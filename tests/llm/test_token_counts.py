@@ -13,7 +13,7 @@ from innledger.llm.queries import tokenizer_path
 from innledger.llm.token_counts import TokenCounter, count_tokens, read_word_bpe
 from innledger.llm.transducer import CHUNK, Transducer
 from tests.llm.corpus import awkward_texts, documents, with_clashing_columns
-from tests.support import frame, rows_of
+from tests.support import assert_same_rows, frame, rows_of
 
 PATH = tokenizer_path("word_bpe_49k.json")
 
@@ -32,7 +32,7 @@ def counter():
 def test_awkward_texts(spark, by_library):
     texts = awkward_texts()
     counted = count_tokens(with_clashing_columns(documents(spark, texts)), PATH)
-    assert sorted(rows_of(counted.select("doc_id", "n_tokens"))) == list(enumerate(by_library(texts)))
+    assert_same_rows(counted.select("doc_id", "n_tokens"), enumerate(by_library(texts)))
 
 
 def test_repeated_rows_and_empty_tables(spark):

@@ -43,8 +43,9 @@ def archive(spark, tmp_path_factory):
 
 def test_the_index_read_back_names_responses_and_revisits(spark, archive):
     payloads = {n: (html or "").encode() for n, _, html in PAGES}
+    kinds = {n: "revisit" if n in RESPONSES else "response" for n in payloads}
     expected = [
-        (n, len(data), digest(data), "revisit" if n in RESPONSES else "response", RESPONSES.get(n), True)
+        (n, len(data), digest(data), kinds[n], RESPONSES.get(n), True)
         for n, data in payloads.items()
     ]
     columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "intact"]
@@ -52,7 +53,8 @@ def test_the_index_read_back_names_responses_and_revisits(spark, archive):
 
 
 def test_chunks_are_bounded_and_carry_the_digest_of_all_before_them(spark, archive):
-    chunks = read_archives(spark, str(archive), chunk_bytes=1000).where(header("WARC-Type") == "response")
+    chunks = read_archives(spark, str(archive), chunk_bytes=1000)
+    chunks = chunks.where(header("WARC-Type") == "response")
     columns = [header("Page-ID").cast("int"), "chunk_no", "data", "bytes_so_far", "digest_so_far"]
     read = defaultdict(bytes)
     for page, number, data, size, so_far in sorted(rows_of(chunks.select(columns))):
@@ -77,7 +79,7 @@ def test_the_files_are_well_framed_records(archive):
     assert len(ids) == len(set(ids)) == len(PAGES)
 
 
-def test_files_of_a_lost_attempt_are_not_read_and_chunks_can_be_written_again(spark, archive, tmp_path):
+def test_chunks_can_be_written_again_and_a_lost_attempt_is_not_read(spark, archive, tmp_path):
     write_archives(read_archives(spark, str(archive), chunk_bytes=777), str(tmp_path))
     shutil.copy(next(tmp_path.glob("*.warc.gz")), tmp_path / "lost-attempt.warc.gz")
     assert_same_rows(read_archives(spark, str(tmp_path)), read_archives(spark, str(archive)))
@@ -86,13 +88,15 @@ def test_files_of_a_lost_attempt_are_not_read_and_chunks_can_be_written_again(sp
 def test_small_payloads_can_be_exempt_from_revisits(spark):
     pages = frame(spark, [(1, "", "ab"), (2, "", "ab"), (3, "", "abc"), (4, "", "abc")], COLUMNS)
     types = page_records(pages, min_revisit_bytes=3).select(header("Page-ID"), header("WARC-Type"))
-    assert [kind for _, kind in sorted(rows_of(types))] == ["response", "response", "revisit", "response"]
+    assert_same_rows(types, zip("1234", ["response", "response", "revisit", "response"]))
 
 
 def test_a_foreign_file_is_read_and_a_cut_one_refused(spark, tmp_path):
-    record = b"WARC/1.0\r\nwarc-type: resource\r\nWARC-Record-ID: <urn:x>\r\ncontent-length: 5\r\n\r\nhello"
+    record = b"WARC/1.0\r\nwarc-type: resource\r\nWARC-Record-ID: <urn:x>\r\n"
+    record += b"content-length: 5\r\n\r\nhello"
     (tmp_path / "plain.warc").write_bytes(record + b"\r\n\r\n")
-    assert rows_of(read_archives(spark, str(tmp_path)).select("record_id", "data")) == [("<urn:x>", b"hello")]
+    chunks = read_archives(spark, str(tmp_path))
+    assert rows_of(chunks.select("record_id", "data")) == [("<urn:x>", b"hello")]
     (tmp_path / "cut.warc.gz").write_bytes(gzip.compress(record[:-1]))
     with pytest.raises(PythonException, match="cut off"):
         read_archives(spark, str(tmp_path)).collect()
