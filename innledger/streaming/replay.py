@@ -62,7 +62,7 @@ def replay(
 
 
 def _delivery(rows: DataFrame, deliveries: int, order: str | None) -> Column:
-    if order is None:
+    if order is None or deliveries == 1:
         return F.floor(F.rand(seed=0) * deliveries)
     cuts = rows.approxQuantile(order, [n / deliveries for n in range(1, deliveries)], 0.01)
     return sum(((F.col(order) > cut).cast("int") for cut in cuts), F.lit(0))
