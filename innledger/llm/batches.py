@@ -50,11 +50,11 @@ def per_worker(spark: SparkSession, build: Callable[..., Built], *arguments) ->
     return get
 
 
-def slices(values: pa.Array) -> Iterator[slice]:
-    """Runs of rows that hold about ``SLICE_BYTES`` of texts or lists, and ``SLICE_ROWS`` at most."""
+def slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
+    """Runs of rows that hold about ``size`` bytes or list elements, and ``SLICE_ROWS`` at most."""
     measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
     sizes = measure(values).fill_null(0).to_numpy() + SLICE_BYTES // SLICE_ROWS
-    starts = run_starts(offsets_of(sizes)[:-1] // SLICE_BYTES).tolist()
+    starts = run_starts(offsets_of(sizes)[:-1] // size).tolist()
     return (slice(start, end) for start, end in pairwise([*starts, len(values)]))
 
 

@@ -32,7 +32,11 @@ _FEATURE_BITS = 18
 _FEATURES = 1 << _FEATURE_BITS
 _SCATTER = np.uint32(0x9E3779B1)
 _LETTER = r"\p{L}"
+# ASCII digits and signs become spaces, or a key or a phone number would drown a short text.
+_BLANK_SIGNS = bytes(byte if byte > 0x7F or chr(byte).isalpha() else 0x20 for byte in range(256))
 _HELD_BACK_EVERY = 5
+# The n-grams of this many bytes of text are sorted within the processor's cache.
+_CACHE_SIZED = 1 << 16
 
 Vector = tuple[np.ndarray, np.ndarray]
 
@@ -42,31 +46,38 @@ def has_letter(text_col: str) -> Column:
     return text_of(text_col).rlike(_LETTER)
 
 
-def _ngram_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For one slice of texts: their distinct features, the counts, and each text's offset."""
-    padded = [f" {text} " for text in pc.utf8_lower(texts).to_pylist()]
-    points = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4")
-    first_keys = np.arange(len(texts) + 1, dtype=np.uint32) << _FEATURE_BITS
-    row = np.repeat(first_keys[:-1], [len(text) for text in padded])
-    keys, hashes = [], np.ones(len(points), np.uint32)
-    for extra in range(_LONGEST_NGRAM):
-        count = len(points) - extra
-        hashes = (hashes[:count] ^ points[extra:]) * _SCATTER
-        keys.append((row[:count] | hashes >> (32 - _FEATURE_BITS))[row[:count] == row[extra:]])
-    keys = np.concatenate(keys)
-    keys.sort()
-    starts = run_starts(keys)
-    distinct, counts = keys[starts], np.diff(starts, append=len(keys))
-    return (distinct % _FEATURES).astype(np.intp), counts, np.searchsorted(distinct, first_keys)
+def _ngram_counts(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For a few texts at a time: their distinct features, the counts, and each text's offset."""
+    lowered = pc.utf8_lower(texts).cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    for part in slices(texts, _CACHE_SIZED):
+        padded = [f" {text.translate(_BLANK_SIGNS).decode()} " for text in lowered[part]]
+        joined = "".join(padded) + " " * _LONGEST_NGRAM
+        points = np.frombuffer(joined.encode("utf-32-le"), "<u4")
+        lengths = np.array([len(text) for text in padded])
+        first_keys = np.arange(len(padded) + 1, dtype=np.uint32) << _FEATURE_BITS
+        row, ends = first_keys[:-1].repeat(lengths), lengths.cumsum()
+        keys, hashes = np.empty((_LONGEST_NGRAM, len(row)), np.uint32), np.ones_like(row)
+        for extra, ngrams in enumerate(keys):
+            hashes ^= points[extra : extra + len(row)]
+            hashes *= _SCATTER
+            np.bitwise_or(hashes >> (32 - _FEATURE_BITS), row, out=ngrams)
+            # N-grams that run past the end of their text get a key that sorts after all others.
+            ngrams[ends[:, None] - 1 - np.arange(extra)] = first_keys[-1]
+        keys = keys.ravel()
+        keys.sort()
+        starts = run_starts(keys)
+        distinct = keys[starts[:-1]]
+        features = (distinct & (_FEATURES - 1)).astype(np.intp)
+        yield features, np.diff(starts), np.searchsorted(distinct, first_keys)
 
 
 def _vectors(texts: pa.Array, idf: np.ndarray) -> Iterator[Vector]:
     """The features and values of each text: sublinear TF times IDF, scaled to length one."""
-    features, counts, offsets = _ngram_counts(texts)
-    values = (1 + np.log(counts, dtype=np.float32)) * idf[features]
-    lengths = np.sqrt(np.add.reduceat(values * values, offsets[:-1]))
-    values /= np.repeat(lengths, np.diff(offsets))
-    return ((features[start:end], values[start:end]) for start, end in pairwise(offsets.tolist()))
+    for features, counts, offsets in _ngram_counts(texts):
+        values = (1 + np.log(counts, dtype=np.float32)) * idf.take(features)
+        values /= np.sqrt(np.add.reduceat(values * values, offsets[:-1])).repeat(np.diff(offsets))
+        for start, end in pairwise(offsets.tolist()):
+            yield features[start:end], values[start:end]
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
@@ -94,7 +105,7 @@ class LanguageModel:
     def logits(self, texts: pa.Array) -> np.ndarray:
         """The uncalibrated score of each language for one slice of texts."""
         vectors = _vectors(texts, self.idf)
-        scores = [values @ self.weights.take(self.rows[features], 0) for features, values in vectors]
+        scores = [values @ self.weights.take(self.rows[present], 0) for present, values in vectors]
         return np.array(scores, np.float64)
 
 
@@ -121,7 +132,8 @@ class Ftrl:
         errors[label] -= 1
         gradient = np.outer(values, errors)
         n[rows] = n_after = n_before + gradient * gradient
-        z[rows] = z_before + gradient - (np.sqrt(n_after) - np.sqrt(n_before)) / self.alpha * weights
+        slowdown = (np.sqrt(n_after) - np.sqrt(n_before)) / self.alpha
+        z[rows] = z_before + gradient - slowdown * weights
 
 
 def train_language_model(
@@ -141,20 +153,24 @@ def train_language_model(
     held back for the temperature. The model does not depend on partitioning. Without such rows it
     knows no language; more than ``MAX_LANGUAGES`` labels are an error.
     """
-    rows = docs.select(F.col(label_col).cast("string").alias("label"), text_of(text_col).alias("text"))
-    labelled = rows.where(F.col("label").isNotNull() & F.col("text").rlike(_LETTER))
-    sizes = dict(labelled.groupBy("label").count().limit(MAX_LANGUAGES + 1).collect())
+    rows = docs.select(F.col(label_col).cast("string"), text_of(text_col)).toDF("label", "text")
+    rows = rows.where(F.col("label").isNotNull())
+    sizes = dict(rows.groupBy("label").count().limit(MAX_LANGUAGES + 1).collect())
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"{label_col} has more than {MAX_LANGUAGES} different values")
+    labelled = rows.where(F.col("text").rlike(_LETTER))
+    sample = materialize(training_sample(labelled, sizes, rows_per_language, seed))
+    languages = sorted(row.label for row in sample.where("place = 1").select("label").collect())
+
+    # Every text has the space that pads it, so the largest frequency is the number of texts.
     frequencies = _document_frequencies(labelled.select("text"))
-    idf = (1 + np.log((1 + sum(sizes.values())) / (1 + frequencies))).astype(np.float32)
+    idf = (1 + np.log((1 + frequencies.max()) / (1 + frequencies))).astype(np.float32)
     seen = np.flatnonzero(frequencies)
-    blank = np.zeros((len(seen) + 1, len(sizes)), np.float32)
-    model = LanguageModel(sorted(sizes), idf, _rows_of(seen), blank)
-    if not sizes:
+    blank = np.zeros((len(seen) + 1, len(languages)), np.float32)
+    model = LanguageModel(languages, idf, _rows_of(seen), blank)
+    if not languages:
         return model
 
-    sample = materialize(training_sample(labelled, sizes, rows_per_language, seed))
     held_back = F.col("place") % _HELD_BACK_EVERY == 0
     examples = sample.where(~held_back).withColumn("shard", F.col("place") % shards)
     state = np.stack([blank, blank])
@@ -171,7 +187,8 @@ def _document_frequencies(texts: DataFrame) -> np.ndarray:
         counts = np.zeros(_FEATURES, np.int64)
         for batch in batches:
             for part in slices(batch["text"]):
-                counts += np.bincount(_ngram_counts(batch["text"][part])[0], minlength=_FEATURES)
+                for features, _, _ in _ngram_counts(batch["text"][part]):
+                    np.add.at(counts, features, 1)
         seen = np.flatnonzero(counts)
         yield pa.record_batch({"feature": seen, "texts": counts[seen]})
 
@@ -180,7 +197,9 @@ def _document_frequencies(texts: DataFrame) -> np.ndarray:
     return np.bincount(totals["feature"].to_numpy(), totals["texts"].to_numpy(), _FEATURES)
 
 
-def _run_epoch(examples: DataFrame, model: LanguageModel, state: np.ndarray, ftrl: Ftrl) -> np.ndarray:
+def _run_epoch(
+    examples: DataFrame, model: LanguageModel, state: np.ndarray, ftrl: Ftrl
+) -> np.ndarray:
     """The state after each shard has learned from its examples, in which languages take turns.
 
     A coordinate becomes the mean over the shards that changed it.
@@ -202,8 +221,8 @@ def _run_epoch(examples: DataFrame, model: LanguageModel, state: np.ndarray, ftr
     learned = examples.groupBy("shard").applyInArrow(learn_shard, "cell bigint, z float, n float")
     means = learned.groupBy("cell").agg(F.avg("z").alias("z"), F.avg("n").alias("n")).toArrow()
     shared.unpersist()
-    updated = state.copy()
-    updated.reshape(2, -1)[:, means["cell"].to_numpy()] = means["z"].to_numpy(), means["n"].to_numpy()
+    updated, (cells, *values) = state.copy(), (column.to_numpy() for column in means.columns)
+    updated.reshape(2, -1)[:, cells] = values
     return updated
 
 

@@ -22,7 +22,7 @@ def training_sample(rows: DataFrame, sizes: Mapping[str, int], limit: int, seed:
     """
     rates = F.create_map(
         *(F.lit(part) for label, size in sizes.items() for part in (label, _MARGIN * limit / size))
-    )
+    ).cast("map<string, double>")
     draw = uniform_draw(seed, "text")
     drawn = rows.where(draw < rates[F.col("label")]).distinct()
     place = F.row_number().over(Window.partitionBy("label").orderBy(draw, "text"))

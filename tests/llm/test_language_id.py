@@ -48,10 +48,22 @@ def test_scores_are_calibrated_under_wrong_labels(spark):
     assert accuracy > 0.77 and abs(accuracy - confidence) < 0.04
 
 
-def test_the_l1_penalty_drops_features(spark, model):
-    sparse = train_language_model(labelled(spark, 900, 0), rows_per_language=200, ftrl=Ftrl(l1=0.3))
+def test_the_weights_minimise_the_elastic_net_objective():
+    ftrl, grid = Ftrl(alpha=0.5, beta=1, l1=0.3, l2=0.7), np.linspace(-2, 2, 40_001)
+    for z, n in [(-3, 4), (-0.3, 1), (0.1, 0), (0.5, 0.25), (2, 9)]:
+        stiffness = (ftrl.beta + n**0.5) / ftrl.alpha + ftrl.l2
+        best = grid[np.argmin(z * grid + ftrl.l1 * abs(grid) + stiffness * grid**2 / 2)]
+        assert ftrl.weights(np.array(z), np.array(n)) == pytest.approx(best, abs=1e-4)
+
+
+def test_a_stronger_l1_penalty_drops_more_features(spark, model):
+    docs = labelled(spark, 900, 0)
+    mild, sparse = (
+        train_language_model(docs, rows_per_language=200, ftrl=Ftrl(l1=l1)) for l1 in (0.3, 1.5)
+    )
+    assert len(sparse.weights) < len(mild.weights) < len(model.weights)
     assert len(sparse.weights) < len(model.weights) / 2
-    assert accuracy_and_confidence(labelled(spark, 600, 1), sparse)[0] >= 0.97
+    assert accuracy_and_confidence(labelled(spark, 600, 1), mild)[0] >= 0.97
 
 
 def test_partitioning_does_not_change_the_model(spark, model, many_partitions):
@@ -60,11 +72,12 @@ def test_partitioning_does_not_change_the_model(spark, model, many_partitions):
 
 
 def test_odd_texts(spark, model):
-    texts = [None, "", " 12 ²!", "😀", "да мир " * 400_000, "KAMI NESU", "漢"]
+    texts = [None, "", " 12 ²!", "😀", "да мир " * 400_000, "KAMI 0123-456-789 NESU!?", "漢"]
     scored = predict_language(with_clashing_columns(documents(spark, texts)), model)
     rows = [row[1:] for row in sorted(rows_of(scored.select("doc_id", "lang_pred", "score")))]
     assert rows[:4] == [("und", 0.0)] * 4
     assert [language for language, _ in rows[4:6]] == ["cc", "aa"]
+    assert rows[5][1] > 0.8
     assert rows[6][0] in SYLLABLES and rows[6][1] < 0.5
 
 
