@@ -8,14 +8,15 @@ Each block is range-joined on a grid: a vector goes to every cell within half th
 cell that holds a close pair's midpoint has both. In a cell, a sweep along one more dimension finds
 the pairs within the budget, and each candidate's cosine is verified in double precision.
 
-Rotated coordinates are rounded to integers once and the radius is widened to match. All tasks
-thus agree exactly on which block and cell a pair belongs to, and every link is counted once.
+The rotation is done in integers and the radius is widened to match. All tasks thus agree exactly
+on which block and cell a pair belongs to, and every link is counted once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import partial
 from itertools import pairwise
 from math import ceil, log, sqrt
 
@@ -25,16 +26,26 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from innledger.llm.batches import binary_array, flat_bytes, list_array, map_slices, offsets_of
+from innledger.llm.batches import binary_array, flat_bytes, list_array, map_slices
 from innledger.llm.sieve import one_per_id
-from innledger.llm.tiles import cut_into_tiles, link_classes, link_tiles, with_nodes
+from innledger.llm.tiles import (
+    into_tiles,
+    link_classes,
+    link_components,
+    link_tiles,
+    sum_up_links,
+    with_nodes,
+)
 from innledger.sources.workspace import materialize
 
 BLOCK_VALUES = 1 << 20
 
 # Sums of products of coordinates on this scale are exact in single precision.
 _SCALE = 2048
-_CELL_ROWS = 1 << 13
+# On this scale they are exact in double precision.
+_FINE_SCALE = 2.0**25
+_CELL_ROWS = 1 << 14
+_PACK_VALUES = 1 << 16
 _SHRINK_PER_GRID_DIMENSION = 1.7
 _STRIP_ROWS = 64
 _PAIR_VALUES = 1 << 20
@@ -48,12 +59,13 @@ class Subspaces:
     block_dims: int
     grid_dims: int
     seed: int
+    value_type: type
     rotations: dict = field(default_factory=dict)
 
     def blocks(self, dims: int) -> list[tuple[slice, int]]:
         """Each block's dimensions and its radius on the integer scale, rounding errors included."""
         count = ceil(dims / self.block_dims)
-        per_dimension = _SCALE * sqrt((2 - 2 * self.threshold) / dims) + 1.001
+        per_dimension = _SCALE * sqrt((2 - 2 * self.threshold) / dims) + 1.05
         bounds = pairwise(dims * number // count for number in range(count + 1))
         return [(slice(a, b), ceil(per_dimension * sqrt(b - a))) for a, b in bounds]
 
@@ -62,13 +74,15 @@ class Subspaces:
         dims = vectors.shape[1]
         if dims not in self.rotations:
             q, r = np.linalg.qr(np.random.RandomState(self.seed).standard_normal((dims, dims)))
-            self.rotations[dims] = q * np.sign(np.diag(r))
-        units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-        return np.rint(units @ self.rotations[dims] * _SCALE).astype(np.int16)
+            self.rotations[dims] = np.rint(q * np.sign(np.diag(r)) * _FINE_SCALE)
+        units = np.rint(vectors * (_FINE_SCALE / np.linalg.norm(vectors, axis=1, keepdims=True)))
+        return np.rint(units @ self.rotations[dims] * (_SCALE / _FINE_SCALE**2))
 
-    def cells(self, points: np.ndarray) -> pa.Array:
-        """Each point's cells, as lists of its length, a block's number and grid coordinates."""
-        rows, cells = [], []
+    def cells(self, points: np.ndarray) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+        """For each block: its cells, their points' rows end to end, and each cell's offset.
+
+        A cell is a list of the vectors' length, the block's number and the grid coordinates.
+        """
         for number, (columns, radius) in enumerate(self.blocks(points.shape[1])):
             row, gap = np.arange(len(points)), np.zeros(len(points), np.int64)
             cell = np.zeros((len(points), 2 + self.grid_dims), np.int32)
@@ -81,35 +95,57 @@ class Subspaces:
                 beside[:, axis] += np.where(within[near] < radius, -1, 1)
                 row, gap = np.append(row, row[near]), np.append(gap, further[near])
                 cell = np.vstack([cell, beside])
-            rows.append(row)
-            cells.append(cell)
-        row = np.concatenate(rows)
-        ordered = np.vstack(cells)[np.argsort(row)]
-        each = list_array(ordered.ravel(), np.arange(len(row) + 1) * ordered.shape[1])
-        return list_array(each, offsets_of(np.bincount(row)))
-
-    def place(self, batch: pa.RecordBatch) -> Iterator[list]:
-        """The rows of a batch with their ``point`` and ``cells``."""
+            order = np.lexsort(cell.T)
+            cell = cell[order]
+            starts = np.flatnonzero(np.append(True, (cell[1:] != cell[:-1]).any(axis=1)))
+            names = list_array(cell[starts].ravel(), np.arange(len(starts) + 1) * cell.shape[1])
+            yield names, row[order], np.append(starts, len(row))
+
+    def _record(self, dims: int) -> np.dtype:
+        return np.dtype([("node", "i8"), ("copies", "i8"), ("vector", self.value_type, (dims,))])
+
+    def _placed(self, batch: pa.RecordBatch) -> Iterator[tuple]:
         lengths = pc.list_value_length(batch["vector"]).to_numpy()
-        for dims in np.unique(lengths):
-            rows = np.flatnonzero(lengths == dims)
-            for part in np.array_split(rows, min(len(rows), 1 + len(rows) * int(dims) // (1 << 16))):
-                some = batch.take(part)
-                points = self.rotate(_matrix(some["vector"]))
-                packed = binary_array(points.ravel(), np.arange(len(part) + 1) * dims)
-                yield [*some.columns, packed, self.cells(points)]
-
-    def find_links(
-        self, tile: pa.RecordBatch, left: np.ndarray, right: np.ndarray
+        for dims in np.unique(lengths).tolist():
+            rows, step = np.flatnonzero(lengths == dims), _PACK_VALUES // dims + 1
+            for start in range(0, len(rows), step):
+                some = batch.take(rows[start : start + step])
+                records = np.empty(len(some), self._record(dims))
+                records["node"], records["copies"] = some["node"], some["copies"]
+                records["vector"] = some["vector"].flatten().to_numpy().reshape(-1, dims)
+                for cells in self.cells(self.rotate(_rescaled(records["vector"]))):
+                    yield records, *cells
+
+    def cell_loads(self, batch: pa.RecordBatch) -> Iterator[list]:
+        """How many components a batch sends to each cell."""
+        for records, cells, _, offsets in self._placed(batch):
+            yield [cells, np.diff(offsets) * records["vector"].shape[1]]
+
+    def packs(self, batch: pa.RecordBatch) -> Iterator[list]:
+        """What a batch sends to each cell, as one row: a node that names it, and all records."""
+        for records, cells, rows, offsets in self._placed(batch):
+            packed = records.take(rows).view(np.uint8)
+            first_nodes = records["node"][rows[offsets[:-1]]]
+            yield [cells, first_nodes, binary_array(packed, offsets * records.itemsize)]
+
+    def link_tile(self, tile: pa.RecordBatch) -> np.ndarray:
+        """The links among the packs of one tile, summed up."""
+        dims, *cell = tile["cell"][0].as_py()
+        packed, offsets = flat_bytes(tile["records"])
+        records = packed.view(self._record(dims))
+        sides = tile["side"].to_numpy().repeat(np.diff(offsets) // records.itemsize)
+        find = partial(self._find_links, _rescaled(records["vector"]), cell[0], cell[1:])
+        return sum_up_links(records["node"], records["copies"].copy(), sides, find)
+
+    def _find_links(
+        self, vectors: np.ndarray, number: int, cell: list[int], left: np.ndarray, right: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The links of a tile. A pair belongs to its midpoint's cell in its first close block."""
-        dims, number, *cell = tile["cell"][0].as_py()
-        points = flat_bytes(tile["point"])[0].view(np.int16).reshape(-1, dims)
+        """A pair belongs to its midpoint's cell in the first block in which it is close."""
+        dims, points = vectors.shape[1], self.rotate(vectors)
         *earlier, (block, radius) = [
             (points[:, columns].astype(np.float32), radius)
             for columns, radius in self.blocks(dims)[: number + 1]
         ]
-        vectors = _matrix(tile["vector"])
         squares = np.einsum("ij,ij->i", vectors, vectors)
         for a, b in _range_join(block, radius, left, right, _PAIR_VALUES // dims + 1):
             for values, coordinate in zip(block.T, cell):
@@ -125,9 +161,9 @@ class Subspaces:
             yield a[linked], b[linked]
 
 
-def _matrix(vectors: pa.Array) -> np.ndarray:
-    """Vectors of one length as rows, each scaled by a power of two so that no square overflows."""
-    rows = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
+def _rescaled(vectors: np.ndarray) -> np.ndarray:
+    """Each row in double precision, scaled by a power of two so that no square overflows."""
+    rows = vectors.astype(np.float64)
     return np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
 
 
@@ -180,26 +216,26 @@ def embedding_classes(
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    kind = "array<float>" if rows.select(vector_col).dtypes[0][1] == "array<float>" else "array<double>"
-    vector = F.col(vector_col).cast(kind).alias("vector")
+    single = rows.select(vector_col).dtypes[0][1] == "array<float>"
+    vector = F.col(vector_col).cast("array<float>" if single else "array<double>").alias("vector")
     vectors = rows.select(F.col(id_col).cast("long").alias("id"), vector)
     vectors = one_per_id(vectors, "id", [F.desc("vector")])
     finite = F.forall("vector", lambda value: F.abs(value) < float("inf"))
     usable = finite & F.exists("vector", lambda value: value != 0)
     digest = F.when(usable, F.unhex(F.sha2(F.to_json("vector"), 256)))
     named = with_nodes(materialize(vectors.select("id", digest.alias("digest"))))
-    nodes = named.where(F.col("id") == F.col("node"))
+    nodes = materialize(named.where(F.col("id") == F.col("node")).join(vectors, "id").drop("id"))
 
     if grid_dims is None:
         needed = ceil(log(max(nodes.count() / _CELL_ROWS, 1), _SHRINK_PER_GRID_DIMENSION))
         grid_dims = min(max(needed, 2), block_dims)
-    space = Subspaces(threshold, block_dims, grid_dims, seed)
-    columns = f"node bigint, copies bigint, vector {kind}, point binary, cells array<array<int>>"
-    originals = nodes.join(vectors, "id").select("node", "copies", "vector")
-    points = materialize(map_slices(originals, "vector", columns, space.place))
-    members = points.select("node", F.explode("cells").alias("cell"))
-    tiles = cut_into_tiles(members, F.col("cell")[0], block_values)
-    links = link_tiles(tiles.join(points.drop("cells"), "node"), space.find_links)
+    space = Subspaces(threshold, block_dims, grid_dims, seed, np.float32 if single else np.float64)
+    loads = map_slices(nodes, "vector", "cell array<int>, load bigint", space.cell_loads)
+    cells = loads.groupBy("cell").agg(F.ceil(F.sum("load") / block_values).alias("blocks"))
+    packs = map_slices(nodes, "vector", "cell array<int>, node bigint, records binary", space.packs)
+    packs = packs.join(materialize(cells.where("blocks > 1")), "cell", "left").fillna({"blocks": 1})
+    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
+    links = link_tiles(into_tiles(packs, own, F.lit(0), F.col("blocks") - 1), space.link_tile)
     kept = (F.col("id") == F.col("component_id")).alias("kept")
-    linked = link_classes(named, links)
+    linked = link_classes(named, link_components(links), links)
     return linked.select(F.col("id").alias(id_col), "n_links", "component_id", kept)

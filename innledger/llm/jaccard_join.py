@@ -22,7 +22,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -32,12 +32,21 @@ from innledger.llm.batches import map_slices, per_worker, slices, text_of
 from innledger.llm.set_trie import Probes, SetTrie
 from innledger.llm.shingles import COUNTERS, frequency_classes, shingle_sets
 from innledger.llm.sieve import Sieve, one_per_id, without_keys
-from innledger.llm.tiles import cut_into_tiles, link_classes, link_tiles, with_nodes
+from innledger.llm.tiles import (
+    into_tiles,
+    link_classes,
+    link_components,
+    link_tiles,
+    sum_up_links,
+    with_nodes,
+)
+from innledger.operators.skew import join_back
 from innledger.sources.workspace import materialize
 
 BLOCK_SHINGLES = 1 << 18
-BLOCK_SETS = 1 << 10
 
+# A set weighs this much more than its shingles, which bounds the number of sets in a block.
+_SET_OVERHEAD = 256
 _STRIPES = 256
 
 
@@ -49,7 +58,7 @@ def jaccard_classes(
     text_col: str = "text",
     block_shingles: int = BLOCK_SHINGLES,
 ) -> DataFrame:
-    """For each document: its integer id, ``n_shingles``, ``component_id`` and ``n_links``.
+    """For each document: its integer id, ``n_shingles`` and ``component_id``.
 
     Two documents link if the Jaccard similarity of their sets of ``width``-word shingles is at
     least ``threshold``, in exact arithmetic. ``component_id`` is the smallest id reachable by
@@ -74,11 +83,14 @@ def jaccard_classes(
     members = _cells(without_keys(texts, "node", copies), ordered_sets, bar)
     nodes = rows.where(F.col("id") == F.col("node")).drop("id")
     members = materialize(members.join(nodes, "node")).withColumn("cell", F.explode("cells"))
-    load = F.col("n_shingles") + BLOCK_SHINGLES // BLOCK_SETS
-    tiles = materialize(cut_into_tiles(members, load, block_shingles))
-    needed, _ = Sieve(tiles.select("node")).split(texts, F.col("node"))
-    links = link_tiles(tiles.join(needed, "node"), partial(_find_links, ordered_sets, bar))
-    linked = link_classes(rows, links)
+    members = _with_company(members, block_shingles)
+    needed, _ = Sieve(members.select("node")).split(texts, F.col("node"))
+
+    def search(tiles: DataFrame) -> DataFrame:
+        return link_tiles(tiles.join(needed, "node"), partial(_link_tile, ordered_sets, bar))
+
+    links = search(into_tiles(members, _block_of("blocks"), F.lit(0), F.col("blocks") - 1))
+    linked = link_classes(rows, link_components(links), links)
     return linked.select(F.col("id").alias(id_col), "n_shingles", "component_id", "n_links")
 
 
@@ -89,7 +101,7 @@ def drop_near_copies(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """One unchanged row of each class, the one with the smallest id. Rows without an id all stay."""
+    """One unchanged row of each class, that with the smallest id. Rows without an id stay."""
     named = one_per_id(docs, id_col, [text_of(text_col).desc()])
     classes = jaccard_classes(named, width, threshold, id_col, text_col)
     own_id = F.col(id_col).cast(docs.schema[id_col].dataType)
@@ -113,7 +125,8 @@ def _measure(texts: DataFrame, width: int) -> tuple[DataFrame, np.ndarray]:
                 yield pa.record_batch(facts + [[None] * len(sets)] * 2, schema=schema)
         if counters.any():
             stripes = [zlib.compress(stripe, 1) for stripe in counters.reshape(_STRIPES, -1)]
-            yield pa.record_batch([[None] * _STRIPES] * 3 + [range(_STRIPES), stripes], schema=schema)
+            no_facts = [[None] * _STRIPES] * 3
+            yield pa.record_batch([*no_facts, range(_STRIPES), stripes], schema=schema)
 
     def add_stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = defaultdict(lambda: np.zeros(COUNTERS // _STRIPES, np.int64))
@@ -151,8 +164,10 @@ def _cells(texts: DataFrame, ordered_sets: Callable, bar: Fraction) -> DataFrame
         needs = witnesses(least_overlap(sizes)).astype(np.int32)
         yield [shingles, batch["node"].to_numpy().repeat(lengths), needs.repeat(lengths)]
 
-    postings = materialize(map_slices(texts, "text", "shingle bigint, node bigint, needs int", post))
-    hubs = postings.groupBy("shingle").agg(F.min("node").alias("cell"), F.count("*").alias("posters"))
+    postings = materialize(map_slices(texts, "text", "shingle long, node long, needs int", post))
+    hubs = postings.groupBy("shingle").agg(
+        F.min("node").alias("cell"), F.count("*").alias("posters")
+    )
     hubs = materialize(hubs.where(F.col("posters") > 1))
     shared, _ = Sieve(hubs.select("shingle")).split(postings, F.col("shingle"))
 
@@ -167,11 +182,38 @@ def _cells(texts: DataFrame, ordered_sets: Callable, bar: Fraction) -> DataFrame
     )
 
 
+def _blocks_needed(block_shingles: int) -> Column:
+    load = F.sum(F.col("n_shingles") + _SET_OVERHEAD)
+    return F.least(F.ceil(load / block_shingles), F.count("*"))
+
+
+def _block_of(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("node"), F.col(blocks))
+
+
+def _with_company(members: DataFrame, block_shingles: int) -> DataFrame:
+    """The members of cells that have several, with the number of ``blocks`` of their cell."""
+    blocks = _blocks_needed(block_shingles).alias("blocks")
+    cells = members.groupBy("cell").agg(blocks, F.count("*").alias("nodes"))
+    return materialize(join_back(members, cells.where("nodes > 1").drop("nodes"), ["cell"]))
+
+
+def _link_tile(ordered_sets: Callable, bar: Fraction, tile: pa.RecordBatch) -> np.ndarray:
+    columns = (tile[name].to_numpy() for name in ("node", "copies", "side"))
+    return sum_up_links(*columns, partial(_find_links, ordered_sets, bar, tile))
+
+
 def _find_links(
     ordered_sets: Callable, bar: Fraction, tile: pa.RecordBatch, left: np.ndarray, right: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The links in a tile. A pair belongs to the first cell that both its nodes are in."""
-    wanted = ~np.tri(len(left), dtype=bool) if left is right else np.ones((len(left), len(right)), bool)
+    """The links in a tile, but for those within a known component.
+
+    A pair belongs to the first cell that both its nodes are in.
+    """
+    wanted = left[:, None] < right if left is right else np.ones((len(left), len(right)), bool)
+    if "component_id" in tile.column_names:
+        known = tile["component_id"].to_numpy()
+        wanted &= known[left, None] != known[right]
     this_cell, cells = tile["cell"][0].as_py(), tile["cells"].to_pylist()
     earlier = defaultdict(lambda: ([], []))
     for side, rows in enumerate((left, right)):

@@ -20,52 +20,46 @@ from innledger.operators.components import connected_components
 from innledger.operators.skew import join_back
 from innledger.sources.workspace import materialize
 
-# Takes a tile and the row numbers of its two blocks, which are one object if a block meets itself.
+# Takes the row numbers of a tile's two blocks, which are one object if a block meets itself.
 # Yields arrays of row numbers that link, and each link in only one of all the tiles.
-LinkFinder = Callable[[pa.RecordBatch, np.ndarray, np.ndarray], Iterable[tuple]]
+LinkFinder = Callable[[np.ndarray, np.ndarray], Iterable[tuple[np.ndarray, np.ndarray]]]
 
 _OUTPUT_ROWS = 10_000
 
 
 def with_nodes(rows: DataFrame) -> DataFrame:
-    """Replace ``digest`` by ``node``, the smallest ``id`` that has it, and its number of ``copies``.
+    """Replace ``digest`` by ``node``, the least ``id`` that has it, and its count of ``copies``.
 
     A row without a digest links with nothing, and has no node.
     """
     digested = rows.where(F.col("digest").isNotNull())
     groups = digested.groupBy("digest").agg(F.min("id").alias("node"), F.count("*").alias("copies"))
     others = rows.where(F.col("digest").isNull())
-    return materialize(join_back(digested, groups, ["digest"]).unionByName(others, True).drop("digest"))
+    named = join_back(digested, groups, ["digest"]).unionByName(others, allowMissingColumns=True)
+    return materialize(named.drop("digest"))
 
 
-def cut_into_tiles(members: DataFrame, load: Column, block_load: int) -> DataFrame:
-    """For each ``(node, cell)``, one row per ``tile`` that the node is in, with its ``side`` there.
+def into_tiles(members: DataFrame, own: Column, first: Column, last: Column) -> DataFrame:
+    """Each row of block ``own`` of a ``cell`` once for every block from ``first`` to ``last``.
 
-    Blocks hold about ``block_load`` of ``load``. A node that is alone in its cell gets no tile.
+    It gets the name of that ``tile``, and its ``side`` there: 0 if its block meets itself.
     """
-    blocks = F.least(F.ceil(F.sum(load) / block_load), F.count("*"))
-    cells = members.groupBy("cell").agg(F.count("*").alias("nodes"), blocks.alias("blocks"))
-    crowds = cells.where(F.col("nodes") > 1).drop("nodes")
-    own, other = F.pmod(F.xxhash64("node"), F.col("blocks")), F.col("other")
-    tile = F.concat_ws("/", F.col("cell").cast("string"), F.least(own, other), F.greatest(own, other))
+    cell, other = F.col("cell").cast("string"), F.col("other")
+    tile = F.concat_ws("/", cell, F.least(own, other), F.greatest(own, other))
     return (
-        join_back(members, crowds, ["cell"])
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        members.withColumn("other", F.explode(F.sequence(first, last)))
         .withColumns({"tile": tile, "side": F.signum(own - other).cast("byte")})
-        .drop("other", "blocks")
+        .drop("other")
     )
 
 
-def link_tiles(tiles: DataFrame, find: LinkFinder) -> DataFrame:
-    """For each linked node of each tile: ``node``, a ``root`` that it reaches, and ``n_links``.
-
-    A link counts once for each of the other node's ``copies``.
-    """
+def link_tiles(tiles: DataFrame, link_tile: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
+    """The rows that ``link_tile`` makes of each tile with :func:`sum_up_links`, written out."""
 
     def link_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, rows = [], 0
         for tile in _whole_tiles(batches):
-            held.append(_link_tile(tile, find))
+            held.append(link_tile(tile))
             rows += 1 + held[-1].shape[1]
             if rows >= _OUTPUT_ROWS:
                 yield pa.record_batch(list(np.hstack(held)), ["node", "root", "n_links"])
@@ -74,7 +68,7 @@ def link_tiles(tiles: DataFrame, find: LinkFinder) -> DataFrame:
             yield pa.record_batch(list(np.hstack(held)), ["node", "root", "n_links"])
 
     grouped = tiles.repartition("tile").sortWithinPartitions("tile")
-    return grouped.mapInArrow(link_partition, "node bigint, root bigint, n_links bigint")
+    return materialize(grouped.mapInArrow(link_partition, "node long, root long, n_links long"))
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,13 +86,18 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(parts)
 
 
-def _link_tile(tile: pa.RecordBatch, find: LinkFinder) -> np.ndarray:
-    nodes, copies, sides = (tile[name].to_numpy() for name in ("node", "copies", "side"))
+def sum_up_links(
+    nodes: np.ndarray, copies: np.ndarray, sides: np.ndarray, find: LinkFinder
+) -> np.ndarray:
+    """For each linked node of a tile: ``node``, a ``root`` that it reaches, and ``n_links``.
+
+    A link counts once for each of the other node's ``copies``.
+    """
     left = np.flatnonzero(sides <= 0)
     right = np.flatnonzero(sides > 0) if sides.any() else left
-    roots, n_links = np.arange(len(tile)), np.zeros(len(tile), np.int64)
-    if len(tile) > 1 and len(left) and len(right):
-        for a, b in find(tile, left, right):
+    roots, n_links = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
+    if len(nodes) > 1 and len(left) and len(right):
+        for a, b in find(left, right):
             np.add.at(n_links, a, copies[b])
             np.add.at(n_links, b, copies[a])
             _unite(roots, a, b)
@@ -114,17 +113,19 @@ def _unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
             roots[:] = roots[roots]
 
 
-def link_classes(rows: DataFrame, links: DataFrame) -> DataFrame:
-    """Replace ``node`` and ``copies`` by ``n_links`` and ``component_id``, the least id reachable."""
-    links = materialize(links)
+def link_components(links: DataFrame) -> DataFrame:
+    """Each linked ``node`` with its ``component_id``, the least node that it reaches."""
     components = connected_components(links.select("node", "root").toDF("a", "b"))
-    facts = links.select("node", "n_links").unionByName(components.drop("size"), True)
-    linked = facts.groupBy("node").agg(
-        F.sum("n_links").alias("n_links"), F.min("component").alias("component_id")
-    )
-    return (
-        join_back(rows, linked, ["node"], "left")
-        .withColumn("n_links", F.zeroifnull("n_links") + F.zeroifnull(F.col("copies") - 1))
-        .withColumn("component_id", F.coalesce("component_id", "node", "id"))
-        .drop("node", "copies")
-    )
+    return components.select("node", F.col("component").alias("component_id"))
+
+
+def link_classes(
+    rows: DataFrame, components: DataFrame, links: DataFrame | None = None
+) -> DataFrame:
+    """Replace ``node`` and ``copies`` by ``component_id`` and, given all links, ``n_links``."""
+    derived = {"component_id": F.coalesce("component_id", "node", "id")}
+    if links is not None:
+        totals = F.sum("n_links").alias("n_links"), F.min("component_id").alias("component_id")
+        components = links.unionByName(components, True).groupBy("node").agg(*totals)
+        derived["n_links"] = F.zeroifnull("n_links") + F.zeroifnull(F.col("copies") - 1)
+    return join_back(rows, components, ["node"], "left").withColumns(derived).drop("node", "copies")
