@@ -8,6 +8,8 @@
 3. The posters of a shingle meet in the cell of the smallest of them. Near copies mostly agree on
    it, so a text travels to a few cells, not to one per shingle.
 4. Each tile of a cell stores one block's sets in a prefix tree, and the other block walks it.
+5. In a crowded cell only neighbouring blocks meet at first, which connects a group of near copies
+   in linear time. The nodes left outside the cell's largest component then meet all the others.
 
 The order affects only the cost. Shingles are compared by 59-bit hashes.
 """
@@ -47,6 +49,7 @@ BLOCK_SHINGLES = 1 << 18
 
 # A set weighs this much more than its shingles, which bounds the number of sets in a block.
 _SET_OVERHEAD = 256
+_SMALL_BLOCKS_PER_BLOCK = 8
 _STRIPES = 256
 
 
@@ -56,6 +59,7 @@ def jaccard_classes(
     threshold: float = 0.8,
     id_col: str = "doc_id",
     text_col: str = "text",
+    count_links: bool = False,
     block_shingles: int = BLOCK_SHINGLES,
 ) -> DataFrame:
     """For each document: its integer id, ``n_shingles`` and ``component_id``.
@@ -65,6 +69,9 @@ def jaccard_classes(
     links. A null or blank text has an empty set and links with nothing. Rows with the same id are
     one document, with the greatest of their texts; rows without an id cannot be named and are
     left out. Other columns are ignored. A task holds two blocks of about ``block_shingles``.
+
+    ``count_links`` adds each document's ``n_links``. That takes every link to be found, which is
+    quadratic in a group of near copies, though not of exact ones.
     """
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("width must be at least 1, and threshold above 0 and at most 1")
@@ -83,15 +90,20 @@ def jaccard_classes(
     members = _cells(without_keys(texts, "node", copies), ordered_sets, bar)
     nodes = rows.where(F.col("id") == F.col("node")).drop("id")
     members = materialize(members.join(nodes, "node")).withColumn("cell", F.explode("cells"))
-    members = _with_company(members, block_shingles)
+    small_block = block_shingles // _SMALL_BLOCKS_PER_BLOCK + 1
+    members = _with_company(members, block_shingles if count_links else small_block)
     needed, _ = Sieve(members.select("node")).split(texts, F.col("node"))
 
     def search(tiles: DataFrame) -> DataFrame:
         return link_tiles(tiles.join(needed, "node"), partial(_link_tile, ordered_sets, bar))
 
-    links = search(into_tiles(members, _block_of("blocks"), F.lit(0), F.col("blocks") - 1))
-    linked = link_classes(rows, link_components(links), links)
-    return linked.select(F.col("id").alias(id_col), "n_shingles", "component_id", "n_links")
+    if count_links:
+        links = search(into_tiles(members, _block_of("blocks"), F.lit(0), F.col("blocks") - 1))
+        linked = link_classes(rows, link_components(links), links)
+    else:
+        linked = link_classes(rows, _connect(members, search, block_shingles))
+    counted = ["n_links"] if count_links else []
+    return linked.select(F.col("id").alias(id_col), "n_shingles", "component_id", *counted)
 
 
 def drop_near_copies(
@@ -198,6 +210,38 @@ def _with_company(members: DataFrame, block_shingles: int) -> DataFrame:
     return materialize(join_back(members, cells.where("nodes > 1").drop("nodes"), ["cell"]))
 
 
+def _connect(members: DataFrame, search: Callable, block_shingles: int) -> DataFrame:
+    """The exact components, without searching for links inside a cell's largest one."""
+    own, last = _block_of("blocks"), F.col("blocks") - 1
+    links = search(into_tiles(members, own, F.greatest(own - 1, F.lit(0)), F.least(own + 1, last)))
+    crowded = members.where(F.col("blocks") > 2).drop("blocks")
+    if crowded.isEmpty():
+        return link_components(links)
+
+    components = materialize(link_components(links))
+    labelled = crowded.join(components, "node", "left")
+    labelled = labelled.withColumn("component_id", F.coalesce("component_id", "node"))
+    load = F.sum(F.col("n_shingles") + _SET_OVERHEAD).alias("load")
+    cells = (
+        labelled.groupBy("cell", "component_id")
+        .agg(load)
+        .groupBy("cell")
+        .agg(
+            F.max(F.struct("load", "component_id"))["component_id"].alias("largest"),
+            F.ceil(F.max("load") / block_shingles).alias("inner"),
+            F.ceil((F.sum("load") - F.max("load")) / block_shingles).alias("outer"),
+        )
+    )
+    unsettled = materialize(join_back(labelled, cells.where(F.col("outer") > 0), ["cell"]))
+    if unsettled.isEmpty():
+        return components
+    inside, outer = F.col("component_id") == F.col("largest"), F.col("outer")
+    own = F.when(inside, outer + _block_of("inner")).otherwise(_block_of("outer"))
+    last = F.when(inside, outer).otherwise(outer + F.col("inner")) - 1
+    more = search(into_tiles(unsettled, own, F.lit(0), last))
+    return components if more.isEmpty() else link_components(links.union(more))
+
+
 def _link_tile(ordered_sets: Callable, bar: Fraction, tile: pa.RecordBatch) -> np.ndarray:
     columns = (tile[name].to_numpy() for name in ("node", "copies", "side"))
     return sum_up_links(*columns, partial(_find_links, ordered_sets, bar, tile))

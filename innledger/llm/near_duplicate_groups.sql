@@ -21,7 +21,6 @@ WITH RECURSIVE split AS (
     SELECT doc_id, doc_id FROM documents
     UNION SELECT doc_id, b FROM reach JOIN links ON a = other
 )
-SELECT doc_id, coalesce(any_value(n), 0) AS n_shingles, min(other) AS component_id,
-    (SELECT count(*) FROM links WHERE a = doc_id) AS n_links
+SELECT doc_id, coalesce(any_value(n), 0) AS n_shingles, min(other) AS component_id
 FROM reach LEFT JOIN sizes USING (doc_id)
 GROUP BY doc_id

@@ -47,11 +47,14 @@ def test_the_trie_finds_exactly_the_similar_pairs(stored, probes, bar):
 @pytest.mark.parametrize(
     ("width", "threshold", "block"), [(4, 0.85, 1 << 18), (5, 0.8, 3000), (1, 0.5, 20_000)]
 )
-def test_classes_and_links_equal_those_of_all_pairs(spark, many_partitions, width, threshold, block):
+def test_the_result_equals_that_of_all_pairs(spark, many_partitions, width, threshold, block):
     texts = near_copies()
     docs = with_clashing_columns(documents(spark, texts))
-    result = jaccard_classes(docs, width, threshold, block_shingles=block)
-    assert_same_rows(result, jaccard_by_all_pairs(dict(enumerate(texts)), width, threshold))
+    expected = jaccard_by_all_pairs(dict(enumerate(texts)), width, threshold)
+    counted = jaccard_classes(docs, width, threshold, count_links=True, block_shingles=block)
+    assert_same_rows(counted, expected)
+    connected = jaccard_classes(docs, width, threshold, block_shingles=block)
+    assert_same_rows(connected, [row[:3] for row in expected])
 
 
 def test_the_threshold_itself_links_and_long_texts_are_read_whole(spark):
