@@ -178,7 +178,7 @@ def write_archives(
             yield pa.record_batch(list(zip(*segments)), schema=schema)
 
     manifest = chunks.select(_WRITTEN).mapInArrow(write_partition, _SEGMENTS)
-    manifest.hint("rebalance").write.parquet(f"{folder}/manifest")
+    manifest.write.parquet(f"{folder}/manifest")
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
