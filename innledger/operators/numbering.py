@@ -62,11 +62,11 @@ def fill_keys(
     """Give rows with a null ``key`` consecutive ids in ``order``; supplied ids are kept.
 
     The ids start above every supplied one, and above those in ``stored`` and ``above`` if given.
-    With ``where``, other rows are neither numbered nor counted as supplying an id.
+    With ``where``, other rows are neither numbered nor counted as supplying an id. The rows are
+    read several times, so they should be a written table.
     """
     counted = F.lit(True) if where is None else where
     wanted = counted & F.col(key).isNull()
-    rows = materialize(rows)
     keys = rows.where(counted).select(key)
     keys = keys if stored is None else keys.unionByName(stored.select(key))
     highest = F.greatest(F.max(key), F.lit(above).cast("long"))

@@ -81,6 +81,9 @@ class Ledger(Mapping[str, DataFrame]):
             return self.opening(table)
         return self.opening(table).unionByName(self.journal.read(name, table.struct))
 
+    def __contains__(self, name: object) -> bool:
+        return TABLES.get(name) in DATABASE or name in self.source
+
     def __iter__(self) -> Iterator[str]:
         return iter(dict.fromkeys([*(table.name for table in DATABASE), *self.source]))
 
@@ -181,11 +184,18 @@ class DatabaseLedger(Ledger):
         """The largest key of a table, read anew, since SQL can add rows too."""
         return largest_id(self.database, table)
 
-    def insert(self, *arguments, **options) -> None:
+    def insert(
+        self,
+        table: Table,
+        path: InsertPath,
+        batch: str,
+        requests: DataFrame,
+        on_error: OnError = "quarantine",
+    ) -> None:
         """As :meth:`Ledger.insert`, after which the accepted rows are in the database."""
         with self.journal.writing():
             self._deliver()
-            super().insert(*arguments, **options)
+            super().insert(table, path, batch, requests, on_error)
             self._deliver()
 
     def _deliver(self) -> None:
@@ -233,5 +243,7 @@ def settle_keys(
     will supply in later batches.
     """
     rows, key_taken = look_up_key(judged, db[table.name], table.key, is_accepted())
-    last = _greatest(largest_id(db, table), None if reserved_from is None else reserved_from - 1)
-    return fill_keys(judge(rows, [key_taken]), None, table.key, where=is_accepted(), above=last)
+    steps = partial(materialize, judge(rows, [key_taken])), partial(largest_id, db, table)
+    decided, largest = run_together(rows.sparkSession, steps)
+    last = _greatest(largest, None if reserved_from is None else reserved_from - 1)
+    return fill_keys(decided, None, table.key, where=is_accepted(), above=last)

@@ -79,7 +79,7 @@ def insert_payment_statements(db: Tables, requests: DataFrame) -> Tables:
     owners = supplied.where(is_accepted()).select("payment_id", owner)
     met = supplied.where(~is_accepted()).join(owners, "payment_id").select("seq", "_owner")
     owned_earlier = key_taken._replace(broken=F.col("_owner") < F.col("statement_id"))
-    decided = blame(rows.join(met, "seq", "left"), owned_earlier)
+    decided = materialize(blame(rows.join(met, "seq", "left"), owned_earlier))
     decided = fill_keys(decided, stored, "payment_id", ["statement_id", "seq"], is_accepted())
     amount = total(F.when(is_accepted(), F.col("amount_due"))).alias("total_amount")
     return {**_split(decided), statements_name(PAYMENTS): statement_outcomes(decided, amount)}
@@ -119,4 +119,4 @@ def assign_ids(spark: SparkSession, source: Source) -> DataFrame:
     db = open_tables(spark, source)
     assigned = F.col("payment_id").isNull().alias("assigned")
     requests = db["payment_requests"].select("seq", "payment_id", assigned).distinct()
-    return fill_keys(requests, db["payments"], "payment_id")
+    return fill_keys(materialize(requests), db["payments"], "payment_id")

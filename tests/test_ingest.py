@@ -39,6 +39,7 @@ from tests.support import ONE_ROOM, assert_same_rows, frame, read_table, rows_of
 
 BOOKED = datetime(2026, 1, 5, 9)
 NOW = datetime(2026, 7, 1)
+PART_OF_MARCH = "month(received_at) = 3 AND seq < 700"
 
 
 def stamped(*rows):
@@ -193,7 +194,7 @@ def run_on_part_then_all(spark, folder, output, job, feed, part):
         (ingest_reviews, "reviews", "review_id % 2 = 0"),
         (append_reviews, "reviews", "review_id < 100"),
         (reservation_change_log, "reservation_edits", "seq < 400"),
-        (ingest_reservations_by_month, "reservation_requests", "day(received_at) > 1 AND seq < 700"),
+        (ingest_reservations_by_month, "reservation_requests", PART_OF_MARCH),
         (refresh_customer_totals, "payments", "payment_id % 2 = 0"),
     ],
 )
