@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import wraps
 from itertools import pairwise
 from typing import TypeVar
 
@@ -15,9 +16,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 Built = TypeVar("Built")
+Batches = Iterator[pa.RecordBatch]
 
 SLICE_BYTES = 1 << 21
-SLICE_ROWS = 1 << 13
+
+_ROW_BYTES = 256
+_BATCH_LIMIT_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def text_of(column: str) -> Column:
@@ -51,13 +55,35 @@ def per_worker(spark: SparkSession, build: Callable[..., Built], *arguments) ->
 
 
 def slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
-    """Runs of rows that hold about ``size`` bytes or list elements, and ``SLICE_ROWS`` at most."""
+    """Runs of rows that hold about ``size`` bytes or list elements; an empty row counts too."""
     measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
-    sizes = measure(values).fill_null(0).to_numpy() + SLICE_BYTES // SLICE_ROWS
-    starts = run_starts(offsets_of(sizes)[:-1] // size).tolist()
+    sizes = measure(values).fill_null(0).to_numpy() + _ROW_BYTES
+    total = max(int(sizes.sum()), 1)
+    starts = run_starts(offsets_of(sizes)[:-1] * round(total / size) // total).tolist()
     return (slice(start, end) for start, end in pairwise([*starts, len(values)]))
 
 
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the session has chosen a size, send a slice at a time.
+
+    Both the JVM and Python hold several copies of each batch outside the heap. At Spark's default
+    of 64 MB, these take more of an executor than the work itself.
+    """
+    if spark.conf.get(_BATCH_LIMIT_SETTING, None) is None:
+        spark.conf.set(_BATCH_LIMIT_SETTING, SLICE_BYTES)
+
+
+def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], columns: str) -> DataFrame:
+    """``mapInArrow`` in small batches, after which an idle worker gives its memory back."""
+    _prefer_small_batches(rows.sparkSession)
+
+    def map_partition(batches: Batches) -> Batches:
+        yield from work(batches)
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(wraps(work)(map_partition), columns)
+
+
 def derive_columns(
     rows: DataFrame, value: Column, columns: str, derive: Callable[[pa.Array], Sequence]
 ) -> DataFrame:
@@ -65,6 +91,7 @@ def derive_columns(
 
     Existing columns of the same names are replaced. All others stay in the JVM, untouched.
     """
+    _prefer_small_batches(rows.sparkSession)
     fields = StructType.fromDDL(columns)
     schema = to_arrow_schema(fields)
 
@@ -73,6 +100,7 @@ def derive_columns(
         for values in batches:
             for part in slices(values):
                 yield pa.record_batch(list(derive(values[part])), schema=schema).to_struct_array()
+        pa.default_memory_pool().release_unused()
 
     # Marked nondeterministic only so that a later filter does not run the function a second time.
     name = spare_name(rows, "_derived")
@@ -86,13 +114,13 @@ def map_slices(
     """The batches of ``columns`` that ``work`` yields for ``rows``, sliced by ``column``'s size."""
     schema = to_arrow_schema(StructType.fromDDL(columns))
 
-    def map_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def map_partition(batches: Batches) -> Batches:
         for batch in batches:
             for part in slices(batch[column]):
                 for arrays in work(batch[part]):
                     yield pa.record_batch(list(arrays), schema=schema)
 
-    return rows.mapInArrow(map_partition, columns)
+    return map_batches(rows, map_partition, columns)
 
 
 def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:

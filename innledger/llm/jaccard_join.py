@@ -30,7 +30,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from xxhash import xxh3_128_digest
 
-from innledger.llm.batches import map_slices, per_worker, slices, text_of
+from innledger.llm.batches import map_batches, map_slices, per_worker, slices, text_of
 from innledger.llm.set_trie import Probes, SetTrie
 from innledger.llm.shingles import COUNTERS, frequency_classes, shingle_sets
 from innledger.llm.sieve import Sieve, one_per_id, without_keys
@@ -148,9 +148,9 @@ def _measure(texts: DataFrame, width: int) -> tuple[DataFrame, np.ndarray]:
         for stripe, total in totals.items():
             yield pa.record_batch({"stripe": [stripe], "total": [total.astype("f4").tobytes()]})
 
-    measured = materialize(texts.mapInArrow(measure_partition, columns))
+    measured = materialize(map_batches(texts, measure_partition, columns))
     stripes = measured.where(F.col("stripe").isNotNull()).select("stripe", "counters")
-    totals = stripes.repartition("stripe").mapInArrow(add_stripes, "stripe bigint, total binary")
+    totals = map_batches(stripes.repartition("stripe"), add_stripes, "stripe bigint, total binary")
     counters = np.zeros((_STRIPES, COUNTERS // _STRIPES), np.float32)
     for stripe, total in totals.collect():
         counters[stripe] = np.frombuffer(total, np.float32)

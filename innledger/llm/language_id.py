@@ -19,7 +19,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from innledger.llm.batches import derive_columns, per_worker, run_starts, slices, text_of
+from innledger.llm.batches import (
+    derive_columns,
+    map_batches,
+    per_worker,
+    run_starts,
+    slices,
+    text_of,
+)
 from innledger.llm.sampling import training_sample
 from innledger.sources.workspace import materialize
 
@@ -192,7 +199,7 @@ def _document_frequencies(texts: DataFrame) -> np.ndarray:
         seen = np.flatnonzero(counts)
         yield pa.record_batch({"feature": seen, "texts": counts[seen]})
 
-    partial = texts.mapInArrow(count_partition, "feature bigint, texts bigint")
+    partial = map_batches(texts, count_partition, "feature bigint, texts bigint")
     totals = partial.groupBy("feature").agg(F.sum("texts").alias("texts")).toArrow()
     return np.bincount(totals["feature"].to_numpy(), totals["texts"].to_numpy(), _FEATURES)
 

@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from innledger.llm.batches import map_batches
 from innledger.operators.components import connected_components
 from innledger.operators.skew import join_back
 from innledger.sources.workspace import materialize
@@ -68,7 +69,7 @@ def link_tiles(tiles: DataFrame, link_tile: Callable[[pa.RecordBatch], np.ndarra
             yield pa.record_batch(list(np.hstack(held)), ["node", "root", "n_links"])
 
     grouped = tiles.repartition("tile").sortWithinPartitions("tile")
-    return materialize(grouped.mapInArrow(link_partition, "node long, root long, n_links long"))
+    return materialize(map_batches(grouped, link_partition, "node long, root long, n_links long"))
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

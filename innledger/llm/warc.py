@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from innledger.llm.batches import map_batches
 from innledger.llm.sieve import Sieve, first_per_key
 from innledger.operators.skew import join_back
 from innledger.sources import files
@@ -177,7 +178,7 @@ def write_archives(
             segments = _write_file(folder, chain([first], parts), segment_bytes, file_bytes)
             yield pa.record_batch(list(zip(*segments)), schema=schema)
 
-    manifest = chunks.select(_WRITTEN).mapInArrow(write_partition, _SEGMENTS)
+    manifest = map_batches(chunks.select(_WRITTEN), write_partition, _SEGMENTS)
     manifest.write.parquet(f"{folder}/manifest")
 
 
@@ -268,7 +269,7 @@ def read_archives(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYT
     count, size = segments.agg(F.count("*"), F.sum("length")).first()
     tasks = min(count, max(spark.sparkContext.defaultParallelism, (size or 0) // SEGMENT_BYTES))
     dealt = segments.toDF("path", "offset", "length").repartition(max(tasks, 1))
-    chunks = dealt.mapInArrow(read_partition, _READ)
+    chunks = map_batches(dealt, read_partition, _READ)
     return chunks.select(header("WARC-Record-ID").alias("record_id"), "*")
 
 
