@@ -10,8 +10,8 @@ import codecs
 import json
 import re
 from base64 import b64decode
-from collections.abc import Callable
-from itertools import count, islice
+from collections.abc import Callable, Iterator
+from itertools import count
 from pathlib import Path
 
 import numpy as np
@@ -31,9 +31,11 @@ from innledger.llm.batches import (
     text_of,
 )
 
-REMEMBERED_WORDS = 500_000
-_REMEMBERED_BYTES = 48
-_WORDS_PER_CALL = 1024
+REMEMBERED_BYTES = 48 << 20
+
+_WORDS_PER_CALL = 512
+# Words that begin with their only white space stay apart when they are strung together.
+_SPACED_WORD = r"^ [^\p{Z}\p{Cc}]+$"
 
 # The bytes that stand for themselves in a byte-level vocabulary.
 _PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
@@ -50,7 +52,7 @@ def byte_characters() -> list[str]:
 
 
 def read_vocabulary(path: str) -> str:
-    """The tokenizer in a JSON or rank file, as JSON. Only the application's own process reads it."""
+    """The tokenizer in a JSON or rank file, as JSON, so that executors need no file."""
     if not str(path).endswith(".tiktoken"):
         return _checked(Path(path).read_text(encoding="utf-8"))
     characters = byte_characters()
@@ -88,11 +90,12 @@ class ByteBpe:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[bytes, bytes] = {}
-        self.kinds = np.array([_kind_of(byte) for byte in range(256)], np.uint8)
+        self.known = pa.schema(dict.fromkeys(["word", "ids"], pa.large_binary())).empty_table()
+        self.kinds = bytes(map(_kind_of, range(256)))
 
         byte_of = {character: byte for byte, character in enumerate(byte_characters())}
-        added = {n: t.content.encode() for n, t in self.tokenizer.get_added_tokens_decoder().items()}
+        added = self.tokenizer.get_added_tokens_decoder()
+        added = {n: token.content.encode() for n, token in added.items()}
         spellings = {
             n: added.get(n) or bytes(map(byte_of.get, token))
             for token, n in self.tokenizer.get_vocab().items()
@@ -108,13 +111,12 @@ class ByteBpe:
         data, text_offsets = flat_bytes(texts)
         cuts = self._cuts(data, text_offsets)
         words = binary_array(data, cuts).dictionary_encode()
-        encoded = self._encode_words(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, offsets = flat_bytes(pa.array(encoded, pa.large_binary()).take(words.indices))
+        ids, offsets = flat_bytes(self._encode_words(words.dictionary).take(words.indices))
         return ids.view("<i4"), offsets[np.searchsorted(cuts, text_offsets)] // 4
 
     def _cuts(self, data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
         """Positions at which both sides split the same alone as they do in the whole text."""
-        kinds = self.kinds.take(data)
+        kinds = np.frombuffer(data.tobytes().translate(self.kinds), np.uint8)
         here, following = kinds[:-1], kinds[1:]
         cut = np.zeros(len(data) + 1, bool)
         cut[text_offsets] = True
@@ -128,27 +130,43 @@ class ByteBpe:
         cut[text_offsets] = True
         return np.flatnonzero(cut)
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        if len(self.known) > REMEMBERED_WORDS:
-            # Frequent words are met early, so the older half is the one worth keeping.
-            self.known = dict(islice(self.known.items(), REMEMBERED_WORDS // 2))
-        encoded = list(map(self.known.get, words))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        for start in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[start : start + _WORDS_PER_CALL]
-            for place, ids in zip(places, self._call_library([words[at] for at in places])):
-                encoded[place] = ids
-                if len(words[place]) <= _REMEMBERED_BYTES:
-                    self.known[words[place]] = ids
-        return encoded
-
-    def _call_library(self, words: list[bytes]) -> np.ndarray:
-        [encoding] = self.tokenizer.encode_batch_fast(
-            [[word.decode() for word in words]], is_pretokenized=True, add_special_tokens=False
-        )
-        ids = np.array(encoding.ids, "<i4")
-        cuts = np.searchsorted(offsets_of(self.widths[ids]), offsets_of(list(map(len, words))))
-        return binary_array(ids, cuts).to_numpy(zero_copy_only=False)
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words, as bytes: from memory, or else from the library."""
+        places = pc.index_in(self.known["word"], words)
+        recalled = self.known["ids"].filter(places.is_valid())
+        places = places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(words)), places)
+        unknown = words.take(missing).cast(pa.large_string())
+        is_spaced = pc.match_substring_regex(unknown, _SPACED_WORD).to_numpy(zero_copy_only=False)
+        spaced, others = missing[is_spaced], missing[~is_spaced]
+        fresh = [*self._ask(words.take(spaced), True), *self._ask(words.take(others), False)]
+        if fresh:
+            self._remember(words.take(np.append(spaced, others)), pa.concat_arrays(fresh))
+        order = np.empty(len(words), np.int64)
+        order[np.concatenate([places, spaced, others])] = np.arange(len(words))
+        return pa.chunked_array(recalled.chunks + fresh, words.type).combine_chunks().take(order)
+
+    def _ask(self, words: pa.Array, as_one_text: bool) -> Iterator[pa.Array]:
+        """The library's ids for runs of words. One long text is faster than many short ones."""
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            run = words[start : start + _WORDS_PER_CALL]
+            data, offsets = flat_bytes(run)
+            texts = [data.tobytes()] if as_one_text else run.to_numpy(zero_copy_only=False)
+            [encoding] = self.tokenizer.encode_batch_fast(
+                [[text.decode() for text in texts]], is_pretokenized=True, add_special_tokens=False
+            )
+            ids = np.array(encoding.ids, "<i4")
+            yield binary_array(ids, np.searchsorted(offsets_of(self.widths[ids]), offsets))
+
+    def _remember(self, words: pa.Array, ids: pa.Array) -> None:
+        """Add to the last of about sixteen parts, so that the memory is never copied whole."""
+        parts = [*self.known.to_batches(), pa.record_batch([words, ids], self.known.schema)]
+        if len(parts) > 1 and parts[-2].nbytes < REMEMBERED_BYTES // 16:
+            parts[-2:] = [pa.concat_batches(parts[-2:])]
+        while sum(part.get_total_buffer_size() for part in parts) > REMEMBERED_BYTES:
+            # Frequent words are met early, so the older parts are the ones worth keeping.
+            parts = parts[: len(parts) * 3 // 4]
+        self.known = pa.Table.from_batches(parts, self.known.schema)
 
     def spans(self, texts: pa.Array, ids: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
         """The code points at which each token starts and ends in its text."""

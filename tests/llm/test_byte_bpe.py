@@ -50,11 +50,11 @@ def test_cutting_into_words_never_changes_the_ids(encoders, texts):
 
 
 def test_the_memory_of_words_stays_bounded(encoders, monkeypatch):
-    monkeypatch.setattr(byte_bpe, "REMEMBERED_WORDS", 50)
+    monkeypatch.setattr(byte_bpe, "REMEMBERED_BYTES", 2000)
     for start in range(0, 400, 20):
         text = " ".join(map(str, range(start, start + 20)))
         assert encoders[0].encode(pa.array([text]))[0].tolist() == encoders[1].encode_ordinary(text)
-        assert len(encoders[0].known) <= 70
+        assert encoders[0].known.get_total_buffer_size() <= 4000
 
 
 def test_ids_and_offsets_of_a_json_vocabulary_are_the_librarys(spark):
