@@ -39,7 +39,7 @@ _FEATURE_BITS = 18
 _FEATURES = 1 << _FEATURE_BITS
 _SCATTER = np.uint32(0x9E3779B1)
 _LETTER = r"\p{L}"
-# ASCII digits and signs become spaces, or a key or a phone number would drown a short text.
+# ASCII digits and signs only part words, or a key or a phone number would drown a short text.
 _BLANK_SIGNS = bytes(byte if byte > 0x7F or chr(byte).isalpha() else 0x20 for byte in range(256))
 _HELD_BACK_EVERY = 5
 # The n-grams of this many bytes of text are sorted within the processor's cache.
@@ -57,7 +57,8 @@ def _ngram_counts(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.
     """For a few texts at a time: their distinct features, the counts, and each text's offset."""
     lowered = pc.utf8_lower(texts).cast(pa.large_binary()).to_numpy(zero_copy_only=False)
     for part in slices(texts, _CACHE_SIZED):
-        padded = [f" {text.translate(_BLANK_SIGNS).decode()} " for text in lowered[part]]
+        spaced = (b" ".join(text.translate(_BLANK_SIGNS).split()) for text in lowered[part])
+        padded = [f" {text.decode()} " for text in spaced]
         joined = "".join(padded) + " " * _LONGEST_NGRAM
         points = np.frombuffer(joined.encode("utf-32-le"), "<u4")
         lengths = np.array([len(text) for text in padded])
