@@ -10,7 +10,6 @@ mount, HDFS, S3, GCS or Azure).
 
 from __future__ import annotations
 
-import gzip
 import hashlib
 import io
 import re
@@ -51,7 +50,8 @@ _READ = (
     "bytes_so_far bigint, digest_so_far string"
 )
 _SEGMENTS = "file string, offset bigint, length bigint, records bigint"
-_BATCH_BYTES = 4 << 20
+_BATCH_BYTES = 1 << 20
+_BUFFER_BYTES = 1 << 16
 _MAX_HEAD_BYTES = 1 << 20
 _CONTENT_LENGTH = re.compile(rb"\ncontent-length:[ \t]*(\d+)", re.I)
 _HOLDS_HTTP = re.compile(rb"\ncontent-type:[ \t]*application/http", re.I)
@@ -276,9 +276,9 @@ def read_archives(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYT
 def _read_segment(location: str, offset: int, length: int, chunk_bytes: int) -> Iterator[tuple]:
     store, path = _locate(location)
     with store.open_input_file(path) as file:
-        stream = io.BufferedReader(file.get_stream(offset, length), CHUNK_BYTES)
-        if path.endswith(".gz"):
-            stream = gzip.GzipFile(fileobj=stream, mode="rb")
+        stored = file.get_stream(offset, length)
+        plain = pa.CompressedInputStream(stored, "gzip") if path.endswith(".gz") else stored
+        stream = io.BufferedReader(plain, _BUFFER_BYTES)
         while line := stream.readline(_MAX_HEAD_BYTES):
             if line.startswith(b"WARC/"):
                 yield from _read_record(stream, line + _head(stream, _MAX_HEAD_BYTES), chunk_bytes)
