@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import wraps
 from itertools import pairwise
 from typing import TypeVar
@@ -73,13 +74,26 @@ def _prefer_small_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_LIMIT_SETTING, SLICE_BYTES)
 
 
+@contextmanager
+def _one_heap() -> Iterator[None]:
+    """Let Arrow reuse the memory that NumPy frees, and give all free memory back at the end."""
+    usual, shared = pa.default_memory_pool(), pa.system_memory_pool()
+    pa.set_memory_pool(shared)
+    try:
+        yield
+    finally:
+        pa.set_memory_pool(usual)
+        usual.release_unused()
+        shared.release_unused()
+
+
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], columns: str) -> DataFrame:
     """``mapInArrow`` in small batches, after which an idle worker gives its memory back."""
     _prefer_small_batches(rows.sparkSession)
 
     def map_partition(batches: Batches) -> Batches:
-        yield from work(batches)
-        pa.default_memory_pool().release_unused()
+        with _one_heap():
+            yield from work(batches)
 
     return rows.mapInArrow(wraps(work)(map_partition), columns)
 
@@ -97,10 +111,11 @@ def derive_columns(
 
     @F.arrow_udf(fields)
     def derived(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for values in batches:
-            for part in slices(values):
-                yield pa.record_batch(list(derive(values[part])), schema=schema).to_struct_array()
-        pa.default_memory_pool().release_unused()
+        with _one_heap():
+            for values in batches:
+                for part in slices(values):
+                    arrays = list(derive(values[part]))
+                    yield pa.record_batch(arrays, schema=schema).to_struct_array()
 
     # Marked nondeterministic only so that a later filter does not run the function a second time.
     name = spare_name(rows, "_derived")

@@ -31,7 +31,7 @@ from innledger.llm.batches import (
     text_of,
 )
 
-REMEMBERED_BYTES = 48 << 20
+REMEMBERED_BYTES = 32 << 20
 
 _WORDS_PER_CALL = 512
 # Words that begin with their only white space stay apart when they are strung together.
@@ -90,7 +90,7 @@ class ByteBpe:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known = pa.schema(dict.fromkeys(["word", "ids"], pa.large_binary())).empty_table()
+        self.known = pa.schema(dict.fromkeys(["word", "ids"], pa.binary())).empty_table()
         self.kinds = bytes(map(_kind_of, range(256)))
 
         byte_of = {character: byte for byte, character in enumerate(byte_characters())}
@@ -102,6 +102,7 @@ class ByteBpe:
         }
         self.specials = [re.compile(re.escape(special)) for special in added.values()]
         self.unknown = max(spellings) + 1
+        self.id_type = np.min_scalar_type(self.unknown)
         table = [spellings.get(n, "�".encode()) for n in range(self.unknown + 1)]
         self.spellings = pa.array(table, pa.large_binary())
         self.widths = pc.binary_length(self.spellings).to_numpy()
@@ -111,8 +112,10 @@ class ByteBpe:
         data, text_offsets = flat_bytes(texts)
         cuts = self._cuts(data, text_offsets)
         words = binary_array(data, cuts).dictionary_encode()
-        ids, offsets = flat_bytes(self._encode_words(words.dictionary).take(words.indices))
-        return ids.view("<i4"), offsets[np.searchsorted(cuts, text_offsets)] // 4
+        encoded = self._encode_words(words.dictionary.cast(pa.binary())).cast(pa.large_binary())
+        ids, offsets = flat_bytes(encoded.take(words.indices))
+        offsets = offsets[np.searchsorted(cuts, text_offsets)] // self.id_type.itemsize
+        return ids.view(self.id_type).astype(np.int32), offsets
 
     def _cuts(self, data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
         """Positions at which both sides split the same alone as they do in the whole text."""
@@ -155,8 +158,9 @@ class ByteBpe:
             [encoding] = self.tokenizer.encode_batch_fast(
                 [[text.decode() for text in texts]], is_pretokenized=True, add_special_tokens=False
             )
-            ids = np.array(encoding.ids, "<i4")
-            yield binary_array(ids, np.searchsorted(offsets_of(self.widths[ids]), offsets))
+            ids = np.array(encoding.ids, self.id_type)
+            cuts = np.searchsorted(offsets_of(self.widths[ids]), offsets)
+            yield binary_array(ids, cuts).cast(pa.binary())
 
     def _remember(self, words: pa.Array, ids: pa.Array) -> None:
         """Add to the last of about sixteen parts, so that the memory is never copied whole."""

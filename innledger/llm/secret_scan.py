@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from innledger.llm.batches import derive_columns, per_worker, text_of
@@ -116,18 +116,20 @@ def bootstrap_samples(
     """
     texts = docs.select(F.lit("").alias("label"), text_of(text_col).alias("text"))
     sample = training_sample(texts, {"": max(docs.count(), 1)}, max_docs, seed)
-    three_words = F.lit(r"(?<!\S)([a-z]{2,24} [a-z]{2,24} [a-z]{2,24})(?!\S)")
-    found = sample.select(F.explode(F.regexp_extract_all(F.lower("text"), three_words)).alias("p"))
+    three_words = F.lit(r"(?i)(?<!\S)([a-z]{2,24} [a-z]{2,24} [a-z]{2,24})(?!\S)")
+    found = sample.select(F.explode(F.regexp_extract_all("text", three_words)).alias("p"))
+    found = found.select(_lower(F.col("p")).alias("p"))
     phrase, draw = F.col("p"), F.xxhash64(F.lit(seed), "p")
     phrases = found.distinct().orderBy(draw, phrase).limit(max_phrases)
     phrases = phrases.repartition(docs.sparkSession.sparkContext.defaultParallelism)
 
     number = F.shiftrightunsigned(draw, 1).cast("string")
-    pascal = F.replace(F.initcap(phrase), F.lit(" "))
+    titled = F.array_join(F.transform(F.split(phrase, " "), _capitalised), " ")
+    pascal = F.replace(titled, F.lit(" "))
     ordinary = [
         *(F.translate(phrase, " ", joiner) for joiner in ("", "_", "-", "/")),
-        *(F.translate(F.upper(phrase), " ", joiner) for joiner in ("", "_")),
-        *(F.translate(F.initcap(phrase), " ", joiner) for joiner in ("", "_")),
+        *(F.translate(_upper(phrase), " ", joiner) for joiner in ("", "_")),
+        *(F.translate(titled, " ", joiner) for joiner in ("", "_")),
         F.concat(F.left(phrase, F.lit(1)), F.substr(pascal, F.lit(2))),
         F.concat(pascal, F.right(number, F.lit(2))),
         F.concat_ws("_", F.translate(phrase, " ", "_"), F.right(number, F.lit(4))),
@@ -140,7 +142,7 @@ def bootstrap_samples(
 
     keys = [
         F.sha2(phrase, 256),
-        F.upper(F.sha2(phrase, 512)),
+        _upper(F.sha2(phrase, 512)),
         encoded("base64"),
         F.translate(encoded("url"), "+/", "-_"),
         F.translate(encoded("base62"), "+/", ""),
@@ -152,6 +154,19 @@ def bootstrap_samples(
     return phrases.select(F.stack(F.lit(len(labelled)), *cells).alias("text", "is_random"))
 
 
+def _upper(text: Column) -> Column:
+    """ASCII only, which spares each executor the seconds of building Unicode's case tables."""
+    return F.translate(text, string.ascii_lowercase, string.ascii_uppercase)
+
+
+def _lower(text: Column) -> Column:
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
+def _capitalised(word: Column) -> Column:
+    return F.overlay(word, _upper(word.substr(1, 1)), 1)
+
+
 class Scanner:
     """The patterns and the model inside one worker."""
 
