@@ -14,6 +14,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from typing import TypeVar
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _run_folders: dict[tuple[str, str], str] = {}
 _own_folders: set[tuple[str, str]] = set()
+_table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
@@ -70,25 +72,31 @@ def own_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return folder
 
 
+def _remove(spark: SparkSession, folder: str) -> None:
+    file_system, path = files.locate(spark, folder)
+    file_system.delete(path, True)
+
+
 def retire(spark: SparkSession, folder: str) -> None:
     """Remove a superseded folder if this application made it. Any other is left alone."""
     if (made := (spark.sparkContext.applicationId, folder)) in _own_folders:
         _own_folders.remove(made)
-        file_system, path = files.locate(spark, folder)
-        file_system.delete(path, True)
+        _remove(spark, folder)
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Release the scratch space used inside the block, for jobs that run batch after batch."""
-    folder = new_folder(spark)
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Release the scratch space used inside the block, for jobs that run pass after pass.
+
+    The block gets a function that, like :func:`materialize`, writes a table which outlives it.
+    """
+    folder, outside = new_folder(spark), copy_context()
     token = _scope_folder.set(folder)
     try:
-        yield
+        yield lambda rows: outside.copy().run(materialize, rows)
     finally:
         _scope_folder.reset(token)
-        file_system, path = files.locate(spark, folder)
-        file_system.delete(path, True)
+        _remove(spark, folder)
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
@@ -100,7 +108,15 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     spark = spark or rows.sparkSession
     folder = new_folder(spark)
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    written = spark.read.schema(rows.schema).parquet(folder)
+    _table_folders[written] = folder
+    return written
+
+
+def release(rows: DataFrame) -> None:
+    """Free a result of :func:`materialize` that nothing will read again. Any other table stays."""
+    if folder := _table_folders.pop(rows, None):
+        _remove(rows.sparkSession, folder)
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:

@@ -14,7 +14,7 @@ from innledger.sources.catalog import Database
 from innledger.sources.csv_files import write_csv
 from innledger.sources.journal import Journal, KeyedTable
 from innledger.sources.tables import conform_columns, open_tables, write_tables
-from innledger.sources.workspace import materialize, scratch_scope, shared_folder
+from innledger.sources.workspace import materialize, release, scratch_scope, shared_folder
 from tests.support import assert_same_rows, frame, read_table, rows_of
 
 
@@ -26,6 +26,30 @@ def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_scope(spark):
     assert not scoped.exists() and kept.count() == 3
 
 
+def file_of(rows):
+    return Path(rows.inputFiles()[0].removeprefix("file://"))
+
+
+def test_a_kept_table_outlives_its_scope_but_not_the_enclosing_one(spark):
+    with scratch_scope(spark):
+        with scratch_scope(spark) as keep:
+            step = materialize(spark.range(3))
+            kept = keep(step)
+        assert not file_of(step).exists() and kept.count() == 3
+    assert not file_of(kept).exists()
+
+
+def test_only_a_scratch_table_itself_can_be_released(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "given"))
+    given = spark.read.parquet(str(tmp_path / "given"))
+    scratch = materialize(given)
+    release(given)
+    release(scratch.select("id"))
+    assert given.count() == scratch.count() == 3
+    release(scratch)
+    assert file_of(given).exists() and not file_of(scratch).exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
