@@ -158,15 +158,16 @@ def train_language_model(
 
     Document frequencies are counted over all of them. The classifier is fitted on a seeded sample
     of at most ``rows_per_language`` distinct whole texts of each language, a fifth of which is
-    held back for the temperature. The model does not depend on partitioning. Without such rows it
-    knows no language; more than ``MAX_LANGUAGES`` labels are an error.
+    held back for the temperature. Copies of a text neither weigh in that sample nor thin it out.
+    The model does not depend on partitioning. Without such rows it knows no language; more than
+    ``MAX_LANGUAGES`` labels are an error.
     """
     rows = docs.select(F.col(label_col).cast("string"), text_of(text_col)).toDF("label", "text")
-    rows = rows.where(F.col("label").isNotNull())
-    sizes = dict(rows.groupBy("label").count().limit(MAX_LANGUAGES + 1).collect())
+    labelled = rows.where(F.col("label").isNotNull() & F.col("text").rlike(_LETTER))
+    distinct_texts = labelled.groupBy("label").agg(F.approx_count_distinct("text"))
+    sizes = dict(distinct_texts.limit(MAX_LANGUAGES + 1).collect())
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"{label_col} has more than {MAX_LANGUAGES} different values")
-    labelled = rows.where(F.col("text").rlike(_LETTER))
     sample = materialize(training_sample(labelled, sizes, rows_per_language, seed))
     languages = sorted(row.label for row in sample.where("place = 1").select("label").collect())
 

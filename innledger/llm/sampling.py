@@ -15,10 +15,16 @@ def uniform_draw(seed: int, *columns: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) / float(1 << 53)
 
 
+def row_draw(seed: int) -> Column:
+    """A 64-bit number that the seed and all of a row's columns decide, whatever their types."""
+    return F.xxhash64(F.lit(seed), F.struct("*").cast("string"))
+
+
 def training_sample(rows: DataFrame, sizes: Mapping[str, int], limit: int, seed: int) -> DataFrame:
     """At most ``limit`` distinct rows ``(label, text)`` per label, numbered from 1 in ``place``.
 
-    ``sizes`` holds each label's row count, so that the scan passes on little more than is kept.
+    ``sizes`` holds about how many distinct texts each label has, so that the scan passes on little
+    more than is kept. Copies share one draw, so a size that counts them shrinks the sample.
     """
     rates = F.create_map(
         *(F.lit(part) for label, size in sizes.items() for part in (label, _MARGIN * limit / size))

@@ -71,6 +71,17 @@ def test_partitioning_does_not_change_the_model(spark, model, many_partitions):
     assert np.allclose(again.weights, model.weights, atol=1e-4)
 
 
+def test_a_language_is_learned_even_if_its_rows_are_all_copies_or_nearly_all_blank(spark):
+    draw = random.Random(4)
+    rows = [(prose(draw, 30, SYLLABLES["aa"]), "aa") for _ in range(3)]
+    rows += [(prose(draw, 30, SYLLABLES["cc"]), "cc")] * 5000
+    rows += [(prose(draw, 30, SYLLABLES["bb"]), "bb"), *((str(n), "bb") for n in range(5000))]
+    docs = frame(spark, rows, "text string, lang string")
+    model = train_language_model(docs, rows_per_language=10)
+    assert model.languages == list(SYLLABLES)
+    assert accuracy_and_confidence(docs, model)[0] == 1
+
+
 def test_odd_texts(spark, model):
     texts = [None, "", " 12 ²!", "😀", "да мир " * 400_000, "KAMI 0123-456-789 NESU!?", "漢"]
     scored = predict_language(with_clashing_columns(documents(spark, texts)), model)
