@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from innledger.llm.sampling import uniform_draw
+from innledger.llm.sampling import row_draw, uniform_draw
 from innledger.operators.numbering import number_rows
 from innledger.operators.skew import join_back
 from innledger.sources.workspace import materialize
@@ -26,7 +26,8 @@ def assign_shards(
     row counts are at most one apart. So each shard, and each stretch of a shard, has the mixture
     of the whole. Both rankings are range sorts, which split a hot source over many tasks.
 
-    Every row gets a slot of its own, also with a null or repeated id; such ties keep no set order.
+    Every row gets a slot of its own. Rows with a null or the same id are ordered by a seeded hash
+    of all their columns, so their places never depend on partitioning, and a hot id is split too.
     Equal texts are dealt out like any other rows. Null is a source like any other. With fewer rows
     than shards, some shards are empty. Columns named ``shard`` or ``slot`` are replaced and all
     others are carried through both sorts, so pass only those you need.
@@ -36,9 +37,10 @@ def assign_shards(
     shuffled = rows.select(
         F.col(source_col).alias("source"),
         F.xxhash64(F.lit(seed), id_col).alias("draw"),
+        row_draw(seed).alias("tie"),
         F.struct("*").alias("row"),
     )
-    ranked = number_rows(shuffled, ["source", "draw"], "rank")
+    ranked = number_rows(shuffled, ["source", "draw", "tie"], "rank")
     sources = ranked.groupBy("source").agg(F.min("rank").alias("first"), F.count("*").alias("n"))
     fraction = (F.col("rank") - F.col("first") + uniform_draw(seed, "source")) / F.col("n")
     spread = join_back(ranked, materialize(sources), ["source"])

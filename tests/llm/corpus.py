@@ -15,6 +15,7 @@ DOCUMENT_COLUMNS = "doc_id bigint, text string, lang string, source string, n_ch
 CLASHING = [
     *("id", "node", "row", "doc", "digest", "rank", "place", "label", "count", "length", "a.b"),
     *("_derived", "_caught", "_place", "_word", "_bits", "_lane", "_survives", "_unwanted"),
+    *("draw", "tie", "_draw"),
     *("shard", "slot", "ids", "score", "lang_pred", "secrets", "n_tokens", "kept", "component_id"),
 ]
 

@@ -57,6 +57,15 @@ def test_null_repeated_few_and_no_rows_all_get_slots(spark, rows):
     assert_even_and_gapless(rows_of(result.select("shard", "slot")), 5)
 
 
+def test_rows_that_share_an_id_are_placed_by_their_content(spark, many_partitions):
+    rows = [(doc_id, "a", f"text {n}") for n in range(200) for doc_id in (None, 1)]
+    forward, backward = (
+        assign_shards(frame(spark, ordered, f"{COLUMNS}, text string"), 5)
+        for ordered in (rows, rows[::-1])
+    )
+    assert_same_rows(forward, backward)
+
+
 def test_written_shards_are_in_slot_order(sharded, tmp_path, many_partitions):
     write_shards(sharded, str(tmp_path / "shards"))
     for shard in range(7):
