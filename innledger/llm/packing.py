@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from innledger.llm.batches import binary_array, map_slices, offsets_of, spare_name, text_of
 from innledger.llm.byte_bpe import shared_tokenizer
+from innledger.llm.sampling import row_draw
 from innledger.sources.workspace import materialize
 
 SEQUENCE_TOKENS = 2048
@@ -102,7 +103,6 @@ class OpenBins:
 def pack_pieces(
     pieces: DataFrame,
     capacity: int = SEQUENCE_TOKENS,
-    id_col: str = "doc_id",
     open_bins: int = OPEN_BINS,
     lane_pieces: int = LANE_PIECES,
     seed: int = 0,
@@ -115,6 +115,7 @@ def pack_pieces(
     last wins. The pieces come in short waves, each from long to short, which leaves about a tenth
     of the waste of a random order.
 
+    The hash covers all columns, so pieces with a null or the same id are mixed like any others.
     Repeated rows are each given room. Columns of the added names are replaced; others travel
     with their piece through one shuffle. A piece that cannot fit any sequence is an error.
     """
@@ -124,8 +125,7 @@ def pack_pieces(
     count = max(pieces.count(), 1)
     lanes = ceil(count / lane_pieces)
     waves = lanes * ceil(count / lanes / (_WAVE_PIECES_PER_BIN * open_bins))
-    draw = F.xxhash64(F.lit(seed), id_col, "piece", "length")
-    lane, place = spare_name(pieces, "_lane"), spare_name(pieces, "_place")
+    draw, lane, place = (spare_name(pieces, name) for name in ("_draw", "_lane", "_place"))
 
     @F.arrow_udf("sequence_id bigint, offset bigint")
     def best_fit(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -141,13 +141,14 @@ def pack_pieces(
             yield pa.StructArray.from_arrays([sequences, offsets], ["sequence_id", "offset"])
 
     placed = (
-        pieces.withColumn(lane, F.pmod(draw, F.lit(lanes)))
+        pieces.withColumn(draw, row_draw(seed))
+        .withColumn(lane, F.pmod(draw, F.lit(lanes)))
         .repartition(lane)
-        .sortWithinPartitions(lane, F.pmod(draw, F.lit(waves)), F.desc("length"), id_col, "piece")
+        .sortWithinPartitions(lane, F.pmod(draw, F.lit(waves)), F.desc("length"), draw)
         .withColumn(place, best_fit.asNondeterministic()(lane, "length"))
     )
     added = {name: F.col(place)[name] for name in ("sequence_id", "offset")}
-    return placed.withColumns(added).drop(lane, place)
+    return placed.withColumns(added).drop(draw, lane, place)
 
 
 def assemble_sequences(placed: DataFrame, id_col: str = "doc_id") -> DataFrame:

@@ -63,6 +63,12 @@ def test_little_room_is_wasted_and_partitioning_changes_nothing(spark, many_part
     assert_same_rows(pack_pieces(pieces.repartition(7), lane_pieces=10_000), placed)
 
 
+def test_pieces_without_an_id_are_mixed_as_well_as_any(spark):
+    rows = [(None, 0, (1100, 900)[n % 2], n.to_bytes(2)) for n in range(10_000)]
+    pieces = frame(spark, rows, f"{PIECE_COLUMNS}, tokens binary").selectExpr("*", "map(1, 2) AS m")
+    assert count_gapless_sequences(pack_pieces(pieces, lane_pieces=1000), 2048) <= 1.02 * 5000
+
+
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     pieces = with_clashing_columns(frame(spark, [(1, 0, 5), (None, 0, 5)] * 4, PIECE_COLUMNS))
     placed = pack_pieces(pieces, capacity=10)
