@@ -15,7 +15,7 @@ from innledger.llm.language_id import has_letter, predict_language, train_langua
 from innledger.llm.packing import cut_pieces, pack_pieces
 from innledger.llm.queries import END_OF_DOCUMENT_ID, PACKING_VOCABULARY, read_table, tokenizer_path
 from innledger.llm.secret_scan import bootstrap_samples, redact_secrets, train_secret_model
-from innledger.sources.workspace import materialize
+from innledger.sources.workspace import release, scratch_scope
 
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -70,8 +70,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents; each one's result is written and read back."""
+    """Apply all stages to the folder's documents; each one's result is written and read back.
+
+    Once it is written, the stage's working tables and the result before it are freed.
+    """
     docs = read_table(spark, sf_dir)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        with scratch_scope(spark) as keep:
+            result = keep(stage(spark, docs, sf_dir))
+        release(docs)
+        docs = result
     return docs
