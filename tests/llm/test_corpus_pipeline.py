@@ -1,6 +1,7 @@
 """Each stage of the pipeline removes what it should and nothing else."""
 
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -8,7 +9,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from innledger.llm.queries import PACKING_VOCABULARY, tokenizer_path
-from innledger.sources.workspace import materialize
+from innledger.sources.workspace import materialize, new_folder, scratch_scope
 from tests.llm.corpus import DOCUMENT_COLUMNS, edited, prose, with_clashing_columns
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -46,6 +47,11 @@ def test_planted_cases_go_at_their_stage_and_the_rest_is_packed(spark):
 @pytest.mark.parametrize(
     ("rows", "pieces"), [([], 0), ([(None,) * 5, (None, "no label", None, None, None)], 1)]
 )
-def test_empty_and_unlabelled_tables_run_through(spark, tmp_path, rows, pieces):
+def test_empty_and_unlabelled_tables_run_through_and_only_the_result_stays(
+    spark, tmp_path, rows, pieces
+):
     frame(spark, rows, DOCUMENT_COLUMNS).write.parquet(str(tmp_path / "documents.parquet"))
-    assert corpus_pipeline.run(spark, str(tmp_path)).count() == pieces
+    with scratch_scope(spark):
+        assert corpus_pipeline.run(spark, str(tmp_path)).count() == pieces
+        assert len(list(Path(new_folder(spark)).parent.iterdir())) == 1
+    assert spark.read.parquet(str(tmp_path / "documents.parquet")).count() == len(rows)
