@@ -34,7 +34,7 @@ from innledger.operators.numbering import number_within
 from innledger.operators.scans import fold_groups
 from innledger.operators.skew import TASK_ROWS, by_group_size, join_back, largest_group
 from innledger.sources.tables import union_all
-from innledger.sources.workspace import materialize
+from innledger.sources.workspace import materialize, release, scratch_scope
 
 _STAY = ["room_id", "checkin_date", "checkout_date"]
 
@@ -93,37 +93,44 @@ def statements_losing_a_key(
 
 
 def _serve(claims: DataFrame, task_rows: int) -> DataFrame:
-    """The winning turns. Every pass settles at least the earliest open one."""
-    winners = [claims.select("turn").limit(0)]
+    """The winning turns. Every pass settles at least the earliest open one.
+
+    A pass leaves only its winners and the open claims on disk, and frees the claims it was given.
+    """
+    winners = [claims.sparkSession.range(0).toDF("turn")]
     open_before = None
     while True:
         still_open, longest, spans_queues = _census(claims)
         if not still_open:
             return union_all(winners)
 
-        later_pass = open_before is not None
-        if later_pass and spans_queues and min(still_open, open_before - still_open) <= task_rows:
-            # Statements that wait on each other across rooms settle one link per pass. Once few
-            # are left or few settle, one queue for each web of them gets further.
-            queued = materialize(_queued_by_web(claims, task_rows))
-            longest, spans_queues = largest_group(queued, ["queue"]), False
-        elif later_pass and longest > task_rows:
-            queued = materialize(_queued_by_period(claims, task_rows))
-            longest = largest_group(queued, ["queue"])
-        else:
-            queued = claims.withColumn("queue", F.col("room_id"))
-
-        if longest > task_rows:
-            heads = partial(_sweep_heads, task_rows=task_rows)
-            verdicts = by_group_size(queued, ["queue"], task_rows, small=_sweep, large=heads)
-        elif spans_queues:
-            verdicts = _sweep(queued)
-        else:
-            return union_all([*winners, _sweep(queued).where(~F.col("blocked")).select("turn")])
-
-        won, claims = _settle(claims, verdicts, task_rows)
+        with scratch_scope(claims.sparkSession) as keep:
+            later_pass = open_before is not None
+            slowing = later_pass and min(still_open, open_before - still_open) <= task_rows
+            if slowing and spans_queues:
+                # Statements that wait on each other across rooms settle one link per pass. Once
+                # few are left or few settle, one queue for each web of them gets further.
+                queued = materialize(_queued_by_web(claims, task_rows))
+                longest, spans_queues = largest_group(queued, ["queue"]), False
+            elif later_pass and longest > task_rows:
+                queued = materialize(_queued_by_period(claims, task_rows))
+                longest = largest_group(queued, ["queue"])
+            else:
+                queued = claims.withColumn("queue", F.col("room_id"))
+
+            if longest > task_rows:
+                heads = partial(_sweep_heads, task_rows=task_rows)
+                verdicts = by_group_size(queued, ["queue"], task_rows, small=_sweep, large=heads)
+            elif spans_queues:
+                verdicts = _sweep(queued)
+            else:
+                unblocked = _sweep(queued).where(~F.col("blocked"))
+                return union_all([*winners, keep(unblocked.select("turn"))])
+            won, waiting = map(keep, _settle(claims, verdicts, task_rows))
+
+        release(claims)
         winners.append(won)
-        open_before = still_open
+        claims, open_before = waiting, still_open
 
 
 def _census(claims: DataFrame) -> Row:
@@ -161,7 +168,7 @@ def _settle(claims: DataFrame, verdicts: DataFrame, task_rows: int) -> tuple[Dat
     conflicts = count_conflicts(waiting, won, by="turn", label="turn", task_rows=task_rows)
     beaten = conflicts.where(F.col("first_conflict") < F.col("turn"))
     still_open = join_back(waiting, beaten, ["turn"], "left_anti")
-    return won.select("turn").distinct(), materialize(still_open)
+    return won.select("turn").distinct(), still_open
 
 
 def _sweep(claims: DataFrame) -> DataFrame:

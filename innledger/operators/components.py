@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from innledger.operators.scans import fold_groups
 from innledger.operators.skew import TASK_ROWS, join_back
-from innledger.sources.workspace import materialize
+from innledger.sources.workspace import materialize, scratch_scope
 
 
 def links_by_shared_value(rows: DataFrame, node: str, values: Sequence[str]) -> DataFrame:
@@ -33,7 +33,8 @@ def connected_components(edges: DataFrame, task_rows: int = TASK_ROWS) -> DataFr
 
     An edge from a node to itself is ignored.
     """
-    named = materialize(_name_components(edges, task_rows, depth=0))
+    with scratch_scope(edges.sparkSession) as keep:
+        named = keep(_name_components(edges, task_rows, depth=0))
     groups = named.groupBy("name").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return join_back(named, groups, ["name"]).drop("name")
 

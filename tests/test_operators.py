@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -29,6 +30,7 @@ from innledger.operators.numbering import fill_keys, number_rows, number_within
 from innledger.operators.scans import running_before
 from innledger.operators.skew import TASK_ROWS, join_back, repeat_rows
 from innledger.operators.vacancies import POOL_ROOMS, place_stays
+from innledger.sources.workspace import new_folder, scratch_scope
 from tests.one_by_one import conflict, replay_moves
 from tests.support import assert_same_rows, frame, plan_of, rows_of
 
@@ -236,6 +238,15 @@ def test_a_statement_larger_than_a_task_can_win(spark):
     assert_same_rows(winners, [(1,), (2,), (4,)])
 
 
+def test_passes_of_admission_leave_only_the_latest_open_claims_on_disk(spark):
+    chain = [(n, 1, day(n), day(n + 2)) for n in range(24)]
+    with scratch_scope(spark):
+        winners = winning_statements(frame(spark, chain, STAYS), "id", task_rows=10)
+        assert_same_rows(winners, winning_turns(chain))
+        tables = [spark.read.parquet(str(t)) for t in Path(new_folder(spark)).parent.iterdir()]
+        assert len(tables) > 3 and sum(table.columns != ["turn"] for table in tables) == 1
+
+
 def test_a_chain_of_statements_over_shared_keys_alternates(spark):
     chain = [(n, n + step) for n in range(60) for step in (0, 1)]
     rows = frame(spark, chain, "id bigint, key bigint")
