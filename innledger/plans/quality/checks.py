@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from innledger.operators.foreign_keys import parent_keys, unpivot_keys
 from innledger.operators.pricing import default_payment_date, with_amount_due
 from innledger.operators.skew import join_back
 from innledger.operators.validation import (
@@ -21,11 +22,9 @@ from innledger.schema import (
     CUSTOMERS,
     DATE,
     FEED_OF,
-    PARENTS,
     PAYMENTS,
     REVIEWS,
     Table,
-    children_of,
     parents_of,
 )
 from innledger.sources.tables import Source, open_tables, union_all
@@ -111,11 +110,8 @@ def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
 def unreferenced_rows(spark: SparkSession, source: Source) -> DataFrame:
     """Parent rows that nothing refers to, and that could therefore be deleted."""
     db = open_tables(spark, source)
-
-    def idle(parent: Table) -> DataFrame:
-        used = union_all(db[child.name].select(parent.key) for child in children_of(parent))
-        return db[parent.name].join(used.distinct(), parent.key, "left_anti").select(
-            F.lit(parent.name).alias("table_name"), F.col(parent.key).alias("row_key")
-        )
-
-    return union_all(map(idle, PARENTS))
+    used = union_all(db[child.name].select(unpivot_keys(parents_of(child))) for child in CHILDREN)
+    used = used.distinct().withColumn("used", F.lit(True))
+    # Spark would push an anti-join through the union, and so run it once for each parent table.
+    marked = parent_keys(db).join(used, ["parent_table", "key"], "left")
+    return marked.where(F.col("used").isNull()).drop("used").toDF("table_name", "row_key")

@@ -212,8 +212,3 @@ def parents_of(child: Table) -> list[Table]:
     """
     by_key = {parent.key: parent for parent in PARENTS}
     return [by_key[column] for column in child.columns[1:] if column in by_key]
-
-
-def children_of(parent: Table) -> list[Table]:
-    """The tables that refer to ``parent``."""
-    return [child for child in CHILDREN if parent in parents_of(child)]

@@ -10,7 +10,7 @@ from innledger.operators.conflicts import blocking_pairs
 from innledger.operators.foreign_keys import cascade
 from innledger.operators.narrowing import narrow_to, stays_near
 from innledger.plans.desk.listings import booking_details
-from innledger.plans.quality.checks import check_foreign_keys
+from innledger.plans.quality.checks import check_foreign_keys, unreferenced_rows
 from innledger.plans.reports.guests import customers_in_period, top_customers
 from innledger.plans.reports.invoices import invoice
 from innledger.plans.reports.ratings import rating_by_location
@@ -62,6 +62,14 @@ def test_reports_read_only_the_columns_they_use(scans):
     assert scans(rating_by_location)["reviews"][1] == ["review_id", "reservation_id", "rating"]
 
 
+def test_unreferenced_rows_reads_reservations_once_as_child_and_once_as_parent(
+    spark, small, settings
+):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    plan = plan_of(unreferenced_rows(spark, small))
+    assert len(re.findall(r"FileScan.*reservations\.parquet", plan)) == 2
+
+
 def test_bucketed_tables_are_joined_without_a_shuffle(spark, small, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     load_database(spark, small, name="bucketed", buckets=4)
