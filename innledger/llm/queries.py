@@ -81,7 +81,7 @@ def exact_duplicates(spark: SparkSession, source: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, source: str) -> DataFrame:
-    """Each document's secrets: counts and a digest of the pattern matches, and all spans."""
+    """Each document's secrets: counts and a digest of the whole pattern matches, and all spans."""
     docs = read_table(spark, source)
     model = secret_scan.train_secret_model(secret_scan.bootstrap_samples(docs))
 
@@ -95,7 +95,7 @@ def secret_findings(spark: SparkSession, source: str) -> DataFrame:
     def counted(kind: str) -> Column:
         return F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}")
 
-    return secret_scan.find_secrets(docs, model).select(
+    return secret_scan.find_secrets(docs, model, whole_matches=True).select(
         "doc_id",
         *map(counted, secret_scan.BASE_PATTERNS),
         F.sha2(listed(of_kinds(*secret_scan.BASE_PATTERNS)), 256).alias("base_sha256"),

@@ -173,14 +173,16 @@ class Scanner:
     def __init__(self, *model_fields):
         self.model = SecretModel(*model_fields)
 
-    def spans(self, texts: pa.Array) -> list[list[tuple[str, int, int]]]:
+    def spans(
+        self, texts: pa.Array, whole_matches: bool = False
+    ) -> list[list[tuple[str, int, int]]]:
         """Each text's ``(kind, start, end)``, by start and then in the order of the kinds."""
-        found = [[] for _ in range(len(texts))]
+        found, covered = [[] for _ in range(len(texts))], set()
         for kind, (pattern, least) in BASE_PATTERNS.items():
             for row, match in _matches(texts, pattern):
                 if len(match[1]) >= least:
-                    found[row].append((kind, *match.span(1)))
-        covered = {(row, start, end) for row, spans in enumerate(found) for _, start, end in spans}
+                    found[row].append((kind, *match.span(0 if whole_matches else 1)))
+                    covered.add((row, *match.span(1)))
         for row, match in _matches(texts, _CANDIDATE):
             if (row, *match.span()) not in covered and self.model.is_random(match[0].rstrip("=")):
                 found[row].append((MODEL_KIND, *match.span()))
@@ -196,17 +198,22 @@ def _matches(texts: pa.Array, pattern: str) -> Iterator[tuple[int, re.Match]]:
             yield row, match
 
 
-def find_secrets(docs: DataFrame, model: SecretModel, text_col: str = "text") -> DataFrame:
+def find_secrets(
+    docs: DataFrame, model: SecretModel, text_col: str = "text", whole_matches: bool = False
+) -> DataFrame:
     """Add ``secrets``: the ``(kind, start, end)`` of all secrets in each whole text. No shuffle.
 
-    Positions are code points, the end exclusive; an assignment's span is its value. Each pattern
-    matches leftmost and without overlap, but different kinds may overlap. The model adds spans of
-    the kind ``random`` unless a pattern has the very same one. A null or empty text has none, each
-    row is scanned on its own, and an existing ``secrets`` is replaced.
+    Positions are code points, the end exclusive. An assignment's span is its value, or with
+    ``whole_matches`` runs from its name to the end of its value. Each pattern matches leftmost and
+    without overlap, but different kinds may overlap. The model adds spans of the kind ``random``
+    unless a pattern has found the very same secret. A null or empty text has none, each row is
+    scanned on its own, and an existing ``secrets`` is replaced.
     """
     scanner = per_worker(docs.sparkSession, Scanner, *vars(model).values())
     column = "secrets array<struct<kind: string, start: bigint, end: bigint>>"
-    return derive_columns(docs, text_of(text_col), column, lambda texts: [scanner().spans(texts)])
+    return derive_columns(
+        docs, text_of(text_col), column, lambda texts: [scanner().spans(texts, whole_matches)]
+    )
 
 
 def redact_secrets(

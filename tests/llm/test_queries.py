@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 
 from innledger.llm import queries
 from innledger.plain_sql import plain_sql
+from tests.llm.corpus import documents
 from tests.llm.test_byte_bpe import by_ranks
 from tests.support import UNSCALABLE, assert_same_rows, plan_of, read_table, rows_of
 
@@ -120,7 +121,7 @@ def test_secret_findings(spark, folder, texts):
     expected = []
     for n, text in texts.items():
         spans = [
-            (kind, *match.span(group))
+            (kind, *match.span())
             for kind, (pattern, group, least) in patterns.items()
             for match in re.finditer(pattern, text)
             if len(match[group]) >= least
@@ -133,6 +134,24 @@ def test_secret_findings(spark, folder, texts):
     assert_same_rows(result, expected)
 
 
+def test_secret_findings_list_an_assignment_from_its_name_on(spark, tmp_path):
+    # Every key, token and password here is made up for the test.
+    cases = {
+        None: (0, 0, 0, ""),
+        "password = abcde": (0, 0, 0, ""),
+        "PassWord = 'abc.def'": (1, 0, 0, "assign:0:19"),
+        '😀é my_token":"' + "0f" * 12: (1, 0, 1, "assign:6:38,hex:14:38"),
+        "api_key=AKIA" + "EXAMPLE0" * 2: (1, 1, 0, "assign:0:28,access:8:28"),
+        "0" * 23 + "apikey=abcdef secret:ghijkl": (2, 0, 1, "hex:0:24,assign:23:36,assign:37:50"),
+    }
+    documents(spark, cases).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [
+        (n, *counts, hex_digest(listed), listed, 0)
+        for n, (*counts, listed) in enumerate(cases.values())
+    ]
+    assert_same_rows(queries.secret_findings(spark, str(tmp_path)), expected)
+
+
 def test_document_languages(spark, folder):
     truth = {row["doc_id"]: row["lang"] for row in read_table(folder, "documents")}
     rows = rows_of(queries.document_languages(spark, folder))

@@ -55,6 +55,13 @@ def test_spans_worked_out_by_hand(spark, model):
     assert spans_of(spark, model, list(cases)) == list(cases.values())
 
 
+def test_whole_matches_add_the_name_and_leave_the_models_spans_alone(spark, model):
+    docs = documents(spark, [f"token={RANDOM} {RANDOM}"])
+    for whole_matches, start in [(False, 6), (True, 0)]:
+        found = find_secrets(docs, model, whole_matches=whole_matches).first()
+        assert found.secrets == [("assign", start, 30), ("random", 31, 55)]
+
+
 @pytest.mark.parametrize(
     "alphabet",
     [
